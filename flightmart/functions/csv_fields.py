@@ -1,59 +1,62 @@
-"""SQL snippets that split a line of CSV into fields and type them strictly.
+"""SQL snippets that split a line of CSV into fields and read them strictly.
 
 Spark's CSV reader binds one schema to all files by position, repairs broken quoting and reads ``1.0`` in an
 integer column as null, all without a word. Deliveries need the opposite: every line is either read exactly or
 reported. These helpers return SQL text because they are applied to dozens of columns at once.
 """
 
-from collections.abc import Iterable
-
+from flightmart.functions.sql_text import sql_list
 from flightmart.schema import MISSING_VALUE_TOKENS
 
 # Possessive quantifiers keep matching linear, and off the call stack, on lines of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
-_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-_DIGITS = r"\A[+-]?\d++\z"
-
-
-def sql_list(names: Iterable[str]) -> str:
-    """Plain names as a comma-separated list of SQL string literals."""
-    return ", ".join(f"'{name}'" for name in names)
+_QUOTED = r'(?:"[^"]*+")++'
+_MISSING = sql_list([*MISSING_VALUE_TOKENS, *(f'"{token}"' for token in MISSING_VALUE_TOKENS)])
 
 
 def is_well_quoted(line: str) -> str:
-    """Whether every field that opens with a quote also ends with the matching one."""
-    return rf"concat({line}, ',') RLIKE r'\A(?:(?:{_FIELD}),)*+\z'"
+    """Whether every field that opens with a quote ends with the matching one. Other quotes are plain text."""
+    whole_field, inside_field = f"(?<![^,]){_QUOTED}(?![^,])", '(?<=[^,])"[^,]*+'
+    return rf"""{line} RLIKE r'\A(?:[^"]++|{whole_field}|{inside_field})*+\z'"""
 
 
 def split_fields(line: str) -> str:
-    """The unquoted fields of a line, up to the first one whose quoting is broken."""
-    quoted = rf"regexp_extract_all(concat({line}, ','), r'\G({_FIELD}),', 1)"
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"transform({quoted}, field -> {unquoted})"
+    """The fields of a line, still quoted, up to the first one whose quoting is broken."""
+    return rf"""regexp_extract_all(concat({line}, ','), r'\G((?!")[^,]*+|{_QUOTED}),', 1)"""
 
 
-def null_if_missing(field: str) -> str:
-    """The field, or null if it is one of the spellings of a missing value."""
-    return f"if({field} IN ({sql_list(MISSING_VALUE_TOKENS)}), NULL, {field})"
+def unquote(field: str) -> str:
+    """The text of a field."""
+    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def is_number(field: str) -> str:
-    """Whether the field is digits with optional sign, decimals and exponent, and nothing else."""
-    return f"{field} RLIKE r'{_NUMBER}'"
+def is_missing(field: str) -> str:
+    """Whether a field, quoted or not, spells a missing value."""
+    return f"{field} IN ({_MISSING})"
 
 
-def is_bigint(field: str) -> str:
-    """Whether the field is optionally signed digits that fit 64 bits."""
-    return f"({field} RLIKE r'{_DIGITS}' AND try_cast({field} AS bigint) IS NOT NULL)"
+def text_value(field: str) -> str:
+    """The text of a field, or null if it spells a missing value."""
+    return f"if({is_missing(field)}, NULL, {unquote(field)})"
+
 
+def _strict_cast(text: str, kind: str, characters: str) -> str:
+    # On its own, a cast also accepts padding, hexadecimal, type suffixes and words such as "inf".
+    return f"if(ltrim('{characters}', {text}) = '', try_cast({text} AS {kind}), NULL)"
 
-def parse_number(field: str) -> str:
-    """The field as a double; null if it is no number."""
-    return f"CASE WHEN {is_number(field)} THEN try_cast({field} AS double) END"
+
+def number_value(field: str) -> str:
+    """A field as a double: null if it is missing, NaN unless it is digits with optional sign, decimals and exponent."""
+    plain, quoted = (_strict_cast(text, "double", "0123456789.+-eE") for text in (field, unquote(field)))
+    return f"""if({field} != '', coalesce({plain}, if({is_missing(field)}, NULL, coalesce({quoted}, double('NaN')))), NULL)"""
+
+
+def is_bigint(field: str) -> str:
+    """Whether a field is optionally signed digits that fit 64 bits."""
+    return f"{_strict_cast(unquote(field), 'bigint', '0123456789+-')} IS NOT NULL"
 
 
-def narrow_number(number: str, kind: str) -> str:
-    """A double as the numeric type ``kind``; null if it overflows or an integer type would lose its fraction."""
+def does_not_fit(number: str, kind: str) -> str:
+    """Whether a ``number_value`` is no number, overflows the type ``kind``, or would lose its fraction in it."""
     if kind == "double":
-        return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
-    return f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS {kind}) END"
+        return f"abs({number}) >= double('Infinity')"
+    return f"NOT {number} <=> try_cast({number} AS {kind})"

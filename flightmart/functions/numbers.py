@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightmart.functions.sql_text import sql_name
+
 _NOISE_PLACES = 10
 
 
@@ -21,7 +23,7 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def sum_or_zero(column: str) -> Column:
     """Aggregate: the sum of a column, 0 rather than null where it has no values."""
-    return F.expr(f"coalesce(sum(`{column}`), 0)")
+    return F.expr(f"coalesce(sum({sql_name(column)}), 0)")
 
 
 def mean_of_two(first: Column, second: Column) -> Column:

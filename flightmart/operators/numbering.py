@@ -50,7 +50,8 @@ def _running_totals(rows: DataFrame, position: str, amounts: list[str], within:
     )
     sizes = sizes.withColumns({f"_own_{name}": F.col(name) for name in amounts})
     is_small = measured["blocks"] <= ONE_TASK_BLOCKS
-    if is_small:
+    # Once all 64 bits are shifted out, no group has more than two blocks left, however many groups there are.
+    if is_small or BLOCK_BITS * (depth + 1) >= 64:
         through = sizes.withColumns({name: F.sum(name).over(_up_to_row(within, block)) for name in amounts})
     else:
         through = _running_totals(sizes, block, amounts, within, depth + 1)

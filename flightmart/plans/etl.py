@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.plans.exports import export_cleaned, export_star
-from flightmart.plans.ingest import quarantine, with_extra_columns
+from flightmart.plans.ingest import numeric_extra_columns, quarantine, with_extra_columns
 from flightmart.sources.deliveries import parse_deliveries, read_lines
 from flightmart.sources.targets import Target, WriteMode
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
@@ -32,8 +32,8 @@ def run_etl(
     Everything in ``output_dir`` is replaced and ``table`` is loaded last, so a failed run can simply be repeated.
     Appending a finished run again doubles its rows, which is why ``mode`` has no default.
 
-    The senders' extra columns always reach the cleaned export. They reach ``table`` only on request, as its
-    columns would otherwise change from run to run.
+    The senders' extra columns always reach the cleaned export. They reach ``table``, as numbers where they
+    hold nothing else, only on request: its columns would otherwise change from run to run.
     """
     mode = WriteMode(mode)
     with scratch_folder(spark) as staging_dir:
@@ -47,7 +47,8 @@ def run_etl(
             lambda: export_cleaned(with_extra_columns(flights, extra_columns), output_dir),
             lambda: export_star(flights, output_dir),
         )
-        table.write(with_extra_columns(flights, extra_columns if load_extra_columns else ()), mode)
+        loaded_extras = extra_columns if load_extra_columns else []
+        table.write(with_extra_columns(flights, loaded_extras, numeric_extra_columns(flights, loaded_extras)), mode)
 
     totals = [_control_total("vuelos", table.read(spark), "DuracionVuelo")]
     totals += [_control_total(export.name, export.rows, STAR_TABLES[export.name].control_column) for export in star]

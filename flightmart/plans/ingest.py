@@ -1,11 +1,12 @@
 """From a landing folder of CSV files to typed and to cleaned flights."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
+from flightmart.functions import csv_fields
 from flightmart.plans.exports import export_cleaned
 from flightmart.schema import CLEANED_COLUMNS, DERIVED_COLUMNS, FLIGHT_COLUMNS
 from flightmart.sources.deliveries import Deliveries, parse_deliveries, read_lines
@@ -46,8 +47,17 @@ def clean_flight_files(
     return flights.selectExpr("file_id", *CLEANED_COLUMNS)
 
 
-def with_extra_columns(flights: DataFrame, extra_columns: Iterable[str]) -> DataFrame:
-    """Cleaned deliveries as a flat table, with the senders' extra fields as text columns.
+def numeric_extra_columns(flights: DataFrame, extra_columns: Collection[str]) -> set[str]:
+    """Those of the extra columns in which every value is a number or missing."""
+    if not extra_columns:
+        return set()
+    fields = flights.selectExpr("explode(extra_fields) AS (name, field)")
+    textual = fields.where(f"isnan({csv_fields.number_value('field')}) OR startswith(field, '\"')").select("name")
+    return set(extra_columns) - {name for (name,) in textual.distinct().collect()}
+
+
+def with_extra_columns(flights: DataFrame, extra_columns: Collection[str], numeric: Collection[str] = ()) -> DataFrame:
+    """Cleaned deliveries as a flat table, with the senders' extra fields as text columns unless they are ``numeric``.
 
     Spark does not tell names apart by case, so an extra name that is taken gets underscores appended.
     """
@@ -58,5 +68,6 @@ def with_extra_columns(flights: DataFrame, extra_columns: Iterable[str]) -> Data
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        extras.append(F.try_element_at("extra_fields", F.lit(header)).alias(name))
+        kind = "double" if header in numeric else "string"
+        extras.append(F.try_element_at("extra_fields", F.lit(header)).cast(kind).alias(name))
     return flights.select("file_id", *FLIGHT_COLUMNS, *extras, *DERIVED_COLUMNS)

@@ -7,6 +7,7 @@ from flightmart.concurrency import run_together
 from flightmart.schema import CLEANED_COLUMNS, CLEANED_TYPES, ddl
 from flightmart.sources import filesystem
 from flightmart.sources.deliveries import Deliveries, file_id, list_files, parse_deliveries, read_lines
+from flightmart.sources.tables import empty_table
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
 from flightmart.workspace import checkpoint, scratch_folder
 
@@ -90,8 +91,9 @@ class ResumableLoad:
         return every.join(counts, "file_id", "left").fillna(0)
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        paths = [path] if filesystem.exists(self.spark, path) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        if filesystem.exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return empty_table(self.spark, schema)
 
 
 def _replace_partitions(rows: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import csv_fields
+from flightmart.functions.sql_text import sql_list
 from flightmart.operators.numbering import number_by_position
 from flightmart.sources.csv_records import parse_archived_lines, with_layout
 
@@ -31,7 +32,7 @@ def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     counts = (
         _records(files, lines).groupBy("file_id").agg(F.expr("count(*) AS records"), F.expr("count(reason) AS bad_records"))
     )
-    needed = f"array_except(missing_columns, array({csv_fields.sql_list(OPTIONAL_COLUMNS)}))"
+    needed = f"array_except(missing_columns, array({sql_list(OPTIONAL_COLUMNS)}))"
     return (
         with_layout(files)
         .join(counts, "file_id", "left")
@@ -67,23 +68,21 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Whole numbers beside missing values count as double, as they do in data frame tools without nullable integers.
     """
-    values = (
-        _records(files, lines)
-        .selectExpr("file_id", "posexplode(if(reason IS NULL, fields, NULL)) AS (place, field)")
-        .selectExpr("file_id", "place", f"{csv_fields.null_if_missing('field')} AS value")
-    )
-    width = f"""CASE WHEN {csv_fields.is_bigint("value")} THEN 0
-                     WHEN value IS NULL OR {csv_fields.is_number("value")} THEN 1 ELSE 2 END"""
-    columns = values.groupBy("file_id", "place").agg(
-        F.expr("count_if(value IS NULL) AS null_values"),
-        F.expr("count(value) AS filled_values"),
-        F.expr(f"array('bigint', 'double', 'string')[max({width})] AS inferred_type"),
+    fields = _records(files, lines).selectExpr("file_id", "posexplode(if(reason IS NULL, fields, NULL)) AS (place, field)")
+    missing = csv_fields.is_missing("field")
+    narrowest = f"""CASE WHEN {missing} THEN 1
+                         WHEN {csv_fields.is_bigint("field")} THEN 0
+                         WHEN isnan({csv_fields.number_value("field")}) THEN 2 ELSE 1 END"""
+    columns = fields.groupBy("file_id", "place").agg(
+        F.expr("count(*) AS records"),
+        F.expr(f"count_if({missing}) AS null_values"),
+        F.expr(f"array('bigint', 'double', 'string')[max({narrowest})] AS inferred_type"),
     )
     return columns.join(with_layout(files), "file_id").selectExpr(
         "file_id",
         "place + 1 AS position",
         "header_names[place] AS column_name",
         "null_values",
-        "filled_values",
+        "records - null_values AS filled_values",
         "inferred_type",
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.csv_fields import sql_list
+from flightmart.functions.sql_text import sql_list
 
 # Each key column of the flight fact, with the table and column that a user would join it to.
 STAR_LINKS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flightmart.functions.csv_fields import sql_list
+from flightmart.functions.sql_text import sql_list, sql_name
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _histogram(rows: DataFrame, columns: Sequence[str], as_value: str) -> DataFr
     One aggregation over (column, value) serves all columns, and shrinks map-side to the values that occur. Every
     column also gets a null value held by no rows, so that it is profiled even in an empty table.
     """
-    values = ", ".join(as_value.format(name) for name in columns)
+    values = ", ".join(as_value.format(sql_name(name)) for name in columns)
     names = f"array({sql_list(columns)})"
     counted = rows.selectExpr(f"posexplode(array({values})) AS (place, value)").groupBy("place", "value").count()
     unheld = rows.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", as_value.format("NULL"), "0L")

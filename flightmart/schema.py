@@ -43,7 +43,8 @@ FLIGHT_TYPES = {
     "Div1AirportID": "int",
 }
 FLIGHT_COLUMNS = tuple(FLIGHT_TYPES)
-NUMERIC_COLUMNS = tuple(name for name, kind in FLIGHT_TYPES.items() if kind != "string")
+TEXT_COLUMNS = tuple(name for name, kind in FLIGHT_TYPES.items() if kind == "string")
+NUMERIC_COLUMNS = tuple(name for name in FLIGHT_TYPES if name not in TEXT_COLUMNS)
 
 # A record that leaves one of these empty is unreadable, not merely incomplete.
 ALWAYS_FILLED_COLUMNS = (

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions import csv_fields
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.sources.csv_records import ENCODING, decode_line, parse_records, with_layout
@@ -103,7 +102,6 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None) -> Delive
     )
     layouts = broadcast_if_small(with_layout(headers).withColumn("file_id", file_id()))
 
-    extra_value = csv_fields.null_if_missing("get(fields, int(array_position(header_names, name)) - 1)")
     parsed = parse_records(lines.withColumn("scan_id", F.monotonically_increasing_id()).join(layouts, "path"))
     staged = parsed.selectExpr(
         "file_id",
@@ -111,7 +109,7 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None) -> Delive
         "split_start",
         "scan_id",
         *FLIGHT_COLUMNS,
-        f"map_from_arrays(extra_columns, transform(extra_columns, name -> {extra_value})) AS extra_fields",
+        "extra_fields",
         "missing_columns",
         "reason",
         "bad_column",

@@ -1,6 +1,7 @@
 """Parquet tables: the four inputs in a data folder, and results stored in an output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flightmart.schema import FEED_SCHEMA
 from flightmart.workspace import new_folder
@@ -37,6 +38,11 @@ def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows."""
+    return spark.read.schema(schema).parquet()
+
+
 def store(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Write ``rows`` as the table ``name``, replacing any earlier one, and return the stored table.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.sources import filesystem
+from flightmart.sources.tables import empty_table
 
 UNDATED = "undated"
 
@@ -73,7 +74,7 @@ class VersionedTable:
         }
         schema = StructType.fromJson(stored.schema)
         if not wanted:
-            return self.spark.read.schema(schema).parquet()
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(self._data_folder(folder) for folder in wanted))
         own_days = " ".join(f"WHEN '{folder}' THEN {self._on_days(held)}" for folder, held in wanted.items())

@@ -20,7 +20,6 @@ class LandedFlights(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
-        self.table = VersionedTable(spark, f"{folder}/vuelos")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,9 +32,6 @@ class LandedFlights(LiveTable):
                 lambda: self.quarantine.append(deliveries.bad_records(), batch_id),
             )
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def load_landed_files(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Load the files that have landed since the last run, and total the whole table per delivery and day."""

@@ -5,21 +5,31 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmart.sources.tables import empty_table
+from flightmart.sources.versioned import VersionedTable
+
+# The UTC date of a message's stamp. It organises tables of messages and is not shown to their readers.
+SENT_DAY = "sent_day"
+
 
 class LiveTable(ABC):
     """A table that follows a stream. Its data and the stream's progress lie together in ``folder``."""
 
+    # The date column by which micro-batches find their part of the table, if it has one.
+    day_column: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.table = VersionedTable(spark, f"{folder}/table", self.day_column)
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying it again, after any part of it has been written, gives the same table."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
+        return self.table.read().drop(SENT_DAY)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, applying ``stream``: at an interval such as "5 minutes", or else until it is caught up."""
@@ -29,4 +39,7 @@ class LiveTable(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Apply everything that has arrived since the last run, and return the table."""
         self.follow(stream).awaitTermination()
+        if not self.table.exists():
+            # Nothing has ever arrived. An empty batch, numbered before the first real one, creates the table.
+            self.update(empty_table(self.spark, stream.schema), batch_id=-1)
         return self.read()

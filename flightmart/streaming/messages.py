@@ -1,12 +1,11 @@
 """Tables with one row per message or per flight."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from flightmart.functions.calendar import utc_day
 from flightmart.operators.merging import append_unseen, upsert_latest
 from flightmart.schema import FLIGHT_KEY, MESSAGE_ORDER
-from flightmart.sources.versioned import VersionedTable
-from flightmart.streaming.live_table import LiveTable
+from flightmart.streaming.live_table import SENT_DAY, LiveTable
 from flightmart.warehouse.cleaning import clean_flights
 from flightmart.warehouse.corrections import keyed_records
 
@@ -23,29 +22,19 @@ class CleanMessages(LiveTable):
     A redelivery carries the stamp of its original, so it is only looked for among the messages of that day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/messages", "sent_day")
+    day_column = SENT_DAY
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, clean_flights(batch).withColumn("sent_day", utc_day("sent_at")), ["message_id"])
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("sent_day")
+        append_unseen(self.table, clean_flights(batch).withColumn(SENT_DAY, utc_day("sent_at")), ["message_id"])
 
 
 class FlightStatus(LiveTable):
     """The latest reported status of every flight. An older message never overwrites a newer one."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/status", "FlightDate")
+    day_column = "FlightDate"
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         reports = keyed_records(batch).selectExpr(
             *FLIGHT_KEY, "message_id", "sent_at", "DestAirportID", "DepDelayMinutes", "ArrDelayMinutes", _STATUS
         )
         upsert_latest(self.table, reports, FLIGHT_KEY, MESSAGE_ORDER)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

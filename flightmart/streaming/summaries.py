@@ -13,7 +13,7 @@ from flightmart.operators.merging import refresh_groups
 from flightmart.reports.standard import flight_counts, with_cancelled_share, with_traffic_share
 from flightmart.schema import FLIGHT_KEY, MESSAGE_ORDER
 from flightmart.sources.versioned import VersionedTable
-from flightmart.streaming.live_table import LiveTable
+from flightmart.streaming.live_table import SENT_DAY, LiveTable
 from flightmart.warehouse.cleaning import DEFAULT_RULES
 from flightmart.warehouse.corrections import keyed_records
 from flightmart.warehouse.facts import AIRPORT_DAY, AIRPORT_DAY_INPUTS, airport_day_measures
@@ -27,14 +27,12 @@ class LiveSummary(LiveTable):
     Rows at message level are written once and never rewritten; only the small summary is.
     """
 
-    # The summary's key columns, the day first, each with its name in the log.
+    # The summary's key columns, `day_column` among them, each with its name in the log.
     group: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        summary_day, log_day = next(iter(self.group.items()))
-        self.log = VersionedTable(spark, f"{folder}/log", log_day)
-        self.summary = VersionedTable(spark, f"{folder}/summary", summary_day)
+        self.log = VersionedTable(spark, f"{folder}/log", self.group[self.day_column])
 
     @abstractmethod
     def log_entries(self, batch: DataFrame) -> DataFrame:
@@ -47,13 +45,32 @@ class LiveSummary(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.log_entries(batch)
         self.log.append(entries, batch_id)
-        refresh_groups(self.summary, self.log, entries, self.group, self.summarise)
+        refresh_groups(self.table, self.log, entries, self.group, self.summarise)
+
+
+class LiveReport(LiveTable):
+    """A result that spans all days. It is rebuilt after each batch from a summary, never from the messages."""
+
+    summary_kind: type[LiveSummary]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.summary = self.summary_kind(spark, f"{folder}/summary")
+
+    @abstractmethod
+    def report(self, summary: DataFrame) -> DataFrame:
+        """The report on the whole summary."""
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.summary.update(batch, batch_id)
+        self.table.overwrite(self.report(self.summary.read()))
 
 
 class AirportDays(LiveSummary):
     """The airport-day measures, over each flight's latest message if that is clean."""
 
-    group = dict(reversed(AIRPORT_DAY.items()))
+    day_column = "ID_Tiempo"
+    group = AIRPORT_DAY
 
     def log_entries(self, batch: DataFrame) -> DataFrame:
         judged = keyed_records(batch).withColumn("is_clean", DEFAULT_RULES.is_clean(batch))
@@ -62,49 +79,43 @@ class AirportDays(LiveSummary):
     def summarise(self, entries: DataFrame) -> DataFrame:
         return airport_day_measures(latest_per_key(entries, FLIGHT_KEY, MESSAGE_ORDER).where("is_clean"))
 
-    def read(self) -> DataFrame:
-        return self.summary.read()
-
 
-class AirlineReport(LiveSummary):
-    """Every carrier's traffic share and cancellation percentage, over each flight's latest message, clean or not.
+class AirlineDays(LiveSummary):
+    """Flights and cancellations per carrier and day, over each flight's latest message, clean or not."""
 
-    The counts are kept per day, so refreshing the report adds up days rather than flights.
-    """
-
-    group = {"flight_day": "FlightDate", "aerolinea": "Reporting_Airline"}
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.report = VersionedTable(spark, f"{folder}/report")
+    day_column = "FlightDate"
+    group = {name: name for name in ("FlightDate", "Reporting_Airline")}
 
     def log_entries(self, batch: DataFrame) -> DataFrame:
         return keyed_records(batch).selectExpr(*FLIGHT_KEY, *MESSAGE_ORDER, "Cancelled")
 
     def summarise(self, entries: DataFrame) -> DataFrame:
-        flights = latest_per_key(entries, FLIGHT_KEY, MESSAGE_ORDER)
-        return flights.groupBy(*(F.col(source).alias(name) for name, source in self.group.items())).agg(*flight_counts())
+        return latest_per_key(entries, FLIGHT_KEY, MESSAGE_ORDER).groupBy(*self.group).agg(*flight_counts())
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        super().update(batch, batch_id)
-        totals = [F.sum(name).alias(name) for name in ("total_vuelos", "vuelos_cancelados")]
-        airlines = with_cancelled_share(with_traffic_share(self.summary.read().groupBy("aerolinea").agg(*totals)))
-        self.report.overwrite(
-            airlines.select("aerolinea", "total_vuelos", "porcentaje", "vuelos_cancelados", "porcentaje_cancelado")
-        )
 
-    def read(self) -> DataFrame:
-        return self.report.read()
+class AirlineReport(LiveReport):
+    """Every carrier's traffic share and cancellation percentage."""
+
+    summary_kind = AirlineDays
+
+    def report(self, summary: DataFrame) -> DataFrame:
+        airlines = summary.groupBy(F.expr("Reporting_Airline AS aerolinea")).agg(
+            F.expr("sum(total_vuelos) AS total_vuelos"), F.expr("sum(vuelos_cancelados) AS vuelos_cancelados")
+        )
+        return with_cancelled_share(with_traffic_share(airlines)).select(
+            "aerolinea", "total_vuelos", "porcentaje", "vuelos_cancelados", "porcentaje_cancelado"
+        )
 
 
 class FeedHealth(LiveSummary):
     """Deliveries, distinct messages, clean messages and late reports per UTC hour and carrier."""
 
-    group = {name: name for name in ("sent_day", "hour_start", "airline")}
+    day_column = SENT_DAY
+    group = {name: name for name in (SENT_DAY, "hour_start", "airline")}
 
     def log_entries(self, batch: DataFrame) -> DataFrame:
         return batch.select(
-            utc_day("sent_at").alias("sent_day"),
+            utc_day("sent_at").alias(SENT_DAY),
             utc_hour("sent_at").alias("hour_start"),
             F.expr("Reporting_Airline AS airline"),
             "message_id",
@@ -121,26 +132,16 @@ class FeedHealth(LiveSummary):
             F.expr("count_if(is_late) AS late_messages"),
         )
 
-    def read(self) -> DataFrame:
-        return self.summary.read().drop("sent_day")
 
+class SevereDelayHours(LiveSummary):
+    """The distinct reports of a departure over an hour late, per airport and UTC hour."""
 
-class SevereDelayBursts(LiveSummary):
-    """Runs of severe delay reports at an airport, each sent at most an hour after the one before.
-
-    Messages of one clock hour always share a burst, so only hourly totals are chained. A busy airport's bursts
-    thus cost one row per hour, and a late message that bridges two of them merges them on the next refresh.
-    """
-
-    group = {name: name for name in ("sent_day", "hour_start", "airport_id")}
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.bursts = VersionedTable(spark, f"{folder}/bursts")
+    day_column = SENT_DAY
+    group = {name: name for name in (SENT_DAY, "hour_start", "airport_id")}
 
     def log_entries(self, batch: DataFrame) -> DataFrame:
         return batch.where(is_severe_delay() & ~F.isnan("DepDelayMinutes")).select(
-            utc_day("sent_at").alias("sent_day"),
+            utc_day("sent_at").alias(SENT_DAY),
             utc_hour("sent_at").alias("hour_start"),
             F.expr("OriginAirportID AS airport_id"),
             *MESSAGE_ORDER,
@@ -159,26 +160,28 @@ class SevereDelayBursts(LiveSummary):
             )
         )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        super().update(batch, batch_id)
-        self.bursts.overwrite(_chain_hours(self.summary.read()))
-
-    def read(self) -> DataFrame:
-        return self.bursts.read()
-
-
-def _chain_hours(hours: DataFrame) -> DataFrame:
-    by_hour = Window.partitionBy("airport_id").orderBy("hour_start")
-    after_lull = F.col("first_sent_at") > F.lag("last_sent_at").over(by_hour) + F.expr("INTERVAL 1 HOUR")
-    return (
-        hours.withColumn("after_lull", after_lull)
-        .withColumn("burst", F.count_if("after_lull").over(by_hour))
-        .groupBy("airport_id", "burst")
-        .agg(
-            F.expr("min(first_sent_at) AS first_sent_at"),
-            F.expr("max(last_sent_at) AS last_sent_at"),
-            F.expr("sum(messages) AS messages"),
-            F.expr("max(max_delay) AS max_delay"),
+
+class SevereDelayBursts(LiveReport):
+    """Runs of severe delay reports at an airport, each sent at most an hour after the one before.
+
+    Messages of one clock hour always share a burst, so only hourly totals are chained. A busy airport's bursts
+    thus cost one row per hour, and a late message that bridges two of them merges them on the next refresh.
+    """
+
+    summary_kind = SevereDelayHours
+
+    def report(self, summary: DataFrame) -> DataFrame:
+        by_hour = Window.partitionBy("airport_id").orderBy("hour_start")
+        after_lull = F.col("first_sent_at") > F.lag("last_sent_at").over(by_hour) + F.expr("INTERVAL 1 HOUR")
+        return (
+            summary.withColumn("after_lull", after_lull)
+            .withColumn("burst", F.count_if("after_lull").over(by_hour))
+            .groupBy("airport_id", "burst")
+            .agg(
+                F.expr("min(first_sent_at) AS first_sent_at"),
+                F.expr("max(last_sent_at) AS last_sent_at"),
+                F.expr("sum(messages) AS messages"),
+                F.expr("max(max_delay) AS max_delay"),
+            )
+            .drop("burst")
         )
-        .drop("burst")
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.calendar import parse_day
 from flightmart.functions.delays import MAJOR_DELAY_MINUTES
+from flightmart.functions.sql_text import sql_name
 from flightmart.sources.tables import raw_flights
 
 # Records from CSV deliveries list here the columns that their own file lacks.
@@ -66,7 +67,7 @@ def _file_lacks(raw: DataFrame, name: str) -> str:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every column. Spark sorts NaN above all numbers, and one NaN spoils a whole sum."""
-    quoted = [("`" + name.replace("`", "``") + "`", kind) for name, kind in rows.dtypes]
+    quoted = [(sql_name(name), kind) for name, kind in rows.dtypes]
     return rows.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if kind in _FLOATING else name for name, kind in quoted))
 
 

@@ -1,12 +1,18 @@
 """Comparing Spark results with SQL run by DuckDB, and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flightmart.definitions import definition
+
 INPUT_TABLES = ("flights_raw", "flight_feed", "flight_files", "flight_lines")
 
 
@@ -21,6 +27,19 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+@cache
+def cleaned_flights(data_dir: str) -> pd.DataFrame:
+    """The cleaned flights according to DuckDB, for working out expected results by brute force."""
+    return run_sql(definition("clean_flights"), data_dir).to_pandas()
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_timestamp(data_type):
