@@ -1,62 +1,160 @@
-"""SQL snippets that split a line of CSV into fields and read them strictly.
+"""Column functions that split lines of CSV into fields and read them strictly.
 
 Spark's CSV reader binds one schema to all files by position, repairs broken quoting and reads ``1.0`` in an
 integer column as null, all without a word. Deliveries need the opposite: every line is either read exactly or
-reported. These helpers return SQL text because they are applied to dozens of columns at once.
+reported. These are the library's only UDFs. They run Arrow kernels over whole batches, never Python over rows,
+and are several times faster than the same rules written with Spark's regular expressions and array functions.
 """
 
-from flightmart.functions.sql_text import sql_list
-from flightmart.schema import MISSING_VALUE_TOKENS
+import sys
+from collections.abc import Collection, Mapping
 
-# Possessive quantifiers keep matching linear, and off the call stack, on lines of any length.
-_QUOTED = r'(?:"[^"]*+")++'
-_MISSING = sql_list([*MISSING_VALUE_TOKENS, *(f'"{token}"' for token in MISSING_VALUE_TOKENS)])
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from flightmart.schema import MISSING_VALUE_TOKENS, ddl
 
-def is_well_quoted(line: str) -> str:
-    """Whether every field that opens with a quote ends with the matching one. Other quotes are plain text."""
-    whole_field, inside_field = f"(?<![^,]){_QUOTED}(?![^,])", '(?<=[^,])"[^,]*+'
-    return rf"""{line} RLIKE r'\A(?:[^"]++|{whole_field}|{inside_field})*+\z'"""
+# The kernels travel with the tasks, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Why a record cannot be read, in order of precedence.
+FAULTS = ("malformed", "bad_number", "missing_integer")
 
-def split_fields(line: str) -> str:
-    """The fields of a line, still quoted, up to the first one whose quoting is broken."""
-    return rf"""regexp_extract_all(concat({line}, ','), r'\G((?!")[^,]*+|{_QUOTED}),', 1)"""
+# What a field holds, ordered so that the greatest kind in a column decides the column's type.
+WHOLE_NUMBER, MISSING, OTHER_NUMBER, TEXT = range(4)
 
+NUMBER_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
-def unquote(field: str) -> str:
-    """The text of a field."""
-    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+_FIELD = r'(?:(?:"[^"]*")+|[^",][^,]*|)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*\z"
+_INTEGER_TYPES = {"tinyint": pa.int8(), "smallint": pa.int16(), "int": pa.int32()}
 
 
-def is_missing(field: str) -> str:
-    """Whether a field, quoted or not, spells a missing value."""
-    return f"{field} IN ({_MISSING})"
+def field_texts(line: Column | str) -> Column:
+    """The unquoted fields of a line, as an array."""
+    return F.arrow_udf(_field_texts, "array<string>")(line)
 
 
-def text_value(field: str) -> str:
-    """The text of a field, or null if it spells a missing value."""
-    return f"if({is_missing(field)}, NULL, {unquote(field)})"
+def field_kinds(line: Column | str) -> Column:
+    """For each field of a line, whether it is a ``WHOLE_NUMBER``, ``MISSING``, some ``OTHER_NUMBER`` or ``TEXT``."""
+    return F.arrow_udf(_field_kinds, "array<tinyint>")(line)
 
 
-def _strict_cast(text: str, kind: str, characters: str) -> str:
-    # On its own, a cast also accepts padding, hexadecimal, type suffixes and words such as "inf".
-    return f"if(ltrim('{characters}', {text}) = '', try_cast({text} AS {kind}), NULL)"
+def typed_record(
+    line: Column | str, layout: Column | str, types: Mapping[str, str], always_filled: Collection[str]
+) -> Column:
+    """A line as a struct of the columns in ``types``, followed by ``extra_values``, ``reason`` and ``bad_column``.
 
+    ``layout`` is a struct of the ``width`` that the line must have, the ``positions`` of the typed columns (from 0,
+    or -1 if absent) and the ``extra_positions`` of further fields to return as text. ``reason`` is null for a good
+    record and otherwise the first of ``FAULTS`` that applies; ``bad_column`` is the leftmost column with that fault.
+    """
+    schema = ddl({**types, "extra_values": "array<string>", "reason": "string", "bad_column": "string"})
 
-def number_value(field: str) -> str:
-    """A field as a double: null if it is missing, NaN unless it is digits with optional sign, decimals and exponent."""
-    plain, quoted = (_strict_cast(text, "double", "0123456789.+-eE") for text in (field, unquote(field)))
-    return f"""if({field} != '', coalesce({plain}, if({is_missing(field)}, NULL, coalesce({quoted}, double('NaN')))), NULL)"""
+    @F.arrow_udf(schema)
+    def read_records(lines: pa.Array, layouts: pa.Array) -> pa.Array:
+        return _typed_records(lines, layouts, types, always_filled)
 
+    # Spark would otherwise parse every line once more for each filter on the result.
+    return read_records.asNondeterministic()(line, layout)
 
-def is_bigint(field: str) -> str:
-    """Whether a field is optionally signed digits that fit 64 bits."""
-    return f"{_strict_cast(unquote(field), 'bigint', '0123456789+-')} IS NOT NULL"
 
+def _numpy(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
-def does_not_fit(number: str, kind: str) -> str:
-    """Whether a ``number_value`` is no number, overflows the type ``kind``, or would lose its fraction in it."""
-    if kind == "double":
-        return f"abs({number}) >= double('Infinity')"
-    return f"NOT {number} <=> try_cast({number} AS {kind})"
+
+def _split(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Split lines into ``(starts, codes, texts)``: field ``j`` of line ``i`` is ``texts[codes[starts[i] + j]]``.
+
+    Flight data repeats itself so much that working on the distinct ``texts`` makes all later steps nearly free.
+    """
+    pieces = pc.split_pattern(lines, ",")
+    line_bounds = _numpy(pieces.offsets)
+
+    # A comma inside quotes must not split. Only a piece with an odd number of quotes matters for that: one that
+    # starts with a quote opens or closes a field, and any other closes one or is plain text.
+    odd = _numpy(pc.count_substring(pieces.values, '"')) & 1 == 1
+    toggles = odd & _numpy(pc.starts_with(pieces.values, '"'))
+    closes = odd & ~toggles
+    closes[line_bounds[1:] - 1] = True
+    toggled = np.cumsum(toggles, dtype=np.int32)
+    ends_field = (toggled - np.maximum.accumulate(toggled * closes)) & 1 == 0
+
+    field_bounds = np.append(0, np.flatnonzero(ends_field) + 1)
+    comma = pa.scalar(",", lines.type)
+    fields = pc.binary_join(pa.ListArray.from_arrays(field_bounds, pieces.values), comma).dictionary_encode()
+    inside_quotes = pc.replace_substring(pc.utf8_slice_codeunits(fields.dictionary, 1, -1), '""', '"')
+    texts = pc.if_else(pc.starts_with(fields.dictionary, '"'), inside_quotes, fields.dictionary)
+    return np.searchsorted(field_bounds, line_bounds), _numpy(fields.indices), texts
+
+
+def _is_missing(texts: pa.Array) -> pa.Array:
+    return pc.is_in(texts, pa.array(MISSING_VALUE_TOKENS))
+
+
+def _matching(texts: pa.Array, pattern: str) -> pa.Array:
+    return pc.if_else(pc.match_substring_regex(texts, pattern), texts, None)
+
+
+def _values(texts: pa.Array) -> dict[str, pa.Array]:
+    """The texts as values of each type, null where they are missing or do not fit it."""
+    numbers = _matching(texts, NUMBER_PATTERN).cast(pa.float64())
+    values = {
+        "string": pc.if_else(_is_missing(texts), None, texts),
+        "double": pc.if_else(pc.is_finite(numbers), numbers, None),
+    }
+    for kind, arrow_type in _INTEGER_TYPES.items():
+        truncated = numbers.cast(arrow_type, safe=False)
+        values[kind] = pc.if_else(pc.equal(truncated, numbers), truncated, None)
+    return values
+
+
+def _field_texts(lines: pa.Array) -> pa.Array:
+    starts, codes, texts = _split(lines)
+    return pa.ListArray.from_arrays(starts, texts.take(codes))
+
+
+def _field_kinds(lines: pa.Array) -> pa.Array:
+    starts, codes, texts = _split(lines)
+    whole = _matching(texts, r"\A[+-]?0*\d{1,19}\z").cast(pa.decimal128(19, 0))
+    fits_64_bits = pc.and_(pc.greater_equal(whole, -(2**63)), pc.less_equal(whole, 2**63 - 1)).fill_null(False)
+    tests = (fits_64_bits, _is_missing(texts), pc.match_substring_regex(texts, NUMBER_PATTERN))
+    kinds = np.select([_numpy(test) for test in tests], [WHOLE_NUMBER, MISSING, OTHER_NUMBER], TEXT)
+    return pa.ListArray.from_arrays(starts, kinds.astype(np.int8)[codes])
+
+
+def _typed_records(
+    lines: pa.Array, layouts: pa.Array, types: Mapping[str, str], always_filled: Collection[str]
+) -> pa.Array:
+    starts, codes, texts = _split(lines)
+    values, spells_missing = _values(texts), _numpy(_is_missing(texts))
+    widths, typed_positions, extra_positions = layouts.flatten()
+    well_formed = _numpy(pc.match_substring_regex(lines, _WELL_QUOTED)) & (np.diff(starts) == _numpy(widths))
+
+    # These matrices have a row for each typed column and a column for each line.
+    positions = _numpy(typed_positions.flatten()).reshape(len(lines), len(types)).T.copy()
+    present = well_formed & (positions >= 0)
+    picked = codes.take(starts[:-1] + positions, mode="clip")
+    columns = {
+        name: values[kind].take(pa.array(picked[place], mask=~present[place]))
+        for place, (name, kind) in enumerate(types.items())
+    }
+    is_null, is_missing = present & [_numpy(column.is_null()) for column in columns.values()], spells_missing[picked]
+    unfit, blank = is_null & ~is_missing, is_null & is_missing & [[name in always_filled] for name in types]
+
+    faults = np.array([~well_formed, unfit.any(axis=0), blank.any(axis=0)])
+    at_fault = np.where(unfit.any(axis=0), unfit, blank)
+    leftmost = np.where(at_fault, positions, _numpy(widths)).argmin(axis=0)
+
+    extra_counts = _numpy(extra_positions.value_lengths())
+    extras = codes.take(np.repeat(starts[:-1], extra_counts) + _numpy(extra_positions.flatten()), mode="clip")
+    columns |= {
+        "extra_values": pa.ListArray.from_arrays(np.append(0, extra_counts.cumsum()), values["string"].take(extras)),
+        "reason": pa.array(FAULTS).take(pa.array(faults.argmax(axis=0), mask=~faults.any(axis=0))),
+        "bad_column": pa.array(list(types)).take(pa.array(leftmost, mask=~at_fault.any(axis=0))),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -2,10 +2,14 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def sql_list(texts: Iterable[str]) -> str:
-    """Texts as a comma-separated list of string literals."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+def text_array(texts: Iterable[str]) -> Column:
+    """Texts as an array literal, built in one call to the JVM rather than in several for each of them."""
+    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"CAST(array({', '.join(literals)}) AS array<string>)")
 
 
 def sql_name(column: str) -> str:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.sql_text import sql_name
 from flightmart.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -16,10 +17,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Left to adaptive execution, the choice comes after the large side has been shuffled. Beyond the limit the
     join is a sort-merge join, whose skewed partitions Spark splits.
     """
-    pinned, measured = checkpoint_and_measure(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
+    pinned, measured = checkpoint_and_measure(rows, size=F.sum(_row_bytes(rows)))
     return pinned.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES else "merge")
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row in memory: a word for each column and for the null flags, plus any variable content."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({sql_name(name)}), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"coalesce(octet_length(to_json({sql_name(name)})), 0)")
+    return F.expr(" + ".join(sizes))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, where null matches null. The left side's copies of them are kept."""
     renamed = {name: f"_right_{name}" for name in on}

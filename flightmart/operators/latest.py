@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in ``order``, where null is less than any value.
 
-    This is an aggregate rather than a window, so every task reduces a key to one row before the shuffle,
-    however many versions it has.
+    Spark applies a first-row filter in every task before the shuffle (a partial ``WindowGroupLimit``), so even a
+    key with a third of all rows sends only one row per task. The hash leads the sort because most comparisons are
+    then settled without touching the rows.
     """
-    payload = [name for name in rows.columns if name not in key]
-    latest = F.expr(f"max_by(struct({', '.join(payload)}), struct({', '.join(order)})) AS _latest")
-    columns = [name if name in key else f"_latest.{name} AS {name}" for name in rows.columns]
-    return rows.groupBy(*key).agg(latest).selectExpr(*columns)
+    newest_first = Window.partitionBy("_key_hash", *key).orderBy(*map(F.desc_nulls_last, order))
+    return (
+        rows.withColumn("_key_hash", F.xxhash64(*key))
+        .withColumn("_place", F.row_number().over(newest_first))
+        .where("_place = 1")
+        .drop("_key_hash", "_place")
+    )

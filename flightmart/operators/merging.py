@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.latest import latest_per_key
@@ -10,11 +11,22 @@ from flightmart.sources.versioned import VersionedTable
 
 
 def upsert_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Merge ``rows`` into a table that holds each key's greatest row by ``order``. The key includes the day."""
+    """Merge ``rows`` into a table that holds each key's greatest row by ``order``.
+
+    The key includes the day and has no nulls. Stored rows only meet the keys and stamps of the new ones, so they are
+    neither shuffled nor ranked as long as those are few enough to broadcast.
+    """
+    latest = latest_per_key(rows, key, order)
     if not table.exists():
-        table.overwrite(latest_per_key(rows, key, order))
-    elif days := table.days_of(rows):
-        table.replace_days(latest_per_key(table.read(days).unionByName(rows), key, order), days)
+        table.overwrite(latest)
+        return
+    stamp = F.struct(*order)
+    offers = broadcast_if_small(rows.groupBy(*key).agg(F.max(stamp).alias("_offered")))
+    if days := table.days_of(offers):
+        stored = table.read(days).join(offers, list(key), "left")
+        is_up_to_date = stamp >= F.col("_offered")
+        kept = stored.where(F.isnull("_offered") | is_up_to_date).drop("_offered")
+        table.replace_days(kept.unionByName(latest.join(stored.where(is_up_to_date), list(key), "left_anti")), days)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
-from flightmart.functions import csv_fields
+from flightmart.functions.csv_fields import NUMBER_PATTERN
 from flightmart.plans.exports import export_cleaned
 from flightmart.schema import CLEANED_COLUMNS, DERIVED_COLUMNS, FLIGHT_COLUMNS
 from flightmart.sources.deliveries import Deliveries, parse_deliveries, read_lines
@@ -52,7 +52,7 @@ def numeric_extra_columns(flights: DataFrame, extra_columns: Collection[str]) ->
     if not extra_columns:
         return set()
     fields = flights.selectExpr("explode(extra_fields) AS (name, field)")
-    textual = fields.where(f"isnan({csv_fields.number_value('field')}) OR startswith(field, '\"')").select("name")
+    textual = fields.where(~F.col("field").rlike(NUMBER_PATTERN)).select("name")
     return set(extra_columns) - {name for (name,) in textual.distinct().collect()}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import csv_fields
-from flightmart.functions.sql_text import sql_list
+from flightmart.functions.sql_text import text_array
 from flightmart.operators.numbering import number_by_position
 from flightmart.sources.csv_records import parse_archived_lines, with_layout
 
@@ -30,22 +30,23 @@ def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     A file has ``passed`` if no record is bad and it has every column that the star schema needs.
     """
     counts = (
-        _records(files, lines).groupBy("file_id").agg(F.expr("count(*) AS records"), F.expr("count(reason) AS bad_records"))
+        _records(files, lines)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("records"), F.count("reason").alias("bad_records"))
     )
-    needed = f"array_except(missing_columns, array({sql_list(OPTIONAL_COLUMNS)}))"
+    lacks_nothing_needed = F.size(F.array_except("missing_columns", text_array(OPTIONAL_COLUMNS))) == 0
     return (
         with_layout(files)
         .join(counts, "file_id", "left")
         .fillna(0, ["records", "bad_records"])
-        .selectExpr(
+        .select(
             "file_id",
             "file_name",
             "has_index",
-            "array_join(sort_array(missing_columns), ',') AS missing_columns",
-            "array_join(sort_array(extra_columns), ',') AS extra_columns",
+            *(F.array_join(F.sort_array(names), ",").alias(names) for names in ("missing_columns", "extra_columns")),
             "records",
             "bad_records",
-            f"bad_records = 0 AND size({needed}) = 0 AS passed",
+            (lacks_nothing_needed & (F.col("bad_records") == 0)).alias("passed"),
         )
     )
 
@@ -68,21 +69,32 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Whole numbers beside missing values count as double, as they do in data frame tools without nullable integers.
     """
-    fields = _records(files, lines).selectExpr("file_id", "posexplode(if(reason IS NULL, fields, NULL)) AS (place, field)")
-    missing = csv_fields.is_missing("field")
-    narrowest = f"""CASE WHEN {missing} THEN 1
-                         WHEN {csv_fields.is_bigint("field")} THEN 0
-                         WHEN isnan({csv_fields.number_value("field")}) THEN 2 ELSE 1 END"""
-    columns = fields.groupBy("file_id", "place").agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"count_if({missing}) AS null_values"),
-        F.expr(f"array('bigint', 'double', 'string')[max({narrowest})] AS inferred_type"),
+    # Most records of a file have the same kinds of fields, so they are counted before being taken apart.
+    patterns = (
+        _records(files, lines)
+        .select("file_id", "reason", csv_fields.field_kinds("record_text").alias("kinds"))
+        .where("reason IS NULL")
+        .groupBy("file_id", "kinds")
+        .agg(F.count("*").alias("records"))
+    )
+    is_missing, widest = F.col("kind") == csv_fields.MISSING, F.max("kind")
+    inferred_type = (
+        F.when(widest == csv_fields.WHOLE_NUMBER, "bigint").when(widest == csv_fields.TEXT, "string").otherwise("double")
+    )
+    columns = (
+        patterns.select("file_id", "records", F.posexplode("kinds").alias("place", "kind"))
+        .groupBy("file_id", "place")
+        .agg(
+            F.sum(F.when(is_missing, F.col("records")).otherwise(0)).alias("null_values"),
+            F.sum(F.when(is_missing, 0).otherwise(F.col("records"))).alias("filled_values"),
+            inferred_type.alias("inferred_type"),
+        )
     )
     return columns.join(with_layout(files), "file_id").selectExpr(
         "file_id",
         "place + 1 AS position",
         "header_names[place] AS column_name",
         "null_values",
-        "records - null_values AS filled_values",
+        "filled_values",
         "inferred_type",
     )

@@ -53,4 +53,4 @@ def flight_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how joins from the flight fact to each dimension lose or multiply rows."""
-    return keys.star_key_audit(build_star(load_cleaned(spark, data_dir)))
+    return keys.star_key_audit(build_star(load_cleaned(spark, data_dir), keys.LINKED_TABLES))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.sql_text import sql_list
+from flightmart.functions.sql_text import text_array
 
 # Each key column of the flight fact, with the table and column that a user would join it to.
 STAR_LINKS = {
@@ -18,6 +18,7 @@ STAR_LINKS = {
     "ID_Cancelacion": ("dim_cancelacion", "ID_Cancelacion"),
     "ID_Desviacion": ("dim_desviaciones", "ID_Desviacion"),
 }
+LINKED_TABLES = ("fact_vuelos", *dict.fromkeys(table for table, _ in STAR_LINKS.values()))
 
 
 def star_key_audit(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,26 +28,39 @@ def star_key_audit(star: Mapping[str, DataFrame]) -> DataFrame:
     one that multiplies rows costs anything extra.
     """
     fact = star["fact_vuelos"]
-    keys = ", ".join(f"string({column})" for column in STAR_LINKS)
+    fact_keys = ", ".join(", ".join(_link_key(link, fact, column)) for link, column in enumerate(STAR_LINKS))
+    links = fact.sparkSession.range(0, len(STAR_LINKS), numPartitions=1)
     sides = [
-        fact.selectExpr(f"posexplode(array({keys})) AS (link, key)", "1L AS facts", "0L AS members"),
+        fact.selectExpr(f"stack({len(STAR_LINKS)}, {fact_keys})", "1L", "0L"),
         *(
-            star[table].selectExpr(f"{link}", f"string({column})", "0L", "1L")
+            star[table].selectExpr(*_link_key(link, star[table], column), "0L", "1L")
             for link, (table, column) in enumerate(STAR_LINKS.values())
         ),
         # A row that counts for neither side keeps each link in the result of an empty star.
-        fact.sparkSession.range(0, len(STAR_LINKS), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0L", "0L"),
+        links.selectExpr("int(id)", "bigint(NULL)", "string(NULL)", "0L", "0L"),
     ]
     return (
         reduce(DataFrame.union, sides)
-        .groupBy("link", "key")
-        .agg(F.expr("sum(facts) AS facts"), F.expr("if(key IS NULL, NULL, sum(members)) AS matches"))
-        .groupBy(F.expr(f"array({sql_list(STAR_LINKS)})[link] AS fact_column"))
+        .toDF("link", "number", "text", "facts", "members")
+        .groupBy("link", "number", "text")
         .agg(
-            F.expr("sum(if(key IS NULL, facts, 0)) AS null_keys"),
+            F.expr("sum(facts) AS facts"),
+            F.expr("if(number IS NULL AND text IS NULL, NULL, sum(members)) AS matches"),
+        )
+        .groupBy(F.get(text_array(STAR_LINKS), "link").alias("fact_column"))
+        .agg(
+            F.expr("sum(if(matches IS NULL, facts, 0)) AS null_keys"),
             F.expr("sum(if(matches = 0, facts, 0)) AS orphans"),
             F.expr("sum(if(matches = 1, facts, 0)) AS matched_once"),
             F.expr("sum(if(matches > 1, facts, 0)) AS matched_many"),
             F.expr("sum(facts * coalesce(matches, 0)) AS joined_rows"),
         )
     )
+
+
+def _link_key(link: int, table: DataFrame, column: str) -> tuple[str, str, str]:
+    """A key as its link, a number and a text, so that keys of all types fit the same three columns."""
+    kind = dict(table.dtypes)[column]
+    if kind == "string":
+        return str(link), "bigint(NULL)", column
+    return str(link), f"bigint(unix_date({column}))" if kind == "date" else f"bigint({column})", "string(NULL)"

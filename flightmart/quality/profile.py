@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flightmart.functions.sql_text import sql_list, sql_name
+from flightmart.functions.sql_text import sql_name, text_array
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def _histogram(rows: DataFrame, columns: Sequence[str], as_value: str) -> DataFr
     column also gets a null value held by no rows, so that it is profiled even in an empty table.
     """
     values = ", ".join(as_value.format(sql_name(name)) for name in columns)
-    names = f"array({sql_list(columns)})"
     counted = rows.selectExpr(f"posexplode(array({values})) AS (place, value)").groupBy("place", "value").count()
-    unheld = rows.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", as_value.format("NULL"), "0L")
-    return counted.union(unheld).selectExpr(f"string({names}[place]) AS column_name", "value", "count AS rows")
+    places = rows.sparkSession.range(0, len(columns), numPartitions=1)
+    return counted.union(places.selectExpr("int(id)", as_value.format("NULL"), "0L")).select(
+        F.get(text_array(columns), "place").alias("column_name"), "value", F.col("count").alias("rows")
+    )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from flightmart.functions import delays
 from flightmart.functions.calendar import iso_weekday
 from flightmart.functions.clocks import minute_of_day
+from flightmart.functions.fingerprints import FINGERPRINT, fingerprint
 from flightmart.functions.numbers import percentage
-from flightmart.schema import CAUSE_COLUMNS, CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY
+from flightmart.schema import CAUSE_COLUMNS, CLOCK_COLUMNS, FLIGHT_KEY
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, nan_to_null
 
 # Carriers must give the causes of an arrival delay from this many minutes on, and may round each of them.
@@ -52,11 +53,13 @@ def cleaning_loss_by_airline(raw: DataFrame, rules: CleaningRules = DEFAULT_RULE
 def repeated_flights(raw: DataFrame) -> DataFrame:
     """Flights recorded more than once. ``versions`` is 1 for plain copies and greater where records conflict.
 
-    Grouping by all columns first collapses copies map-side and spreads a much-repeated flight over many tasks.
+    Only a fingerprint of each record is shuffled. Grouping by it first collapses copies map-side and spreads the
+    versions of a much-repeated flight over many tasks.
     """
     versions = (
         nan_to_null(raw.where("FlightDate IS NOT NULL AND Reporting_Airline IS NOT NULL"))
-        .groupBy(*FLIGHT_COLUMNS)
+        .withColumns(fingerprint())
+        .groupBy(*FLIGHT_KEY, *FINGERPRINT)
         .agg(F.expr("count(*) AS copies"), F.expr("min(src_order) AS first"), F.expr("max(src_order) AS last"))
     )
     return (

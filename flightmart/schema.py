@@ -43,8 +43,6 @@ FLIGHT_TYPES = {
     "Div1AirportID": "int",
 }
 FLIGHT_COLUMNS = tuple(FLIGHT_TYPES)
-TEXT_COLUMNS = tuple(name for name, kind in FLIGHT_TYPES.items() if kind == "string")
-NUMERIC_COLUMNS = tuple(name for name in FLIGHT_TYPES if name not in TEXT_COLUMNS)
 
 # A record that leaves one of these empty is unreadable, not merely incomplete.
 ALWAYS_FILLED_COLUMNS = (
@@ -78,6 +76,7 @@ ORIGIN_ATTRIBUTES = ("Origin", "OriginCityName", "OriginState", "OriginWac")
 
 # Identifies a flight. Several records can share it: copies, early reports and corrections.
 FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID")
+FLIGHT_VALUES = tuple(name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY)
 
 # Of two messages about one flight, the one that is greater in these columns supersedes the other.
 MESSAGE_ORDER = ("sent_at", "message_id")

@@ -5,110 +5,63 @@ joined to its layout, and one projection then serves all files. No line depends
 parsed by as many tasks as it has splits.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import csv_fields
-from flightmart.functions.sql_text import sql_list
+from flightmart.functions.csv_fields import field_texts, typed_record
+from flightmart.functions.sql_text import text_array
 from flightmart.operators.joins import broadcast_if_small
-from flightmart.schema import (
-    ALWAYS_FILLED_COLUMNS,
-    FLIGHT_COLUMNS,
-    FLIGHT_TYPES,
-    INDEX_HEADERS,
-    NUMERIC_COLUMNS,
-    TEXT_COLUMNS,
-)
+from flightmart.schema import ALWAYS_FILLED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_TYPES, INDEX_HEADERS
 
 ENCODING = "ISO-8859-1"
 
-# Why a record cannot be read, in order of precedence.
-MALFORMED, BAD_NUMBER, MISSING_INTEGER = "malformed", "bad_number", "missing_integer"
-
-_NUMERIC_NAMES, _TEXT_NAMES = f"array({sql_list(NUMERIC_COLUMNS)})", f"array({sql_list(TEXT_COLUMNS)})"
-
-
-def decode_line(line_bytes: Column | str, encoding: str = ENCODING) -> Column:
-    """The text of a line."""
-    return F.decode(line_bytes, encoding)
-
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Describe each file's ``header_line``, which the following columns replace.
 
-    ``header_names``     the unquoted names, in the file's order, and ``width``, their number
+    ``header_names``     the unquoted names, in the file's order
     ``has_index``        whether the file carries a saved row index
     ``missing_columns``  the flight columns that the file lacks
     ``extra_columns``    its distinct names that are neither flight columns nor an index
-    ``*_positions``      where each numeric, text and extra column first stands, from 0, or -1
+    ``layout``           its width, and where each flight column and each extra column first stands
     """
-    flight_columns, index_headers = f"array({sql_list(FLIGHT_COLUMNS)})", f"array({sql_list(INDEX_HEADERS)})"
-    extra_columns = f"array_except(header_names, concat({flight_columns}, {index_headers}))"
+    names, flight_columns, index_headers = F.col("header_names"), text_array(FLIGHT_COLUMNS), text_array(INDEX_HEADERS)
+    extra_columns = F.array_except(names, F.concat(flight_columns, index_headers))
 
-    def positions(names: str) -> str:
-        return f"transform({names}, name -> int(array_position(header_names, name)) - 1)"
+    def positions(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
-    names = f"transform({csv_fields.split_fields('header_line')}, field -> {csv_fields.unquote('field')})"
-    return files.selectExpr("* EXCEPT (header_line)", f"{names} AS header_names").selectExpr(
-        "*",
-        "size(header_names) AS width",
-        f"arrays_overlap(header_names, {index_headers}) AS has_index",
-        f"array_except({flight_columns}, header_names) AS missing_columns",
-        f"{extra_columns} AS extra_columns",
-        f"{positions(_NUMERIC_NAMES)} AS numeric_positions",
-        f"{positions(_TEXT_NAMES)} AS text_positions",
-        f"{positions(extra_columns)} AS extra_positions",
+    layout = F.struct(
+        F.size(names).alias("width"),
+        positions(flight_columns).alias("positions"),
+        positions(extra_columns).alias("extra_positions"),
     )
+    descriptions = {
+        "has_index": F.arrays_overlap(names, index_headers),
+        "missing_columns": F.array_except(flight_columns, names),
+        "extra_columns": extra_columns,
+        "layout": layout,
+    }
+    return files.withColumn("header_names", field_texts("header_line")).drop("header_line").withColumns(descriptions)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Parse the ``record_text`` of lines that carry their file's layout.
 
-    Adds the ``fields``, the typed flight columns, a map of the ``extra_fields``, and for a bad record its
-    ``reason`` and leftmost ``bad_column``. A value that does not fit its type never passes as null: it makes the
-    record bad. An empty line is no record, and is left for the caller to skip or to count.
+    Adds the typed flight columns, a map of the ``extra_fields``, and for a bad record its ``reason`` and leftmost
+    ``bad_column``. A value that does not fit its type never passes as null: it makes the record bad. An empty line
+    is no record, and is left for the caller to skip or to count.
     """
-
-    def values(positions: str, read: Callable[[str], str]) -> str:
-        return f"transform(transform({positions}, position -> get(fields, position)), field -> {read('field')})"
-
-    # The numbers are read in a loop, as thirty inlined copies make a method too large for the JVM to compile. The
-    # generator keeps a later filter on `reason` from copying that loop into each of its tests.
-    read = lines.withColumn("fields", F.expr(csv_fields.split_fields("record_text"))).selectExpr(
-        "*", f"explode(array({values('numeric_positions', csv_fields.number_value)})) AS numbers"
-    )
-
-    typed, unfit = {}, []
-    for place, name in enumerate(TEXT_COLUMNS):
-        typed[name] = csv_fields.text_value(f"get(fields, text_positions[{place}])")
-    for place, name in enumerate(NUMERIC_COLUMNS):
-        number, kind = f"numbers[{place}]", FLIGHT_TYPES[name]
-        typed[name] = f"try_cast({number} AS {kind})"
-        unfit.append(f"if({csv_fields.does_not_fit(number, kind)}, numeric_positions[{place}], NULL)")
-    always_filled = ", ".join(str(NUMERIC_COLUMNS.index(name)) for name in ALWAYS_FILLED_COLUMNS)
-    blank = "if(numbers[place] IS NULL, nullif(numeric_positions[place], -1), NULL)"
-    first_fault = "int(array_position(numeric_positions, coalesce(first_unfit, first_blank))) - 1"
-
-    return read.selectExpr(
-        "* EXCEPT (numbers)",
-        *(f"{typed[name]} AS {name}" for name in FLIGHT_COLUMNS),
-        f"map_from_arrays(extra_columns, {values('extra_positions', csv_fields.text_value)}) AS extra_fields",
-        f"size(fields) = width AND {csv_fields.is_well_quoted('record_text')} AS well_formed",
-        f"least({', '.join(unfit)}) AS first_unfit",
-        f"array_min(transform(array({always_filled}), place -> {blank})) AS first_blank",
-    ).selectExpr(
-        "* EXCEPT (well_formed, first_unfit, first_blank)",
-        f"""CASE WHEN NOT well_formed THEN '{MALFORMED}'
-                 WHEN first_unfit IS NOT NULL THEN '{BAD_NUMBER}'
-                 WHEN first_blank IS NOT NULL THEN '{MISSING_INTEGER}' END AS reason""",
-        f"if(well_formed, get({_NUMERIC_NAMES}, {first_fault}), NULL) AS bad_column",
+    return (
+        lines.withColumn("record", typed_record("record_text", "layout", FLIGHT_TYPES, ALWAYS_FILLED_COLUMNS))
+        .select(*lines.columns, "record.*")
+        .withColumn("extra_fields", F.map_from_arrays("extra_columns", "extra_values"))
+        .drop("extra_values")
     )
 
 
 def parse_archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse archived ``line_bytes`` by the registered header of their file. Lines of unlisted files are skipped."""
     layouts = broadcast_if_small(with_layout(files.select("file_id", "header_line")))
-    decoded = lines.withColumn("record_text", decode_line("line_bytes")).drop("line_bytes")
+    decoded = lines.withColumn("record_text", F.decode("line_bytes", ENCODING)).drop("line_bytes")
     return parse_records(decoded.join(layouts, "file_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schema import FLIGHT_COLUMNS
-from flightmart.sources.csv_records import ENCODING, decode_line, parse_records, with_layout
+from flightmart.sources.csv_records import ENCODING, parse_records, with_layout
 from flightmart.sources.tables import store
 
 QUARANTINE_COLUMNS = ("file_id", "path", "line_number", "reason", "bad_column", "record_text")
@@ -85,7 +85,7 @@ def _located(text: DataFrame, encoding: str) -> DataFrame:
     return text.select(
         F.expr("_metadata.file_path AS path"),
         F.expr("_metadata.file_block_start AS split_start"),
-        decode_line(F.expr(line_bytes), encoding).alias("record_text"),
+        F.decode(F.expr(line_bytes), encoding).alias("record_text"),
     )
 
 

@@ -21,11 +21,16 @@ from flightmart.sources.tables import empty_table
 
 UNDATED = "undated"
 
+# Spark compiles a list of dates into a switch, and with many more the method gets too large for the JVM to optimise.
+_LISTED_DAYS = 64
+
 
 @dataclass(frozen=True)
 class _Version:
     schema: dict
+    # The days that each folder still serves, and how many it was written with.
     days_by_folder: dict[str, list[str]]
+    days_written: dict[str, int]
     last_batch_id: int | None
 
 
@@ -77,10 +82,16 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(self._data_folder(folder) for folder in wanted))
-        own_days = " ".join(f"WHEN '{folder}' THEN {self._on_days(held)}" for folder, held in wanted.items())
-        # The first filter follows from the second, but only it is simple enough to reach the Parquet scan.
-        on_any_day = self._on_days(set().union(*wanted.values()))
-        return rows.where(on_any_day).where(f"CASE write_id {own_days} END").drop("write_id")
+        own_days = " ".join(
+            f"WHEN '{folder}' THEN {self._on_days(chosen)}"
+            for folder, chosen in wanted.items()
+            if len(chosen) < stored.days_written[folder]
+        )
+        if own_days:
+            # The first filter follows from the second, but only it is simple enough to reach the Parquet scan.
+            near_any_day = self._near_days(set().union(*wanted.values()))
+            rows = rows.where(near_any_day).where(f"CASE write_id {own_days} ELSE true END")
+        return rows.drop("write_id")
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the latest version. The others serve only earlier versions, or none."""
@@ -115,17 +126,19 @@ class VersionedTable:
 
         # Sorted files let Parquet's statistics skip the days that a reader does not ask for.
         folder = f"w{uuid.uuid4().hex}"
+        path = self._data_folder(folder)
         if self._is_dated:
-            rows.sortWithinPartitions(self._day).write.parquet(self._data_folder(folder))
-            days_by_folder[folder] = sorted(self.days_of(self.spark.read.schema(schema).parquet(self._data_folder(folder))))
+            rows.sortWithinPartitions(self._day).write.parquet(path)
+            days_by_folder[folder] = sorted(self.days_of(self.spark.read.schema(schema).parquet(path)))
         else:
-            rows.write.parquet(self._data_folder(folder))
+            rows.write.parquet(path)
             days_by_folder[folder] = [UNDATED]
 
         if batch_id is None and stored:
             batch_id = stored.last_batch_id
-        in_use = {folder: held for folder, held in days_by_folder.items() if held}
-        content = json.dumps(asdict(_Version(schema.jsonValue(), in_use, batch_id)))
+        in_use = {name: held for name, held in days_by_folder.items() if held}
+        written = {name: len(held) if name == folder else stored.days_written[name] for name, held in in_use.items()}
+        content = json.dumps(asdict(_Version(schema.jsonValue(), in_use, written, batch_id)))
         filesystem.publish_text(self.spark, self._version_file(previous + 1), content)
 
     def _load(self, version: int | None = None) -> _Version | None:
@@ -143,11 +156,16 @@ class VersionedTable:
         return F.expr(f"if(count(*) > count({self._day}), array_append({dated}, '{UNDATED}'), {dated})")
 
     def _on_days(self, days: Collection[str]) -> str:
-        dates = ", ".join(f"DATE '{day}'" for day in sorted(days) if day != UNDATED)
-        tests = [f"{self._day} IN ({dates})"] if dates else []
-        if UNDATED in days:
-            tests.append(f"{self._day} IS NULL")
-        return " OR ".join(tests)
+        numbers = ", ".join(f"unix_date(DATE '{day}')" for day in sorted(days) if day != UNDATED)
+        return self._or_undated(f"unix_date({self._day}) + 0L IN ({numbers or 'NULL'})", days)
+
+    def _near_days(self, days: Collection[str]) -> str:
+        dates = [f"DATE '{day}'" for day in sorted(days) if day != UNDATED] or ["NULL"]
+        test = f"IN ({', '.join(dates)})" if len(dates) <= _LISTED_DAYS else f"BETWEEN {dates[0]} AND {dates[-1]}"
+        return self._or_undated(f"{self._day} {test}", days)
+
+    def _or_undated(self, test: str, days: Collection[str]) -> str:
+        return f"{test} OR {self._day} IS NULL" if UNDATED in days else test
 
 
 def _require_same_columns(rows: DataFrame, schema: StructType, path: str) -> None:

@@ -1,5 +1,6 @@
 """Keeping one current version of every flight as the feed reports new flights and corrects old ones."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
 from flightmart.functions.calendar import parse_day
+from flightmart.functions.fingerprints import FINGERPRINT, fingerprint
 from flightmart.operators.latest import latest_per_key
 from flightmart.operators.merging import append_unseen, refresh_groups, upsert_latest
 from flightmart.schema import CLEANED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_ORDER
 from flightmart.sources.versioned import VersionedTable
 from flightmart.warehouse.cleaning import DEFAULT_RULES, clean_flights, nan_to_null
-from flightmart.warehouse.facts import AIRPORT_DAY, airport_day_measures
+from flightmart.warehouse.facts import AIRPORT_DAY, AIRPORT_DAY_INPUTS, airport_day_measures
 
 _NOT_A_MESSAGE = ("CAST(NULL AS timestamp) AS sent_at", "CAST(NULL AS bigint) AS message_id")
+_NOT_IN_THE_FILE = "CAST(NULL AS bigint) AS src_order"
+
+# Any message supersedes every raw record, since those have no stamp and null is the least value.
+_VERSION_ORDER = (*MESSAGE_ORDER, "src_order")
 
 
 def has_flight_key() -> Column:
@@ -55,7 +61,7 @@ class CurrentFlights:
 
     def apply(self, feed: DataFrame) -> None:
         """Insert, update and remove flights. Neither repeats nor the order or batching of messages matter."""
-        unkeyed = feed.where(~has_flight_key()).selectExpr("*", "CAST(NULL AS bigint) AS src_order")
+        unkeyed = feed.where(~has_flight_key()).selectExpr("*", _NOT_IN_THE_FILE)
         run_together(
             self.spark,
             lambda: upsert_latest(self.latest, keyed_records(feed), FLIGHT_KEY, MESSAGE_ORDER),
@@ -67,11 +73,25 @@ class CurrentFlights:
         return clean_flights(self.latest.read()).selectExpr(*CLEANED_COLUMNS, "message_id")
 
 
+def airport_day_entries(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """What the airport-day fact needs to know about each record of a flight, including whether it ``is_clean``."""
+    judged = keyed_records(records).withColumn("is_clean", DEFAULT_RULES.is_clean(records))
+    return judged.selectExpr(*FLIGHT_KEY, *order, *AIRPORT_DAY_INPUTS, "is_clean")
+
+
+def current_airport_days(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The airport-day measures over each flight's greatest entry by ``order``, if that is clean."""
+    return airport_day_measures(latest_per_key(entries, FLIGHT_KEY, order).where("is_clean"))
+
+
 class CurrentAirportDays:
-    """The airport-day fact over the current flights, stored with them below ``folder``."""
+    """The airport-day fact over the current flights, stored below ``folder``.
+
+    It is recomputed from a narrow ``log`` of all records, which only grows: no flight-level row is ever rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.flights = CurrentFlights(spark, folder)
+        self.log = VersionedTable(spark, f"{folder}/airport_day_log", "FlightDate")
         self.fact = VersionedTable(spark, f"{folder}/current_airport_days", "ID_Tiempo")
 
     def exists(self) -> bool:
@@ -80,57 +100,66 @@ class CurrentAirportDays:
 
     def load(self, raw: DataFrame) -> None:
         """Start afresh from the raw flights."""
-        self.flights.load(raw)
-        self.fact.overwrite(_measures(self.flights.latest.read(), refreshed=False))
+        self.log.overwrite(airport_day_entries(raw.selectExpr("*", *_NOT_A_MESSAGE), _VERSION_ORDER))
+        self.fact.overwrite(_measures(self.log.read(), refreshed=False))
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge the feed into the flights, then recompute only the airport days that it mentions."""
-        self.flights.apply(feed)
-        changes = keyed_records(feed)
-        refresh_groups(self.fact, self.flights.latest, changes, AIRPORT_DAY, partial(_measures, refreshed=True))
+        """Log the feed, then recompute only the airport days that it mentions."""
+        entries = airport_day_entries(feed.selectExpr("*", _NOT_IN_THE_FILE), _VERSION_ORDER)
+        append_unseen(self.log, entries, ["message_id"])
+        refresh_groups(self.fact, self.log, entries, AIRPORT_DAY, partial(_measures, refreshed=True))
 
     def read(self) -> DataFrame:
         """The fact. ``refreshed`` marks the rows that were recomputed since the first load."""
         return self.fact.read()
 
 
-def _measures(latest: DataFrame, refreshed: bool) -> DataFrame:
-    return airport_day_measures(clean_flights(latest)).withColumn("refreshed", F.lit(refreshed))
+def _measures(entries: DataFrame, refreshed: bool) -> DataFrame:
+    return current_airport_days(entries, _VERSION_ORDER).withColumn("refreshed", F.lit(refreshed))
 
 
 def restated_airline_months(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """What applying the feed would change in each carrier's months, without storing anything.
 
-    One aggregation finds each flight's last raw record and its last message side by side, so the table is
-    shuffled once rather than built twice and joined.
+    Records are cut down to their arrival delay and a fingerprint of the rest. One aggregation then finds each
+    flight's state before and after side by side, so the table is shuffled once rather than built twice and joined.
     """
-    values = f"struct({', '.join(name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY)}, is_clean)"
-    records = keyed_records(raw.unionByName(feed, allowMissingColumns=True))
+    state = ("delay", *FINGERPRINT)
+    stored = _flight_states(raw, ["src_order"]).withColumn("is_sent", F.lit(False))
+    sent = latest_per_key(_flight_states(feed, MESSAGE_ORDER), FLIGHT_KEY, MESSAGE_ORDER).drop(*MESSAGE_ORDER)
     flights = (
-        records.withColumn("is_clean", DEFAULT_RULES.is_clean(records))
+        stored.unionByName(sent.selectExpr("*", _NOT_IN_THE_FILE, "true AS is_sent"))
         .groupBy(*FLIGHT_KEY)
         .agg(
-            F.expr(f"max_by({values}, src_order) AS stored"),
-            F.expr(f"max_by({values}, if(message_id IS NULL, NULL, struct({', '.join(MESSAGE_ORDER)}))) AS sent"),
+            F.expr("bool_or(is_sent) AS is_sent"),
+            *(F.expr(f"max_by({name}, src_order) AS stored_{name}") for name in state),
+            *(F.expr(f"max_by({name}, is_sent) AS sent_{name}") for name in state),
         )
-        .selectExpr("*", "coalesce(sent, stored) AS latest")
         .selectExpr(
             "Reporting_Airline AS airline",
             "trunc(FlightDate, 'month') AS month_start",
-            "if(stored.is_clean, stored, NULL) AS before",
-            "if(latest.is_clean, latest, NULL) AS after",
+            "stored_delay AS before",
+            "if(is_sent, sent_delay, stored_delay) AS after",
+            f"is_sent AND ({' OR '.join(f'stored_{half} != sent_{half}' for half in FINGERPRINT)}) AS differs",
         )
     )
     return (
         flights.groupBy("airline", "month_start")
         .agg(
             F.expr("count_if(before IS NULL AND after IS NOT NULL) AS inserted"),
-            F.expr("count_if(before != after) AS updated"),
+            F.expr("count_if(before IS NOT NULL AND after IS NOT NULL AND differs) AS updated"),
             F.expr("count_if(before IS NOT NULL AND after IS NULL) AS deleted"),
             F.expr("count(before) AS flights_before"),
             F.expr("count(after) AS flights_after"),
-            F.expr("avg(before.ArrDelayMinutes) AS mean_arr_delay_before"),
-            F.expr("avg(after.ArrDelayMinutes) AS mean_arr_delay_after"),
+            F.expr("avg(before) AS mean_arr_delay_before"),
+            F.expr("avg(after) AS mean_arr_delay_after"),
         )
         .where("inserted + updated + deleted > 0")
     )
+
+
+def _flight_states(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each record's fingerprint and its arrival ``delay``, which is null exactly if the record is not clean."""
+    delay = F.when(DEFAULT_RULES.is_clean(records), F.col("ArrDelayMinutes"))
+    states = keyed_records(records).withColumns({"delay": delay, **fingerprint()})
+    return states.select(*FLIGHT_KEY, *order, "delay", *FINGERPRINT)

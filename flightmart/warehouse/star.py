@@ -1,6 +1,6 @@
 """The star schema as a whole."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,10 +41,10 @@ STAR_TABLES = {
 }
 
 
-def build_star(flights: DataFrame) -> dict[str, DataFrame]:
-    """Both facts and all six dimensions, by table name."""
-    tables = run_together(flights.sparkSession, *(partial(table.build, flights) for table in STAR_TABLES.values()))
-    return dict(zip(STAR_TABLES, tables))
+def build_star(flights: DataFrame, names: Sequence[str] = tuple(STAR_TABLES)) -> dict[str, DataFrame]:
+    """The named tables, by default both facts and all six dimensions."""
+    tables = run_together(flights.sparkSession, *(partial(STAR_TABLES[name].build, flights) for name in names))
+    return dict(zip(names, tables))
 
 
 def conformed_fact_flights(flights: DataFrame) -> DataFrame:

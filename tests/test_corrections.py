@@ -60,7 +60,20 @@ def test_overlapping_batches_and_a_stop_give_the_result_of_one_run(spark, awkwar
 
     days.apply(feed.where("message_id < 3000"))
     assert_same_rows(days.read(), run_sql(definition("refresh_airport_daily"), awkward_dir))
-    assert_same_rows(days.flights.read(), run_sql(definition("upsert_flight_corrections"), awkward_dir))
+
+
+def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    flights, feed = CurrentFlights(spark, str(tmp_path)), flight_feed(spark, awkward_dir)
+    flights.load(raw_flights(spark, awkward_dir))
+    flights.apply(feed.where("message_id > 2000"))
+
+    before = flights.read().toArrow()
+    with stop_at(flights.latest, "replace_days"), pytest.raises(Stop):
+        flights.apply(feed.where("message_id < 3000"))
+    assert_same_rows(flights.read(), before)
+
+    flights.apply(feed.where("message_id < 3000"))
+    assert_same_rows(flights.read(), run_sql(definition("upsert_flight_corrections"), awkward_dir))
 
 
 def test_fact_ids_continue_without_gaps_across_a_stop_and_a_repeat(spark, tmp_path):
