@@ -12,6 +12,16 @@ def flight_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.flight_local_times(load_cleaned(spark, data_dir))
 
 
+def route_zone_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each route's change of time zone, and count the flights whose clocks contradict it."""
+    return timetable.route_zone_shifts(load_cleaned(spark, data_dir))
+
+
+def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each airport's busiest 60 minutes of scheduled departures in every month."""
+    return timetable.airport_peak_hours(load_cleaned(spark, data_dir))
+
+
 def taxi_out_by_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate taxi-out time and delay to the crowding of the timetable."""
     return timetable.taxi_out_by_congestion(load_cleaned(spark, data_dir))
@@ -32,6 +42,11 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.knock_on_delay_chains(clean_records(raw_flights(spark, data_dir)))
 
 
+def aircraft_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each aircraft's legs, block hours and idle days per month."""
+    return rotations.aircraft_utilisation(clean_records(raw_flights(spark, data_dir)))
+
+
 def airport_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank airports by their importance in the flight network."""
     return network.airport_network_rank(load_cleaned(spark, data_dir))

@@ -6,6 +6,7 @@ These take clean records whose ``FlightDate`` is still text, so that legs with t
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightmart.functions.calendar import parse_day
 from flightmart.functions.clocks import minute_of_day, minutes_forward
 
 _AIRCRAFT_DAY = ("Tail_Number", "FlightDate")
@@ -17,6 +18,7 @@ _LEG_VALUES = (
     "DepDelayMinutes",
     "ArrDelayMinutes",
     "LateAircraftDelay",
+    "ActualElapsedTime",
 )
 
 # What a leg learns about the leg before it.
@@ -32,22 +34,24 @@ def _rotation() -> WindowSpec:
     return Window.partitionBy(*_AIRCRAFT_DAY).orderBy("CRSDepTime")
 
 
-def _legs(records: DataFrame) -> DataFrame:
-    """Each aircraft's legs, with details of the preceding one. Of a leg's records the last in the file counts.
+def _distinct_legs(records: DataFrame) -> DataFrame:
+    """Each aircraft's legs. Of a leg's records the last in the file counts.
 
-    Repeats are collapsed by an aggregate first. That leaves an aircraft's day at most one row per clock value,
-    even if a placeholder tail number covers a third of the table.
+    This leaves an aircraft's day at most one row per clock value, even if a placeholder tail number covers a third
+    of the table.
     """
-    legs = (
+    return (
         records.where("Tail_Number IS NOT NULL")
         .groupBy(*_AIRCRAFT_DAY, "CRSDepTime")
-        .agg(
-            F.expr("max(src_order) AS src_order"),
-            *(F.expr(f"max_by({name}, src_order) AS {name}") for name in _LEG_VALUES),
-        )
+        .agg(F.max("src_order").alias("src_order"), *(F.max_by(name, "src_order").alias(name) for name in _LEG_VALUES))
     )
+
+
+def _legs(records: DataFrame) -> DataFrame:
+    """Each aircraft's legs, with details of the preceding one."""
     rotation = _rotation()
-    return legs.withColumns({name: F.lag(source).over(rotation) for name, source in _INBOUND.items()})
+    inbound = {name: F.lag(source).over(rotation) for name, source in _INBOUND.items()}
+    return _distinct_legs(records).withColumns(inbound)
 
 
 def aircraft_turnarounds(records: DataFrame) -> DataFrame:
@@ -90,3 +94,29 @@ def knock_on_delay_chains(records: DataFrame) -> DataFrame:
         .where("affected_legs > 0")
         .select("root_src_order", "Tail_Number", "root_airport_id", "root_delay", "affected_legs", "knock_on_minutes")
     )
+
+
+def aircraft_utilisation(records: DataFrame) -> DataFrame:
+    """How hard each aircraft works per month: its legs, its gate-to-gate hours and its longest time out of service.
+
+    ``longest_idle_days`` counts the days without a leg before one of the month's active days, so it can reach back
+    into earlier months. A leg that was recorded twice counts once.
+    """
+    days = (
+        _distinct_legs(records)
+        .groupBy("Tail_Number", parse_day("FlightDate").alias("day"))
+        .agg(F.count("*").alias("legs"), F.sum("ActualElapsedTime").alias("minutes"))
+        .where("day IS NOT NULL")
+    )
+    previous_day = F.lag("day").over(Window.partitionBy("Tail_Number").orderBy("day"))
+    return (
+        days.withColumn("idle_days", F.coalesce(F.datediff("day", previous_day) - 1, F.lit(0)))
+        .groupBy("Tail_Number", F.trunc("day", "month").alias("month_start"))
+        .agg(
+            F.sum("legs").alias("legs"),
+            F.count("*").alias("active_days"),
+            (F.sum("minutes") / 60).alias("block_hours"),
+            (F.avg("minutes") / 60).alias("hours_per_active_day"),
+            F.max("idle_days").alias("longest_idle_days"),
+        )
+    )

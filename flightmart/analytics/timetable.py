@@ -1,8 +1,9 @@
 """Flights placed on a time line: true local times, congestion and connections."""
 
+from collections.abc import Sequence
 from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import MINUTES_PER_DAY, moment_of, nearest_moment, to_local_timestamp
@@ -11,8 +12,8 @@ from flightmart.operators.ranges import count_pairs_below, sum_in_range
 _HUB = ("airport_id", "airline")
 
 
-def flight_local_times(flights: DataFrame) -> DataFrame:
-    """Each flight's clocks as local timestamps.
+def flight_local_times(flights: DataFrame, keep: Sequence[str] = ("src_order",)) -> DataFrame:
+    """Each flight's clocks as local timestamps, after its columns in ``keep``.
 
     A clock does not say which day it means, so each actual time is the moment showing that clock nearest to
     when it was due. What the two clocks differ by beyond the elapsed time is the change of time zone.
@@ -22,7 +23,7 @@ def flight_local_times(flights: DataFrame) -> DataFrame:
         .withColumn("departed", nearest_moment("DepTime", F.expr("scheduled + DepDelayMinutes")))
         .withColumn("arrived", nearest_moment("ArrTime", F.expr("departed + ActualElapsedTime")))
         .select(
-            "src_order",
+            *keep,
             to_local_timestamp("scheduled").alias("scheduled_departure"),
             to_local_timestamp("departed").alias("actual_departure"),
             to_local_timestamp("arrived").alias("actual_arrival"),
@@ -31,20 +32,59 @@ def flight_local_times(flights: DataFrame) -> DataFrame:
     )
 
 
-def taxi_out_by_congestion(flights: DataFrame, within_minutes: int = 15) -> DataFrame:
-    """Mean taxi-out and delay per airport, by the number of other departures scheduled around the same time.
+def route_zone_shifts(flights: DataFrame) -> DataFrame:
+    """The change of time zone that most of a route's flights imply (the smallest, if several tie).
 
-    Flights are first totalled per airport and minute, so the work does not grow with the crowding.
+    The records name no time zones. A flight that disagrees with its route has a wrong clock or elapsed time, or flew
+    while only one end kept summer time.
     """
-    minutes = (
-        flights.groupBy(F.expr("OriginAirportID AS airport_id"), moment_of("FlightDate", "CRSDepTime").alias("moment"))
+    route = ("OriginAirportID", "DestAirportID")
+    most_common = F.min_by("zone_shift_minutes", F.struct(-F.col("flights"), "zone_shift_minutes"))
+    return (
+        flight_local_times(flights, keep=route)
+        .groupBy(*route, "zone_shift_minutes")
+        .agg(F.count("zone_shift_minutes").alias("flights"))
+        .where("flights > 0")
+        .groupBy(*route)
         .agg(
-            F.expr("count(*) AS flights"),
-            F.expr("sum(TaxiOut) AS taxi_out"),
-            F.expr("sum(DepDelayMinutes) AS delay"),
+            most_common.alias("zone_shift_minutes"),
+            F.sum("flights").alias("flights"),
+            (F.sum("flights") - F.max("flights")).alias("disagreeing_flights"),
         )
-        .where("moment IS NOT NULL")
     )
+
+
+def _departure_minutes(flights: DataFrame, *measures: Column) -> DataFrame:
+    """The ``flights`` scheduled to leave each airport at each ``moment``, and any further measures of them."""
+    return (
+        flights.withColumn("moment", moment_of("FlightDate", "CRSDepTime"))
+        .groupBy(F.col("OriginAirportID").alias("airport_id"), "moment")
+        .agg(F.count("moment").alias("flights"), *measures)
+        .where("flights > 0")
+    )
+
+
+def airport_peak_hours(flights: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per airport and month, the span of ``minutes`` with the most scheduled departures (the first, if several tie).
+
+    Capacity is planned for this peak, which a count per clock hour understates whenever it straddles two hours.
+    """
+    spans = sum_in_range(_departure_minutes(flights), ["airport_id"], "moment", "flights", (0, minutes - 1), "total")
+    month_start = F.trunc(F.date_from_unix_date(F.floor(F.col("moment") / MINUTES_PER_DAY)), "month")
+    return (
+        spans.groupBy("airport_id", month_start.alias("month_start"), "total")
+        .agg(F.min("moment").alias("moment"))
+        .groupBy("airport_id", "month_start")
+        .agg(F.max_by(to_local_timestamp("moment"), "total").alias("peak_start"), F.max("total").alias("peak_departures"))
+    )
+
+
+def taxi_out_by_congestion(flights: DataFrame, within_minutes: int = 15) -> DataFrame:
+    """Mean taxi-out and delay per airport, by the number of other departures scheduled around the same time.
+
+    Flights are first totalled per airport and minute, so the work does not grow with the crowding.
+    """
+    minutes = _departure_minutes(flights, F.sum("TaxiOut").alias("taxi_out"), F.sum("DepDelayMinutes").alias("delay"))
     return (
         sum_in_range(minutes, ["airport_id"], "moment", "flights", (-within_minutes, within_minutes), "around")
         .groupBy("airport_id", F.expr("around - 1 AS nearby_departures"))

@@ -73,7 +73,7 @@ def _run(options: argparse.Namespace) -> None:
 def _jobs(options: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in JOBS.items():
-        print(f"{name:32}{inspect.getdoc(job)}")
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:

@@ -4,36 +4,44 @@ Every pass ends in a checkpoint, which also measures whether another is needed.
 is complete; none stops at a fixed count.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.workspace import checkpoint, checkpoint_and_measure
 
-_RANK_STEPS_PER_CHECKPOINT = 6
+_RANK_STEPS_PER_CHECKPOINT = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """The PageRank ``score`` of every ``node``, within a relative ``tolerance`` of the fixed point.
 
     ``edges`` has one row per pair, with a positive ``weight``. A node without outgoing edges shares its score
-    evenly. That only rescales the scores, so the loop solves ``score = base + inflow`` without it and
-    normalises at the end. If ``score - inflow`` is the same at all nodes to within the tolerance, so is the
-    ratio of each score to its exact value; that is the test for stopping.
+    evenly. That only rescales the scores, so the loop solves ``score = 1 + inflow`` without it and normalises at
+    the end. No score's relative error exceeds the residual of that equation, and normalising at most doubles it.
+
+    Hub-and-spoke networks converge slowly, so each checkpoint restarts from the blend of the last steps that has
+    the least residual (reduced rank extrapolation). That saves more than half of the passes.
     """
     links = checkpoint(_with_loops(edges, damping))
-    scores = links.where("is_loop").selectExpr("src", "1D AS score")
-    base = 1 - damping
-    while True:
+    scores = links.where("is_loop").selectExpr("src", "1D AS step_0")
+    residual = math.inf
+    while residual > tolerance / 2:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            scores = _pass_scores_on(links, scores, base)
-        scores, measured = checkpoint_and_measure(
-            scores, low=F.min("surplus"), mean=F.avg("surplus"), high=F.max("surplus"), total=F.sum("score")
-        )
-        if measured["total"] is None or measured["high"] <= measured["low"] * (1 + tolerance):
-            return scores.select(F.col("src").alias("node"), (F.col("score") / measured["total"]).alias("score"))
-        base = measured["mean"]
+            scores = _pass_scores_on(links, scores)
+        scores = checkpoint(scores)
+        blend, blend_residual = _best_blend(scores)
+        # A blend counts only if it halves the residual. Plain steps always converge, so either way the loop ends.
+        if blend_residual <= residual / 2:
+            scores, residual = scores.selectExpr("src", f"{blend} AS step_0"), blend_residual
+        else:
+            scores = scores.selectExpr("src", f"{scores.columns[-1]} AS step_0")
+    total = scores.agg(F.sum("step_0")).scalar()
+    return scores.select(F.col("src").alias("node"), (F.col("step_0") / total).alias("score"))
 
 
 def _with_loops(edges: DataFrame, damping: float) -> DataFrame:
@@ -46,15 +54,37 @@ def _with_loops(edges: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(nodes.selectExpr("src", "src AS dst", "0D AS share", "true AS is_loop"))
 
 
-def _pass_scores_on(links: DataFrame, scores: DataFrame, base: float) -> DataFrame:
+def _pass_scores_on(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add a column with the next step's scores. Those of the earlier steps travel along each node's loop."""
+    steps = scores.columns[1:]
     return (
         links.join(scores.hint("shuffle_hash"), "src")
         .groupBy("dst")
-        .agg(F.expr("sum(share * score) AS inflow"), F.expr("sum(if(is_loop, score, 0)) AS previous"))
-        .selectExpr("dst AS src", f"{base!r}D + inflow AS score", "previous - inflow AS surplus")
+        .agg(
+            *(F.expr(f"sum(if(is_loop, {step}, 0)) AS {step}") for step in steps),
+            F.expr(f"1 + sum(share * {steps[-1]}) AS step_{len(steps)}"),
+        )
+        .withColumnRenamed("dst", "src")
     )
 
 
+def _best_blend(scores: DataFrame) -> tuple[str, float]:
+    """The weighted mean of the steps whose changes cancel best, and a bound on its residual."""
+    steps = scores.columns[1:]
+    changes = [f"({later} - {earlier})" for earlier, later in pairwise(steps)]
+    pairs = np.triu_indices(len(changes))
+    products = np.zeros((len(changes), len(changes)))
+    sums = scores.selectExpr(*(f"coalesce(sum({changes[a]} * {changes[b]}), 0)" for a, b in zip(*pairs))).first()
+    products[pairs] = products.T[pairs] = sums
+
+    # The ridge keeps the system solvable, and covers the rounding error of the sums.
+    products += np.eye(len(changes)) * (1e-12 * products.trace() + 1e-30)
+    weights = np.linalg.solve(products, np.ones(len(changes)))
+    weights /= weights.sum()
+    blend = " + ".join(f"{weight}D * {step}" for weight, step in zip(weights, steps[1:]))
+    return blend, math.sqrt(weights @ products @ weights)
+
+
 def hop_counts(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The fewest ``hops`` from ``src`` to every other ``dst`` that it reaches, within each ``graph``.
 
@@ -72,8 +102,8 @@ def hop_counts(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         stride = max(1, depth // 2)
         frontier = paths.where(f"hops = {depth}").selectExpr(*graph, "src", "dst AS via")
         onward = paths.where(f"hops <= {stride}").selectExpr(*graph, "src AS via", "dst", "hops")
-        extended = frontier.join(onward, [*graph, "via"]).where("src != dst").selectExpr(*pair, f"hops + {depth} AS hops")
-        paths = paths.unionByName(extended).groupBy(*pair).agg(F.expr("min(hops) AS hops"))
+        extended = frontier.join(onward, [*graph, "via"]).selectExpr(*pair, f"hops + {depth} AS hops")
+        paths = paths.unionByName(extended.where("src != dst")).groupBy(*pair).agg(F.expr("min(hops) AS hops"))
         depth += stride
 
 

@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.sql_text import sql_name
-from flightmart.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, measure them, and mark them for broadcast only if they are within the limit.
+    """Measure ``rows`` and mark them for broadcast only if they are within the limit. Checkpoint them first.
 
     Left to adaptive execution, the choice comes after the large side has been shuffled. Beyond the limit the
     join is a sort-merge join, whose skewed partitions Spark splits.
     """
-    pinned, measured = checkpoint_and_measure(rows, size=F.sum(_row_bytes(rows)))
-    return pinned.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    ((size,),) = rows.agg(F.sum(_row_bytes(rows))).collect()
+    return rows.hint("broadcast" if (size or 0) <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.latest import latest_per_key
 from flightmart.sources.versioned import VersionedTable
+from flightmart.workspace import checkpoint
 
 
 def upsert_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
@@ -21,9 +22,9 @@ def upsert_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], or
         table.overwrite(latest)
         return
     stamp = F.struct(*order)
-    offers = broadcast_if_small(rows.groupBy(*key).agg(F.max(stamp).alias("_offered")))
+    offers = checkpoint(rows.groupBy(*key).agg(F.max(stamp).alias("_offered")))
     if days := table.days_of(offers):
-        stored = table.read(days).join(offers, list(key), "left")
+        stored = table.read(days).join(broadcast_if_small(offers), list(key), "left")
         is_up_to_date = stamp >= F.col("_offered")
         kept = stored.where(F.isnull("_offered") | is_up_to_date).drop("_offered")
         table.replace_days(kept.unionByName(latest.join(stored.where(is_up_to_date), list(key), "left_anti")), days)
@@ -50,8 +51,8 @@ def refresh_groups(
     Recomputing rather than adding differences makes a repeat harmless and lets no rounding error build up. A
     group for which ``summarise`` returns nothing disappears.
     """
-    touched = broadcast_if_small(changes.select(*group.values()).distinct())
-    days = detail.days_of(touched)
+    groups = checkpoint(changes.select(*group.values()).distinct())
+    days, touched = detail.days_of(groups), broadcast_if_small(groups)
     rows = summarise(join_nulls_equal(detail.read(days), touched, list(group.values()), "left_semi"))
     if summary.exists():
         rows = join_nulls_equal(summary.read(days), touched.toDF(*group), list(group), "left_anti").unionByName(rows)

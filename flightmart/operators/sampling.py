@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
+from flightmart.workspace import checkpoint
 
 
 def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int, seed: int) -> DataFrame:
@@ -29,7 +30,7 @@ def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int, seed:
         )
     )
     return (
-        join_nulls_equal(ticketed, broadcast_if_small(cutoffs), [group])
+        join_nulls_equal(ticketed, broadcast_if_small(checkpoint(cutoffs)), [group])
         .where("_magnitude <= _cutoff")
         .withColumn("_place", F.row_number().over(Window.partitionBy(group).orderBy("_ticket", row_id)))
         .where(f"_place <= {size}")

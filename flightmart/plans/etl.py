@@ -10,6 +10,7 @@ from flightmart.functions.numbers import sum_or_zero
 from flightmart.plans.exports import export_cleaned, export_star
 from flightmart.plans.ingest import numeric_extra_columns, quarantine, with_extra_columns
 from flightmart.sources.deliveries import parse_deliveries, read_lines
+from flightmart.sources.tables import store
 from flightmart.sources.targets import Target, WriteMode
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
 from flightmart.warehouse.star import STAR_TABLES
@@ -28,7 +29,7 @@ def run_etl(
 ) -> DataFrame:
     """Run every stage, and return a row count and a control total for each table, read from what was written.
 
-    The files are parsed once, and all later stages read that finished result. An error in any stage ends the run.
+    The files are parsed and cleaned once, and all later stages read that finished table. Any error ends the run.
     Everything in ``output_dir`` is replaced and ``table`` is loaded last, so a failed run can simply be repeated.
     Appending a finished run again doubles its rows, which is why ``mode`` has no default.
 
@@ -38,10 +39,13 @@ def run_etl(
     mode = WriteMode(mode)
     with scratch_folder(spark) as staging_dir:
         deliveries = parse_deliveries(read_lines(spark, input_dir), staging_dir)
-        quarantine(deliveries, output_dir, strict)
-
-        flights = clean_flights(deliveries.good_records(), rules)
-        extra_columns = deliveries.extra_columns()
+        cleaned = clean_flights(deliveries.good_records(), rules)
+        _, flights, extra_columns = run_together(
+            spark,
+            lambda: quarantine(deliveries, output_dir, strict),
+            lambda: store(cleaned, "cleaned", staging_dir),
+            deliveries.extra_columns,
+        )
         _, star = run_together(
             spark,
             lambda: export_cleaned(with_extra_columns(flights, extra_columns), output_dir),

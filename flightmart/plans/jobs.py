@@ -6,7 +6,7 @@ from flightmart.plans.exports import describe_exports, export_cleaned, export_st
 from flightmart.plans.loading import load_flights, table_contents
 from flightmart.schema import CLEANED_COLUMNS
 from flightmart.sources.tables import flight_feed, raw_flights
-from flightmart.sources.targets import ParquetTable, WriteMode
+from flightmart.sources.targets import ParquetTable, Target, WriteMode
 from flightmart.warehouse.cleaning import load_cleaned
 from flightmart.workspace import new_folder
 
@@ -22,9 +22,14 @@ def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | Non
     return describe_exports(export_star(load_cleaned(spark, data_dir), output_dir or new_folder(spark)))
 
 
-def append_flights_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the clean raw flights and then the clean feed to ``vuelos``, and total the table per carrier."""
-    table = ParquetTable(f"{output_dir or new_folder(spark)}/vuelos")
+def append_flights_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: Target | None = None
+) -> DataFrame:
+    """Append the clean raw flights and then the clean feed to ``vuelos``, and total the table per carrier.
+
+    ``table`` names the database table or stored table to load. By default it is a folder in ``output_dir``.
+    """
+    table = table or ParquetTable(f"{output_dir or new_folder(spark)}/vuelos")
     load_flights(raw_flights(spark, data_dir), table, WriteMode.APPEND)
     load_flights(flight_feed(spark, data_dir), table, WriteMode.APPEND)
     return table_contents(table.read(spark))

@@ -1,10 +1,11 @@
 """Checks on delivered CSV files, from their register and their archived lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import csv_fields
 from flightmart.functions.sql_text import text_array
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_by_position
 from flightmart.sources.csv_records import parse_archived_lines, with_layout
 
@@ -98,3 +99,21 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
         "filled_values",
         "inferred_type",
     )
+
+
+def resent_records(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many of each file's records repeat, byte for byte, those that an earlier file brought first.
+
+    Loads keep such repeats, so these flights count twice in every report. Only digests of the lines are shuffled.
+    """
+    return (
+        lines.where("length(line_bytes) > 0")
+        .groupBy(F.unhex(F.sha2("line_bytes", 256)).alias("digest"), "file_id")
+        .agg(F.count("*").alias("copies"))
+        .join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
+        .withColumn("first_file_id", F.min("file_id").over(Window.partitionBy("digest")))
+        .groupBy("file_id", "first_file_id")
+        .agg(F.sum("copies").alias("resent_records"))
+        .withColumn("share", F.col("resent_records") / F.sum("resent_records").over(Window.partitionBy("file_id")))
+        .where("first_file_id < file_id")
+    )

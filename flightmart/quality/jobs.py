@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.quality import files, keys, records
+from flightmart.quality import coverage, files, keys, records
 from flightmart.quality.profile import profile_columns
 from flightmart.sources.tables import flight_files, flight_lines, raw_flights, store
 from flightmart.warehouse.cleaning import load_cleaned
@@ -25,6 +25,16 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.infer_csv_column_types(flight_files(spark, data_dir), flight_lines(spark, data_dir))
 
 
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that repeat records of earlier ones, which a load would count twice."""
+    return files.resent_records(flight_files(spark, data_dir), flight_lines(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of days on which an airport is silent although flights were to be expected."""
+    return coverage.reporting_gaps(raw_flights(spark, data_dir))
+
+
 def cleaning_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store in full the raw flights that cleaning drops, and list each with the rule that drops it."""
     rejects = store(records.cleaning_rejects(raw_flights(spark, data_dir)), "rejected_flights", output_dir)

@@ -101,3 +101,28 @@ def cancellation_reasons_by_season(raw: DataFrame) -> DataFrame:
         .withColumnRenamed("flights", "cancelled_flights")
         .withColumn("cancelled_pct", percentage(F.col("cancelled_flights"), F.col("scheduled_flights")))
     )
+
+
+def adjusted_airline_delays(flights: DataFrame) -> DataFrame:
+    """Each carrier's departure delay beside that of the other carriers at the same airports on the same days.
+
+    A plain ranking punishes carriers for congested bases and bad weather. ``excess_delay`` is what remains once
+    those are held equal. A flight is ``compared`` only if another carrier left its airport that day.
+    """
+    same_airport_day = Window.partitionBy("OriginAirportID", "FlightDate")
+    others = {name: F.sum(name).over(same_airport_day) - F.col(name) for name in ("flights", "delay")}
+    return (
+        dated(flights)
+        .groupBy(F.col("Reporting_Airline").alias("airline"), "OriginAirportID", "FlightDate")
+        .agg(F.count("*").alias("flights"), F.sum("DepDelayMinutes").alias("delay"))
+        .withColumn("peer_delay", F.try_divide(others["delay"], others["flights"]))
+        .withColumn("compared", F.nvl2("peer_delay", "flights", F.lit(0)))
+        .groupBy("airline")
+        .agg(
+            F.sum("flights").alias("flights"),
+            F.sum("compared").alias("compared"),
+            F.expr("try_divide(sum(delay) FILTER (WHERE compared > 0), sum(compared))").alias("mean_delay"),
+            F.expr("try_divide(sum(peer_delay * compared), sum(compared))").alias("peer_delay"),
+        )
+        .withColumn("excess_delay", F.col("mean_delay") - F.col("peer_delay"))
+    )

@@ -6,17 +6,23 @@ from flightmart.plans.loading import load_flights
 from flightmart.reports import airlines, airports, routes, standard
 from flightmart.reports.runner import report_digest, run_reports
 from flightmart.sources.tables import raw_flights
-from flightmart.sources.targets import ParquetTable, WriteMode
+from flightmart.sources.targets import ParquetTable, Target, WriteMode
 from flightmart.warehouse.cleaning import load_cleaned
-from flightmart.workspace import new_folder
+from flightmart.workspace import new_folder, scratch_folder
 
 
-def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load ``vuelos``, export the five standard reports on it, and return a digest of all their rows."""
-    folder = output_dir or new_folder(spark)
-    table = ParquetTable(f"{folder}/vuelos")
-    load_flights(raw_flights(spark, data_dir), table, WriteMode.REPLACE)
-    return report_digest(run_reports(spark, table, f"{folder}/reports"))
+def run_all_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: Target | None = None
+) -> DataFrame:
+    """Export the five standard reports on ``vuelos``, and return a digest of all their rows.
+
+    ``table`` names the loaded database table or stored table. Without one, the raw flights are loaded first.
+    """
+    with scratch_folder(spark) as staging_dir:
+        if table is None:
+            table = ParquetTable(f"{staging_dir}/vuelos")
+            load_flights(raw_flights(spark, data_dir), table, WriteMode.REPLACE)
+        return report_digest(run_reports(spark, table, f"{output_dir or new_folder(spark)}/reports"))
 
 
 def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +70,11 @@ def cancellation_reasons_by_season(spark: SparkSession, data_dir: str) -> DataFr
     return airlines.cancellation_reasons_by_season(raw_flights(spark, data_dir))
 
 
+def adjusted_airline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each carrier's delay with that of other carriers at the same airports on the same days."""
+    return airlines.adjusted_airline_delays(load_cleaned(spark, data_dir))
+
+
 def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate each airport's flights by weekday and delay category."""
     return airports.delay_category_mix(load_cleaned(spark, data_dir))
@@ -102,3 +113,13 @@ def worst_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of flight time per route."""
     return routes.route_time_percentiles(load_cleaned(spark, data_dir))
+
+
+def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per route and quarter how concentrated the traffic is among carriers."""
+    return routes.route_competition(load_cleaned(spark, data_dir))
+
+
+def route_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the routes that each carrier kept, opened and closed in each quarter."""
+    return routes.route_turnover(load_cleaned(spark, data_dir))

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.quantiles import nearest_rank_percentiles
 from flightmart.reports.standard import mean_overrun, timed
+from flightmart.warehouse.cleaning import dated
+from flightmart.workspace import checkpoint
+
+_ROUTE = ("OriginAirportID", "DestAirportID")
 
 
 def worst_routes_per_airline(flights: DataFrame, top: int = 10, min_flights: int = 5) -> DataFrame:
@@ -46,3 +50,54 @@ def route_time_percentiles(flights: DataFrame) -> DataFrame:
             F.expr("sum(within_plan) / sum(flights) AS within_plan_share"),
         ],
     )
+
+
+def _route_quarters(flights: DataFrame) -> DataFrame:
+    quarter = F.trunc("FlightDate", "quarter").alias("quarter_start")
+    return (
+        dated(flights)
+        .groupBy(*_ROUTE, quarter, F.col("Reporting_Airline").alias("airline"))
+        .agg(F.count("*").alias("flights"))
+    )
+
+
+def route_competition(flights: DataFrame) -> DataFrame:
+    """How each route's flights divide among carriers, quarter by quarter.
+
+    ``concentration`` is the Herfindahl index, the sum of the squared shares: 1 for a monopoly and 1/n for n equal
+    carriers. Of carriers that tie for the lead, the first by code is named.
+    """
+    return (
+        _route_quarters(flights)
+        .groupBy(*_ROUTE, "quarter_start")
+        .agg(
+            F.sum("flights").alias("flights"),
+            F.count("*").alias("carriers"),
+            F.min_by("airline", F.struct(-F.col("flights"), "airline")).alias("leading_airline"),
+            (F.max("flights") / F.sum("flights")).alias("leading_share"),
+            (F.sum(F.pow("flights", 2)) / F.pow(F.sum("flights"), 2)).alias("concentration"),
+        )
+    )
+
+
+def route_turnover(flights: DataFrame) -> DataFrame:
+    """How many routes each carrier kept, opened and closed from one calendar quarter to the next.
+
+    The first quarter of the data has nothing to be compared with and is left out.
+    """
+    quarters = checkpoint(_route_quarters(flights))
+    first, last = (quarters.agg(extreme("quarter_start")).scalar() for extreme in (F.min, F.max))
+    # Each route also appears in the following quarter, so that a closure has a row to show up in.
+    appearances = "stack(2, quarter_start, true, add_months(quarter_start, 3), false) AS (quarter_start, is_flown)"
+    return (
+        quarters.selectExpr("airline", *_ROUTE, appearances)
+        .groupBy("airline", "quarter_start", *_ROUTE)
+        .agg(F.bool_or("is_flown").alias("flown"), F.bool_or(~F.col("is_flown")).alias("flown_before"))
+        .groupBy("airline", "quarter_start")
+        .agg(
+            F.expr("count_if(flown AND flown_before)").alias("kept"),
+            F.expr("count_if(NOT flown_before)").alias("opened"),
+            F.expr("count_if(NOT flown)").alias("closed"),
+        )
+        .where((F.col("quarter_start") > first) & (F.col("quarter_start") <= last))
+    )

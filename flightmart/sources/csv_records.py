@@ -12,6 +12,7 @@ from flightmart.functions.csv_fields import field_texts, typed_record
 from flightmart.functions.sql_text import text_array
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schema import ALWAYS_FILLED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_TYPES, INDEX_HEADERS
+from flightmart.workspace import checkpoint
 
 ENCODING = "ISO-8859-1"
 
@@ -62,6 +63,6 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def parse_archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse archived ``line_bytes`` by the registered header of their file. Lines of unlisted files are skipped."""
-    layouts = broadcast_if_small(with_layout(files.select("file_id", "header_line")))
+    layouts = checkpoint(with_layout(files.select("file_id", "header_line")))
     decoded = lines.withColumn("record_text", F.decode("line_bytes", ENCODING)).drop("line_bytes")
-    return parse_records(decoded.join(layouts, "file_id"))
+    return parse_records(decoded.join(broadcast_if_small(layouts), "file_id"))

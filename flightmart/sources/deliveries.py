@@ -14,6 +14,7 @@ from flightmart.operators.joins import broadcast_if_small
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.sources.csv_records import ENCODING, parse_records, with_layout
 from flightmart.sources.tables import store
+from flightmart.workspace import checkpoint
 
 QUARANTINE_COLUMNS = ("file_id", "path", "line_number", "reason", "bad_column", "record_text")
 
@@ -100,10 +101,10 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None) -> Delive
         .groupBy("path")
         .agg(F.expr("min_by(record_text, scan_id) AS header_line"))
     )
-    layouts = broadcast_if_small(with_layout(headers).withColumn("file_id", file_id()))
+    layouts = checkpoint(with_layout(headers).withColumn("file_id", file_id()))
 
-    parsed = parse_records(lines.withColumn("scan_id", F.monotonically_increasing_id()).join(layouts, "path"))
-    staged = parsed.selectExpr(
+    scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
+    staged = parse_records(scanned.join(broadcast_if_small(layouts), "path")).selectExpr(
         "file_id",
         "path",
         "split_start",
@@ -130,7 +131,7 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("path").orderBy("split_start")
     overall = Window.orderBy(F.expr(_DELIVERY_NUMBER).asc_nulls_last(), "path", "split_start")
     ends = splits.withColumns({"last_order": F.sum("lines").over(overall), "last_line": F.sum("lines").over(in_file)})
-    return lines.join(broadcast_if_small(ends), ["path", "split_start"]).selectExpr(
+    return lines.join(broadcast_if_small(checkpoint(ends)), ["path", "split_start"]).selectExpr(
         *lines.columns,
         "last_line - (last_id - scan_id) AS line_number",
         "last_order - (last_id - scan_id) AS src_order",

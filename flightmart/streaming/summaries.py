@@ -15,8 +15,8 @@ from flightmart.schema import FLIGHT_KEY, MESSAGE_ORDER
 from flightmart.sources.versioned import VersionedTable
 from flightmart.streaming.live_table import SENT_DAY, LiveTable
 from flightmart.warehouse.cleaning import DEFAULT_RULES
-from flightmart.warehouse.corrections import keyed_records
-from flightmart.warehouse.facts import AIRPORT_DAY, AIRPORT_DAY_INPUTS, airport_day_measures
+from flightmart.warehouse.corrections import airport_day_entries, current_airport_days, keyed_records
+from flightmart.warehouse.facts import AIRPORT_DAY
 
 LATE_AFTER_DAYS = 2
 
@@ -73,11 +73,10 @@ class AirportDays(LiveSummary):
     group = AIRPORT_DAY
 
     def log_entries(self, batch: DataFrame) -> DataFrame:
-        judged = keyed_records(batch).withColumn("is_clean", DEFAULT_RULES.is_clean(batch))
-        return judged.selectExpr(*FLIGHT_KEY, *MESSAGE_ORDER, *AIRPORT_DAY_INPUTS, "is_clean")
+        return airport_day_entries(batch, MESSAGE_ORDER)
 
     def summarise(self, entries: DataFrame) -> DataFrame:
-        return airport_day_measures(latest_per_key(entries, FLIGHT_KEY, MESSAGE_ORDER).where("is_clean"))
+        return current_airport_days(entries, MESSAGE_ORDER)
 
 
 class AirlineDays(LiveSummary):

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.latest import latest_per_key
 from flightmart.schema import ORIGIN_ATTRIBUTES
 from flightmart.warehouse.cleaning import dated
+from flightmart.workspace import checkpoint
 
 
 def airport_attribute_history(flights: DataFrame) -> DataFrame:
@@ -23,7 +25,8 @@ def airport_attribute_history(flights: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy("airport_id").orderBy("valid_from")
     description = F.struct(*ORIGIN_ATTRIBUTES)
-    changes = daily.withColumn("unchanged", description.eqNullSafe(F.lag(description).over(by_day))).where("NOT unchanged")
+    unchanged = description.eqNullSafe(F.lag(description).over(by_day))
+    changes = daily.withColumn("unchanged", unchanged).where("NOT unchanged")
     return changes.select(
         "airport_id",
         F.row_number().over(by_day).alias("version_no"),
@@ -31,3 +34,23 @@ def airport_attribute_history(flights: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(by_day).alias("valid_to"),
     )
+
+
+def with_airport_versions(flights: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``origin_version`` and ``dest_version``: the versions in ``history`` that were valid on each flight's day.
+
+    Either is null for an undated flight, and before the airport's first version. The version in force is found once
+    per airport and day, which turns the join on date ranges into one on equal keys.
+    """
+    visits = dated(flights).selectExpr("explode(array(OriginAirportID, DestAirportID)) AS airport_id", "FlightDate")
+    starts = history.selectExpr("airport_id", "valid_from AS FlightDate", "version_no")
+    in_force = (
+        visits.unionByName(starts, allowMissingColumns=True)
+        .groupBy("airport_id", "FlightDate")
+        .agg(F.max("version_no").alias("version_no"))
+        .withColumn("version_no", F.max("version_no").over(Window.partitionBy("airport_id").orderBy("FlightDate")))
+    )
+    lookup = broadcast_if_small(checkpoint(in_force))
+    for airport, version in (("OriginAirportID", "origin_version"), ("DestAirportID", "dest_version")):
+        flights = flights.join(lookup.toDF(airport, "FlightDate", version), [airport, "FlightDate"], "left")
+    return flights

@@ -74,6 +74,15 @@ def airport_attribute_history(spark: SparkSession, data_dir: str, output_dir: st
     return store(history.airport_attribute_history(load_cleaned(spark, data_dir)), "airport_history", output_dir)
 
 
+def flight_airport_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link each flight to the versions of its two airports that were valid on its day."""
+    versions = airport_attribute_history(spark, data_dir, output_dir)
+    links = history.with_airport_versions(load_cleaned(spark, data_dir), versions).select(
+        "src_order", "FlightDate", "OriginAirportID", "origin_version", "DestAirportID", "dest_version"
+    )
+    return store(links, "flight_airport_versions", output_dir)
+
+
 def upsert_flight_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the table of current flights, which the first run loads from the raw flights."""
     flights = CurrentFlights(spark, output_dir or new_folder(spark))
