@@ -18,9 +18,9 @@ def approx_delay_percentiles(flights: DataFrame, rank_error: float = 0.0002) ->
     """The median and tail of departure delay per airport, each off by at most ``rank_error`` of its flights."""
     percentiles = F.approx_percentile("DepDelayMinutes", [0.5, 0.9, 0.99], round(1 / rank_error))
     return (
-        flights.groupBy(F.expr("OriginAirportID AS airport_id"))
-        .agg(F.expr("count(*) AS flights"), percentiles.alias("delays"))
-        .selectExpr("airport_id", "flights", "delays[0] AS p50_delay", "delays[1] AS p90_delay", "delays[2] AS p99_delay")
+        flights.groupBy(F.col("OriginAirportID").alias("airport_id"))
+        .agg(F.count("*").alias("flights"), percentiles.alias("delays"))
+        .selectExpr("* EXCEPT (delays)", "delays[0] AS p50_delay", "delays[1] AS p90_delay", "delays[2] AS p99_delay")
     )
 
 
@@ -32,9 +32,9 @@ def approx_distinct_traffic(flights: DataFrame, sketch_bits: int = 14) -> DataFr
     """
     months = (
         dated(flights)
-        .groupBy(F.expr("Reporting_Airline AS airline"), F.trunc("FlightDate", "month").alias("month_start"))
+        .groupBy(F.col("Reporting_Airline").alias("airline"), F.trunc("FlightDate", "month").alias("month_start"))
         .agg(
-            F.expr("count(*) AS records"),
+            F.count("*").alias("records"),
             *(F.expr(f"hll_sketch_agg({value}, {sketch_bits}) AS {name}") for name, value in _IDENTITIES.items()),
         )
     )
@@ -42,7 +42,7 @@ def approx_distinct_traffic(flights: DataFrame, sketch_bits: int = 14) -> DataFr
         months.selectExpr("*", "explode(array(left(string(month_start), 7), 'all')) AS period")
         .groupBy("airline", "period")
         .agg(
-            F.expr("sum(records) AS records"),
+            F.sum("records").alias("records"),
             *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _IDENTITIES),
         )
     )
@@ -54,7 +54,7 @@ def busiest_routes(flights: DataFrame, min_share: float = 0.002) -> DataFrame:
     There are so few routes that map-side counts are as small as a frequent-items sketch would be, and the
     estimates come out exact.
     """
-    routes = flights.groupBy("Origin", "Dest").agg(F.expr("count(*) AS estimated_flights"))
+    routes = flights.groupBy("Origin", "Dest").agg(F.count("*").alias("estimated_flights"))
     total = routes.agg(F.sum("estimated_flights")).scalar()
     return routes.withColumn("total_flights", total).where(f"estimated_flights > total_flights * {min_share}")
 

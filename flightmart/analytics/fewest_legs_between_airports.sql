@@ -9,6 +9,7 @@ reached (airline, from_airport_id, to_airport_id, legs) USING KEY (airline, from
     FROM reached AS newest
     JOIN links ON links.airline = newest.airline AND src = newest.to_airport_id AND dst != newest.from_airport_id
     ANTI JOIN recurring.reached AS known
-        ON known.airline = links.airline AND known.from_airport_id = newest.from_airport_id AND known.to_airport_id = dst
+        ON known.airline = links.airline AND known.from_airport_id = newest.from_airport_id
+        AND known.to_airport_id = dst
 )
 FROM reached

@@ -13,12 +13,12 @@ _ENDS = ("OriginAirportID AS src", "DestAirportID AS dst")
 def airport_network_rank(flights: DataFrame) -> DataFrame:
     """Each airport's traffic and its PageRank, with routes weighted by their flights. Scores sum to 1."""
     routes = checkpoint(
-        flights.selectExpr(*_ENDS).where("src != dst").groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
+        flights.selectExpr(*_ENDS).where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
     )
     traffic = (
         routes.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, departures, arrivals)")
         .groupBy("node")
-        .agg(F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals"))
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     )
     return traffic.join(page_rank(routes), "node").withColumnRenamed("node", "airport_id")
 
@@ -32,7 +32,9 @@ def fewest_legs_between_airports(flights: DataFrame) -> DataFrame:
 def airline_network_components(flights: DataFrame) -> DataFrame:
     """The separate pieces of each carrier's network in each month, each named by its smallest airport id."""
     network = ["airline", "month_start"]
-    routes = dated(flights).selectExpr("Reporting_Airline AS airline", "trunc(FlightDate, 'month') AS month_start", *_ENDS)
+    routes = dated(flights).selectExpr(
+        "Reporting_Airline AS airline", "trunc(FlightDate, 'month') AS month_start", *_ENDS
+    )
     return (
         connected_components(routes, network)
         .withColumnsRenamed({"node": "airport_id", "component": "component_id"})

@@ -64,9 +64,9 @@ def aircraft_turnarounds(records: DataFrame) -> DataFrame:
             "src_order",
             "inbound_src_order",
             "Tail_Number",
-            F.expr("OriginAirportID AS airport_id"),
+            F.col("OriginAirportID").alias("airport_id"),
             "inbound_delay",
-            F.expr("DepDelayMinutes AS outbound_delay"),
+            F.col("DepDelayMinutes").alias("outbound_delay"),
             ground_minutes.alias("ground_minutes"),
         )
     )
@@ -85,10 +85,10 @@ def knock_on_delay_chains(records: DataFrame) -> DataFrame:
         .withColumn("chain", F.count_if(~F.col("inherits")).over(_rotation()))
         .groupBy(*_AIRCRAFT_DAY, "chain")
         .agg(
-            F.expr("min_by(src_order, CRSDepTime) AS root_src_order"),
-            F.expr("min_by(OriginAirportID, CRSDepTime) AS root_airport_id"),
-            F.expr("min_by(ArrDelayMinutes, CRSDepTime) AS root_delay"),
-            F.expr("count_if(inherits) AS affected_legs"),
+            F.min_by("src_order", "CRSDepTime").alias("root_src_order"),
+            F.min_by("OriginAirportID", "CRSDepTime").alias("root_airport_id"),
+            F.min_by("ArrDelayMinutes", "CRSDepTime").alias("root_delay"),
+            F.count_if("inherits").alias("affected_legs"),
             F.expr("sum(LateAircraftDelay) FILTER (WHERE inherits) AS knock_on_minutes"),
         )
         .where("affected_legs > 0")

@@ -1,5 +1,6 @@
 WITH departures AS (
-    SELECT OriginAirportID AS airport_id, FlightDate + to_minutes(minutes) AS moment, src_order, TaxiOut, DepDelayMinutes
+    SELECT OriginAirportID AS airport_id, FlightDate + to_minutes(minutes) AS moment,
+           src_order, TaxiOut, DepDelayMinutes
     FROM ${dated_flights} JOIN ${valid_clocks} ON clock = CRSDepTime
 ),
 crowded AS (

@@ -75,7 +75,10 @@ def airport_peak_hours(flights: DataFrame, minutes: int = 60) -> DataFrame:
         spans.groupBy("airport_id", month_start.alias("month_start"), "total")
         .agg(F.min("moment").alias("moment"))
         .groupBy("airport_id", "month_start")
-        .agg(F.max_by(to_local_timestamp("moment"), "total").alias("peak_start"), F.max("total").alias("peak_departures"))
+        .agg(
+            F.max_by(to_local_timestamp("moment"), "total").alias("peak_start"),
+            F.max("total").alias("peak_departures"),
+        )
     )
 
 
@@ -89,7 +92,7 @@ def taxi_out_by_congestion(flights: DataFrame, within_minutes: int = 15) -> Data
         sum_in_range(minutes, ["airport_id"], "moment", "flights", (-within_minutes, within_minutes), "around")
         .groupBy("airport_id", F.expr("around - 1 AS nearby_departures"))
         .agg(
-            F.expr("sum(flights) AS flights"),
+            F.sum("flights").alias("flights"),
             F.expr("sum(taxi_out) / sum(flights) AS mean_taxi_out"),
             F.expr("sum(delay) / sum(flights) AS mean_dep_delay"),
         )
@@ -127,7 +130,7 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
 
 def _scheduled_connections(movements: DataFrame, layover: tuple[int, int]) -> DataFrame:
     minutes = movements.groupBy(*_HUB, "time").agg(
-        F.expr("count_if(departs) AS departures"), F.expr("count_if(NOT departs) AS arrivals")
+        F.count_if("departs").alias("departures"), F.expr("count_if(NOT departs) AS arrivals")
     )
     onward = sum_in_range(minutes, _HUB, "time", "departures", layover, "onward")
     return onward.groupBy(*_HUB).agg(F.expr("sum(arrivals * onward) AS connections"))

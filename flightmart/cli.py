@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from flightmart.plans.etl import run_etl
 from flightmart.plans.resumable import ResumableLoad
 from flightmart.reports.runner import run_reports, run_sql
 from flightmart.session import build_session
-from flightmart.sources.deliveries import stream_lines
+from flightmart.sources.deliveries import BadRecordError, stream_lines
 from flightmart.sources.targets import CatalogTable, DatabaseTable, ParquetTable, Target, WriteMode
 from flightmart.streaming.landing import LandedFlights
 from flightmart.warehouse.cleaning import CleaningRules
@@ -21,7 +22,12 @@ from flightmart.warehouse.cleaning import CleaningRules
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("flightmart").setLevel(logging.INFO)
+    try:
+        options.run(options)
+    except BadRecordError as error:
+        raise SystemExit(f"bad record: {error}") from error
 
 
 def _etl(options: argparse.Namespace) -> None:
@@ -119,14 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--mode", required=True, choices=list(WriteMode), help="what happens to the table's earlier rows")
     etl.add_argument("--strict", action="store_true", help="fail on any bad record")
     etl.add_argument("--day-format", help="the Spark pattern of FlightDate, if it is not yyyy-MM-dd")
-    etl.add_argument("--load-extra-columns", action="store_true", help="also load the columns that are not flight columns")
+    etl.add_argument("--load-extra-columns", action="store_true", help="also load the senders' extra columns")
 
     command("reports", _reports, table).add_argument("--output", help="also export the reports to this folder")
     command("sql", _sql, table).add_argument("statement")
     command("load", _load, folders, steps)
 
     watch = command("watch", _watch, folders, steps)
-    watch.add_argument("--every", help='keep running at this interval, such as "5 minutes"; by default stop when caught up')
+    watch.add_argument("--every", help='keep running, at an interval such as "5 minutes", after catching up')
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name that the command jobs lists")

@@ -45,22 +45,22 @@ def field_kinds(line: Column | str) -> Column:
 
 
 def typed_record(
-    line: Column | str, layout: Column | str, types: Mapping[str, str], always_filled: Collection[str]
+    line: str, width: str, positions: str, types: Mapping[str, str], always_filled: Collection[str]
 ) -> Column:
-    """A line as a struct of the columns in ``types``, followed by ``extra_values``, ``reason`` and ``bad_column``.
+    """A line as a struct of the columns in ``types``, followed by ``reason`` and ``bad_column``.
 
-    ``layout`` is a struct of the ``width`` that the line must have, the ``positions`` of the typed columns (from 0,
-    or -1 if absent) and the ``extra_positions`` of further fields to return as text. ``reason`` is null for a good
-    record and otherwise the first of ``FAULTS`` that applies; ``bad_column`` is the leftmost column with that fault.
+    The line must have ``width`` fields. The array ``positions`` says where each column stands, from 0, or -1 if it is
+    absent. ``reason`` is null for a good record and otherwise the first of ``FAULTS`` that applies; ``bad_column`` is
+    the leftmost column with that fault.
     """
-    schema = ddl({**types, "extra_values": "array<string>", "reason": "string", "bad_column": "string"})
 
-    @F.arrow_udf(schema)
-    def read_records(lines: pa.Array, layouts: pa.Array) -> pa.Array:
-        return _typed_records(lines, layouts, types, always_filled)
+    @F.arrow_udf(ddl({**types, "reason": "string", "bad_column": "string"}))
+    def read_records(lines: pa.Array, widths: pa.Array, places: pa.Array) -> pa.Array:
+        by_column = _numpy(places.flatten()).reshape(len(lines), len(types)).T.copy()
+        return _typed_records(lines, _numpy(widths), by_column, types, always_filled)
 
     # Spark would otherwise parse every line once more for each filter on the result.
-    return read_records.asNondeterministic()(line, layout)
+    return read_records.asNondeterministic()(line, width, positions)
 
 
 def _numpy(values: pa.Array) -> np.ndarray:
@@ -128,33 +128,29 @@ def _field_kinds(lines: pa.Array) -> pa.Array:
 
 
 def _typed_records(
-    lines: pa.Array, layouts: pa.Array, types: Mapping[str, str], always_filled: Collection[str]
+    lines: pa.Array, widths: np.ndarray, positions: np.ndarray, types: Mapping[str, str], always_filled: Collection[str]
 ) -> pa.Array:
+    """``positions``, like every matrix in here, has a row for each column and a column for each line."""
     starts, codes, texts = _split(lines)
-    values, spells_missing = _values(texts), _numpy(_is_missing(texts))
-    widths, typed_positions, extra_positions = layouts.flatten()
-    well_formed = _numpy(pc.match_substring_regex(lines, _WELL_QUOTED)) & (np.diff(starts) == _numpy(widths))
-
-    # These matrices have a row for each typed column and a column for each line.
-    positions = _numpy(typed_positions.flatten()).reshape(len(lines), len(types)).T.copy()
+    well_formed = _numpy(pc.match_substring_regex(lines, _WELL_QUOTED)) & (np.diff(starts) == widths)
     present = well_formed & (positions >= 0)
     picked = codes.take(starts[:-1] + positions, mode="clip")
-    columns = {
-        name: values[kind].take(pa.array(picked[place], mask=~present[place]))
-        for place, (name, kind) in enumerate(types.items())
-    }
-    is_null, is_missing = present & [_numpy(column.is_null()) for column in columns.values()], spells_missing[picked]
-    unfit, blank = is_null & ~is_missing, is_null & is_missing & [[name in always_filled] for name in types]
 
+    values = _values(texts)
+    columns = {name: _take(values[kind], picked[row], present[row]) for row, (name, kind) in enumerate(types.items())}
+
+    is_null = present & [_numpy(column.is_null()) for column in columns.values()]
+    is_missing = _numpy(_is_missing(texts))[picked]
+    unfit = is_null & ~is_missing
+    blank = is_null & is_missing & [[name in always_filled] for name in types]
     faults = np.array([~well_formed, unfit.any(axis=0), blank.any(axis=0)])
     at_fault = np.where(unfit.any(axis=0), unfit, blank)
-    leftmost = np.where(at_fault, positions, _numpy(widths)).argmin(axis=0)
-
-    extra_counts = _numpy(extra_positions.value_lengths())
-    extras = codes.take(np.repeat(starts[:-1], extra_counts) + _numpy(extra_positions.flatten()), mode="clip")
-    columns |= {
-        "extra_values": pa.ListArray.from_arrays(np.append(0, extra_counts.cumsum()), values["string"].take(extras)),
-        "reason": pa.array(FAULTS).take(pa.array(faults.argmax(axis=0), mask=~faults.any(axis=0))),
-        "bad_column": pa.array(list(types)).take(pa.array(leftmost, mask=~at_fault.any(axis=0))),
-    }
+    leftmost = np.where(at_fault, positions, widths).argmin(axis=0)
+
+    columns["reason"] = _take(pa.array(FAULTS), faults.argmax(axis=0), faults.any(axis=0))
+    columns["bad_column"] = _take(pa.array(list(types)), leftmost, at_fault.any(axis=0))
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _take(values: pa.Array, indices: np.ndarray, where: np.ndarray) -> pa.Array:
+    return values.take(pa.array(indices, mask=~where))

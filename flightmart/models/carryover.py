@@ -14,10 +14,10 @@ def fit_delay_carryover(flights: DataFrame, min_flights: int = 30) -> DataFrame:
     all carriers at once. The fit is null where an input is constant or follows from the other.
     """
     moments = (
-        flights.selectExpr("Reporting_Airline AS airline", "DepDelayMinutes AS x", "TaxiOut AS z", "ArrDelayMinutes AS y")
-        .groupBy("airline")
+        flights.selectExpr("Reporting_Airline", "DepDelayMinutes AS x", "TaxiOut AS z", "ArrDelayMinutes AS y")
+        .groupBy(F.col("Reporting_Airline").alias("airline"))
         .agg(
-            F.expr("count(*) AS flights"),
+            F.count("*").alias("flights"),
             *(F.expr(f"avg({a}) AS mean_{a}") for a in "xzy"),
             *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "zz", "yy", "xz", "xy", "zy")),
         )

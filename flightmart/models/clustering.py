@@ -1,5 +1,7 @@
 """Grouping airports by what delays their flights."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,12 +21,13 @@ _UNTIL_STABLE = {"tol": 0.0, "maxIter": 10_000}
 
 def cause_mix(flights: DataFrame) -> DataFrame:
     """The share of each cause in an origin airport's delay minutes, for the airports that have any."""
-    total = " + ".join(CAUSE_COLUMNS)
+    total = F.expr(" + ".join(CAUSE_COLUMNS))
+    shares = [(F.col(cause) / total).alias(share) for cause, share in zip(CAUSE_COLUMNS, SHARE_COLUMNS)]
     return (
-        flights.groupBy(F.expr("OriginAirportID AS airport_id"))
+        flights.groupBy(F.col("OriginAirportID").alias("airport_id"))
         .agg(*(cause_minutes(cause) for cause in CAUSE_COLUMNS))
-        .where(f"{total} > 0 AND {total} < double('Infinity')")
-        .selectExpr("airport_id", *(f"{cause} / ({total}) AS {share}" for cause, share in zip(CAUSE_COLUMNS, SHARE_COLUMNS)))
+        .where((total > 0) & (total < math.inf))
+        .select("airport_id", *shares)
     )
 
 
@@ -36,7 +39,7 @@ def cluster_airports_by_cause(flights: DataFrame, clusters: int = 4, seed: int =
     airports = checkpoint(cause_mix(flights).repartition(_PARTITIONS, "airport_id").sortWithinPartitions("airport_id"))
     assigned = _assign(airports, min(clusters, airports.select(*SHARE_COLUMNS).distinct().count()), seed)
     centres = assigned.groupBy("cluster").agg(
-        F.expr("min(airport_id) AS cluster_id"), *(F.expr(f"avg({share}) AS centre_{share}") for share in SHARE_COLUMNS)
+        F.min("airport_id").alias("cluster_id"), *(F.expr(f"avg({share}) AS centre_{share}") for share in SHARE_COLUMNS)
     )
     squares = " + ".join(f"pow({share} - centre_{share}, 2)" for share in SHARE_COLUMNS)
     return assigned.join(centres, "cluster").selectExpr(
@@ -50,7 +53,8 @@ def _assign(airports: DataFrame, clusters: int, seed: int) -> DataFrame:
         return airports.withColumn("cluster", F.lit(0))
     points = airports.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
     for start in range(_STARTS):
-        model = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, predictionCol="cluster", **_UNTIL_STABLE).fit(points)
+        kmeans = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, predictionCol="cluster", **_UNTIL_STABLE)
+        model = kmeans.fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points)
     raise RuntimeError(f"k-means left one of {clusters} clusters empty in each of {_STARTS} starts")

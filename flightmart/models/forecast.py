@@ -24,17 +24,16 @@ def forecast_traffic(history: DataFrame, first_day: date, days: int) -> DataFram
     aged = history.selectExpr("*", f"datediff({start}, flight_day) AS age").where("age > 0")
     weighted = F.expr(f"sum(flights * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})) AS weighted")
 
-    network = aged.agg(
-        F.expr("coalesce(max(age), 1) AS span"), F.expr(f"sum(if(age <= {_LEVEL_DAYS}, flights, 0)) AS recent"), weighted
-    ).first()
+    recent = F.expr(f"sum(if(age <= {_LEVEL_DAYS}, flights, 0)) AS recent")
+    network = aged.agg(F.expr("coalesce(max(age), 1) AS span"), recent, weighted).first()
     level = (network.recent or 0) / min(network.span, _LEVEL_DAYS)
-    per_weighted_flight = level / network.weighted if network.weighted else 0.0
     rhythm = F.get(F.lit(_weekday_factors(aged, network.span)), F.weekday("flight_day"))
+    share = F.col("weighted") / (network.weighted or 1)
     return (
         aged.groupBy("airport_id")
         .agg(weighted)
         .withColumn("flight_day", F.expr(f"explode(sequence({start}, {start} + {days - 1}))"))
-        .select("airport_id", "flight_day", (rhythm * per_weighted_flight * F.col("weighted")).alias("forecast_flights"))
+        .select("airport_id", "flight_day", (level * rhythm * share).alias("forecast_flights"))
     )
 
 

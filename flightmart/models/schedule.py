@@ -37,6 +37,9 @@ _HASHED_FEATURES = 2**16
 # The ridge penalty in total, not per row: it holds back rare categories and fades as evidence accumulates.
 _PENALTY = 20.0
 
+# Further passes only refine the rarest categories, and no longer change the accuracy on held-out days.
+_MAX_PASSES = 20
+
 # An overrun beyond this is a diversion or a typing error, and counts only this much in training.
 _OUTLIER_MINUTES = 120
 
@@ -65,7 +68,8 @@ def _fit(
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), numFeatures=_HASHED_FEATURES, outputCol="features"
     )
-    learner.setParams(weightCol="flights", regParam=_PENALTY / measured["flights"], standardization=False, tol=1e-4)
+    learner.setParams(weightCol="flights", regParam=_PENALTY / measured["flights"], standardization=False)
+    learner.setParams(tol=1e-4, maxIter=_MAX_PASSES)
     return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
 
 
@@ -73,8 +77,8 @@ def train_major_delay(flights: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression for leaving over 15 minutes late. There is no model without flights."""
     cells = (
         _with_features(flights)
-        .groupBy(*_DELAY_FEATURES, F.expr("RetrasoImportante AS label"))
-        .agg(F.expr("count(*) AS flights"))
+        .groupBy(*_DELAY_FEATURES, F.col("RetrasoImportante").alias("label"))
+        .agg(F.count("*").alias("flights"))
     )
     return _fit(LogisticRegression(family="binomial"), cells, _DELAY_FEATURES)
 
@@ -84,7 +88,7 @@ def score_major_delay(model: PipelineModel | None, flights: DataFrame) -> DataFr
     if model is None:
         return flights.withColumn("probability", F.lit(None).cast("double"))
     scored = model.transform(_with_features(flights))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).selectExpr(*flights.columns, "probability")
+    return scored.select(*flights.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def train_flight_duration(flights: DataFrame) -> PipelineModel | None:
@@ -93,7 +97,7 @@ def train_flight_duration(flights: DataFrame) -> PipelineModel | None:
     cells = (
         _with_features(flights)
         .groupBy(*_DURATION_FEATURES)
-        .agg(F.expr("count(*) AS flights"), F.expr(f"avg({overrun}) AS label"))
+        .agg(F.count("*").alias("flights"), F.expr(f"avg({overrun}) AS label"))
     )
     return _fit(LinearRegression(solver="l-bfgs"), cells, _DURATION_FEATURES)
 

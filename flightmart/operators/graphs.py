@@ -46,7 +46,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
 
 def _with_loops(edges: DataFrame, damping: float) -> DataFrame:
     """The share of its score that each edge passes on, and a loop of share 0 that keeps each node in play."""
-    outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = edges.join(outgoing, "src").selectExpr(
         "src", "dst", f"{damping}D * weight / outgoing AS share", "false AS is_loop"
     )
@@ -103,7 +103,7 @@ def hop_counts(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         frontier = paths.where(f"hops = {depth}").selectExpr(*graph, "src", "dst AS via")
         onward = paths.where(f"hops <= {stride}").selectExpr(*graph, "src AS via", "dst", "hops")
         extended = frontier.join(onward, [*graph, "via"]).selectExpr(*pair, f"hops + {depth} AS hops")
-        paths = paths.unionByName(extended.where("src != dst")).groupBy(*pair).agg(F.expr("min(hops) AS hops"))
+        paths = paths.unionByName(extended.where("src != dst")).groupBy(*pair).agg(F.min("hops").alias("hops"))
         depth += stride
 
 

@@ -70,7 +70,7 @@ def _up_to_row(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Number rows from ``after + 1`` by any columns that order them without ties.
 
     Spark samples the bounds of a sort anew on every run, so the sorted rows are checkpointed before their

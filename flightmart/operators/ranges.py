@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,17 +17,24 @@ def sum_in_range(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows from ``time + reach[0]`` to ``time + reach[1]``.
 
-    ``rows`` has one row per group and whole-numbered time. The time line is cut into blocks, and a row near an
-    edge also visits the neighbouring block. A window so holds at most ``block_length`` rows plus the reach,
-    however busy its group is.
+    ``rows`` has one row per group and time; times and amounts are whole numbers. The time line is cut into blocks,
+    and a row near an edge also visits the neighbouring block. A window so holds at most ``block_length`` rows plus
+    the reach, however busy its group is.
     """
     low, high = reach
-    first, last = f"floor(({time} - {max(high, 0)}) / {block_length})", f"floor(({time} - {min(low, 0)}) / {block_length})"
-    in_reach = Window.partitionBy(*group, "_block").orderBy(time).rangeBetween(low, high)
+    in_block = Window.partitionBy(*group, "_block").orderBy(time)
+
+    def block(minus: int) -> Column:
+        return F.floor((F.col(time) - minus) / block_length)
+
+    # Spark sums a sliding frame anew for every row, whereas these running totals take one step each.
+    def total_through(offset: int) -> Column:
+        return F.coalesce(F.sum(amount).over(in_block.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
     return (
-        rows.withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn(name, F.coalesce(F.sum(amount).over(in_reach), F.lit(0)))
-        .where(f"_block = floor({time} / {block_length})")
+        rows.withColumn("_block", F.explode(F.sequence(block(max(high, 0)), block(min(low, 0)))))
+        .withColumn(name, total_through(high) - total_through(low - 1))
+        .where(F.col("_block") == block(0))
         .drop("_block")
     )
 
@@ -50,8 +57,9 @@ def count_pairs_below(points: DataFrame, probes: DataFrame, group: Sequence[str]
         "0L AS probes",
     )
     cell_start = f"long_cell * {cell_length}"
+    long_cells = F.sequence(F.floor(F.col("first") / cell_length), F.floor(F.col("last") / cell_length))
     placed_probes = (
-        probes.withColumn("long_cell", F.expr(f"explode(sequence(floor(first / {cell_length}), floor(last / {cell_length})))"))
+        probes.withColumn("long_cell", F.explode(long_cells))
         .withColumns(
             {
                 "first": F.expr(f"greatest(first, {cell_start})"),
@@ -73,7 +81,7 @@ def count_pairs_below(points: DataFrame, probes: DataFrame, group: Sequence[str]
     return (
         placed_points.unionByName(placed_probes)
         .groupBy(*cell, "level")
-        .agg(F.expr("sum(points) AS points"), F.expr("sum(probes) AS probes"))
+        .agg(F.sum("points").alias("points"), F.sum("probes").alias("probes"))
         .withColumn("points_below", F.sum("points").over(lower_levels))
         .groupBy(*group)
         .agg(F.expr("coalesce(sum(probes * points_below), 0) AS pairs"))

@@ -1,5 +1,6 @@
 """The whole batch run: from delivered CSV files to the cleaned export, the star schema and the reporting table."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.plans.exports import export_cleaned, export_star
-from flightmart.plans.ingest import numeric_extra_columns, quarantine, with_extra_columns
+from flightmart.plans.ingest import as_delivered, quarantine, with_numeric_extras
 from flightmart.sources.deliveries import parse_deliveries, read_lines
 from flightmart.sources.tables import store
 from flightmart.sources.targets import Target, WriteMode
@@ -16,6 +17,8 @@ from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_fl
 from flightmart.warehouse.star import STAR_TABLES
 from flightmart.workspace import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 def run_etl(
     spark: SparkSession,
@@ -38,21 +41,24 @@ def run_etl(
     """
     mode = WriteMode(mode)
     with scratch_folder(spark) as staging_dir:
-        deliveries = parse_deliveries(read_lines(spark, input_dir), staging_dir)
-        cleaned = clean_flights(deliveries.good_records(), rules)
-        _, flights, extra_columns = run_together(
+        _log.info("reading and cleaning the files in %s", input_dir)
+        deliveries = parse_deliveries(read_lines(spark, input_dir), staging_dir, keep_extras=True)
+        _, flights = run_together(
             spark,
             lambda: quarantine(deliveries, output_dir, strict),
-            lambda: store(cleaned, "cleaned", staging_dir),
-            deliveries.extra_columns,
+            lambda: store(clean_flights(deliveries.good_records(), rules), "cleaned", staging_dir),
         )
+
+        _log.info("exporting the cleaned flights and the star schema to %s", output_dir)
         _, star = run_together(
             spark,
-            lambda: export_cleaned(with_extra_columns(flights, extra_columns), output_dir),
+            lambda: export_cleaned(as_delivered(flights, deliveries.extras), output_dir),
             lambda: export_star(flights, output_dir),
         )
-        loaded_extras = extra_columns if load_extra_columns else []
-        table.write(with_extra_columns(flights, loaded_extras, numeric_extra_columns(flights, loaded_extras)), mode)
+
+        _log.info("loading %s in mode %s", table, mode)
+        extras = deliveries.extras if load_extra_columns else {}
+        table.write(as_delivered(with_numeric_extras(flights, extras), extras), mode)
 
     totals = [_control_total("vuelos", table.read(spark), "DuracionVuelo")]
     totals += [_control_total(export.name, export.rows, STAR_TABLES[export.name].control_column) for export in star]
@@ -62,6 +68,6 @@ def run_etl(
 def _control_total(name: str, rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(
         F.expr(f"'{name}' AS table_name"),
-        F.expr("count(*) AS row_count"),
+        F.count("*").alias("row_count"),
         sum_or_zero(column).cast("double").alias("control_total"),
     )

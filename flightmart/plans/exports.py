@@ -1,5 +1,6 @@
 """CSV exports of the cleaned flights and of the star schema."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,12 +14,15 @@ from flightmart.warehouse.star import STAR_TABLES
 
 CLEANED_EXPORT = "airline_cleaned.csv.gz"
 
+_log = logging.getLogger(__name__)
+
 
 def export_cleaned(flights: DataFrame, output_dir: str) -> DataFrame:
     """Replace the gzip export of the cleaned flights, verify it, and return it as read back."""
     spark, path = flights.sparkSession, f"{output_dir}/{CLEANED_EXPORT}"
     write_export(flights, path, compression="gzip")
     verify_export(spark, path, flights.schema)
+    _log.info("exported and verified %s", path)
     return read_export(spark, path, flights.schema)
 
 
@@ -37,11 +41,13 @@ def export_star_table(flights: DataFrame, name: str, output_dir: str) -> TableEx
     table = STAR_TABLES[name]
     rows = table.build(flights)
     if flights.where(table.source_rows()).isEmpty():
+        _log.warning("%s is empty and is not exported", name)
         if filesystem.exists(spark, path):
             # An earlier run's rows must not pass for this run's.
             write_export(rows.limit(0), path)
         return TableExport(name, None, rows.limit(0))
     write_export(rows, path)
+    _log.info("exported %s", path)
     return TableExport(name, path, read_export(spark, path, rows.schema))
 
 
@@ -60,7 +66,7 @@ def describe_exports(exports: list[TableExport]) -> DataFrame:
         return export.rows.agg(
             F.lit(export.name).alias("table_name"),
             F.lit(export.path is not None).alias("exported"),
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.lit(header).cast("string").alias("header_line"),
         )
 

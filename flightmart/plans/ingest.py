@@ -1,6 +1,6 @@
 """From a landing folder of CSV files to typed and to cleaned flights."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,37 +37,34 @@ def clean_flight_files(
 
     A rule is skipped for a file that lacks its column.
     """
-    deliveries = parse_deliveries(read_lines(spark, input_dir), output_dir)
+    deliveries = parse_deliveries(read_lines(spark, input_dir), output_dir, keep_extras=True)
     flights = clean_flights(deliveries.good_records(), rules)
     run_together(
         spark,
         lambda: quarantine(deliveries, output_dir),
-        lambda: export_cleaned(with_extra_columns(flights, deliveries.extra_columns()), output_dir),
+        lambda: export_cleaned(as_delivered(flights, deliveries.extras), output_dir),
     )
     return flights.selectExpr("file_id", *CLEANED_COLUMNS)
 
 
-def numeric_extra_columns(flights: DataFrame, extra_columns: Collection[str]) -> set[str]:
-    """Those of the extra columns in which every value is a number or missing."""
-    if not extra_columns:
-        return set()
-    fields = flights.selectExpr("explode(extra_fields) AS (name, field)")
-    textual = fields.where(~F.col("field").rlike(NUMBER_PATTERN)).select("name")
-    return set(extra_columns) - {name for (name,) in textual.distinct().collect()}
+def with_numeric_extras(flights: DataFrame, extras: Collection[str]) -> DataFrame:
+    """Turn those of the text columns ``extras`` into doubles in which every value is a number or missing."""
+    if not extras:
+        return flights
+    texts = flights.agg(*(F.count_if(~F.col(name).rlike(NUMBER_PATTERN)).alias(name) for name in extras)).first()
+    return flights.withColumns({name: F.col(name).cast("double") for name in extras if texts[name] == 0})
 
 
-def with_extra_columns(flights: DataFrame, extra_columns: Collection[str], numeric: Collection[str] = ()) -> DataFrame:
-    """Cleaned deliveries as a flat table, with the senders' extra fields as text columns unless they are ``numeric``.
+def as_delivered(flights: DataFrame, extras: Mapping[str, str]) -> DataFrame:
+    """Cleaned deliveries as a flat table, with the ``extras`` under the names that their senders gave them.
 
-    Spark does not tell names apart by case, so an extra name that is taken gets underscores appended.
+    Spark does not tell names apart by case, so a name that is taken gets underscores appended.
     """
     taken = {name.lower() for name in ("file_id", *CLEANED_COLUMNS)}
-    extras = []
-    for header in extra_columns:
-        name = header
+    renamed = []
+    for column, name in extras.items():
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        kind = "double" if header in numeric else "string"
-        extras.append(F.try_element_at("extra_fields", F.lit(header)).cast(kind).alias(name))
-    return flights.select("file_id", *FLIGHT_COLUMNS, *extras, *DERIVED_COLUMNS)
+        renamed.append(F.col(column).alias(name))
+    return flights.select("file_id", *FLIGHT_COLUMNS, *renamed, *DERIVED_COLUMNS)

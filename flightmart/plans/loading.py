@@ -17,10 +17,10 @@ def load_flights(raw: DataFrame, table: Target, mode: WriteMode | str, rules: Cl
 def table_contents(flights: DataFrame) -> DataFrame:
     """What a loaded table holds for each carrier, for checking a load."""
     return flights.groupBy("Reporting_Airline").agg(
-        F.expr("count(*) AS row_count"),
+        F.count("*").alias("row_count"),
         F.expr("count_if(FlightDate IS NULL) AS undated_rows"),
-        F.expr("min(FlightDate) AS first_day"),
-        F.expr("max(FlightDate) AS last_day"),
+        F.min("FlightDate").alias("first_day"),
+        F.max("FlightDate").alias("last_day"),
         F.count_if(is_major_delay()).alias("major_delays"),
-        F.expr("sum(DuracionVuelo) AS total_duration"),
+        F.sum("DuracionVuelo").alias("total_duration"),
     )

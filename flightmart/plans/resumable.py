@@ -1,5 +1,7 @@
 """Loading a landing folder in steps, so that a restart after a stop neither loses nor doubles rows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ _COUNTS = ("records", "bad_records", "dropped_rows")
 _LEDGER_SCHEMA = ddl(dict.fromkeys(("file_id", *_COUNTS), "bigint"))
 _TABLE_SCHEMA = ddl({**CLEANED_TYPES, "file_id": "bigint"})
 
+_log = logging.getLogger(__name__)
+
 
 class ResumableLoad:
     """Loads the deliveries in ``input_dir`` into the table ``vuelos`` below ``output_dir``.
@@ -36,6 +40,7 @@ class ResumableLoad:
         """Load every unfinished delivery. A stop costs at most the work of one step."""
         while file_ids := self.pending(files_per_step):
             self.mark_finished(self.load(file_ids))
+            _log.info("finished %d more deliveries in %s", len(file_ids), self.input_dir)
 
     def pending(self, limit: int) -> list[int]:
         """The ids of the next deliveries that are not in the ledger."""
@@ -71,7 +76,7 @@ class ResumableLoad:
 
     def reconcile(self, files: DataFrame) -> DataFrame:
         """Account for every record of each file in the register ``files``, counting loaded rows in the table itself."""
-        loaded = self.table().groupBy("file_id").agg(F.expr("count(*) AS loaded_rows"))
+        loaded = self.table().groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
         return (
             files.select("file_id", "file_name")
             .join(self.ledger(), "file_id", "left")
@@ -82,8 +87,8 @@ class ResumableLoad:
     def _count_records(self, deliveries: Deliveries, file_ids: list[int]) -> DataFrame:
         records = deliveries.records
         counts = records.groupBy("file_id").agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(reason) AS bad_records"),
+            F.count("*").alias("records"),
+            F.count("reason").alias("bad_records"),
             F.count_if(F.isnull("reason") & ~self.rules.is_clean(records)).alias("dropped_rows"),
         )
         # A delivery without any record is finished too.

@@ -7,7 +7,7 @@ from flightmart.functions import csv_fields
 from flightmart.functions.sql_text import text_array
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_by_position
-from flightmart.sources.csv_records import parse_archived_lines, with_layout
+from flightmart.sources.csv_records import describe_headers, parse_archived_lines
 
 # The star schema can be built without these flight columns.
 OPTIONAL_COLUMNS = (
@@ -37,7 +37,7 @@ def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     lacks_nothing_needed = F.size(F.array_except("missing_columns", text_array(OPTIONAL_COLUMNS))) == 0
     return (
-        with_layout(files)
+        describe_headers(files)
         .join(counts, "file_id", "left")
         .fillna(0, ["records", "bad_records"])
         .select(
@@ -80,7 +80,9 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     is_missing, widest = F.col("kind") == csv_fields.MISSING, F.max("kind")
     inferred_type = (
-        F.when(widest == csv_fields.WHOLE_NUMBER, "bigint").when(widest == csv_fields.TEXT, "string").otherwise("double")
+        F.when(widest == csv_fields.WHOLE_NUMBER, "bigint")
+        .when(widest == csv_fields.TEXT, "string")
+        .otherwise("double")
     )
     columns = (
         patterns.select("file_id", "records", F.posexplode("kinds").alias("place", "kind"))
@@ -91,7 +93,7 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
             inferred_type.alias("inferred_type"),
         )
     )
-    return columns.join(with_layout(files), "file_id").selectExpr(
+    return columns.join(describe_headers(files), "file_id").selectExpr(
         "file_id",
         "place + 1 AS position",
         "header_names[place] AS column_name",

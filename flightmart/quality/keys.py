@@ -44,7 +44,7 @@ def star_key_audit(star: Mapping[str, DataFrame]) -> DataFrame:
         .toDF("link", "number", "text", "facts", "members")
         .groupBy("link", "number", "text")
         .agg(
-            F.expr("sum(facts) AS facts"),
+            F.sum("facts").alias("facts"),
             F.expr("if(number IS NULL AND text IS NULL, NULL, sum(members)) AS matches"),
         )
         .groupBy(F.get(text_array(STAR_LINKS), "link").alias("fact_column"))

@@ -16,15 +16,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     textual = [name for name in rows.columns if name not in numeric]
-    counts = [F.expr("sum(if(value IS NULL, rows, 0)) AS missing_values"), F.expr("count(value) AS distinct_values")]
+    counts = [F.expr("sum(if(value IS NULL, rows, 0)) AS missing_values"), F.count("value").alias("distinct_values")]
 
     numbers = _histogram(rows, numeric, "nanvl(double({}), NULL)").groupBy("column_name")
     texts = _histogram(rows, textual, "string({})").groupBy("column_name")
     return numbers.agg(
         *counts,
         F.expr("sum(if(value < 0, rows, 0)) AS negative_values"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     ).unionByName(texts.agg(*counts, F.expr("max(length(value)) AS max_length")), allowMissingColumns=True)
 
 

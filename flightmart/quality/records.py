@@ -11,6 +11,7 @@ from flightmart.functions.calendar import iso_weekday
 from flightmart.functions.clocks import minute_of_day
 from flightmart.functions.fingerprints import FINGERPRINT, fingerprint
 from flightmart.functions.numbers import percentage
+from flightmart.functions.sql_text import text_array
 from flightmart.schema import CAUSE_COLUMNS, CLOCK_COLUMNS, FLIGHT_KEY
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, nan_to_null
 
@@ -22,18 +23,15 @@ _CAUSE_SUM_TOLERANCE = 0.5
 def cleaning_rejects(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The records that cleaning drops, in full, with the first rule that each breaks and how many it breaks."""
     tests = rules.tests(raw)
-
-    def reason(name: str) -> str:
-        return f"if({name} < 0, 'negative', 'missing')" if name in rules.non_negative else "'missing'"
-
-    first_column = " ".join(f"WHEN NOT {test} THEN '{name}'" for name, test in tests.items())
-    first_reason = " ".join(f"WHEN NOT {test} THEN {reason(name)}" for name, test in tests.items())
-    return raw.where(~rules.is_clean(raw)).selectExpr(
-        "*",
-        f"CASE {first_column} END AS failed_column",
-        f"CASE {first_reason} END AS reason",
-        f"{' + '.join(f'int(NOT {test})' for test in tests.values())} AS failed_rules",
-    )
+    is_negative = ", ".join(f"{name} < 0" if name in rules.non_negative else "false" for name in tests)
+    first_failure = F.array_position("passed", False).cast("int") - 1
+    verdicts = {
+        "failed_column": F.get(text_array(tests), first_failure),
+        "reason": F.when(F.get(F.expr(f"array({is_negative})"), first_failure), "negative").otherwise("missing"),
+        "failed_rules": F.size(F.array_remove("passed", True)),
+    }
+    rejects = raw.where(~rules.is_clean(raw)).withColumn("passed", F.expr(f"array({', '.join(tests.values())})"))
+    return rejects.withColumns(verdicts).drop("passed")
 
 
 def cleaning_loss_by_airline(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -41,10 +39,12 @@ def cleaning_loss_by_airline(raw: DataFrame, rules: CleaningRules = DEFAULT_RULE
     sides = {"raw": F.lit(True), "clean": F.col("is_clean")}
     kinds = {"flights": F.lit(True), "cancelled": delays.is_cancelled(), "diverted": delays.is_diverted()}
     counts = [F.count_if(sides[side] & kinds[kind]).alias(f"{side}_{kind}") for side in sides for kind in kinds]
-    shares = {f"{side}_cancelled_pct": percentage(F.col(f"{side}_cancelled"), F.col(f"{side}_flights")) for side in sides}
+    shares = {
+        f"{side}_cancelled_pct": percentage(F.col(f"{side}_cancelled"), F.col(f"{side}_flights")) for side in sides
+    }
     return (
         raw.withColumn("is_clean", rules.is_clean(raw))
-        .groupBy(F.expr("Reporting_Airline AS airline"))
+        .groupBy(F.col("Reporting_Airline").alias("airline"))
         .agg(*counts)
         .withColumns(shares)
     )
@@ -60,15 +60,15 @@ def repeated_flights(raw: DataFrame) -> DataFrame:
         nan_to_null(raw.where("FlightDate IS NOT NULL AND Reporting_Airline IS NOT NULL"))
         .withColumns(fingerprint())
         .groupBy(*FLIGHT_KEY, *FINGERPRINT)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(src_order) AS first"), F.expr("max(src_order) AS last"))
+        .agg(F.count("*").alias("copies"), F.min("src_order").alias("first"), F.max("src_order").alias("last"))
     )
     return (
         versions.groupBy(*FLIGHT_KEY)
         .agg(
-            F.expr("sum(copies) AS records"),
-            F.expr("count(*) AS versions"),
-            F.expr("min(first) AS first_src_order"),
-            F.expr("max(last) AS last_src_order"),
+            F.sum("copies").alias("records"),
+            F.count("*").alias("versions"),
+            F.min("first").alias("first_src_order"),
+            F.max("last").alias("last_src_order"),
         )
         .where("records > 1")
     )

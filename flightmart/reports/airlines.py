@@ -21,25 +21,25 @@ def airline_calendar_rollup(flights: DataFrame) -> DataFrame:
     route_months = (
         dated(flights)
         .groupBy(
-            F.expr("Reporting_Airline AS airline"),
+            F.col("Reporting_Airline").alias("airline"),
             F.trunc("FlightDate", "month").alias("month_start"),
             "OriginAirportID",
             "DestAirportID",
         )
         .agg(
-            F.expr("count(*) AS flights"),
+            F.count("*").alias("flights"),
             F.count_if(delays.is_major_delay()).alias("major_delays"),
             F.count_if(delays.is_severe_delay()).alias("severe_delays"),
-            F.expr("sum(DepDelayMinutes) AS dep_delay"),
-            F.expr("sum(ArrDelayMinutes) AS arr_delay"),
+            F.sum("DepDelayMinutes").alias("dep_delay"),
+            F.sum("ArrDelayMinutes").alias("arr_delay"),
         )
         .withColumns({f"flight_{part}": F.expr(f"{part}(month_start)") for part in ("year", "quarter", "month")})
     )
     totals = route_months.rollup("airline", "flight_year", "flight_quarter", "flight_month").agg(
         F.get(F.lit(_ROLLUP_LEVELS), F.bit_count(F.grouping_id())).alias("level"),
-        F.expr("sum(flights) AS flights"),
-        F.expr("sum(major_delays) AS major_delays"),
-        F.expr("sum(severe_delays) AS severe_delays"),
+        F.sum("flights").alias("flights"),
+        F.sum("major_delays").alias("major_delays"),
+        F.sum("severe_delays").alias("severe_delays"),
         F.expr("count(DISTINCT OriginAirportID, DestAirportID) AS routes"),
         F.expr("sum(dep_delay) / sum(flights) AS mean_dep_delay"),
         F.expr("sum(arr_delay) / sum(flights) AS mean_arr_delay"),
@@ -51,8 +51,8 @@ def airline_monthly_scorecard(flights: DataFrame) -> DataFrame:
     """Each carrier's monthly punctuality and rank, beside its traffic share and its earlier figures."""
     months = (
         dated(flights)
-        .groupBy(F.expr("Reporting_Airline AS airline"), F.trunc("FlightDate", "month").alias("month_start"))
-        .agg(F.expr("count(*) AS flights"), F.count_if(~delays.is_major_delay()).alias("on_time"))
+        .groupBy(F.col("Reporting_Airline").alias("airline"), F.trunc("FlightDate", "month").alias("month_start"))
+        .agg(F.count("*").alias("flights"), F.count_if(~delays.is_major_delay()).alias("on_time"))
         .withColumn("on_time_pct", percentage(F.col("on_time"), F.col("flights")))
     )
     same_month = Window.partitionBy("month_start")
@@ -75,7 +75,7 @@ def delay_cause_shares(flights: DataFrame) -> DataFrame:
     """How each carrier's delay minutes divide among the five causes, over flights that report all of them."""
     totals = (
         flights.where(delays.reports_all_causes())
-        .groupBy(F.expr("Reporting_Airline AS airline"))
+        .groupBy(F.col("Reporting_Airline").alias("airline"))
         .agg(
             *(F.expr(f"count_if({cause} > 0) AS {cause}_flights") for cause in CAUSE_COLUMNS),
             *(delays.cause_minutes(cause) for cause in CAUSE_COLUMNS),
@@ -94,8 +94,9 @@ def cancellation_reasons_by_season(raw: DataFrame) -> DataFrame:
     reason = F.when(delays.is_cancelled(), delays.cancellation_reason("CancellationCode"))
     return (
         keyed_records(raw)
-        .groupBy(F.expr("Reporting_Airline AS airline"), season("FlightDate").alias("season"), reason.alias("reason"))
-        .agg(F.expr("count(*) AS flights"))
+        .withColumns({"airline": F.col("Reporting_Airline"), "season": season("FlightDate"), "reason": reason})
+        .groupBy("airline", "season", "reason")
+        .agg(F.count("*").alias("flights"))
         .withColumn("scheduled_flights", F.sum("flights").over(Window.partitionBy("airline", "season")))
         .where("reason IS NOT NULL")
         .withColumnRenamed("flights", "cancelled_flights")

@@ -27,8 +27,8 @@ def airport_days(flights: DataFrame, *measures: Column) -> DataFrame:
     """The number of ``flights``, and any further measures, per origin ``airport_id`` and ``flight_day``."""
     return (
         dated(flights)
-        .groupBy(F.expr("OriginAirportID AS airport_id"), F.expr("FlightDate AS flight_day"))
-        .agg(F.expr("count(*) AS flights"), *measures)
+        .groupBy(F.col("OriginAirportID").alias("airport_id"), F.col("FlightDate").alias("flight_day"))
+        .agg(F.count("*").alias("flights"), *measures)
     )
 
 
@@ -38,9 +38,9 @@ def delay_category_mix(flights: DataFrame) -> DataFrame:
     return (
         dated(flights)
         .withColumn("category", category)
-        .groupBy(F.expr("OriginAirportID AS airport_id"), iso_weekday("FlightDate").alias("weekday"))
+        .groupBy(F.col("OriginAirportID").alias("airport_id"), iso_weekday("FlightDate").alias("weekday"))
         .agg(
-            F.expr("count(*) AS flights"),
+            F.count("*").alias("flights"),
             *(F.expr(f"count_if(category = '{label}') AS {name}") for name, label in _CATEGORY_COLUMNS.items()),
             F.expr("count_if(category IS NULL) AS uncategorised"),
         )
@@ -55,7 +55,7 @@ def airport_two_way_traffic(flights: DataFrame) -> DataFrame:
                     DestAirportID, false, ArrDelayMinutes, TaxiIn) AS (airport_id, departs, delay, taxi)""",
     )
     return movements.groupBy("airport_id", "flight_day").agg(
-        F.expr("count_if(departs) AS departures"),
+        F.count_if("departs").alias("departures"),
         F.expr("count_if(NOT departs) AS arrivals"),
         F.expr("avg(delay) FILTER (WHERE departs) AS mean_dep_delay"),
         F.expr("avg(taxi) FILTER (WHERE departs) AS mean_taxi_out"),
@@ -72,7 +72,7 @@ def airport_rolling_delays(flights: DataFrame, spans: Sequence[int] = (7, 28)) -
         trailing = by_day.rangeBetween(1 - span, 0)
         counts[f"flights_{span}d"] = F.sum("flights").over(trailing)
         means[f"mean_delay_{span}d"] = F.sum("delay").over(trailing) / F.sum("flights").over(trailing)
-    return airport_days(flights, F.expr("sum(DepDelayMinutes) AS delay")).withColumns(counts | means).drop("delay")
+    return airport_days(flights, F.sum("DepDelayMinutes").alias("delay")).withColumns(counts | means).drop("delay")
 
 
 def airport_disruption_spells(flights: DataFrame, min_days: int = 2) -> DataFrame:
@@ -80,7 +80,7 @@ def airport_disruption_spells(flights: DataFrame, min_days: int = 2) -> DataFram
     disrupted = airport_days(
         flights,
         F.count_if(delays.is_severe_delay()).alias("severe_delays"),
-        F.expr("sum(DepDelayMinutes) AS delay_minutes"),
+        F.sum("DepDelayMinutes").alias("delay_minutes"),
         sum_or_zero("WeatherDelay").alias("weather_minutes"),
     ).where(f"delay_minutes / flights > {delays.MAJOR_DELAY_MINUTES}")
 
@@ -91,10 +91,10 @@ def airport_disruption_spells(flights: DataFrame, min_days: int = 2) -> DataFram
         disrupted.withColumn("spell", spell)
         .groupBy("airport_id", "spell")
         .agg(
-            F.expr("min(flight_day) AS first_day"),
-            F.expr("max(flight_day) AS last_day"),
+            F.min("flight_day").alias("first_day"),
+            F.max("flight_day").alias("last_day"),
             F.expr("int(count(*)) AS spell_days"),
-            *(F.expr(f"sum({name}) AS {name}") for name in totals),
+            *(F.sum(name).alias(name) for name in totals),
         )
         .where(f"spell_days >= {min_days}")
         .drop("spell")
@@ -128,9 +128,9 @@ def diversion_airports(raw: DataFrame) -> DataFrame:
     minutes_late = minutes_apart(minute_of_day("CRSArrTime"), minute_of_day("ArrTime"))
     diversions = (
         raw.where(delays.is_diverted())
-        .groupBy(F.expr("DestAirportID AS dest_airport_id"), F.expr("Div1AirportID AS diversion_airport_id"))
+        .groupBy(F.col("DestAirportID").alias("dest_airport_id"), F.col("Div1AirportID").alias("diversion_airport_id"))
         .agg(
-            F.expr("count(*) AS diversions"),
+            F.count("*").alias("diversions"),
             F.count(minutes_late).alias("timed_diversions"),
             F.avg(minutes_late).alias("mean_minutes_late"),
         )

@@ -16,8 +16,9 @@ def worst_routes_per_airline(flights: DataFrame, top: int = 10, min_flights: int
     worst_first = Window.partitionBy("aerolinea").orderBy(F.desc("diferencia"), "origen", "destino")
     return (
         timed(flights)
-        .groupBy(F.expr("Reporting_Airline AS aerolinea"), F.expr("Origin AS origen"), F.expr("Dest AS destino"))
-        .agg(F.expr("count(*) AS total_vuelos"), mean_overrun())
+        .withColumnsRenamed({"Reporting_Airline": "aerolinea", "Origin": "origen", "Dest": "destino"})
+        .groupBy("aerolinea", "origen", "destino")
+        .agg(F.count("*").alias("total_vuelos"), mean_overrun())
         .where(f"total_vuelos >= {min_flights}")
         .withColumn("position", F.row_number().over(worst_first))
         .where(f"position <= {top}")
@@ -34,8 +35,8 @@ def route_time_percentiles(flights: DataFrame) -> DataFrame:
         timed(flights)
         .groupBy("Origin", "Dest", "ActualElapsedTime")
         .agg(
-            F.expr("count(*) AS flights"),
-            F.expr("sum(CRSElapsedTime) AS planned"),
+            F.count("*").alias("flights"),
+            F.sum("CRSElapsedTime").alias("planned"),
             F.expr("count_if(ActualElapsedTime <= CRSElapsedTime) AS within_plan"),
         )
     )

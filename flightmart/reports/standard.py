@@ -26,7 +26,7 @@ def with_cancelled_share(airlines: DataFrame) -> DataFrame:
 
 def flight_counts() -> list[Column]:
     """Aggregates: ``total_vuelos`` and ``vuelos_cancelados``."""
-    return [F.expr("count(*) AS total_vuelos"), F.count_if(is_cancelled()).alias("vuelos_cancelados")]
+    return [F.count("*").alias("total_vuelos"), F.count_if(is_cancelled()).alias("vuelos_cancelados")]
 
 
 def timed(flights: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def mean_overrun() -> Column:
 
 def top_airlines(flights: DataFrame, top: int = 5) -> DataFrame:
     """The carriers with the most flights, and their share of all flights."""
-    airlines = flights.groupBy(F.expr("Reporting_Airline AS aerolinea")).agg(F.expr("count(*) AS total_vuelos"))
+    airlines = flights.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(F.count("*").alias("total_vuelos"))
     return with_traffic_share(airlines).orderBy(F.desc("total_vuelos"), "aerolinea").limit(top)
 
 
@@ -49,7 +49,7 @@ def airport_delays(flights: DataFrame, top: int = 10) -> DataFrame:
     """The origin airports whose flights arrive latest on average, however few those flights are."""
     return (
         flights.where("ArrDelayMinutes IS NOT NULL")
-        .groupBy(F.expr("OriginAirportID AS aeropuerto"))
+        .groupBy(F.col("OriginAirportID").alias("aeropuerto"))
         .agg(round_half_up(F.avg("ArrDelayMinutes")).alias("retraso_promedio"))
         .orderBy(F.desc("retraso_promedio"), "aeropuerto")
         .limit(top)
@@ -61,7 +61,7 @@ def airline_cancellations(flights: DataFrame, top: int = 5) -> DataFrame:
 
     Cleaning drops most cancelled flights; ``cleaning_loss_by_airline`` shows how many this report cannot see.
     """
-    airlines = flights.groupBy(F.expr("Reporting_Airline AS aerolinea")).agg(*flight_counts())
+    airlines = flights.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(*flight_counts())
     return with_cancelled_share(airlines).orderBy(F.desc("porcentaje_cancelado"), "aerolinea").limit(top)
 
 
@@ -73,7 +73,7 @@ def delays_by_hour(flights: DataFrame) -> DataFrame:
     return (
         flights.where("DepDelayMinutes IS NOT NULL AND DepTime BETWEEN 0 AND 2359")
         .groupBy(clock_hour("DepTime").alias("hora"))
-        .agg(round_half_up(F.avg("DepDelayMinutes")).alias("retraso_promedio"), F.expr("count(*) AS cantidad_vuelos"))
+        .agg(round_half_up(F.avg("DepDelayMinutes")).alias("retraso_promedio"), F.count("*").alias("cantidad_vuelos"))
         .orderBy(F.asc_nulls_last("hora"))
     )
 
@@ -82,7 +82,7 @@ def route_overruns(flights: DataFrame, top: int = 10) -> DataFrame:
     """The routes whose mean actual time most exceeds their mean planned time."""
     return (
         timed(flights)
-        .groupBy(F.expr("Origin AS origen"), F.expr("Dest AS destino"))
+        .groupBy(F.col("Origin").alias("origen"), F.col("Dest").alias("destino"))
         .agg(
             round_half_up(F.avg("ActualElapsedTime")).alias("tiempo_real"),
             round_half_up(F.avg("CRSElapsedTime")).alias("tiempo_planificado"),

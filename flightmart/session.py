@@ -10,6 +10,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs and streams checkpoint often; let Spark remove checkpoints that went out of scope.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates more classes than Spark keeps by default, and a stream needs the same ones in every batch.
+    # Each class that is compiled again also has to be optimised again by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Compressed flights are dense, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Adaptive execution renders the plan after every stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,11 +1,13 @@
 """Typing lines of flight CSV by the header of the file that each came from.
 
-Files differ in which columns they have and in what order. Each header is turned into a layout, every line is
-joined to its layout, and one projection then serves all files. No line depends on another, so a huge file is
-parsed by as many tasks as it has splits.
+Files differ in which columns they have and in what order. Every line is joined to the positions of the columns in
+its file, and one projection then serves all files. No line depends on another, so a huge file is parsed by as many
+tasks as it has splits.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.csv_fields import field_texts, typed_record
@@ -17,52 +19,41 @@ from flightmart.workspace import checkpoint
 ENCODING = "ISO-8859-1"
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Describe each file's ``header_line``, which the following columns replace.
+def describe_headers(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header_line`` by what it says.
 
     ``header_names``     the unquoted names, in the file's order
     ``has_index``        whether the file carries a saved row index
     ``missing_columns``  the flight columns that the file lacks
     ``extra_columns``    its distinct names that are neither flight columns nor an index
-    ``layout``           its width, and where each flight column and each extra column first stands
     """
-    names, flight_columns, index_headers = F.col("header_names"), text_array(FLIGHT_COLUMNS), text_array(INDEX_HEADERS)
-    extra_columns = F.array_except(names, F.concat(flight_columns, index_headers))
-
-    def positions(wanted: Column) -> Column:
-        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-
-    layout = F.struct(
-        F.size(names).alias("width"),
-        positions(flight_columns).alias("positions"),
-        positions(extra_columns).alias("extra_positions"),
-    )
+    flight_columns, index_headers = text_array(FLIGHT_COLUMNS), text_array(INDEX_HEADERS)
     descriptions = {
-        "has_index": F.arrays_overlap(names, index_headers),
-        "missing_columns": F.array_except(flight_columns, names),
-        "extra_columns": extra_columns,
-        "layout": layout,
+        "has_index": F.arrays_overlap("header_names", index_headers),
+        "missing_columns": F.array_except(flight_columns, "header_names"),
+        "extra_columns": F.array_except("header_names", F.concat(flight_columns, index_headers)),
     }
     return files.withColumn("header_names", field_texts("header_line")).drop("header_line").withColumns(descriptions)
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Parse the ``record_text`` of lines that carry their file's layout.
+def parse_records(lines: DataFrame, headers: DataFrame, file: str, extras: Mapping[str, str]) -> DataFrame:
+    """Parse the ``record_text`` of each line by the described header that has the same value in the column ``file``.
 
-    Adds the typed flight columns, a map of the ``extra_fields``, and for a bad record its ``reason`` and leftmost
-    ``bad_column``. A value that does not fit its type never passes as null: it makes the record bad. An empty line
-    is no record, and is left for the caller to skip or to count.
+    Adds the typed flight columns, and for a bad record its ``reason`` and leftmost ``bad_column``. ``extras`` maps
+    further text columns to the header names that they are read from. A value that does not fit its type never passes
+    as null: it makes the record bad. An empty line is no record, and is left for the caller to skip or to count.
     """
-    return (
-        lines.withColumn("record", typed_record("record_text", "layout", FLIGHT_TYPES, ALWAYS_FILLED_COLUMNS))
-        .select(*lines.columns, "record.*")
-        .withColumn("extra_fields", F.map_from_arrays("extra_columns", "extra_values"))
-        .drop("extra_values")
-    )
+    wanted = text_array([*FLIGHT_COLUMNS, *extras.values()])
+    positions = F.transform(wanted, lambda name: F.array_position("header_names", name).cast("int") - 1)
+    layouts = broadcast_if_small(headers.withColumns({"positions": positions, "width": F.size("header_names")}))
+
+    types = FLIGHT_TYPES | dict.fromkeys(extras, "string")
+    record = typed_record("record_text", "width", "positions", types, ALWAYS_FILLED_COLUMNS)
+    return lines.join(layouts, file).withColumn("record", record).select("*", "record.*").drop("record")
 
 
 def parse_archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse archived ``line_bytes`` by the registered header of their file. Lines of unlisted files are skipped."""
-    layouts = checkpoint(with_layout(files.select("file_id", "header_line")))
+    headers = checkpoint(describe_headers(files.select("file_id", "header_line")))
     decoded = lines.withColumn("record_text", F.decode("line_bytes", ENCODING)).drop("line_bytes")
-    return parse_records(decoded.join(broadcast_if_small(layouts), "file_id"))
+    return parse_records(decoded, headers, "file_id", extras={})

@@ -5,14 +5,16 @@ delivery by itself and gets its ``file_id`` from a hash of its path. File order
 unnumbered files last, and then by path.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small
+from flightmart.operators.numbering import number_in_order
 from flightmart.schema import FLIGHT_COLUMNS
-from flightmart.sources.csv_records import ENCODING, parse_records, with_layout
+from flightmart.sources.csv_records import ENCODING, describe_headers, parse_records
 from flightmart.sources.tables import store
 from flightmart.workspace import checkpoint
 
@@ -28,28 +30,27 @@ class BadRecordError(ValueError):
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Parsed deliveries: the ``layouts`` of the files, and as ``records`` every non-empty line after a header."""
+    """Parsed deliveries, with every non-empty line after a header among the ``records``.
+
+    ``extras`` maps the columns that hold the senders' extra fields to their names in the headers.
+    """
 
-    layouts: DataFrame
     records: DataFrame
+    extras: Mapping[str, str]
 
     def good_records(self) -> DataFrame:
         """The records that could be read.
 
-        Besides ``file_id`` and the flight columns, each has a map of its ``extra_fields``, the
-        ``missing_columns`` of its file, and its place ``src_order`` in file order.
+        Besides ``file_id``, the flight columns and the extras, each has the ``missing_columns`` of its file and its
+        place ``src_order`` in file order.
         """
-        columns = ("file_id", *FLIGHT_COLUMNS, "extra_fields", "missing_columns", "src_order")
+        columns = ("file_id", *FLIGHT_COLUMNS, *self.extras, "missing_columns", "src_order")
         return self.records.where("reason IS NULL").selectExpr(*columns)
 
     def bad_records(self) -> DataFrame:
         """The others, each with its place, its reason and its original text."""
         return self.records.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
 
-    def extra_columns(self) -> list[str]:
-        """The names in any header that are neither flight columns nor a saved index."""
-        return sorted(name for (name,) in self.layouts.selectExpr("explode(extra_columns)").distinct().collect())
-
     def require_all_good(self) -> None:
         """Raise ``BadRecordError`` for the first bad record, if there is one."""
         bad = self.records.where("reason IS NOT NULL").orderBy("src_order").select(*QUARANTINE_COLUMNS).first()
@@ -90,27 +91,30 @@ def _located(text: DataFrame, encoding: str) -> DataFrame:
     )
 
 
-def parse_deliveries(lines: DataFrame, staging_dir: str | None = None) -> Deliveries:
+def parse_deliveries(lines: DataFrame, staging_dir: str | None = None, keep_extras: bool = False) -> Deliveries:
     """Parse the lines of whole files, as they come from the scan, by each file's first line.
 
     Parsing is the costly step and its result has several readers, so it is staged as Parquet in ``staging_dir``.
+    Columns that are neither flight columns nor a saved index are only read with ``keep_extras``.
     """
-    headers = (
+    first_lines = (
         lines.where("split_start = 0")
         .withColumn("scan_id", F.monotonically_increasing_id())
         .groupBy("path")
-        .agg(F.expr("min_by(record_text, scan_id) AS header_line"))
+        .agg(F.min_by("record_text", "scan_id").alias("header_line"))
     )
-    layouts = checkpoint(with_layout(headers).withColumn("file_id", file_id()))
+    headers = checkpoint(describe_headers(first_lines).withColumn("file_id", file_id()))
+    extra_names = headers.select(F.explode("extra_columns")).distinct().collect() if keep_extras else []
+    extras = {f"extra_{place}": name for place, (name,) in enumerate(sorted(extra_names))}
 
     scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
-    staged = parse_records(scanned.join(broadcast_if_small(layouts), "path")).selectExpr(
+    staged = parse_records(scanned, headers, "path", extras).selectExpr(
         "file_id",
         "path",
         "split_start",
         "scan_id",
         *FLIGHT_COLUMNS,
-        "extra_fields",
+        *extras,
         "missing_columns",
         "reason",
         "bad_column",
@@ -118,21 +122,23 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None) -> Delive
         "if(reason IS NULL, NULL, record_text) AS record_text",
     )
     placed = _with_line_numbers(store(staged, "parsed_lines", staging_dir))
-    return Deliveries(layouts, placed.where("line_number > 1 AND NOT is_empty"))
+    return Deliveries(placed.where("line_number > 1 AND NOT is_empty"), extras)
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add each line's number in its file, and its ``src_order`` across all files, without shuffling the lines.
 
-    Scan ids are consecutive within a split, so only the splits need putting in order. One window can do that:
-    there is a split per scan task, far fewer than a million for 100 TB.
+    Scan ids are consecutive within a split, so only the splits need putting in order.
     """
-    splits = lines.groupBy("path", "split_start").agg(F.expr("count(*) AS lines"), F.expr("max(scan_id) AS last_id"))
     in_file = Window.partitionBy("path").orderBy("split_start")
-    overall = Window.orderBy(F.expr(_DELIVERY_NUMBER).asc_nulls_last(), "path", "split_start")
-    ends = splits.withColumns({"last_order": F.sum("lines").over(overall), "last_line": F.sum("lines").over(in_file)})
-    return lines.join(broadcast_if_small(checkpoint(ends)), ["path", "split_start"]).selectExpr(
+    splits = (
+        lines.groupBy("path", "split_start")
+        .agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+    )
+    ordered = number_in_order(splits, [F.expr(_DELIVERY_NUMBER).asc_nulls_last(), "path", "split_start"], "split_no")
+    return lines.join(broadcast_if_small(ordered), ["path", "split_start"]).selectExpr(
         *lines.columns,
-        "last_line - (last_id - scan_id) AS line_number",
-        "last_order - (last_id - scan_id) AS src_order",
+        "lines_before + (scan_id - first_id) + 1 AS line_number",
+        "shiftleft(split_no, 33) + (scan_id - first_id) AS src_order",
     )

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT file_id, NULL AS line_id, 1 AS line_number, header_line AS record_text FROM flight_files
     UNION ALL
     SELECT file_id, line_id, 1 + row_number() OVER (PARTITION BY file_id ORDER BY line_id),
-           coalesce(array_to_string([chr(('0x' || code)::INT) FOR code IN regexp_extract_all(hex(line_bytes), '..')], ''), '')
+           coalesce(array_to_string([chr(('0x' || code)::INT)
+                                     FOR code IN regexp_extract_all(hex(line_bytes), '..')], ''), '')
     FROM flight_lines SEMI JOIN flight_files USING (file_id)
 )
 SELECT *, regexp_full_match(record_text || ',', '(("([^"]|"")*"|[^",][^,]*|),)*') AS well_quoted,

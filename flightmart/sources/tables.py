@@ -52,3 +52,10 @@ def store(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFram
     path = f"{output_dir or new_folder(spark)}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def require_same_columns(rows: DataFrame, schema: StructType, path: str) -> None:
+    """Raise unless ``rows`` fit the table at ``path``. Spark would append any columns to a Parquet folder."""
+    differences = set(rows.dtypes) ^ {(field.name, field.dataType.simpleString()) for field in schema}
+    if differences:
+        raise ValueError(f"the new rows and the table at {path} differ in the columns {sorted(differences)}")

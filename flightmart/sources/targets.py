@@ -7,6 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.sources import filesystem
+from flightmart.sources.tables import require_same_columns
+
 
 class WriteMode(StrEnum):
     """What a load does with the rows that a table already holds. Either mode creates an absent table."""
@@ -36,6 +39,9 @@ class ParquetTable:
     path: str
 
     def write(self, rows: DataFrame, mode: WriteMode | str) -> None:
+        spark = rows.sparkSession
+        if mode == WriteMode.APPEND and filesystem.exists(spark, f"{self.path}/_SUCCESS"):
+            require_same_columns(rows, self.read(spark).schema, self.path)
         rows.write.mode(_save_mode(mode)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:

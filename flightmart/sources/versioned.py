@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.sources import filesystem
-from flightmart.sources.tables import empty_table
+from flightmart.sources.tables import empty_table, require_same_columns
 
 UNDATED = "undated"
 
@@ -120,7 +120,7 @@ class VersionedTable:
         days_by_folder = {}
         if stored and dropped_days is not None:
             schema = StructType.fromJson(stored.schema)
-            _require_same_columns(rows, schema, self.path)
+            require_same_columns(rows, schema, self.path)
             for folder, held in stored.days_by_folder.items():
                 days_by_folder[folder] = [day for day in held if day not in dropped_days]
 
@@ -166,9 +166,3 @@ class VersionedTable:
 
     def _or_undated(self, test: str, days: Collection[str]) -> str:
         return f"{test} OR {self._day} IS NULL" if UNDATED in days else test
-
-
-def _require_same_columns(rows: DataFrame, schema: StructType, path: str) -> None:
-    differences = set(rows.dtypes) ^ {(field.name, field.dataType.simpleString()) for field in schema}
-    if differences:
-        raise ValueError(f"the new rows and the table at {path} differ in the columns {sorted(differences)}")

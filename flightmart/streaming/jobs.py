@@ -12,7 +12,9 @@ from flightmart.streaming.summaries import AirlineReport, AirportDays, FeedHealt
 from flightmart.workspace import new_folder
 
 
-def _catch_up(kind: type[LiveTable], name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _catch_up(
+    kind: type[LiveTable], name: str, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     return kind(spark, f"{output_dir or new_folder(spark)}/{name}").catch_up(flight_feed_stream(spark, data_dir))
 
 

@@ -40,7 +40,7 @@ def load_landed_files(spark: SparkSession, input_dir: str, output_dir: str, file
         table.catch_up(stream_lines(spark, input_dir, files_per_batch))
         .groupBy("file_id", "FlightDate")
         .agg(
-            F.expr("count(*) AS flights"),
+            F.count("*").alias("flights"),
             F.count_if(is_major_delay()).alias("major_delays"),
             sum_or_zero("DepDelayMinutes").alias("dep_delay_minutes"),
         )

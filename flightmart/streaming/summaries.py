@@ -98,8 +98,8 @@ class AirlineReport(LiveReport):
     summary_kind = AirlineDays
 
     def report(self, summary: DataFrame) -> DataFrame:
-        airlines = summary.groupBy(F.expr("Reporting_Airline AS aerolinea")).agg(
-            F.expr("sum(total_vuelos) AS total_vuelos"), F.expr("sum(vuelos_cancelados) AS vuelos_cancelados")
+        airlines = summary.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(
+            F.sum("total_vuelos").alias("total_vuelos"), F.sum("vuelos_cancelados").alias("vuelos_cancelados")
         )
         return with_cancelled_share(with_traffic_share(airlines)).select(
             "aerolinea", "total_vuelos", "porcentaje", "vuelos_cancelados", "porcentaje_cancelado"
@@ -116,19 +116,19 @@ class FeedHealth(LiveSummary):
         return batch.select(
             utc_day("sent_at").alias(SENT_DAY),
             utc_hour("sent_at").alias("hour_start"),
-            F.expr("Reporting_Airline AS airline"),
+            F.col("Reporting_Airline").alias("airline"),
             "message_id",
             DEFAULT_RULES.is_clean(batch).alias("is_clean"),
             (F.datediff(utc_day("sent_at"), parse_day("FlightDate")) >= LATE_AFTER_DAYS).alias("is_late"),
         )
 
     def summarise(self, entries: DataFrame) -> DataFrame:
-        messages = entries.groupBy(*entries.columns).agg(F.expr("count(*) AS deliveries"))
+        messages = entries.groupBy(*entries.columns).agg(F.count("*").alias("deliveries"))
         return messages.groupBy(*self.group).agg(
-            F.expr("sum(deliveries) AS deliveries"),
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(is_clean) AS clean_messages"),
-            F.expr("count_if(is_late) AS late_messages"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("messages"),
+            F.count_if("is_clean").alias("clean_messages"),
+            F.count_if("is_late").alias("late_messages"),
         )
 
 
@@ -142,7 +142,7 @@ class SevereDelayHours(LiveSummary):
         return batch.where(is_severe_delay() & ~F.isnan("DepDelayMinutes")).select(
             utc_day("sent_at").alias(SENT_DAY),
             utc_hour("sent_at").alias("hour_start"),
-            F.expr("OriginAirportID AS airport_id"),
+            F.col("OriginAirportID").alias("airport_id"),
             *MESSAGE_ORDER,
             "DepDelayMinutes",
         )
@@ -152,10 +152,10 @@ class SevereDelayHours(LiveSummary):
             entries.distinct()
             .groupBy(*self.group)
             .agg(
-                F.expr("min(sent_at) AS first_sent_at"),
-                F.expr("max(sent_at) AS last_sent_at"),
-                F.expr("count(*) AS messages"),
-                F.expr("max(DepDelayMinutes) AS max_delay"),
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+                F.count("*").alias("messages"),
+                F.max("DepDelayMinutes").alias("max_delay"),
             )
         )
 
@@ -177,10 +177,10 @@ class SevereDelayBursts(LiveReport):
             .withColumn("burst", F.count_if("after_lull").over(by_hour))
             .groupBy("airport_id", "burst")
             .agg(
-                F.expr("min(first_sent_at) AS first_sent_at"),
-                F.expr("max(last_sent_at) AS last_sent_at"),
-                F.expr("sum(messages) AS messages"),
-                F.expr("max(max_delay) AS max_delay"),
+                F.min("first_sent_at").alias("first_sent_at"),
+                F.max("last_sent_at").alias("last_sent_at"),
+                F.sum("messages").alias("messages"),
+                F.max("max_delay").alias("max_delay"),
             )
             .drop("burst")
         )

@@ -131,7 +131,7 @@ def restated_airline_months(raw: DataFrame, feed: DataFrame) -> DataFrame:
         stored.unionByName(sent.selectExpr("*", _NOT_IN_THE_FILE, "true AS is_sent"))
         .groupBy(*FLIGHT_KEY)
         .agg(
-            F.expr("bool_or(is_sent) AS is_sent"),
+            F.bool_or("is_sent").alias("is_sent"),
             *(F.expr(f"max_by({name}, src_order) AS stored_{name}") for name in state),
             *(F.expr(f"max_by({name}, is_sent) AS sent_{name}") for name in state),
         )
@@ -149,10 +149,10 @@ def restated_airline_months(raw: DataFrame, feed: DataFrame) -> DataFrame:
             F.expr("count_if(before IS NULL AND after IS NOT NULL) AS inserted"),
             F.expr("count_if(before IS NOT NULL AND after IS NOT NULL AND differs) AS updated"),
             F.expr("count_if(before IS NOT NULL AND after IS NULL) AS deleted"),
-            F.expr("count(before) AS flights_before"),
-            F.expr("count(after) AS flights_after"),
-            F.expr("avg(before) AS mean_arr_delay_before"),
-            F.expr("avg(after) AS mean_arr_delay_after"),
+            F.count("before").alias("flights_before"),
+            F.count("after").alias("flights_after"),
+            F.avg("before").alias("mean_arr_delay_before"),
+            F.avg("after").alias("mean_arr_delay_after"),
         )
         .where("inserted + updated + deleted > 0")
     )

@@ -35,12 +35,12 @@ _AVERAGED = ("DepDelayMinutes", "ArrDelayMinutes", "Cancelled")
 
 def attribute_columns(attributes: Mapping[str, str]) -> list[Column]:
     """The flight columns behind a dimension's attributes, under the dimension's names."""
-    return [F.expr(f"{source} AS {name}") for name, source in attributes.items()]
+    return [F.col(source).alias(name) for name, source in attributes.items()]
 
 
 def members(flights: DataFrame, attributes: Mapping[str, str], key: str, *measures: Column) -> DataFrame:
     """One row per distinct combination of the attributes, with any ``measures`` and the surrogate ``key``."""
-    grouped = flights.groupBy(*attribute_columns(attributes)).agg(F.expr("min(src_order) AS first_seen"), *measures)
+    grouped = flights.groupBy(*attribute_columns(attributes)).agg(F.min("src_order").alias("first_seen"), *measures)
     return number_in_order(grouped, ["first_seen"], key).drop("first_seen")
 
 
@@ -51,11 +51,11 @@ def _members_with_statistics(flights: DataFrame, attributes: Mapping[str, str],
     """
     natural_key = next(iter(attributes))
     partial = [F.expr(f"{total}({name}) AS {total}_{name}") for name in _AVERAGED for total in ("sum", "count")]
-    numbered = members(flights, attributes, key, F.expr("count(*) AS flights"), *partial)
+    numbered = members(flights, attributes, key, F.count("*").alias("flights"), *partial)
 
     departure, arrival, cancelled = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name}))") for name in _AVERAGED)
     statistics = numbered.groupBy(natural_key).agg(
-        F.expr("sum(flights) AS flights"),
+        F.sum("flights").alias("flights"),
         mean_of_two(departure, arrival).alias("mean_delay"),
         cancelled.alias("cancelled_share"),
     )

@@ -74,9 +74,9 @@ def airport_day_measures(flights: DataFrame) -> DataFrame:
     departure_delay, arrival_delay = F.avg("DepDelayMinutes"), F.avg("ArrDelayMinutes")
     return (
         dated(flights)
-        .groupBy(*(F.expr(f"{source} AS {name}") for name, source in AIRPORT_DAY.items()))
+        .groupBy(*(F.col(source).alias(name) for name, source in AIRPORT_DAY.items()))
         .agg(
-            F.expr("count(*) AS Vuelos_Atendidos"),
+            F.count("*").alias("Vuelos_Atendidos"),
             sum_or_zero("Cancelled").alias("Vuelos_Cancelados"),
             departure_delay.alias("Retrasos_Promedio_Salida"),
             arrival_delay.alias("Retrasos_Promedio_Llegada"),

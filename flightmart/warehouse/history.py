@@ -18,8 +18,9 @@ def airport_attribute_history(flights: DataFrame) -> DataFrame:
     """
     described = (
         dated(flights)
-        .groupBy(F.expr("OriginAirportID AS airport_id"), F.expr("FlightDate AS valid_from"), *ORIGIN_ATTRIBUTES)
-        .agg(F.expr("count(*) AS flights"), F.expr("max(src_order) AS last_seen"))
+        .withColumnsRenamed({"OriginAirportID": "airport_id", "FlightDate": "valid_from"})
+        .groupBy("airport_id", "valid_from", *ORIGIN_ATTRIBUTES)
+        .agg(F.count("*").alias("flights"), F.max("src_order").alias("last_seen"))
     )
     daily = latest_per_key(described, ["airport_id", "valid_from"], ["flights", "last_seen"])
 

@@ -1,6 +1,6 @@
 """The star schema as a whole."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +12,7 @@ from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.numbering import number_by_position
 from flightmart.warehouse import dimensions, facts
 from flightmart.warehouse.dimensions import AIRLINE_ATTRIBUTES, AIRPORT_ATTRIBUTES
+from flightmart.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -59,15 +60,11 @@ def conformed_fact_flights(flights: DataFrame) -> DataFrame:
         "ID_Desviacion": dimensions.has_diversion_details(),
         "ID_Retraso": dimensions.has_delay_details(),
     }
-    keyed, airlines, (origins, destinations), cancellations = run_together(
-        flights.sparkSession,
-        lambda: number_by_position(flights, "src_order", counters),
-        lambda: broadcast_if_small(_key_lookup(flights, AIRLINE_ATTRIBUTES.values(), "ID_Aerolinea")),
-        lambda: _airport_lookups(flights),
-        lambda: broadcast_if_small(dimensions.dim_cancellation(flights).select("CancellationCode", "ID_Cancelacion")),
+    keyed, lookups = run_together(
+        flights.sparkSession, lambda: number_by_position(flights, "src_order", counters), lambda: _key_lookups(flights)
     )
-    for lookup in (airlines, origins, destinations, cancellations):
-        keyed = join_nulls_equal(keyed, lookup, on=lookup.columns[:-1], how="left")
+    for lookup in lookups:
+        keyed = join_nulls_equal(keyed, broadcast_if_small(lookup), on=lookup.columns[:-1], how="left")
     return keyed.selectExpr(
         "ID_Vuelo",
         "FlightDate AS ID_Tiempo",
@@ -80,14 +77,21 @@ def conformed_fact_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def _key_lookup(flights: DataFrame, columns: Iterable[str], key: str) -> DataFrame:
-    """A dimension's surrogate key, after the flight columns that determine it."""
-    return dimensions.members(flights, {name: name for name in columns}, key)
-
+def _key_lookups(flights: DataFrame) -> list[DataFrame]:
+    """Tables that each end in a surrogate key, after the flight columns that determine it.
 
-def _airport_lookups(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    origins = _key_lookup(flights, AIRPORT_ATTRIBUTES.values(), "ID_Aeropuerto_Origen")
-    destinations = origins.groupBy(F.expr("OriginAirportID AS DestAirportID")).agg(
-        F.expr("min(ID_Aeropuerto_Origen) AS ID_Aeropuerto_Destino")
+    Keys only depend on first appearances, so one scan for the first of each combination serves all of them.
+    """
+    airline, airport = AIRLINE_ATTRIBUTES.values(), AIRPORT_ATTRIBUTES.values()
+    combinations = flights.groupBy(*airline, *airport, "CancellationCode")
+    firsts = checkpoint(combinations.agg(F.min("src_order").alias("src_order")))
+    airlines, origins, cancellations = run_together(
+        flights.sparkSession,
+        lambda: dimensions.members(firsts, {name: name for name in airline}, "ID_Aerolinea"),
+        lambda: dimensions.members(firsts, {name: name for name in airport}, "ID_Aeropuerto_Origen"),
+        lambda: dimensions.dim_cancellation(firsts).select("CancellationCode", "ID_Cancelacion"),
+    )
+    destinations = origins.groupBy(F.col("OriginAirportID").alias("DestAirportID")).agg(
+        F.min("ID_Aeropuerto_Origen").alias("ID_Aeropuerto_Destino")
     )
-    return broadcast_if_small(origins), broadcast_if_small(destinations)
+    return [airlines, origins, destinations, cancellations]

@@ -77,7 +77,8 @@ def message(message_id: int, minute: float = 0, **changes: object) -> dict:
 
 
 def _table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist([{"src_order": 10 * place} | dict(row) for place, row in enumerate(rows, 1)], SCHEMAS[name])
+    ordered = [{"src_order": 10 * place} | dict(row) for place, row in enumerate(rows, 1)]
+    return pa.Table.from_pylist(ordered, SCHEMAS[name])
 
 
 def raw_frame(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -121,14 +122,17 @@ def csv_line(record: Mapping, header: Sequence[str] = FLIGHT_COLUMNS) -> str:
     return ",".join(field(record.get(name)) for name in header)
 
 
-def write_csv(path: Path, *records: Mapping | str, header: Sequence[str] = FLIGHT_COLUMNS, line_end: str = "\n") -> None:
+def write_csv(
+    path: Path, *records: Mapping | str, header: Sequence[str] = FLIGHT_COLUMNS, line_end: str = "\n"
+) -> None:
     """Write a Latin-1 file. A record given as text is written as it is."""
     lines = [",".join(header), *(record if isinstance(record, str) else csv_line(record, header) for record in records)]
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + line_end for line in lines).encode("latin-1"))
 
 
-_BAD_DATES = ("2020-02-30", "2020-1-6", "06.01.2020", "2020-01-06 ", "2020-01-06T10:00", "0000-01-01", "2020", "soon", "")
+_OTHER_FORMATS = ("2020-1-6", "06.01.2020", "2020-01-06 ", "2020-01-06T10:00")
+_BAD_DATES = ("2020-02-30", *_OTHER_FORMATS, "0000-01-01", "2020", "soon", "")
 _ODD_DATES = ("2019-01-06", "2019-12-31", "2020-02-29", "2020-07-04", "2019-10-01", "1969-12-31", "1500-03-01")
 _ODD_TEXTS = ('San José, "SC"', " padded ", "back\\slash", "NA", "", "x" * 300, '"', "#hash", "it's")
 _ODD_CLOCKS = (0, 5, 2359, 2400, 975, 2530, -1)
@@ -179,12 +183,14 @@ def awkward_flight(rng: random.Random) -> dict:
     return record
 
 
-_BAD_NUMBERS = ("x", " 1", "1 ", "1d", "0x10", "Infinity", "1e999", "1.5", "40000", "3000000000", "--1", "1,5", "", "NA")
+_UNFIT_NUMBERS = ("1e999", "1.5", "40000", "3000000000")
+_BAD_NUMBERS = ("x", " 1", "1 ", "1d", "0x10", "Infinity", *_UNFIT_NUMBERS, "--1", "1,5", "", "NA")
 _ODD_NUMBERS = ("1.00", "01", "+1", "1e0", "-0", "1.", ".0")
 
 
 def _awkward_line(rng: random.Random, header: Sequence[str]) -> str:
-    record = awkward_flight(rng) | {"": 7, "Unnamed: 0": 7, "Remarks": rng.choice(('a "b", c', '5" wide', "é" * 20_000, 12))}
+    remarks = ('a "b", c', '5" wide', "é" * 20_000, 12)
+    record = awkward_flight(rng) | {"": 7, "Unnamed: 0": 7, "Remarks": rng.choice(remarks)}
     if rng.random() < 0.4:
         record[rng.choice(header)] = rng.choice(_BAD_NUMBERS + _ODD_NUMBERS)
     line = csv_line(record, header)
@@ -205,7 +211,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         corrected = {name: rng.choice(raw[:40])[name] for name in FLIGHT_KEY} if rng.random() < 0.3 else {}
         minute = rng.choice((0, 0, 60, 120.001, 30 * rng.randrange(200), rng.uniform(0, 6000)))
         feed.append(message(message_id, minute, **awkward_flight(rng) | corrected))
-    feed += [message(6000 + place, **{name: record[name] for name in FLIGHT_COLUMNS}) for place, record in enumerate(raw[:80])]
+    for message_id, record in enumerate(raw[:80], 6000):
+        feed.append(message(message_id, **{name: record[name] for name in FLIGHT_COLUMNS}))
     feed += rng.choices(feed, k=60)
 
     headers = [
@@ -226,7 +233,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     for line_id in rng.sample(positions, 500):
         # The last listed file has no lines; they belong to an unlisted one instead.
         file_id, header = rng.choice(list(zip((*file_ids[:-1], 99), headers)))
-        lines.append({"line_id": line_id, "file_id": file_id, "line_bytes": _awkward_line(rng, header).encode("latin-1")})
+        line_bytes = _awkward_line(rng, header).encode("latin-1")
+        lines.append({"line_id": line_id, "file_id": file_id, "line_bytes": line_bytes})
 
     for name, rows in zip(SCHEMAS, (raw, feed, files, lines)):
         for part in range(3):

@@ -1,8 +1,11 @@
 """Applying the feed to stored tables: in pieces, twice, and across stops."""
 
+import math
+
 import pytest
 
 from flightmart.definitions import definition
+from flightmart.operators import joins
 from flightmart.sources import filesystem
 from flightmart.sources.tables import flight_feed, raw_flights
 from flightmart.warehouse import corrections, jobs
@@ -79,7 +82,9 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, awk
 def test_fact_ids_continue_without_gaps_across_a_stop_and_a_repeat(spark, tmp_path):
     fact = FlightFact(spark, str(tmp_path))
     fact.load(raw_frame(spark, flight(), flight(FlightDate="soon")))
-    feed = feed_frame(spark, message(1), message(2, minute=9, OriginAirportID=8), message(3, minute=1, OriginAirportID=9))
+    feed = feed_frame(
+        spark, message(1), message(2, minute=9, OriginAirportID=8), message(3, minute=1, OriginAirportID=9)
+    )
 
     with stop_at(filesystem, "publish_text"), pytest.raises(Stop):
         fact.apply(feed)
@@ -92,3 +97,24 @@ def test_fact_ids_continue_without_gaps_across_a_stop_and_a_repeat(spark, tmp_pa
 def test_applying_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = job(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), first)
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_flight_corrections, jobs.refresh_airport_daily])
+def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, settings, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(job(spark, awkward_dir), run_sql(definition(job.__name__), awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("stored", "sent", "updated"),
+    [
+        ({"CarrierDelay": 5}, {"WeatherDelay": 5}, [1]),
+        ({"CancellationCode": None}, {"CancellationCode": ""}, [1]),
+        ({"Origin": "AB", "OriginCityName": "C"}, {"Origin": "A", "OriginCityName": "BC"}, [1]),
+        ({"Distance": None, "TaxiIn": 0.0}, {"Distance": math.nan, "TaxiIn": -0.0}, []),
+    ],
+)
+def test_only_a_real_difference_counts_as_an_update(spark, stored, sent, updated):
+    raw, feed = raw_frame(spark, flight(**stored)), feed_frame(spark, message(1, **sent))
+    assert values(corrections.restated_airline_months(raw, feed), "updated") == updated

@@ -1,5 +1,7 @@
 """Every job with an exact result returns the rows of the plain SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flightmart.catalog import JOBS
@@ -20,6 +22,19 @@ OPEN_ENDED = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark):
+    """Both results of each selected job. On inputs this small a job mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run_both(name):
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(definition(name), data_dir)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run_both, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in OPEN_ENDED])
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(definition(name), data_dir))
+def test_job_matches_its_definition(results, name):
+    assert_same_rows(*results[name].result())

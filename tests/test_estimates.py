@@ -29,7 +29,8 @@ def test_percentiles_are_real_values_near_their_rank(spark, data_dir):
 @on_all_data
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     flights = cleaned_flights(data_dir).dropna(subset="FlightDate")
-    periods = pd.concat([flights.assign(period=[str(day)[:7] for day in flights.FlightDate]), flights.assign(period="all")])
+    months = [str(day)[:7] for day in flights.FlightDate]
+    periods = pd.concat([flights.assign(period=months), flights.assign(period="all")])
     groups = periods.groupby(["Reporting_Airline", "period"])
     identities = (
         ["FlightDate", "Flight_Number_Reporting_Airline", "OriginAirportID"],
@@ -42,7 +43,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert {(row.airline, row.period): row.records for row in estimated} == groups.size().to_dict()
     for airline, period, _, *counts in estimated:
         rows = groups.get_group((airline, period))
-        assert counts == pytest.approx([len(rows[names].dropna().drop_duplicates()) for names in identities], rel=0.05, abs=2)
+        exact = [len(rows[names].dropna().drop_duplicates()) for names in identities]
+        assert counts == pytest.approx(exact, rel=0.05, abs=2)
 
 
 @on_all_data

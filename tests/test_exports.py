@@ -57,7 +57,8 @@ def test_empty_tables_are_skipped_and_keep_no_rows_of_an_earlier_run(spark, tmp_
 
     described = describe_exports(export_star(cleaned_frame(spark, flight()), str(tmp_path)))
 
-    assert set(values(described.where("NOT exported"), "table_name")) == {"dim_cancelacion", "dim_desviaciones", "dim_retraso"}
+    skipped = values(described.where("NOT exported"), "table_name")
+    assert set(skipped) == {"dim_cancelacion", "dim_desviaciones", "dim_retraso"}
     assert values(described.where("exported"), "row_count") == [1] * 5
     assert not (tmp_path / "dim_retraso.csv").exists()
     assert read_export(spark, f"{tmp_path}/dim_cancelacion.csv").isEmpty()

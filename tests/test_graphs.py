@@ -47,7 +47,8 @@ def test_hop_counts_have_no_upper_limit(spark):
     ring = [("ring", node, (node + 1) % size) for node in range(size)]
     edges = spark.createDataFrame([*ring, *ring, ("other", 0, 20), ("other", 20, 20)], "graph string, src int, dst int")
     expected = [("ring", a, b, (b - a) % size) for a in range(size) for b in range(size) if a != b]
-    assert sorted(values(hop_counts(edges, ["graph"]), "graph", "src", "dst", "hops")) == [("other", 0, 20, 1), *expected]
+    paths = hop_counts(edges, ["graph"])
+    assert sorted(values(paths, "graph", "src", "dst", "hops")) == [("other", 0, 20, 1), *expected]
 
 
 def test_components_of_long_paths_and_lone_loops(spark):

@@ -63,7 +63,8 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(spark, landing, tmp_p
     load.run()
 
     register = spark.sql("SELECT explode(array(2L, 10L, 11L, 12L)) AS file_id, 'name' AS file_name")
-    counts = values(load.reconcile(register).orderBy("file_id"), "records", "bad_records", "dropped_rows", "loaded_rows")
+    reconciled = load.reconcile(register).orderBy("file_id")
+    counts = values(reconciled, "records", "bad_records", "dropped_rows", "loaded_rows")
     assert counts == [(3, 1, 1, 1), (2, 0, 0, 2), (0, 0, 0, 0), (0, 0, 0, 0)]
     assert spark.read.parquet(load.quarantine_path).count() == 1
 

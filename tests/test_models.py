@@ -137,7 +137,8 @@ def test_the_forecast_covers_every_airport_day_and_beats_the_recent_mean(spark,
 
     result = jobs.forecast_airport_traffic(spark, data_dir).toArrow().to_pandas()
 
-    keys = [(airport, first_day + timedelta(day)) for airport in sorted(set(earlier.OriginAirportID)) for day in range(28)]
+    airports = sorted(set(earlier.OriginAirportID))
+    keys = [(airport, first_day + timedelta(day)) for airport in airports for day in range(28)]
     assert sorted(zip(result.airport_id, result.flight_day, result.actual_flights)) == [
         (*key, actual.get(key, 0)) for key in keys
     ]

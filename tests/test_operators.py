@@ -61,7 +61,8 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch):
 def test_range_sums_cross_block_edges(spark, reach):
     rng = random.Random(2)
     amounts = {(rng.randrange(2), rng.randrange(-60, 60)): rng.randrange(9) for _ in range(150)}
-    rows = spark.createDataFrame([(*key, amount) for key, amount in amounts.items()], "site int, time long, amount long")
+    listed = [(*key, amount) for key, amount in amounts.items()]
+    rows = spark.createDataFrame(listed, "site int, time long, amount long")
 
     summed = sum_in_range(rows, ["site"], "time", "amount", reach, "total", block_length=10)
 

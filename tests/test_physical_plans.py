@@ -5,7 +5,13 @@ import re
 import pytest
 
 from flightmart.catalog import JOBS
-from flightmart.warehouse.cleaning import load_cleaned
+from flightmart.operators.latest import latest_per_key
+from flightmart.quality.records import cleaning_rejects, repeated_flights
+from flightmart.schema import FLIGHT_KEY, MESSAGE_ORDER
+from flightmart.sources.csv_records import parse_archived_lines
+from flightmart.sources.tables import flight_feed, flight_files, flight_lines, raw_flights
+from flightmart.warehouse.cleaning import clean_flights, load_cleaned
+from flightmart.warehouse.corrections import keyed_records
 from flightmart.warehouse.facts import fact_flights
 from tests.compare import plan_of
 
@@ -53,3 +59,22 @@ def test_flights_are_scanned_once_and_combined_before_they_are_shuffled(spark, s
     assert scans(plan) == 1
     assert "partial_" in plan.rpartition("Exchange")[2]
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
+
+
+def test_versions_of_a_flight_are_reduced_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(latest_per_key(flight_feed(spark, sample_dir), FLIGHT_KEY, MESSAGE_ORDER))
+    assert re.search("WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
+
+
+def test_lines_are_parsed_once_however_the_result_is_filtered(spark, sample_dir):
+    records = parse_archived_lines(flight_files(spark, sample_dir), flight_lines(spark, sample_dir))
+    plan = plan_of(records.where("reason IS NULL AND DepTime > 0"))
+    assert plan.count("read_records(") == 1
+    assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("step", [clean_flights, cleaning_rejects, keyed_records, repeated_flights])
+def test_code_for_wide_rows_is_small_enough_for_the_jvm_to_compile(spark, settings, sample_dir, step):
+    with settings({"spark.sql.adaptive.enabled": False}):
+        code = plan_of(step(raw_flights(spark, sample_dir)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -2,7 +2,9 @@
 
 from flightmart.plans.loading import load_flights
 from flightmart.reports import standard
+from flightmart.reports.airlines import adjusted_airline_delays
 from flightmart.reports.airports import unusual_airport_days
+from flightmart.reports.routes import route_turnover
 from flightmart.reports.runner import STANDARD_REPORTS, run_reports, run_sql
 from flightmart.sources.tables import raw_flights
 from flightmart.sources.targets import ParquetTable
@@ -61,3 +63,16 @@ def test_ad_hoc_sql_sees_the_table_as_vuelos(spark, tmp_path):
     table = ParquetTable(f"{tmp_path}/vuelos")
     table.write(cleaned_frame(spark, flight(), flight()), "replace")
     assert run_sql(spark, table, "SELECT sum(DuracionVuelo) FROM vuelos").first()[0] == 340
+
+
+def test_a_carrier_is_not_blamed_for_its_congested_base(spark):
+    congested = [flight(DepDelayMinutes=40)] * 3 + [flight(Reporting_Airline="ZB", DepDelayMinutes=50)]
+    alone = [flight(Reporting_Airline="ZB", OriginAirportID=5)] * 4
+    report = adjusted_airline_delays(cleaned_frame(spark, *congested, *alone)).orderBy("airline")
+    assert values(report, "flights", "compared", "excess_delay") == [(3, 3, -10), (5, 1, 10)]
+
+
+def test_a_route_that_pauses_for_a_quarter_closes_and_opens_again(spark):
+    flights = cleaned_frame(spark, *(flight(FlightDate=day) for day in ("2020-01-06", "2020-04-01", "2020-10-01")))
+    turnover = route_turnover(flights).orderBy("quarter_start")
+    assert values(turnover, "kept", "opened", "closed") == [(1, 0, 0), (0, 0, 1), (0, 1, 0)]

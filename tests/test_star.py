@@ -4,7 +4,7 @@ from datetime import date
 
 from flightmart.warehouse import dimensions, facts
 from flightmart.warehouse.cleaning import load_cleaned
-from flightmart.warehouse.history import airport_attribute_history
+from flightmart.warehouse.history import airport_attribute_history, with_airport_versions
 from flightmart.warehouse.star import conformed_fact_flights
 from tests.builders import NO_CAUSES, cleaned_frame, flight, values
 from tests.compare import assert_same_rows
@@ -92,7 +92,9 @@ def test_conformed_keys_lead_back_to_each_flights_own_values(spark, awkward_dir)
 def test_airport_history_ignores_a_stray_name_and_reopens_a_returning_one(spark):
     names_by_day = {1: ["Old", "Old", "Typo"], 3: ["Old"], 5: ["Old", "New"], 9: ["Old"]}
     records = [
-        flight(FlightDate=f"2020-01-0{day}", OriginCityName=name) for day, names in names_by_day.items() for name in names
+        flight(FlightDate=f"2020-01-0{day}", OriginCityName=name)
+        for day, names in names_by_day.items()
+        for name in names
     ]
     versions = airport_attribute_history(cleaned_frame(spark, *records)).orderBy("version_no")
     assert values(versions, "OriginCityName", "valid_from", "valid_to") == [
@@ -100,3 +102,11 @@ def test_airport_history_ignores_a_stray_name_and_reopens_a_returning_one(spark)
         ("New", date(2020, 1, 5), date(2020, 1, 9)),
         ("Old", date(2020, 1, 9), None),
     ]
+
+
+def test_an_arrival_gets_the_version_in_force_even_on_a_day_without_departures(spark):
+    departures = [flight(FlightDate="2020-01-02"), flight(FlightDate="2020-01-05", OriginCityName="New")]
+    arrivals = [flight(FlightDate=f"2020-01-0{day}", OriginAirportID=7, DestAirportID=1) for day in (1, 4, 5, 9)]
+    flights = cleaned_frame(spark, *departures, *arrivals)
+    linked = with_airport_versions(flights, airport_attribute_history(flights)).orderBy("src_order")
+    assert values(linked.where("DestAirportID = 1"), "dest_version") == [None, 1, 2, 2]

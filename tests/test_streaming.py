@@ -27,9 +27,12 @@ from tests.faults import stop_at
         (SevereDelayBursts, "stream_severe_delay_bursts", 3),
     ],
 )
-def test_a_stream_stopped_in_its_second_batch_resumes_exactly(spark, awkward_dir, tmp_path, kind, name, commits_per_batch):
+def test_a_stream_stopped_in_its_second_batch_resumes_exactly(
+    spark, awkward_dir, tmp_path, kind, name, commits_per_batch
+):
     feed = flight_feed_stream(spark, awkward_dir, files_per_batch=1)
-    with stop_at(filesystem, "publish_text", 2 * commits_per_batch), pytest.raises(StreamingQueryException, match="Stop"):
+    last_commit = 2 * commits_per_batch
+    with stop_at(filesystem, "publish_text", last_commit), pytest.raises(StreamingQueryException, match="Stop"):
         kind(spark, str(tmp_path)).catch_up(feed)
     assert_same_rows(kind(spark, str(tmp_path)).catch_up(feed), run_sql(definition(name), awkward_dir))
 
@@ -38,7 +41,8 @@ def test_a_late_message_merges_two_bursts(spark, tmp_path):
     def bursts_after(*minutes):
         reports = [message(int(minute), minute, DepDelayMinutes=61) for minute in minutes]
         data_dir = write_table(tmp_path / "data", "flight_feed", reports)
-        return values(jobs.stream_severe_delay_bursts(spark, data_dir, f"{tmp_path}/out").orderBy("first_sent_at"), "messages")
+        bursts = jobs.stream_severe_delay_bursts(spark, data_dir, f"{tmp_path}/out")
+        return values(bursts.orderBy("first_sent_at"), "messages")
 
     assert bursts_after(0, 120, 180.001) == [1, 1, 1]
     assert bursts_after(60, 0) == [3, 1]

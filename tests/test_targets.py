@@ -4,12 +4,15 @@ import uuid
 
 import pytest
 
+from flightmart.definitions import definition
+from flightmart.plans.jobs import append_flights_table
 from flightmart.plans.loading import load_flights, table_contents
+from flightmart.reports.jobs import run_all_reports
 from flightmart.reports.runner import report_digest, run_reports
 from flightmart.sources.tables import raw_flights
 from flightmart.sources.targets import CatalogTable, DatabaseTable, ParquetTable, WriteMode
 from tests.builders import flight, raw_frame, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -45,6 +48,19 @@ def test_reports_are_the_same_from_a_database(spark, awkward_dir, database, parq
     assert_same_rows(report_digest(run_reports(spark, database)), report_digest(run_reports(spark, parquet)))
 
 
+def test_the_jobs_load_and_report_on_the_table_that_the_caller_names(spark, awkward_dir, database):
+    loaded = append_flights_table(spark, awkward_dir, table=database)
+    assert_same_rows(loaded, run_sql(definition("append_flights_table"), awkward_dir))
+    leader = run_all_reports(spark, "unused", table=database).where("report = 'top_airlines' AND position = 1")
+    assert values(leader, "flights") == [max(values(loaded, "row_count"))]
+
+
+def test_rows_with_other_columns_are_not_appended_to_a_folder(spark, parquet):
+    parquet.write(spark.range(1), "append")
+    with pytest.raises(ValueError, match="differ"):
+        parquet.write(spark.range(1).selectExpr("string(id) AS id"), "append")
+
+
 def test_an_unknown_mode_is_refused(spark, parquet):
     with pytest.raises(ValueError):
         parquet.write(spark.range(1), "merge")

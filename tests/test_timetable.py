@@ -32,7 +32,8 @@ def test_congestion_reaches_across_midnight(spark):
 
 
 def test_connection_limits_are_inclusive(spark):
-    outbound = [flight(OriginAirportID=2, DestAirportID=3, CRSDepTime=clock) for clock in (1144, 1145, 1146, 1400, 1401)]
+    clocks = (1144, 1145, 1146, 1400, 1401)
+    outbound = [flight(OriginAirportID=2, DestAirportID=3, CRSDepTime=clock) for clock in clocks]
     connections = timetable.missed_connections(cleaned_frame(spark, flight(ArrDelayMinutes=16), *outbound))
     assert values(connections, "airport_id", "connections", "missed") == [(2, 3, 1)]
 
@@ -46,9 +47,28 @@ def test_billions_of_connections_are_counted_without_listing_them(spark):
 def test_a_chain_of_knock_on_delays_ends_at_a_punctual_arrival(spark):
     delays = [(40, 0), (30, 30), (0, 20), (25, 5), (10, 10)]
     legs = [
-        flight(CRSDepTime=100 * leg, OriginAirportID=leg, DestAirportID=leg + 1, ArrDelayMinutes=late, LateAircraftDelay=due)
+        flight(CRSDepTime=100 * leg, OriginAirportID=leg, DestAirportID=leg + 1)
+        | {"ArrDelayMinutes": late, "LateAircraftDelay": due}
         for leg, (late, due) in enumerate(delays)
     ]
     superseded = legs[1] | {"DestAirportID": 99}
     chains = rotations.knock_on_delay_chains(clean_records(raw_frame(spark, superseded, *legs)))
     assert sorted(values(chains, "root_airport_id", "affected_legs", "knock_on_minutes")) == [(0, 2, 50), (3, 1, 10)]
+
+
+def test_a_peak_can_straddle_two_clock_hours(spark):
+    flights = cleaned_frame(spark, *(flight(CRSDepTime=clock) for clock in (800, 850, 905, 905, 949, 950)))
+    peaks = timetable.airport_peak_hours(flights)
+    assert values(peaks, "peak_start", "peak_departures") == [(datetime(2020, 1, 6, 8, 50), 4)]
+
+
+def test_the_majority_decides_a_routes_time_zone(spark):
+    flights = cleaned_frame(spark, flight(ArrTime=1000), flight(ArrTime=1000), flight(), flight(ArrTime=975))
+    shifts = timetable.route_zone_shifts(flights)
+    assert values(shifts, "zone_shift_minutes", "flights", "disagreeing_flights") == [(-60, 3, 1)]
+
+
+def test_utilisation_counts_a_repeated_leg_once_and_idle_days_across_months(spark):
+    records = clean_records(raw_frame(spark, flight(), flight(), flight(FlightDate="2020-02-01")))
+    months = rotations.aircraft_utilisation(records).orderBy("month_start")
+    assert values(months, "legs", "block_hours", "longest_idle_days") == [(1, 1.5, 0), (1, 1.5, 25)]

@@ -78,3 +78,12 @@ def test_a_version_is_never_published_twice(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.publish_text(spark, f"{tmp_path}/1.json", "second")
     assert filesystem.read_text(spark, f"{tmp_path}/1.json") == "first é"
+
+
+def test_many_scattered_days_can_be_replaced_and_read(spark, table):
+    year = spark.range(365).selectExpr("DATE '2021-01-01' + int(id) AS day", "int(id) AS number")
+    even = year.where("number % 2 = 0")
+    table.append(year)
+    table.replace_days(even.selectExpr("day", "-number AS number"), table.days_of(even))
+    assert numbers(table.read(table.days_of(even))) == list(range(-364, 1, 2))
+    assert numbers(table.read()) == sorted([1, 2, 3, *range(-364, 1, 2), *range(1, 365, 2)])
