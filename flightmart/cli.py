@@ -36,7 +36,7 @@ def _etl(options: argparse.Namespace) -> None:
         build_session(),
         options.input,
         options.output,
-        _target(options),
+        _target(options, options.partition_by),
         options.mode,
         CleaningRules(day_format=options.day_format),
         strict=options.strict,
@@ -86,11 +86,13 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
-def _target(options: argparse.Namespace) -> Target:
+def _target(options: argparse.Namespace, partition_by: Sequence[str] = ()) -> Target:
     if options.table_path:
-        return ParquetTable(options.table_path)
+        return ParquetTable(options.table_path, partition_by)
     if options.catalog_table:
-        return CatalogTable(options.catalog_table)
+        return CatalogTable(options.catalog_table, partition_by)
+    if partition_by:
+        raise SystemExit("--partition-by does not apply to a database table")
     lines = options.jdbc_properties.read_text(encoding="utf-8").splitlines() if options.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if line and not line.startswith("#"))
     return DatabaseTable(options.jdbc_url, options.jdbc_table, properties)
@@ -123,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command("etl", _etl, folders, table)
     etl.add_argument("--mode", required=True, choices=list(WriteMode), help="what happens to the table's earlier rows")
+    etl.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="split the table by these columns")
     etl.add_argument("--strict", action="store_true", help="fail on any bad record")
     etl.add_argument("--day-format", help="the Spark pattern of FlightDate, if it is not yyyy-MM-dd")
     etl.add_argument("--load-extra-columns", action="store_true", help="also load the senders' extra columns")

@@ -10,6 +10,7 @@ from flightmart.concurrency import run_together
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.plans.exports import export_cleaned, export_star
 from flightmart.plans.ingest import as_delivered, quarantine, with_numeric_extras
+from flightmart.schema import CLEANED_COLUMNS
 from flightmart.sources.deliveries import parse_deliveries, read_lines
 from flightmart.sources.tables import store
 from flightmart.sources.targets import Target, WriteMode
@@ -32,7 +33,7 @@ def run_etl(
 ) -> DataFrame:
     """Run every stage, and return a row count and a control total for each table, read from what was written.
 
-    The files are parsed and cleaned once, and all later stages read that finished table. Any error ends the run.
+    The files are parsed once, and later stages only ever read finished tables. An error in any stage ends the run.
     Everything in ``output_dir`` is replaced and ``table`` is loaded last, so a failed run can simply be repeated.
     Appending a finished run again doubles its rows, which is why ``mode`` has no default.
 
@@ -43,22 +44,24 @@ def run_etl(
     with scratch_folder(spark) as staging_dir:
         _log.info("reading and cleaning the files in %s", input_dir)
         deliveries = parse_deliveries(read_lines(spark, input_dir), staging_dir, keep_extras=True)
+        cleaned = clean_flights(deliveries.good_records(), rules)
+        loaded_extras = deliveries.extras if load_extra_columns else {}
+        loaded_columns = ["file_id", *CLEANED_COLUMNS, *loaded_extras, "src_order"]
         _, flights = run_together(
             spark,
             lambda: quarantine(deliveries, output_dir, strict),
-            lambda: store(clean_flights(deliveries.good_records(), rules), "cleaned", staging_dir),
+            lambda: store(cleaned.select(loaded_columns), "cleaned", staging_dir),
         )
 
         _log.info("exporting the cleaned flights and the star schema to %s", output_dir)
         _, star = run_together(
             spark,
-            lambda: export_cleaned(as_delivered(flights, deliveries.extras), output_dir),
+            lambda: export_cleaned(as_delivered(cleaned, deliveries.extras), output_dir),
             lambda: export_star(flights, output_dir),
         )
 
         _log.info("loading %s in mode %s", table, mode)
-        extras = deliveries.extras if load_extra_columns else {}
-        table.write(as_delivered(with_numeric_extras(flights, extras), extras), mode)
+        table.write(as_delivered(with_numeric_extras(flights, loaded_extras), loaded_extras), mode)
 
     totals = [_control_total("vuelos", table.read(spark), "DuracionVuelo")]
     totals += [_control_total(export.name, export.rows, STAR_TABLES[export.name].control_column) for export in star]

@@ -7,19 +7,9 @@ from flightmart.functions import csv_fields
 from flightmart.functions.sql_text import text_array
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_by_position
+from flightmart.schema import OPTIONAL_COLUMNS
 from flightmart.sources.csv_records import describe_headers, parse_archived_lines
 
-# The star schema can be built without these flight columns.
-OPTIONAL_COLUMNS = (
-    "Year",
-    "Quarter",
-    "Month",
-    "DayofMonth",
-    "DayOfWeek",
-    "Tail_Number",
-    "Flight_Number_Reporting_Airline",
-)
-
 
 def _records(files: DataFrame, lines: DataFrame) -> DataFrame:
     return parse_archived_lines(files, lines.where("length(line_bytes) > 0"))

@@ -59,6 +59,17 @@ ALWAYS_FILLED_COLUMNS = (
     "Diverted",
 )
 
+# The star schema can be built without these flight columns.
+OPTIONAL_COLUMNS = (
+    "Year",
+    "Quarter",
+    "Month",
+    "DayofMonth",
+    "DayOfWeek",
+    "Tail_Number",
+    "Flight_Number_Reporting_Airline",
+)
+
 # The columns that cleaning adds, and with them the columns of the cleaned table `vuelos`.
 DERIVED_TYPES = {"DuracionVuelo": "double", "RetrasoImportante": "int"}
 DERIVED_COLUMNS = tuple(DERIVED_TYPES)

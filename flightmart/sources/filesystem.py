@@ -18,6 +18,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    storage, path = resolve(spark, pattern)
+    return bool(storage.globStatus(path))
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    storage, path = resolve(spark, location)
+    return storage.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     storage, path = resolve(spark, location)

@@ -1,11 +1,11 @@
 """Where the reporting table lives: in a Parquet folder, in the Spark catalog or in a database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from flightmart.sources import filesystem
 from flightmart.sources.tables import require_same_columns
@@ -22,6 +22,13 @@ def _save_mode(mode: WriteMode | str) -> str:
     return "append" if WriteMode(mode) is WriteMode.APPEND else "overwrite"
 
 
+def _writer(rows: DataFrame, mode: WriteMode | str, partition_by: Sequence[str]) -> DataFrameWriter:
+    if not partition_by:
+        return rows.write.mode(_save_mode(mode))
+    # Without this every task would write a small file to every partition. Rebalancing also splits a huge partition.
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(_save_mode(mode))
+
+
 class Target(Protocol):
     """A table that can be loaded and read back."""
 
@@ -34,28 +41,37 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files."""
+    """A folder of Parquet files, optionally in subfolders by the columns ``partition_by``."""
 
     path: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, mode: WriteMode | str) -> None:
-        spark = rows.sparkSession
-        if mode == WriteMode.APPEND and filesystem.exists(spark, f"{self.path}/_SUCCESS"):
-            require_same_columns(rows, self.read(spark).schema, self.path)
-        rows.write.mode(_save_mode(mode)).parquet(self.path)
+        if mode == WriteMode.APPEND and filesystem.any_match(rows.sparkSession, f"{self.path}/[^_.]*"):
+            self._require_same_layout(rows)
+        _writer(rows, mode, self.partition_by).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def _require_same_layout(self, rows: DataFrame) -> None:
+        spark, subfolders = rows.sparkSession, "".join(f"/{column}=*" for column in self.partition_by)
+        if not filesystem.any_match(spark, f"{self.path}{subfolders}/*.parquet"):
+            raise ValueError(f"the table at {self.path} is not partitioned by {list(self.partition_by)}")
+        # The types of partition columns are guessed from folder names, so they are not compared.
+        new, stored = (side.drop(*self.partition_by) for side in (rows, self.read(spark)))
+        require_same_columns(new, stored.schema, self.path)
+
 
 @dataclass(frozen=True)
 class CatalogTable:
     """A table that the session's catalog manages, in the catalog's default format."""
 
     name: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, mode: WriteMode | str) -> None:
-        rows.write.mode(_save_mode(mode)).saveAsTable(self.name)
+        _writer(rows, mode, self.partition_by).saveAsTable(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)

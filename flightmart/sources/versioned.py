@@ -9,10 +9,10 @@ A table has one writer at a time. Nothing is ever deleted: ``folders_in_use`` te
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +21,32 @@ from flightmart.sources.tables import empty_table, require_same_columns
 
 UNDATED = "undated"
 
+# A stream adds a folder with every batch. Once there are more small ones than this, they are rewritten as one.
+MAX_SMALL_FOLDERS = 32
+SMALL_FOLDER_BYTES = 2**30
+
 # Spark compiles a list of dates into a switch, and with many more the method gets too large for the JVM to optimise.
 _LISTED_DAYS = 64
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """The files of one write. They serve ``days``, and also hold rows of ``replaced_days`` that no longer count."""
+
+    name: str
+    size: int
+    days: list[str]
+    replaced_days: list[str]
+
+    def without(self, days: set[str]) -> "_Folder":
+        replaced = days.intersection(self.days)
+        return replace(self, days=sorted(set(self.days) - days), replaced_days=[*self.replaced_days, *sorted(replaced)])
+
+
 @dataclass(frozen=True)
 class _Version:
     schema: dict
-    # The days that each folder still serves, and how many it was written with.
-    days_by_folder: dict[str, list[str]]
-    days_written: dict[str, int]
+    folders: list[_Folder]
     last_batch_id: int | None
 
 
@@ -43,8 +59,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
         self.spark = spark
         self.path = path
-        self._is_dated = day_column is not None
-        self._day = day_column or "CAST(NULL AS date)"
+        self.day_column = day_column
         self._known_versions = 0
 
     def version(self) -> int:
@@ -65,104 +80,112 @@ class VersionedTable:
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days on which ``rows`` fall. The calendar bounds their number."""
-        return set(rows.agg(self._all_days()).first()[0]) if self._is_dated else {UNDATED}
+        if self.day_column is None:
+            return {UNDATED}
+        day = F.col(self.day_column)
+        days, any_undated = rows.agg(F.collect_set(day).cast("array<string>"), F.bool_or(day.isNull())).first()
+        return {*days, UNDATED} if any_undated else set(days)
 
     def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the latest version or of an earlier one, optionally only those of some days."""
         stored = self._load(version)
-        if stored is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        wanted = {
-            folder: chosen
-            for folder, held in stored.days_by_folder.items()
-            if (chosen := [day for day in held if days is None or day in days])
-        }
-        schema = StructType.fromJson(stored.schema)
-        if not wanted:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(self._data_folder(folder) for folder in wanted))
-        own_days = " ".join(
-            f"WHEN '{folder}' THEN {self._on_days(chosen)}"
-            for folder, chosen in wanted.items()
-            if len(chosen) < stored.days_written[folder]
-        )
-        if own_days:
-            # The first filter follows from the second, but only it is simple enough to reach the Parquet scan.
-            near_any_day = self._near_days(set().union(*wanted.values()))
-            rows = rows.where(near_any_day).where(f"CASE write_id {own_days} ELSE true END")
-        return rows.drop("write_id")
+        if days is None:
+            return self._read_folders(stored.folders, stored.schema)
+        wanted = set(days)
+        folders = [folder for folder in stored.folders if not wanted.isdisjoint(folder.days)]
+        rows = self._read_folders(folders, stored.schema)
+        if all(wanted.issuperset(folder.days) for folder in folders):
+            return rows
+        # The first filter follows from the second, but only it is simple enough to reach the Parquet scan.
+        return rows.where(self._near_days(wanted)).where(self._on_days(wanted))
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the latest version. The others serve only earlier versions, or none."""
-        stored = self._load()
-        return [self._data_folder(folder) for folder in stored.days_by_folder] if stored else []
+        return [self._data_folder(folder.name) for folder in self._load().folders]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Overwriting a table with its own rows compacts it."""
-        self._commit(rows, dropped_days=None)
+        self._commit(rows, replace(self._latest(rows), schema=_schema_of(rows), folders=[]))
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Put ``rows`` in place of everything stored for ``days``. They may be computed from this table."""
-        self._commit(rows, dropped_days=days)
+        stored = self._latest(rows)
+        self._commit(rows, replace(stored, folders=[folder.without(set(days)) for folder in stored.folders]))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A stream passes its rising ``batch_id``, so that a replayed batch is not added again."""
-        stored = self._load()
-        replayed = stored and None not in (batch_id, stored.last_batch_id) and batch_id <= stored.last_batch_id
-        if not replayed:
-            self._commit(rows, dropped_days=(), batch_id=batch_id)
-
-    def _commit(self, rows: DataFrame, dropped_days: Collection[str] | None, batch_id: int | None = None) -> None:
-        previous = self.version()
-        stored = self._load(previous)
-        schema = rows.schema.toNullable()
-        days_by_folder = {}
-        if stored and dropped_days is not None:
-            schema = StructType.fromJson(stored.schema)
-            require_same_columns(rows, schema, self.path)
-            for folder, held in stored.days_by_folder.items():
-                days_by_folder[folder] = [day for day in held if day not in dropped_days]
-
+        stored = self._latest(rows)
+        if batch_id is None:
+            self._commit(rows, stored)
+        elif stored.last_batch_id is None or batch_id > stored.last_batch_id:
+            self._commit(rows, replace(stored, last_batch_id=batch_id))
+
+    def _commit(self, rows: DataFrame, base: _Version) -> None:
+        """Publish, as the next version, ``base`` together with a new folder of ``rows``."""
+        require_same_columns(rows, StructType.fromJson(base.schema), self.path)
+        number = self._known_versions + 1
+        folders = [folder for folder in (*base.folders, self._write_folder(rows)) if folder.days]
+        content = json.dumps(asdict(replace(base, folders=folders)))
+        filesystem.publish_text(self.spark, self._version_file(number), content)
+        self._known_versions = number
+
+        small = [folder for folder in folders if folder.size < SMALL_FOLDER_BYTES]
+        if len(small) > MAX_SMALL_FOLDERS:
+            large = [folder for folder in folders if folder.size >= SMALL_FOLDER_BYTES]
+            self._commit(self._read_folders(small, base.schema), replace(base, folders=large))
+
+    def _write_folder(self, rows: DataFrame) -> _Folder:
+        name = f"w{uuid.uuid4().hex}"
+        path = self._data_folder(name)
         # Sorted files let Parquet's statistics skip the days that a reader does not ask for.
-        folder = f"w{uuid.uuid4().hex}"
-        path = self._data_folder(folder)
-        if self._is_dated:
-            rows.sortWithinPartitions(self._day).write.parquet(path)
-            days_by_folder[folder] = sorted(self.days_of(self.spark.read.schema(schema).parquet(path)))
-        else:
-            rows.write.parquet(path)
-            days_by_folder[folder] = [UNDATED]
-
-        if batch_id is None and stored:
-            batch_id = stored.last_batch_id
-        in_use = {name: held for name, held in days_by_folder.items() if held}
-        written = {name: len(held) if name == folder else stored.days_written[name] for name, held in in_use.items()}
-        content = json.dumps(asdict(_Version(schema.jsonValue(), in_use, written, batch_id)))
-        filesystem.publish_text(self.spark, self._version_file(previous + 1), content)
-
-    def _load(self, version: int | None = None) -> _Version | None:
+        (rows.sortWithinPartitions(self.day_column) if self.day_column else rows).write.parquet(path)
+        days = self.days_of(self.spark.read.schema(rows.schema).parquet(path))
+        return _Folder(name, filesystem.size(self.spark, path), sorted(days), replaced_days=[])
+
+    def _read_folders(self, folders: Sequence[_Folder], schema: dict) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, StructType.fromJson(schema))
+        reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(self._data_folder(folder.name) for folder in folders))
+        exclusions = [
+            f"WHEN '{folder.name}' THEN ({self._on_days(folder.replaced_days)}) IS NOT TRUE"
+            for folder in folders
+            if folder.replaced_days
+        ]
+        if exclusions:
+            rows = rows.where(f"CASE write_id {' '.join(exclusions)} ELSE true END")
+        return rows.drop("write_id")
+
+    def _latest(self, rows: DataFrame) -> _Version:
+        """The latest version, or for an absent table an empty one with the columns of ``rows``."""
+        return self._load() if self.exists() else _Version(_schema_of(rows), folders=[], last_batch_id=None)
+
+    def _load(self, version: int | None = None) -> _Version:
         number = self.version() if version is None else version
-        return _Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number)))) if number else None
+        if not number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        stored = json.loads(filesystem.read_text(self.spark, self._version_file(number)))
+        return _Version(stored["schema"], [_Folder(**folder) for folder in stored["folders"]], stored["last_batch_id"])
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _data_folder(self, folder: str) -> str:
-        return f"{self.path}/data/write_id={folder}"
-
-    def _all_days(self) -> Column:
-        dated = f"CAST(collect_set({self._day}) AS array<string>)"
-        return F.expr(f"if(count(*) > count({self._day}), array_append({dated}, '{UNDATED}'), {dated})")
+    def _data_folder(self, name: str) -> str:
+        return f"{self.path}/data/write_id={name}"
 
     def _on_days(self, days: Collection[str]) -> str:
         numbers = ", ".join(f"unix_date(DATE '{day}')" for day in sorted(days) if day != UNDATED)
-        return self._or_undated(f"unix_date({self._day}) + 0L IN ({numbers or 'NULL'})", days)
+        # As a bigint the day is looked up in a hash set, however many there are.
+        return self._or_undated(f"unix_date({self.day_column}) + 0L IN ({numbers or 'NULL'})", days)
 
     def _near_days(self, days: Collection[str]) -> str:
         dates = [f"DATE '{day}'" for day in sorted(days) if day != UNDATED] or ["NULL"]
         test = f"IN ({', '.join(dates)})" if len(dates) <= _LISTED_DAYS else f"BETWEEN {dates[0]} AND {dates[-1]}"
-        return self._or_undated(f"{self._day} {test}", days)
+        return self._or_undated(f"{self.day_column} {test}", days)
 
     def _or_undated(self, test: str, days: Collection[str]) -> str:
-        return f"{test} OR {self._day} IS NULL" if UNDATED in days else test
+        return f"{test} OR {self.day_column} IS NULL" if UNDATED in days else test
+
+
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()

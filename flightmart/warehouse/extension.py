@@ -11,7 +11,7 @@ from flightmart.sources.versioned import VersionedTable
 from flightmart.warehouse.cleaning import clean_flights, clean_records
 from flightmart.warehouse.corrections import keyed_records
 from flightmart.warehouse.dimensions import AIRPORT_ATTRIBUTES, attribute_columns, members
-from flightmart.warehouse.facts import as_flight_fact
+from flightmart.warehouse.facts import FLIGHT_FACT_INPUTS, as_flight_fact
 
 _FLIGHT_NUMBER = "Flight_Number_Reporting_Airline AS Numero_Vuelo"
 _STORED_FLIGHT_KEY = ("FechaVuelo", "ID_Aerolinea", "Numero_Vuelo", "ID_Aeropuerto_Origen")
@@ -42,7 +42,8 @@ class FlightFact:
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Append the unknown flights whose latest message is clean, in message order, and return their rows."""
-        reported = clean_records(latest_per_key(keyed_records(feed), FLIGHT_KEY, MESSAGE_ORDER))
+        latest = latest_per_key(keyed_records(feed), FLIGHT_KEY, MESSAGE_ORDER)
+        reported = clean_records(latest).select(*FLIGHT_FACT_INPUTS, "Flight_Number_Reporting_Airline", *MESSAGE_ORDER)
         days = self.table.days_of(keyed_records(feed).selectExpr("FlightDate AS FechaVuelo"))
         known = self.table.read(days).select(*_STORED_FLIGHT_KEY).toDF(*FLIGHT_KEY).distinct()
 

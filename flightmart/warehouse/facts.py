@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.delays import MAJOR_DELAY_MINUTES, is_severe_delay
 from flightmart.functions.numbers import mean_of_two, sum_or_zero
 from flightmart.operators.numbering import number_by_position, number_in_order
+from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.warehouse.cleaning import dated
 
 # The key of the airport-day fact, with the flight columns behind it.
@@ -35,6 +36,7 @@ _FLIGHT_FACT = {
     "ID_Cancelacion": "if(Cancelled = 1, ID_Vuelo, NULL)",
     "ID_Desviacion": "if(Diverted = 1, ID_Vuelo, NULL)",
 }
+FLIGHT_FACT_INPUTS = (*(name for name in FLIGHT_COLUMNS if name in _FLIGHT_FACT.values()), "DepDelayMinutes")
 
 # The summed measures of the airport-day fact, each with the column that it adds up.
 _DAILY_MINUTES = {

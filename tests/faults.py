@@ -1,9 +1,11 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Simulated failures: a crash at a chosen point, and a lost machine."""
 
 import itertools
 from contextlib import AbstractContextManager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 
 class Stop(Exception):
     """The simulated crash."""
@@ -19,3 +21,9 @@ def stop_at(owner: object, name: str, call: int = 1) -> AbstractContextManager:
         return original(*arguments, **options)
 
     return mock.patch.object(owner, name, stopping)
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget every shuffle file, as it does when the machine that wrote them is lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())

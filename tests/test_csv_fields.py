@@ -1,10 +1,13 @@
 """The field reader against Python's own CSV parser. The broken lines in here are made up for the tests."""
 
 import csv
+import subprocess
+import sys
 from itertools import product
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from flightmart.functions import csv_fields
@@ -58,3 +61,8 @@ def test_kinds_of_fields(spark):
     rows = spark.createDataFrame(pa.table({"line": [",".join(fields) for fields in expected.values()]}))
     kinds = values(rows.withColumn("kinds", field_kinds("line")), "kinds")
     assert kinds == [[kind] * len(fields) for kind, fields in expected.items()]
+
+
+def test_the_kernels_load_where_this_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['flightmart'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(csv_fields._typed_records), check=True)

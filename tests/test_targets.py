@@ -27,12 +27,17 @@ def parquet(tmp_path):
     return ParquetTable(f"{tmp_path}/vuelos")
 
 
+@pytest.fixture
+def partitioned(tmp_path):
+    return ParquetTable(f"{tmp_path}/vuelos", partition_by=["Year", "Month"])
+
+
 @pytest.fixture
 def catalog():
     return CatalogTable(f"vuelos_{uuid.uuid4().hex}")
 
 
-@pytest.mark.parametrize("home", ["parquet", "catalog", "database"])
+@pytest.mark.parametrize("home", ["parquet", "partitioned", "catalog", "database"])
 def test_a_load_creates_appends_and_replaces(spark, request, home):
     table = request.getfixturevalue(home)
     raw = raw_frame(spark, flight(), flight(FlightDate="soon", DayofMonth=99), flight(DepTime=None))
@@ -61,6 +66,13 @@ def test_rows_with_other_columns_are_not_appended_to_a_folder(spark, parquet):
         parquet.write(spark.range(1).selectExpr("string(id) AS id"), "append")
 
 
+def test_partitioned_rows_are_not_appended_to_a_flat_folder(spark, parquet, partitioned):
+    rows = raw_frame(spark, flight())
+    parquet.write(rows, "append")
+    with pytest.raises(ValueError, match="not partitioned"):
+        partitioned.write(rows, "append")
+
+
 def test_an_unknown_mode_is_refused(spark, parquet):
     with pytest.raises(ValueError):
         parquet.write(spark.range(1), "merge")

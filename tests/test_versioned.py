@@ -1,9 +1,10 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from flightmart.sources import filesystem
+from flightmart.sources import filesystem, versioned
 from flightmart.sources.versioned import UNDATED, VersionedTable
 from tests.builders import values
+from tests.compare import plan_of
 from tests.faults import Stop, stop_at
 
 MONDAY, TUESDAY = "2020-01-06", "2020-01-07"
@@ -87,3 +88,23 @@ def test_many_scattered_days_can_be_replaced_and_read(spark, table):
     table.replace_days(even.selectExpr("day", "-number AS number"), table.days_of(even))
     assert numbers(table.read(table.days_of(even))) == list(range(-364, 1, 2))
     assert numbers(table.read()) == sorted([1, 2, 3, *range(-364, 1, 2), *range(1, 365, 2)])
+
+
+def test_small_folders_are_merged_without_reviving_or_repeating_rows(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FOLDERS", 2)
+    table.replace_days(rows((MONDAY, 4)), [MONDAY])
+    for _ in range(2):
+        table.append(rows((TUESDAY, 5)), batch_id=0)
+    assert len(table.folders_in_use()) == 1
+    assert numbers(table.read()) == [2, 3, 4, 5]
+
+
+def test_large_folders_are_left_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FOLDERS", 1)
+    monkeypatch.setattr(versioned, "SMALL_FOLDER_BYTES", 1)
+    table.append(rows((TUESDAY, 5)))
+    assert len(table.folders_in_use()) == 2
+
+
+def test_a_read_of_few_days_reaches_the_scan(table):
+    assert f"EqualTo(day,{MONDAY})" in plan_of(table.read([MONDAY]), "formatted")
