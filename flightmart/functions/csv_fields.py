@@ -3,7 +3,7 @@
 Spark's CSV reader binds one schema to all files by position, repairs broken quoting and reads ``1.0`` in an
 integer column as null, all without a word. Deliveries need the opposite: every line is either read exactly or
 reported. These are the library's only UDFs. They run Arrow kernels over whole batches, never Python over rows,
-and are several times faster than the same rules written with Spark's regular expressions and array functions.
+and are over twice as fast as the same rules written with Spark's regular expressions and array functions.
 """
 
 import sys

@@ -14,7 +14,7 @@ def fingerprint() -> dict[str, Column]:
     Even among a trillion different records, the chance that any two share one is about 1e-15.
     """
     # Spark's hashes skip nulls, so without a stand-in (1, null) would equal (null, 1). The numbers are hashed as an
-    # array because that compiles to a loop; inlined, they take the JVM several times as long.
+    # array because that compiles to a loop; inlined, they take the JVM much longer.
     texts = [name for name in FLIGHT_VALUES if FLIGHT_TYPES[name] == "string"]
     numbers = [f"coalesce(double({name}), double('NaN'))" for name in FLIGHT_VALUES if name not in texts]
     values = ", ".join([f"array({', '.join(numbers)})", *(f"isnull({name}), {name}" for name in texts)])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.plans.exports import describe_exports, export_cleaned, export_star
 from flightmart.plans.loading import load_flights, table_contents
-from flightmart.schema import CLEANED_COLUMNS
-from flightmart.sources.tables import flight_feed, raw_flights
+from flightmart.schema import CLEANED_COLUMNS, DERIVED_COLUMNS, OPTIONAL_COLUMNS
+from flightmart.sources.tables import flight_feed, raw_flights, store
 from flightmart.sources.targets import ParquetTable, Target, WriteMode
 from flightmart.warehouse.cleaning import load_cleaned
-from flightmart.workspace import new_folder
+from flightmart.workspace import new_folder, scratch_folder
 
 
 def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,7 +19,11 @@ def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both facts and all six dimensions as CSV, and describe each export."""
-    return describe_exports(export_star(load_cleaned(spark, data_dir), output_dir or new_folder(spark)))
+    cleaned = load_cleaned(spark, data_dir).drop(*OPTIONAL_COLUMNS, *DERIVED_COLUMNS)
+    # The tables take eleven scans between them. From a stored table each reads only its own few columns, and not
+    # also the twelve that cleaning tests.
+    with scratch_folder(spark) as staging_dir:
+        return describe_exports(export_star(store(cleaned, "cleaned", staging_dir), output_dir or new_folder(spark)))
 
 
 def append_flights_table(
