@@ -36,6 +36,12 @@ def number_by_position(
     return _running_totals(rows.withColumns(ticks), position, list(ticks), list(within), depth=0)
 
 
+def total_before(rows: DataFrame, position: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of the non-null bigint ``amount`` over all rows with a smaller unique bigint ``position``."""
+    through = _running_totals(rows.withColumn(name, F.col(amount)), position, [name], [], depth=0)
+    return through.withColumn(name, F.col(name) - F.col(amount))
+
+
 def _running_totals(rows: DataFrame, position: str, amounts: list[str], within: list[str], depth: int) -> DataFrame:
     """Replace each non-null amount by the sum of its column up to that position.
 

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, so that it means the same to other programs as it does to Spark."""
+    storage, path = resolve(spark, location)
+    return storage.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     storage, path = resolve(spark, location)
@@ -42,11 +48,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+    publish_bytes(spark, location, text.encode("utf-8"))
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     storage, path = resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if storage.exists(path) or not storage.rename(draft, path):
