@@ -15,7 +15,7 @@ from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_in_order
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.sources.csv_records import ENCODING, describe_headers, parse_records
-from flightmart.sources.tables import store
+from flightmart.sources.tables import ANY_FILE_AGE, store
 from flightmart.workspace import checkpoint
 
 QUARANTINE_COLUMNS = ("file_id", "path", "line_number", "reason", "bad_column", "record_text")
@@ -77,7 +77,7 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = ENCODING) -> Da
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int, encoding: str = ENCODING) -> DataFrame:
     """Like ``read_lines``, as a stream in which every file arrives whole and once."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     return _located(reader.text(folder), encoding)
 
 

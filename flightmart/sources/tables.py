@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 from flightmart.schema import FEED_SCHEMA
 from flightmart.workspace import new_folder
 
+# A file stream silently skips files stamped longer than this before the newest that it has seen, and backfills keep
+# their old stamps. In return for never skipping one, Spark remembers the name of every file that it has read.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flight records before cleaning, each with its position ``src_order`` in the source file."""
@@ -21,7 +25,8 @@ def flight_feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int
     """The feed as a stream of the files that make it up, including those that are added later."""
     # A stream takes a folder or a pattern. Written as a pattern, the table may be one file or a folder of them.
     pattern = f"{data_dir}/{{flight_feed.parquet}}"
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(pattern)
 
 
 def flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streams that get their input in pieces and are stopped in the middle of a batch."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -64,6 +67,39 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     assert values(table.quarantine.read(), "line_number", "record_text") == [(4, "cut,off")]
 
 
+def backdate(path):
+    os.utime(path, (time.time() - 366 * 86_400,) * 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "flights"),
+    [
+        (jobs.stream_clean_flights, "count(*)"),
+        (jobs.stream_latest_flight_state, "count(*)"),
+        (jobs.stream_airport_daily, "sum(Vuelos_Atendidos)"),
+        (jobs.stream_airline_report, "sum(total_vuelos)"),
+        (jobs.stream_severe_delay_bursts, "sum(messages)"),
+        (jobs.stream_feed_health, "sum(deliveries)"),
+    ],
+)
+def test_a_file_stamped_a_year_back_is_read_once(spark, tmp_path, job, flights):
+    data_dir = write_table(tmp_path / "data", "flight_feed", [message(1, DepDelayMinutes=61)])
+    job(spark, data_dir, f"{tmp_path}/out")
+    write_table(tmp_path / "data", "flight_feed", [message(2, OriginAirportID=7, DepDelayMinutes=61)])
+    backdate(tmp_path / "data" / "flight_feed.parquet" / "part-1.parquet")
+    for _ in range(2):
+        assert job(spark, data_dir, f"{tmp_path}/out").selectExpr(flights).first()[0] == 2
+
+
+def test_a_delivery_stamped_a_year_back_is_loaded_once(spark, tmp_path):
+    write_csv(tmp_path / "landing" / "new.csv", flight())
+    table, lines = LandedFlights(spark, f"{tmp_path}/out"), stream_lines(spark, f"{tmp_path}/landing", 10)
+    table.catch_up(lines)
+    write_csv(tmp_path / "landing" / "backfill.csv", flight(), flight())
+    backdate(tmp_path / "landing" / "backfill.csv")
+    assert [table.catch_up(lines).count() for _ in range(2)] == [3, 3]
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     data_dir = write_table(tmp_path / "data", "flight_feed", [message(1, ArrTime=None)])
     status = FlightStatus(spark, f"{tmp_path}/out")
