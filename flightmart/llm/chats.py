@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from flightmart.llm.staging import staging
+from flightmart.llm.staging import lookup, staging
 from flightmart.llm.tasks import readable_text, ship_package
 from flightmart.llm.tool_arguments import CHECKED_CALL, check_calls, require_supported
-from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
+from flightmart.operators.joins import join_nulls_equal
 from flightmart.operators.numbering import number_in_order
 from flightmart.workspace import checkpoint
 
@@ -44,16 +44,16 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping], part_messa
     for schema in schemas.values():
         require_supported(schema)
     with staging(messages.sparkSession) as stage:
-        checked = stage.table(_checked_messages(messages, schemas))
+        checked = stage(_checked_messages(messages, schemas))
         calls = checked.selectExpr("conv_id", "place", "posexplode(calls) AS (step, call)")
-        links = stage.table(_links(calls, checked.where("role = 'tool'")))
+        links = checkpoint(_links(calls, checked.where("role = 'tool'")))
         numbered = number_in_order(_placed(checked, links), ["conv_id", "anchor", "step", "place"], "number")
         firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-        summaries = checkpoint(join_nulls_equal(firsts, _problems(checked, calls, links), ["conv_id"], "left"))
+        summaries = lookup(join_nulls_equal(firsts, _problems(checked, calls, links), ["conv_id"], "left"))
 
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "json")))["json"], ",")
     return (
-        join_nulls_equal(numbered, broadcast_if_small(summaries), ["conv_id"])
+        join_nulls_equal(numbered, summaries, ["conv_id"])
         .groupBy("conv_id", F.expr(f"(number - first) DIV {part_messages} AS part"))
         .agg(
             F.count("*").alias("n_messages"),

@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import Staging
 from flightmart.llm.tasks import map_batches
+from flightmart.operators.joins import broadcast_if_small
+from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 FOREST_SCHEMA = "node bigint, root bigint"
 
 _LEAST_LINKS_PER_UNION = 2**16
 
 
-def component_roots(links: DataFrame, stage: Staging) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """The smallest id, ``root``, that each ``node`` reaches over pairs of ids. A root has no row of its own.
 
     Each task reduces its links to stars. Then every node moves on to its root's root, and the stars that claim the
@@ -25,14 +26,17 @@ def component_roots(links: DataFrame, stage: Staging) -> DataFrame:
     """
     links = links.toDF("node", "root")
     while True:
-        forest = stage.table(map_batches(links, _unite_partition, FOREST_SCHEMA))
+        forest = checkpoint(map_batches(links, _unite_partition, FOREST_SCHEMA))
         claims = forest.selectExpr("explode(array(node, root)) AS node", "root")
-        nodes = stage.table(claims.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest")))
-        if nodes.where("least != greatest").isEmpty():
+        nodes, measured = checkpoint_and_measure(
+            claims.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest")),
+            disputed=F.expr("count_if(least != greatest)"),
+        )
+        if not measured["disputed"]:
             return nodes.where("node != least").selectExpr("node", "least AS root")
-        onward = stage.lookup(nodes.where("node = greatest AND least < node").selectExpr("node AS root", "least"))
-        moved = forest.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
-        links = moved.repartition("node")
+        onward = nodes.where("node = greatest AND least < node").selectExpr("node AS root", "least")
+        moved = forest.join(broadcast_if_small(onward), "root", "left")
+        links = moved.selectExpr("node", "coalesce(least, root) AS root").repartition("node")
 
 
 def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

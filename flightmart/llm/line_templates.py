@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import Staging, staging
-from flightmart.operators.joins import broadcast_if_small
+from flightmart.llm.staging import lookup, staging
 from flightmart.workspace import checkpoint
 
 WILDCARD = "<*>"
@@ -49,20 +48,20 @@ def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     stay. A null text stays null and has no lines; a text that loses all lines becomes empty. Repeated rows fare alike.
     """
     with staging(docs.sparkSession) as stage:
-        lines = stage.table(_parsed_lines(docs, tree).drop("line", "n_tokens"))
-        templates = _generalise(_varied_lines(docs, lines, tree, stage), tree, stage)
+        lines = stage(_parsed_lines(docs, tree).drop("line", "n_tokens"))
+        templates = _generalise(_varied_lines(docs, lines, tree), tree)
         templated = lines.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
         recurring = (
             templated.groupBy("template")
             .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_id"))
             .where(F.col("documents") >= tree.min_documents)
         )
-        boilerplate = templated.join(stage.lookup(recurring), "template")
+        boilerplate = templated.join(lookup(recurring), "template")
         if keep_first:
             boilerplate = boilerplate.where("NOT doc_id <=> first_id")
         by_document = boilerplate.withColumn("id_key", F.xxhash64("doc_id")).groupBy(*_DOCUMENT)
-        dropped = checkpoint(by_document.agg(F.collect_set("number").alias("dropped")))
-    return _without_lines(docs, broadcast_if_small(dropped))
+        dropped = lookup(by_document.agg(F.collect_set("number").alias("dropped")))
+    return _without_lines(docs, dropped)
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
@@ -97,7 +96,7 @@ def _occurrences(column: str, part: str) -> Column:
     return (removed / len(part)).cast("int")
 
 
-def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree, stage: Staging) -> DataFrame:
+def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The distinct lines of the leaves that are full and varied enough to generalise, with their ``documents``.
 
     Most lines of prose are nearly alone in their leaf, so they are never split into tokens or shuffled.
@@ -108,13 +107,13 @@ def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree, stage:
         .where("is_varied")
         .select("leaf")
     )
-    wanted = _parsed_lines(docs, tree).join(stage.lookup(leaves), "leaf")
-    return stage.table(wanted.groupBy("leaf", "n_tokens", "line").agg(F.count_distinct("text_key").alias("documents")))
+    wanted = _parsed_lines(docs, tree).join(lookup(leaves), "leaf")
+    return checkpoint(wanted.groupBy("leaf", "n_tokens", "line").agg(F.count_distinct("text_key").alias("documents")))
 
 
-def _generalise(varied: DataFrame, tree: TemplateTree, stage: Staging) -> DataFrame:
+def _generalise(varied: DataFrame, tree: TemplateTree) -> DataFrame:
     """A hash of the ``template`` for each ``wording`` that has enough constants."""
-    leaf_sizes = stage.lookup(varied.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")))
+    leaf_sizes = lookup(varied.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")))
     later_tokens = F.slice(F.split("line", " "), tree.leading_tokens + 1, F.col("n_tokens"))
     fields = (
         varied.withColumn("wording", F.xxhash64("line"))
@@ -128,8 +127,8 @@ def _generalise(varied: DataFrame, tree: TemplateTree, stage: Staging) -> DataFr
         .join(leaf_sizes, "leaf")
         .where(F.col("documents") >= tree.min_constant_share * F.col("in_leaf"))
     )
-    return stage.lookup(
-        fields.join(stage.lookup(constants.select("field")), "field")
+    return lookup(
+        fields.join(lookup(constants.select("field")), "field")
         .groupBy("wording", "n_tokens")
         .agg(F.count("*").alias("n_constants"), F.bit_xor("field").alias("template"))
         .where(F.col("n_constants") >= tree.min_similarity * (F.col("n_tokens") - tree.leading_tokens))
@@ -139,13 +138,13 @@ def _generalise(varied: DataFrame, tree: TemplateTree, stage: Staging) -> DataFr
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     keyed = docs.selectExpr("struct(*) AS row", "xxhash64(doc_id) AS id_key", "xxhash64(text) AS text_key")
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
+    remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])")
     return (
         keyed.join(dropped, _DOCUMENT, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .select(
             "row",
-            F.when(F.isnull("dropped"), F.col("row.text")).otherwise(F.array_join(F.expr(remaining), "\n")).alias("text"),
+            F.when(F.isnull("dropped"), F.col("row.text")).otherwise(F.array_join(remaining, "\n")).alias("text"),
             F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
             F.expr("bigint(coalesce(array_size(dropped), 0)) AS n_dropped"),
         )

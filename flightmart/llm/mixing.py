@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import Staging, staging
+from flightmart.llm.staging import lookup, staging
 from flightmart.llm.words import WORD_PATTERN
 from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.numbering import number_in_order
@@ -54,15 +54,15 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     source is a source of its own. A document without words gets no copy.
     """
     with staging(docs.sparkSession) as stage:
-        sized = stage.table(_sized(docs, mix).drop("row"))
-        planned = _with_copies(sized, _quotas(sized, mix, stage)).withColumn("taken", F.col("size") * F.col("copies"))
+        sized = stage(_sized(docs, mix).drop("row"))
+        planned = _with_copies(sized, _quotas(sized, mix)).withColumn("taken", F.col("size") * F.col("copies"))
         return checkpoint(planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source"))
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says. No text is shuffled."""
     with staging(docs.sparkSession) as stage:
-        quotas = _quotas(stage.table(_sized(docs, mix).drop("row")), mix, stage)
+        quotas = _quotas(stage(_sized(docs, mix).drop("row")), mix)
     drawn = _with_copies(_sized(docs, mix), quotas)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
@@ -86,14 +86,14 @@ def _log_odds(probability: Column) -> Column:
     return F.log(probability) - F.log1p(-probability)
 
 
-def _quotas(sized: DataFrame, mix: Mix, stage: Staging) -> DataFrame:
+def _quotas(sized: DataFrame, mix: Mix) -> DataFrame:
     """One row per source with all that is needed to decide on any of its documents."""
-    grades = stage.table(sized.groupBy("source", "priority").agg(F.sum("size").alias("words"), F.count("*").alias("n")))
+    grades = checkpoint(sized.groupBy("source", "priority").agg(F.sum("size").alias("words"), F.count("*").alias("n")))
     sources = grades.groupBy("source").agg(F.sum("words").alias("source_size"), F.sum("n").alias("n_docs"))
     targets = _with_targets(_with_weights(sources, mix.weights), mix)
-    levels = stage.lookup(_with_levels(targets, grades))
-    cuts = _cuts(_ranked(sized, levels).where("chance > 0 AND chance < 1 AND size > 0"), stage)
-    return broadcast_if_small(checkpoint(join_nulls_equal(levels, stage.lookup(cuts), ["source"], "left")))
+    levels = checkpoint(_with_levels(targets, grades))
+    cuts = _cuts(_ranked(sized, broadcast_if_small(levels)).where("chance > 0 AND chance < 1 AND size > 0"))
+    return lookup(join_nulls_equal(levels, cuts, ["source"], "left"))
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -149,7 +149,7 @@ def _ranked(sized: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(uncertain: DataFrame, stage: Staging) -> DataFrame:
+def _cuts(uncertain: DataFrame) -> DataFrame:
     """Where each source's sample ends: in ``last_stratum``, before ``rank_limit``. Only that stratum is sorted."""
     strata = uncertain.groupBy("source", "stratum").agg(
         F.sum("size").alias("words"), F.sum((F.col("size") * F.col("chance")).cast("decimal(18,6)")).alias("expected")
@@ -163,7 +163,7 @@ def _cuts(uncertain: DataFrame, stage: Staging) -> DataFrame:
     )
     halfway = F.sum("size").over(in_source.orderBy("rank")) - F.col("size") / 2
     return (
-        join_nulls_equal(uncertain, stage.lookup(last), ["source", "stratum"])
+        join_nulls_equal(uncertain, lookup(last), ["source", "stratum"])
         .withColumn("rank_limit", F.when(halfway > F.col("wanted"), F.col("rank")).otherwise(float("inf")))
         .groupBy("source")
         .agg(F.min("stratum").alias("last_stratum"), F.min("rank_limit").alias("rank_limit"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import FOREST_SCHEMA, component_roots, unite
-from flightmart.llm.staging import TILE, Staging, in_tiles, staging
+from flightmart.llm.staging import TILE, Stage, in_tiles, lookup, staging
 from flightmart.llm.superminhash import band_keys, set_digests, shingle_sets, signatures
 from flightmart.llm.tasks import id_and_text, map_batches, map_groups, slices
 from flightmart.operators.joins import broadcast_if_small
@@ -62,7 +62,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     """
     texts = id_and_text(docs)
     with staging(docs.sparkSession) as stage:
-        sketches = stage.table(map_batches(texts, partial(_sketch, rule), _SKETCH_SCHEMA))
+        sketches = stage(map_batches(texts, partial(_sketch, rule), _SKETCH_SCHEMA))
         copied = (
             sketches.where("n_shingles > 0")
             .groupBy(*_DIGEST)
@@ -70,9 +70,9 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
             .where("node != last")
             .drop("last")
         )
-        nodes = sketches.join(stage.lookup(copied), _DIGEST, "left").withColumn("node", F.coalesce("node", "doc_id"))
-        spokes = _spokes(nodes.where("node = doc_id AND n_shingles > 0"), stage)
-        roots = component_roots(_links(spokes, texts, rule, stage), stage)
+        nodes = sketches.join(lookup(copied), _DIGEST, "left").withColumn("node", F.coalesce("node", "doc_id"))
+        spokes = _spokes(nodes.where("node = doc_id AND n_shingles > 0"))
+        roots = component_roots(_links(spokes, texts, rule, stage))
         classes = nodes.join(broadcast_if_small(roots), "node", "left").selectExpr(
             "doc_id", "n_shingles", "if(doc_id IS NULL, NULL, coalesce(root, node)) AS component_id"
         )
@@ -101,26 +101,26 @@ def _full_sets(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
 
 
-def _spokes(originals: DataFrame, stage: Staging) -> DataFrame:
+def _spokes(originals: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``hub`` of any of its buckets: the member whose buckets are fullest in total."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = stage.lookup(entries.groupBy("bucket").count().where("count > 1"))
+    shared = lookup(entries.groupBy("bucket").count().where("count > 1"))
     remoteness = -F.sum("count").over(Window.partitionBy("doc_id"))
-    members = stage.table(entries.join(shared, "bucket").select("bucket", "doc_id", remoteness.alias("remoteness")))
+    members = checkpoint(entries.join(shared, "bucket").select("bucket", "doc_id", remoteness.alias("remoteness")))
     hubs = members.groupBy("bucket").agg(F.min(F.struct("remoteness", "doc_id"))["doc_id"].alias("hub"))
-    spokes = members.join(stage.lookup(hubs), "bucket").where("doc_id != hub")
-    return stage.table(spokes.select("hub", "doc_id").distinct())
+    spokes = members.join(lookup(hubs), "bucket").where("doc_id != hub")
+    return checkpoint(spokes.select("hub", "doc_id").distinct())
 
 
-def _links(spokes: DataFrame, texts: DataFrame, rule: Resemblance, stage: Staging) -> DataFrame:
+def _links(spokes: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """Verified links that connect exactly what all the links within the buckets would."""
-    candidates = stage.lookup(spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
+    candidates = lookup(spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
     candidate_texts = texts.join(candidates, "doc_id").distinct()
-    sets = stage.table(map_batches(candidate_texts, partial(_full_sets, rule), "doc_id bigint, shingles array<bigint>"))
+    sets = stage(map_batches(candidate_texts, partial(_full_sets, rule), "doc_id bigint, shingles array<bigint>"))
 
     # Sizes in the plan do not allow for long arrays, so the hints keep Spark from broadcasting these rows.
     both_sets = spokes.join(sets.hint("merge"), "doc_id").join(sets.toDF("hub", "of_hub").hint("merge"), "hub")
-    verified = stage.table(
+    verified = checkpoint(
         both_sets.withColumn("common", F.expr("bigint(size(array_intersect(shingles, of_hub)))")).selectExpr(
             "hub",
             "doc_id",
@@ -128,12 +128,12 @@ def _links(spokes: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stagin
             f"100 * common >= {rule.min_percent} * (size(shingles) - common + size(of_hub)) AS matches_hub",
         )
     )
-    members = _plausible(_around_strays(verified, rule, stage).select(*verified.columns), sets, rule, stage)
-    among_members = _compare_strays(_around_strays(members, rule, stage), sets, rule)
+    members = _plausible(_around_strays(verified, rule).select(*verified.columns), sets, rule)
+    among_members = _compare_strays(_around_strays(members, rule), sets, rule)
     return verified.where("matches_hub").select("doc_id", "hub").union(among_members)
 
 
-def _around_strays(members: DataFrame, rule: Resemblance, stage: Staging) -> DataFrame:
+def _around_strays(members: DataFrame, rule: Resemblance) -> DataFrame:
     """The members of hubs that have a stray and some other member, with the number of blocks that each kind fills."""
     load = f"greatest(n_shingles / {rule.block_shingles}, 1 / {rule.block_docs})"
     hubs = members.groupBy("hub").agg(
@@ -141,10 +141,10 @@ def _around_strays(members: DataFrame, rule: Resemblance, stage: Staging) -> Dat
         F.expr(f"int(ceil(sum(if(matches_hub, 0, {load})))) AS stray_blocks"),
         F.expr(f"int(ceil(sum(if(matches_hub, {load}, 0)))) AS matching_blocks"),
     )
-    return members.join(stage.lookup(hubs.where("stray_blocks > 0 AND n_members > 1").drop("n_members")), "hub")
+    return members.join(lookup(hubs.where("stray_blocks > 0 AND n_members > 1").drop("n_members")), "hub")
 
 
-def _plausible(members: DataFrame, sets: DataFrame, rule: Resemblance, stage: Staging) -> DataFrame:
+def _plausible(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Leave out members with so many shingles that no other member has that they cannot reach the limit."""
     own_shingles = (
         sets.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
@@ -155,7 +155,7 @@ def _plausible(members: DataFrame, sets: DataFrame, rule: Resemblance, stage: St
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_own"))
     )
-    counted = members.join(stage.lookup(own_shingles), "doc_id", "left")
+    counted = members.join(lookup(own_shingles), "doc_id", "left")
     return counted.where(f"100 * (n_shingles - coalesce(n_own, 0)) >= {rule.min_percent} * n_shingles").drop("n_own")
 
 

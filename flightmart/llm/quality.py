@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.decision_lists import first_match, learn_rules
-from flightmart.llm.staging import bounded_sample
+from flightmart.llm.staging import bounded_sample, lookup
 from flightmart.llm.text_statistics import RATIOS, text_statistics
-from flightmart.operators.joins import broadcast_if_small
-from flightmart.workspace import checkpoint
 
 BASE_RULES = ("n_words < 50", "100 * n_repeat_words > 50 * n_words")
 FEATURES = (*RATIOS, "n_words")
@@ -23,7 +21,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int =
     examples of both kinds there are no rules.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 0).alias("is_poor"))
-    sample = broadcast_if_small(checkpoint(bounded_sample(known, "doc_id", max_labelled)))
+    sample = lookup(bounded_sample(known, "doc_id", max_labelled))
     examples = (
         text_statistics(docs.select("doc_id", "text").join(sample, "doc_id"))
         .where(first_match(BASE_RULES).isNull())

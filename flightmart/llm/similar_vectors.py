@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import component_roots, unite
-from flightmart.llm.staging import TILE, Staging, bounded_sample, in_tiles, staging
+from flightmart.llm.staging import TILE, Stage, bounded_sample, in_tiles, lookup, staging
 from flightmart.llm.tasks import map_batches, map_groups
 from flightmart.llm.vector_cells import Cells, as_matrix, cosines, exact_vectors, unit_vectors
 from flightmart.llm.vector_graph import build_graph, expand_ranges, greedy_search, medoid, padded_lists
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.tables import empty_table
 from flightmart.workspace import checkpoint
 
@@ -75,20 +76,20 @@ def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSea
     spark = embeddings.sparkSession
     with staging(spark) as stage:
         distinct = rows.where("digest_high IS NOT NULL").groupBy(*_DIGEST, "embedding")
-        nodes = stage.table(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        nodes = stage(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         lengths = nodes.groupBy(F.size("embedding")).count().where("count > 1").collect()
         results = [_link(nodes.where(F.size("embedding") == length), count, search, stage) for length, count in lengths]
         found = reduce(DataFrame.union, (found for found, _ in results), empty_table(spark, _FOUND_SCHEMA))
 
         totals = found.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-        roots = component_roots(found.select("node", "root"), stage)
+        roots = component_roots(found.select("node", "root"))
         linked = (
             nodes.join(totals, "node", "left")
             .join(roots, "node", "left")
             .selectExpr(*_DIGEST, "copies - 1 + coalesce(linked_rows, 0) AS n_links", "coalesce(root, node) AS root")
             .where("n_links > 0")
         )
-        classes = rows.drop("embedding").join(stage.lookup(linked), _DIGEST, "left")
+        classes = rows.drop("embedding").join(lookup(linked), _DIGEST, "left")
         return checkpoint(
             classes.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
             .withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -96,14 +97,14 @@ def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSea
         )
 
 
-def _link(nodes: DataFrame, count: int, search: GraphSearch, stage: Staging) -> tuple[DataFrame, float]:
+def _link(nodes: DataFrame, count: int, search: GraphSearch, stage: Stage) -> tuple[DataFrame, float]:
     """The finds among ``count`` nodes of one length, and their recall."""
     centroids = math.ceil(math.sqrt(2 * count * search.overlap / search.shard_rows))
     sample = bounded_sample(nodes, "node", min(search.max_sample, _SAMPLE_PER_CENTROID * centroids))
     cells = Cells.fit(unit_vectors(exact_vectors(sample.select("embedding").toArrow()["embedding"])), centroids)
-    audited = stage.lookup(_true_link_counts(nodes, search))
+    audited = checkpoint(_true_link_counts(nodes, search))
     while True:
-        found = _search_shards(_shards(nodes, cells, search, stage), search, stage)
+        found = _search_shards(_shards(nodes, cells, search, stage), search)
         recall = _recall(found, audited)
         if recall >= search.min_recall:
             return found, recall
@@ -112,7 +113,7 @@ def _link(nodes: DataFrame, count: int, search: GraphSearch, stage: Staging) ->
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
 
 
-def _shards(nodes: DataFrame, cells: Cells, search: GraphSearch, stage: Staging) -> DataFrame:
+def _shards(nodes: DataFrame, cells: Cells, search: GraphSearch, stage: Stage) -> DataFrame:
     """Each node once for each of its ``cells``, in one ``block`` of the ``blocks`` that this ``cell`` needs."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +123,13 @@ def _shards(nodes: DataFrame, cells: Cells, search: GraphSearch, stage: Staging)
             yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, nearest.ravel()))
 
     schema = f"node bigint, copies bigint, embedding {dict(nodes.dtypes)['embedding']}, cells array<bigint>"
-    assigned = stage.table(map_batches(nodes.select("node", "copies", "embedding"), assign, schema))
+    assigned = stage(map_batches(nodes.select("node", "copies", "embedding"), assign, schema))
     members = assigned.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / search.shard_rows).cast("int").alias("blocks"))
-    return members.join(stage.lookup(sizes), "cell").withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
+    return members.join(lookup(sizes), "cell").withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
 
 
-def _search_shards(members: DataFrame, search: GraphSearch, stage: Staging) -> DataFrame:
+def _search_shards(members: DataFrame, search: GraphSearch) -> DataFrame:
     """A shard takes far more time than its bytes suggest, so there is a partition for each, whatever their size."""
     cells = members.select("cell", "blocks").distinct()
     shards, tile_count = cells.selectExpr("sum(blocks)", "sum(bigint(blocks) * (blocks + 1) DIV 2)").first()
@@ -136,7 +137,7 @@ def _search_shards(members: DataFrame, search: GraphSearch, stage: Staging) -> D
     lists = map_groups(by_shard, ["cell", "block"], partial(_build, search), "node bigint, neighbours array<bigint>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     tiles = in_tiles(members.join(united.hint("merge"), "node"), F.col("blocks")).repartition(tile_count, "cell", *TILE)
-    return stage.table(map_groups(tiles, ["cell", *TILE], partial(_search_tile, search), _FOUND_SCHEMA))
+    return checkpoint(map_groups(tiles, ["cell", *TILE], partial(_search_tile, search), _FOUND_SCHEMA))
 
 
 def _build(search: GraphSearch, shard: pa.Table) -> pa.Table:
@@ -217,7 +218,7 @@ def _true_link_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
 
 def _recall(found: DataFrame, audited: DataFrame) -> float:
     """The lower of the recall over all links and the mean over nodes, so that one large group cannot hide misses."""
-    finds = found.join(audited, "node").select("node", "true_links", "linked_nodes")
-    per_node = finds.union(audited.withColumn("linked_nodes", F.lit(0))).groupBy("node", "true_links").sum("linked_nodes")
+    finds = found.join(broadcast_if_small(audited), "node").select("node", "true_links", "linked_nodes")
+    per_node = finds.union(audited.selectExpr("*", "0")).groupBy("node", "true_links").sum("linked_nodes")
     recall = "coalesce(least(sum(found) / sum(true_links), avg(found / true_links)), 1D)"
     return per_node.toDF("node", "true_links", "found").selectExpr(recall).first()[0]

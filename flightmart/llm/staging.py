@@ -1,7 +1,7 @@
 """Intermediate tables of a job with several steps, and the ways in which such jobs divide their rows."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,36 +9,29 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.tables import store
-from flightmart.workspace import scratch_folder
+from flightmart.workspace import checkpoint, scratch_folder
 
 TILE = ("low_block", "high_block")
 
+# Writes rows as a table in the cluster's shared folder, where it outlives any executor, and returns that table.
+Stage = Callable[[DataFrame], DataFrame]
 
-class Staging:
-    """Tables in the cluster's shared folder, where they outlive any executor."""
 
-    def __init__(self, folder: str):
-        self._folder = folder
-        self._numbers = itertools.count()
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage."""
-        return store(rows, f"step-{next(self._numbers)}", self._folder)
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """Stage the side of a join that has one row per key, while the other side may have a hot key.
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A place for large intermediate tables, which later steps read by column. It is removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        numbers = itertools.count()
+        yield lambda rows: store(rows, f"step-{next(numbers)}", folder)
 
-        It is broadcast if measured to be small. Otherwise both sides are plain shuffles, which lets Spark split a
-        hot key's partition. It could not if this side still ended in its aggregation.
-        """
-        return broadcast_if_small(self.table(rows))
 
+def lookup(rows: DataFrame) -> DataFrame:
+    """Checkpoint the side of a join that has one row per key, while the other side may have a hot key.
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[Staging]:
-    """A place for intermediate tables, removed when the block ends. Checkpoint the result before that."""
-    with scratch_folder(spark) as folder:
-        yield Staging(folder)
+    It is broadcast if measured to be small. Otherwise both sides are plain shuffles, which lets Spark split a hot
+    key's partition. It could not if this side still ended in its aggregation.
+    """
+    return broadcast_if_small(checkpoint(rows))
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> DataFrame:

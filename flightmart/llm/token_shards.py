@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.files import create_file, open_file, unused_folder
-from flightmart.llm.staging import staging
 from flightmart.llm.tasks import id_and_text, map_batches, slice_bounds, slices
 from flightmart.llm.vocabularies import WORD_TOKENIZER, broadcast_vocabulary
 from flightmart.llm.wavelet import BitPlane, WaveletMatrix
@@ -25,6 +24,7 @@ from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import total_before
 from flightmart.sources import filesystem
 from flightmart.sources.tables import store
+from flightmart.workspace import checkpoint
 
 _WRITTEN_SCHEMA = "shard bigint, file string, n_docs bigint, n_tokens bigint"
 _TOKENS_PER_TASK = 2**24
@@ -54,9 +54,8 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([{"shard": partition << 32 | number, "file": file, **sizes}])
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    with staging(spark) as stage:
-        written = stage.table(map_batches(ordered, write, _WRITTEN_SCHEMA))
-        store(total_before(written, "shard", "n_tokens", "start"), "manifest", folder)
+    written = checkpoint(map_batches(ordered, write, _WRITTEN_SCHEMA))
+    store(total_before(written, "shard", "n_tokens", "start"), "manifest", folder)
     return TokenShards(spark, folder)
 
 

@@ -11,10 +11,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import Staging, staging
+from flightmart.llm.staging import lookup
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.tables import empty_table
-from flightmart.workspace import checkpoint
+from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "items array<string>, key string, support bigint, confidence double"
@@ -62,7 +62,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     """
     matches = _matches(pages.select("url", url_tokens("url").alias("tokens")), broadcast_if_small(mined))
     best = F.max(F.struct("confidence", "support", F.array_join("items", " & ").alias("text")))["text"]
-    blocked = broadcast_if_small(checkpoint(matches.groupBy("url").agg(best.alias("mined_rule"))))
+    blocked = lookup(matches.groupBy("url").agg(best.alias("mined_rule")))
 
     parsed = pages.select(F.struct("*").alias("row"), "url", _host("url").alias("host"), _part("url", 2).alias("path"))
     by_mined = F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
@@ -81,22 +81,20 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     URLs and its ``confidence``. A rule that only narrows another is left out. Rows with a null are ignored. A URL
     counts once however often it is labelled, as unwanted if most of its labels say so.
     """
-    spark = labelled.sparkSession
-    with staging(spark) as stage:
-        votes = labelled.select("url", "unwanted").dropna().groupBy("url")
-        urls = votes.agg(F.expr("2 * count_if(unwanted) > count(*) AS unwanted"))
-        urls = stage.table(urls.withColumn("tokens", url_tokens("url")))
-        n_unwanted = urls.where("unwanted").count()
-        min_count = max(mining.min_count, mining.min_support * n_unwanted)
-        candidates = _frequent_combinations(urls, min_count, mining, stage)
-        rules = stage.table(
-            _matches(urls, stage.lookup(candidates))
-            .groupBy("items", "key")
-            .agg(F.count_if("unwanted").alias("support"), F.expr("avg(int(unwanted)) AS confidence"))
-            .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
-        )
-        narrower = _matches(rules.selectExpr("items AS tokens"), broadcast_if_small(rules)).where("items != tokens")
-        return checkpoint(rules.join(narrower.selectExpr("tokens AS items"), "items", "left_anti"))
+    votes = labelled.select("url", "unwanted").dropna().groupBy("url")
+    urls, measured = checkpoint_and_measure(
+        votes.agg(F.expr("2 * count_if(unwanted) > count(*) AS unwanted")).withColumn("tokens", url_tokens("url")),
+        unwanted=F.count_if("unwanted"),
+    )
+    min_count = max(mining.min_count, mining.min_support * measured["unwanted"])
+    rules = checkpoint(
+        _matches(urls, lookup(_frequent_combinations(urls, min_count, mining)))
+        .groupBy("items", "key")
+        .agg(F.count_if("unwanted").alias("support"), F.expr("avg(int(unwanted)) AS confidence"))
+        .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
+    )
+    narrower = _matches(rules.selectExpr("items AS tokens"), broadcast_if_small(rules)).where("items != tokens")
+    return checkpoint(rules.join(narrower.selectExpr("tokens AS items"), "items", "left_anti"))
 
 
 def url_tokens(url: str) -> Column:
@@ -126,13 +124,13 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return fit
 
 
-def _frequent_combinations(urls: DataFrame, min_count: float, mining: Mining, stage: Staging) -> DataFrame:
+def _frequent_combinations(urls: DataFrame, min_count: float, mining: Mining) -> DataFrame:
     """The ``items`` and ``key`` of the token combinations that are frequent among the unwanted URLs."""
     entries = urls.select("url", "unwanted", F.explode("tokens").alias("token"))
     counts = entries.groupBy("token").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("holders"))
-    frequent = stage.lookup(counts.where(F.col("support") >= min_count))
+    frequent = lookup(counts.where(F.col("support") >= min_count))
     by_confidence = "sort_array(collect_list(struct(support / holders, token)), false).token"
-    baskets = stage.table(
+    baskets = checkpoint(
         entries.where("unwanted")
         .join(frequent, "token")
         .groupBy("url")
