@@ -109,8 +109,9 @@ def _read_file(uri: str) -> Iterator[pa.RecordBatch]:
     with open_file(uri) as file:
         is_gzipped = file.read(2) == _GZIP_MAGIC
         file.seek(0)
+        stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzipped else file)
         records, size = [], 0
-        for header, block in _records(io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzipped else file)):
+        for header, block in _records(stream):
             records.append({"header": header.decode("utf-8", "replace"), "block": block})
             size += len(header) + len(block)
             if size >= SLICE_BYTES:

@@ -26,13 +26,16 @@ ODD_TEXTS = (
 CLASHING_NAMES = ("row", "size", "copies", "kept", "rule", "counts", "n_words", "node", "dropped", "a.b `c`")
 
 
+def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[Sequence], partitions: int = 2) -> DataFrame:
+    """Rows in their given order."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(partitions)
+
+
 def documents(spark: SparkSession, *rows: Sequence, partitions: int = 2) -> DataFrame:
     """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``."""
-    records = [
-        {"doc_id": doc_id, "text": text, "lang": "en", "source": (*source, "web")[0], "n_chars": len(text or "")}
-        for doc_id, text, *source in rows
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENT_SCHEMA)).coalesce(partitions)
+    records = [(doc_id, text, "en", (*source, "web")[0], len(text or "")) for doc_id, text, *source in rows]
+    return table(spark, DOCUMENT_SCHEMA, records, partitions)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ def test_each_fault_is_reported_and_no_message_is_lost(spark):
 
 def test_a_long_conversation_without_an_id_goes_on_in_parts(spark):
     texts = [*ODD_TEXTS, *map(str, range(17))]
-    parts = formatted(spark, {None: [(turn, "user", text, None, None) for turn, text in enumerate(texts)]}, part_messages=10)
+    messages = [(turn, "user", text, None, None) for turn, text in enumerate(texts)]
+    parts = formatted(spark, {None: messages}, part_messages=10)
     assert [(row.conv_id, row.part, row.n_messages) for row in parts] == [(None, 0, 10), (None, 1, 10), (None, 2, 5)]
     contents = [message["content"] for row in parts for message in json.loads(row.json)["messages"]]
     assert contents == [text or "" for text in texts]

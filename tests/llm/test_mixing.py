@@ -53,7 +53,7 @@ def test_odd_rows_are_planned_and_repeated_alike(spark):
 
     planned, mixed = plan_mix(docs, mix).collect(), mix_documents(docs, mix)
 
-    assert Counter((row.doc_id, row.size) for row in planned) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter(row[:2] for row in planned) == Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
     assert {row.copies for row in planned if row.source in ("odd", None) and row.size} == {3}
     assert {row.copies for row in planned if not row.size} == {0}
     assert Counter(values(mixed, "doc_id")) == Counter(row.doc_id for row in planned for _ in range(row.copies))

@@ -35,7 +35,8 @@ def classes_by_all_pairs(texts, percent):
         for (one, first), (other, second) in itertools.combinations(sets.items(), 2)
         if first and 100 * len(first & second) >= percent * len(first | second)
     ]
-    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
 
 def signature_without_early_stop(elements, slots):

@@ -77,7 +77,7 @@ def test_no_segmentation_scores_higher(longer, text):
     scores = {"a": -3, "b": -4} | longer
 
     def best(rest):
-        return max((score + best(rest[len(piece) :]) for piece, score in scores.items() if rest.startswith(piece)), default=0)
+        return max((scores[piece] + best(rest[len(piece) :]) for piece in scores if rest.startswith(piece)), default=0)
 
     pieces = [list(scores)[piece] for piece in toy_segmenter(scores).segment(text)]
     assert "".join(pieces) == text

@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     with stop_at(corpus_pipeline, "drop_near_duplicates"):
         encoded = corpus_pipeline.run(spark, data_dir, output_dir)
 
-    good, stripped, distinct, mixed = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    folders = [f"{output_dir}/{name}" for name, _ in corpus_pipeline.STAGES]
+    good, stripped, distinct, mixed = map(spark.read.parquet, folders[:-1])
     assert sorted(values(good, "doc_id")) == sorted(values(stripped, "doc_id")) == [*range(30), 40, 41]
     assert values(stripped.where(f"text LIKE '%{FOOTER}' OR n_chars != length(text)"), "doc_id") == [0]
     assert sorted(values(distinct, "doc_id")) == list(range(30))

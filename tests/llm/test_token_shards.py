@@ -79,7 +79,7 @@ def test_documents_are_read_back_in_id_order(shards, encode):
 def test_tokens_are_counted_found_and_accessed(spark, shards, stream):
     tokens = [token for *_, token in stream]
     wanted = [END, tokens[-10], 10**6]
-    assert dict(values(shards.count(wanted), "token", "occurrences")) == {token: tokens.count(token) for token in wanted}
+    assert dict(shards.count(wanted).collect()) == {token: tokens.count(token) for token in wanted}
     assert sorted(values(shards.find(END), "position", "doc_id", "offset")) == [
         (position, doc_id, offset) for position, (doc_id, offset, token) in enumerate(stream) if token == END
     ]

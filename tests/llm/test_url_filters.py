@@ -8,7 +8,7 @@ import pytest
 
 from flightmart.llm.url_filters import ALLOW, BLOCK, ListedRule, Mining, judge_urls, mine_url_rules, url_tokens
 from tests.builders import values
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import table, with_clashing_columns
 
 LISTED = (
     ListedRule(ALLOW, "com"),
@@ -18,8 +18,7 @@ LISTED = (
 
 
 def labelled(spark, rows):
-    schema = pa.schema({"url": pa.string(), "unwanted": pa.bool_()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(2)
+    return table(spark, pa.schema({"url": pa.string(), "unwanted": pa.bool_()}), rows)
 
 
 def crawl(seed, count):

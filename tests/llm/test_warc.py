@@ -17,7 +17,7 @@ from flightmart.llm.warc_derivatives import build_derivatives, derive_records
 from flightmart.llm.web_pages import read_html, read_response
 from tests.builders import values
 from tests.compare import plan_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import table, with_clashing_columns
 
 PAGE = b"<title>A &amp; B</title><p>caf\xe9 <b>au</b>\nlait<br><a href='/x?a=1&amp;b=2'>more</a>"
 LATIN_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n"
@@ -47,8 +47,7 @@ def members(path):
 
 
 def frame(spark, *records):
-    schema = pa.schema({"header": pa.string(), "block": pa.binary()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema)).coalesce(1)
+    return table(spark, pa.schema({"header": pa.string(), "block": pa.binary()}), records, partitions=1)
 
 
 @pytest.mark.parametrize(
@@ -93,11 +92,12 @@ def test_any_block_gives_a_text_or_a_reason(head, rest):
 def test_derivatives_keep_the_identifiers_headers_and_digests_of_their_source(spark, tmp_path):
     stated = (f"WARC-Payload-Digest: {digest(PAGE)}", "WARC-Block-Digest: sha1:WRONG", "WARC-Target-URI: http://a/é")
     page, lookup = record("page", LATIN_HEAD + PAGE, "response", *stated), record("lookup", b"a. 60 IN A 192.0.2.1")
-    (tmp_path / "in 100%").mkdir()
-    (tmp_path / "in 100%" / "a.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*each)) for each in (page, lookup)))
-    (tmp_path / "in 100%" / "b.warc").write_bytes(serialised(*record("nested", serialised(*page), "resource")))
+    archive = tmp_path / "in 100%"
+    archive.mkdir()
+    (archive / "a.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*each)) for each in (page, lookup)))
+    (archive / "b.warc").write_bytes(serialised(*record("nested", serialised(*page), "resource")))
 
-    files = build_derivatives(spark, f"{tmp_path}/in 100%", f"{tmp_path}/out")
+    files = build_derivatives(spark, str(archive), f"{tmp_path}/out")
 
     derived = {
         (fields["WARC-Refers-To"], name.split(".")[-2]): (fields, block)
@@ -108,13 +108,14 @@ def test_derivatives_keep_the_identifiers_headers_and_digests_of_their_source(sp
     for fields, block in derived.values():
         assert (fields["WARC-Block-Digest"], fields["Content-Length"]) == (digest(block), str(len(block)))
     (metadata, description), (conversion, text) = derived["<urn:page>", "wat"], derived["<urn:page>", "wet"]
-    assert (metadata["WARC-Type"], conversion["WARC-Type"], text.decode()) == ("metadata", "conversion", "café au lait\nmore")
+    assert (metadata["WARC-Type"], conversion["WARC-Type"]) == ("metadata", "conversion")
+    assert text.decode() == "café au lait\nmore"
     assert metadata["WARC-Sibling-Record-ID"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
     assert conversion["WARC-Sibling-Record-ID"] == metadata["WARC-Record-ID"]
     assert (conversion["WARC-Source-Payload-Digest"], conversion["WARC-Target-URI"]) == (digest(PAGE), "http://a/é")
 
     described = json.loads(description)
-    assert [f"{field['name']}: {field['value']}" for field in described.pop("warc_headers")] == page[0].split("\r\n")[1:]
+    assert [": ".join(field.values()) for field in described.pop("warc_headers")] == page[0].split("\r\n")[1:]
     assert [field["value"] for field in described.pop("http_headers")] == ["text/html; charset=latin-1", "a", "b"]
     assert described == {
         "block_digest": digest(page[1]),
