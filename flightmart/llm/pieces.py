@@ -1,7 +1,6 @@
 """Encoding texts into the ids of a SentencePiece model by streaming Viterbi, and decoding them again."""
 
 import math
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, pairwise
@@ -94,7 +93,7 @@ class PieceModel:
 
         gain = lru_cache(_REMEMBERED_PAIRS)(self._merge_gain) if kind == _BPE else self._unigram_gain
         self.segmenter = Segmenter(self._pieces, gain, self._fallback, min(self._scores) - _UNKNOWN_PENALTY)
-        self._words = WordEncoder(lambda words: map(self._packed_ids, words))
+        self._words = WordEncoder(lambda words: pa.array(map(self._word_ids, words), pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Where no piece reaches across the start of a word, all paths meet there, and words can be remembered."""
@@ -112,12 +111,12 @@ class PieceModel:
         texts = [text.removeprefix(self._leading_space).decode("utf-8", "replace") for text in joined]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
-    def _packed_ids(self, word: str) -> bytes:
+    def _word_ids(self, word: str) -> list[int]:
         ids = self.segmenter.segment(word)
         if not self._byte_ids:
             unknown = self._model.unk_id()
             ids = (each for piece, run in groupby(ids) for each in ([piece] if piece == unknown else run))
-        return array("i", ids).tobytes()
+        return list(ids)
 
     def _fallback(self, character: str) -> list[int]:
         return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._model.unk_id()]

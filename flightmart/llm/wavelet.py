@@ -3,6 +3,7 @@
 See Claude, Navarro and Ordóñez, "The wavelet matrix: An efficient wavelet tree for large alphabets" (2015).
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -10,6 +11,9 @@ import numpy as np
 _BLOCK_BITS = 512
 _BLOCK_WORDS = _BLOCK_BITS // 64
 
+# Ids are moved in chunks that fit the processor's cache.
+_CHUNK_BITS = 2**15
+
 
 class BitPlane:
     """Packed bits with a directory of the ones before each block, which adds an eighth to their size."""
@@ -33,9 +37,16 @@ class BitPlane:
         """How many bits are not set."""
         return self.length - int(self._ones_before[-1])
 
-    def unpacked(self) -> np.ndarray:
-        """All bits, as booleans."""
-        return np.unpackbits(self._blocks.view(np.uint8), count=self.length, bitorder="little").view(bool)
+    def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """Where the zeros, and the ones, of each chunk end up when all zeros move ahead of all ones."""
+        filled = [0, self.zeros]
+        for start in range(0, self.length, _CHUNK_BITS):
+            packed = np.frombuffer(self.packed, np.uint8, offset=start // 8)
+            bits = np.unpackbits(packed, count=min(_CHUNK_BITS, self.length - start), bitorder="little")
+            for bit in (0, 1):
+                members = np.flatnonzero(bits == bit)
+                yield slice(start, start + _CHUNK_BITS), members, slice(filled[bit], filled[bit] + len(members))
+                filled[bit] += len(members)
 
     def bits(self, positions: np.ndarray) -> np.ndarray:
         """The bit at each position."""
@@ -69,19 +80,22 @@ class WaveletMatrix:
         """Encode ids that are not negative."""
         largest = int(ids.max(initial=1))
         ids, planes = ids.astype(np.min_scalar_type(largest)), []
+        moved = np.empty_like(ids)
         for shift in reversed(range(largest.bit_length())):
-            bits = ids & (1 << shift) != 0
-            planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            planes.append(BitPlane.of(np.bitwise_and(ids, 1 << shift, out=moved) != 0))
+            for chunk, members, destination in planes[-1].moves():
+                moved[destination] = ids[chunk].take(members)
+            ids, moved = moved, ids
         return cls(planes)
 
     def decode(self) -> np.ndarray:
         """All ids, by undoing the moves from the last plane to the first."""
-        ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
+        ids, moved = np.zeros((2, self.length), np.min_scalar_type(2 ** len(self.planes) - 1))
         for plane, shift in reversed(self._levels):
-            bits, moved, ids = plane.unpacked(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = moved[: plane.zeros]
-            ids[np.flatnonzero(bits)] = moved[plane.zeros :] | (1 << shift)
+            ids, moved = moved, ids
+            moved[plane.zeros :] |= 1 << shift
+            for chunk, members, destination in plane.moves():
+                ids[chunk][members] = moved[destination]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

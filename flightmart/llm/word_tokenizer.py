@@ -1,9 +1,10 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 
 from flightmart.llm.words import WordEncoder, Words
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_MARKER = "\x01"
 
 # Normalisers that never look across white space, as they are written in a tokenizer's file.
 _LOCAL_NORMALISERS = (
@@ -28,11 +30,13 @@ def load_encoder(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
     A tokenizer that discards white space encodes a text just as it encodes its words one by one. Then only the
     words that this worker has not met before are passed to it, which are a small share of any natural text.
     """
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not _encodes_word_by_word(tokenizer, json.loads(content)):
-        return partial(_encode_texts, tokenizer)
+        return lambda texts: _encode_texts(tokenizer, texts.to_pylist())
     encoder = WordEncoder(partial(_encode_words, tokenizer))
     return lambda texts: encoder.encode(Words.of(texts))
 
@@ -50,14 +54,22 @@ def _encodes_word_by_word(tokenizer: Tokenizer, settings: dict) -> bool:
     )
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-    return pa.array(ids, pa.list_(pa.int32()))
+def _encode_texts(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, text) for text in texts], pa.list_(pa.int32()))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """A call costs more than a word, so words are encoded in groups with a marker after each, and cut apart there."""
+    marker, ids = _ids(tokenizer, _MARKER), []
     for group in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(group) + 1))
-        yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))
+        ids += _ids(tokenizer, f" {_MARKER} ".join([*group, ""]))
+    ids = np.array(ids, np.int32)
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) == 1 and len(ends) == len(words):
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    # Some word holds the marker itself.
+    return _encode_texts(tokenizer, words)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -1,12 +1,14 @@
 """The words of a batch of texts, as integer codes that NumPy can work on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -63,35 +65,53 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Turns texts into token ids word by word, and remembers a bounded number of short words.
+    """Turns texts into token ids word by word, and passes only the words it does not remember to ``encode_words``.
 
-    ``encode_words`` gives the ids of each word as packed 32-bit integers.
+    Its memory is a table of fixed size. Each short word has one slot in it, and displaces whatever was there.
     """
 
-    CAPACITY = 500_000
-    LONGEST_REMEMBERED = 32
+    _SPELLING_BYTES, _MOST_IDS = 24, 10
+    _ENTRY = np.dtype([("spelling", f"S{_SPELLING_BYTES}"), ("ids", np.int32, _MOST_IDS)])
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], slots: int = 2**21):
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._table = np.zeros(slots, self._ENTRY)
 
     def encode(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, spellings))
-        missing = [code for code, ids in enumerate(packed) if ids is None]
-        self._make_room(len(missing))
-        for code, ids in zip(missing, self._encode_words([spellings[code] for code in missing]), strict=True):
-            packed[code] = ids
-            if len(spellings[code]) <= self.LONGEST_REMEMBERED:
-                self._known[spellings[code]] = ids
-
-        _, offsets, content = pa.array(packed, pa.large_binary()).take(words.codes).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(content or b"", np.int32, bounds[-1]))
-
-    def _make_room(self, wanted: int) -> None:
-        """Forget the newer half when full. Frequent words turn up early, so the older half holds most of them."""
-        if len(self._known) + wanted > self.CAPACITY:
-            for _ in range(len(self._known) - self.CAPACITY // 2):
-                self._known.popitem()
+        spellings = _padded(words.vocabulary, self._SPELLING_BYTES)
+        parts = spellings.view(np.uint64).reshape(-1, self._SPELLING_BYTES // 8).T
+        slots = (reduce(lambda mixed, part: scramble(mixed ^ part), parts, 0) % len(self._table)).astype(np.intp)
+        entries = self._table.take(slots)
+        is_known = entries["spelling"] == spellings
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        new_words = words.vocabulary.take(missing)
+        fresh = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        is_short = pc.binary_length(new_words).to_numpy() < self._SPELLING_BYTES
+        fits = is_short & (fresh.value_lengths().to_numpy() <= self._MOST_IDS)
+        self._remember(slots[missing[fits]], spellings[missing[fits]], fresh.filter(fits))
+
+        held = entries["ids"].take(known, axis=0)
+        remembered = pa.ListArray.from_arrays(np.append(0, np.cumsum((held >= 0).sum(axis=1))), held[held >= 0])
+        places = np.empty(len(slots), np.intp)
+        places[np.concatenate([known, missing])] = np.arange(len(slots))
+        by_word = pa.concat_arrays([remembered, fresh]).take(places[words.codes])
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+
+    def _remember(self, slots: np.ndarray, spellings: np.ndarray, ids: pa.ListArray) -> None:
+        entries = np.empty(len(slots), self._ENTRY)
+        entries["spelling"], entries["ids"] = spellings, -1
+        entries["ids"][np.arange(self._MOST_IDS) < ids.value_lengths().to_numpy()[:, None]] = ids.flatten().to_numpy()
+        self._table.put(slots, entries)
+
+
+def _padded(words: pa.Array, width: int) -> np.ndarray:
+    """Each word as ``width`` bytes: its start, padding, and its length, so that two shorter words never look alike."""
+    _, offsets, content = words.cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
+    lengths = np.diff(bounds).clip(max=width).astype(np.uint8)
+    rows = sliding_window_view(np.pad(np.frombuffer(content or b"", np.uint8), (0, width)), width)[bounds[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows.view(f"S{width}")[:, 0]

@@ -14,7 +14,7 @@ from flightmart.llm import jobs
 from flightmart.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from flightmart.llm.viterbi import Segmenter
 from flightmart.llm.vocabularies import PIECE_MODEL, vocabulary_path
-from flightmart.llm.words import WordEncoder
+from flightmart.llm.words import WordEncoder, Words
 from tests.builders import values
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -92,10 +92,16 @@ def test_ids_are_committed_while_an_endless_text_is_read(model, library):
     assert next(read) - len(library.decode(ids)) < 50
 
 
-def test_a_full_memory_of_words_changes_nothing(model, library, monkeypatch):
-    monkeypatch.setattr(WordEncoder, "CAPACITY", 40)
-    for seed in (1, 2, 1):
-        assert model.encode(pa.array([prose(seed)])).to_pylist() == [library.encode(prose(seed))]
+@pytest.mark.parametrize("slots", [1, 40, 4000])
+def test_remembering_words_changes_nothing(slots):
+    def every_third_byte(words):
+        return pa.array([list(word.encode()[::3]) for word in words], pa.list_(pa.int32()))
+
+    encoder = WordEncoder(every_third_byte, slots)
+    alike = " ".join("a" * length + end for length in (0, 1, 21, 22, 23, 24, 30) for end in ("b", "c", "b\0\0\0"))
+    for text in (prose(1), alike, "", prose(1), alike):
+        expected = [byte for word in text.split() for byte in word.encode()[::3]]
+        assert encoder.encode(Words.of(pa.array([text]))).to_pylist() == [expected]
 
 
 def test_odd_rows_survive_a_round_trip_without_a_shuffle(spark, library):
