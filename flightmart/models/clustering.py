@@ -1,7 +1,5 @@
 """Grouping airports by what delays their flights."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -20,13 +18,20 @@ _UNTIL_STABLE = {"tol": 0.0, "maxIter": 10_000}
 
 
 def cause_mix(flights: DataFrame) -> DataFrame:
-    """The share of each cause in an origin airport's delay minutes, for the airports that have any."""
+    """The share of each cause in an origin airport's delay minutes, for the airports that have any.
+
+    If some causes have infinitely many minutes, they share the whole equally.
+    """
+    is_endless = f"greatest({', '.join(CAUSE_COLUMNS)}) = double('inf')"
+    # Dividing by eight is exact, and keeps the total of five finite sums finite.
+    weights = [f"if({is_endless}, double({cause} = double('inf')), {cause} / 8) AS {cause}" for cause in CAUSE_COLUMNS]
     total = F.expr(" + ".join(CAUSE_COLUMNS))
     shares = [(F.col(cause) / total).alias(share) for cause, share in zip(CAUSE_COLUMNS, SHARE_COLUMNS)]
     return (
         flights.groupBy(F.col("OriginAirportID").alias("airport_id"))
         .agg(*(cause_minutes(cause) for cause in CAUSE_COLUMNS))
-        .where((total > 0) & (total < math.inf))
+        .selectExpr("airport_id", *weights)
+        .where(total > 0)
         .select("airport_id", *shares)
     )
 

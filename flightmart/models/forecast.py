@@ -1,7 +1,7 @@
 """Forecasting daily departures per airport.
 
 A small airport's own recent days are mostly noise, so each part of the forecast is learned where the evidence is
-strongest: the level from the whole network's last four weeks, the weekly rhythm from its last year, and the
+strongest: the level from the whole network's last four weeks, the weekly rhythm from all its weeks, and the
 airport's share of the traffic from its own history, with recent days counting most.
 """
 
@@ -14,7 +14,6 @@ from flightmart.reports.airports import airport_days
 from flightmart.workspace import checkpoint_and_measure
 
 _LEVEL_DAYS = 28
-_RHYTHM_WEEKS = 52
 _SHARE_HALF_LIFE_DAYS = 56
 
 
@@ -39,7 +38,7 @@ def forecast_traffic(history: DataFrame, first_day: date, days: int) -> DataFram
 
 def _weekday_factors(aged: DataFrame, span: int) -> list[float]:
     """Each weekday's traffic relative to the average day, from Monday, over whole weeks only."""
-    whole_weeks = aged.where(f"age <= {7 * min(span // 7, _RHYTHM_WEEKS)}")
+    whole_weeks = aged.where(f"age <= {span - span % 7}")
     flights = dict(whole_weeks.groupBy(F.weekday("flight_day")).agg(F.sum("flights")).collect())
     return [7 * flights.get(weekday, 0) / sum(flights.values()) if flights else 1.0 for weekday in range(7)]
 

@@ -37,11 +37,9 @@ _HASHED_FEATURES = 2**16
 # The ridge penalty in total, not per row: it holds back rare categories and fades as evidence accumulates.
 _PENALTY = 20.0
 
-# Further passes only refine the rarest categories, and no longer change the accuracy on held-out days.
-_MAX_PASSES = 20
-
-# An overrun beyond this is a diversion or a typing error, and counts only this much in training.
-_OUTLIER_MINUTES = 120
+# A fit ends when its loss stops falling. One that takes this many passes has gone wrong, and is an error.
+_TOLERANCE = 1e-4
+PASS_LIMIT = 2000
 
 
 def split_by_day(flights: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +67,10 @@ def _fit(
         inputCols=list(features), categoricalCols=list(features), numFeatures=_HASHED_FEATURES, outputCol="features"
     )
     learner.setParams(weightCol="flights", regParam=_PENALTY / measured["flights"], standardization=False)
-    learner.setParams(tol=1e-4, maxIter=_MAX_PASSES)
-    return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
+    fitted = learner.setParams(tol=_TOLERANCE, maxIter=PASS_LIMIT).fit(hasher.transform(cells))
+    if fitted.summary.totalIterations >= PASS_LIMIT:
+        raise RuntimeError(f"the regression has not converged after {PASS_LIMIT} passes")
+    return PipelineModel([hasher, fitted])
 
 
 def train_major_delay(flights: DataFrame) -> PipelineModel | None:
@@ -92,12 +92,15 @@ def score_major_delay(model: PipelineModel | None, flights: DataFrame) -> DataFr
 
 
 def train_flight_duration(flights: DataFrame) -> PipelineModel | None:
-    """Fit a ridge regression for the minutes by which a flight outlasts its plan. There is no model without flights."""
-    overrun = f"greatest(-{_OUTLIER_MINUTES}, least({_OUTLIER_MINUTES}, ActualElapsedTime - CRSElapsedTime))"
+    """Fit a ridge regression for the minutes by which a flight outlasts its plan.
+
+    An infinite time has no overrun to learn from. There is no model without any other flight.
+    """
+    overrun = F.col("ActualElapsedTime") - F.col("CRSElapsedTime")
     cells = (
-        _with_features(flights)
+        _with_features(flights.where(F.abs(overrun) < math.inf))
         .groupBy(*_DURATION_FEATURES)
-        .agg(F.count("*").alias("flights"), F.expr(f"avg({overrun}) AS label"))
+        .agg(F.count("*").alias("flights"), F.avg(overrun).alias("label"))
     )
     return _fit(LinearRegression(solver="l-bfgs"), cells, _DURATION_FEATURES)
 

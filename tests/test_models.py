@@ -70,6 +70,36 @@ def test_one_flight_is_enough_to_score_unseen_ones(spark):
     assert values(durations, "predicted_minutes") == [80, 0]
 
 
+@pytest.mark.parametrize("train", [schedule.train_major_delay, schedule.train_flight_duration])
+def test_a_fit_ends_on_its_tolerance_or_fails(spark, awkward_dir, monkeypatch, train):
+    training, _ = schedule.split_by_day(load_cleaned(spark, awkward_dir))
+    assert 2 < train(training).stages[-1].summary.totalIterations < schedule.PASS_LIMIT
+    monkeypatch.setattr(schedule, "PASS_LIMIT", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        train(training)
+
+
+def test_a_long_overrun_counts_in_full_and_an_infinite_one_not_at_all(spark):
+    training = cleaned_frame(spark, flight(ActualElapsedTime=590), flight(ActualElapsedTime=math.inf))
+    scored = schedule.score_flight_duration(schedule.train_flight_duration(training), training)
+    assert values(scored, "predicted_minutes") == [590, 590]
+
+
+def test_an_airport_with_endless_delay_keeps_its_row(spark):
+    endless = flight(CarrierDelay=math.inf, NASDelay=math.inf, WeatherDelay=9)
+    huge = flight(OriginAirportID=2, CarrierDelay=1e308, WeatherDelay=1e308)
+    mixes = clustering.cause_mix(cleaned_frame(spark, endless, huge))
+    assert sorted(map(tuple, mixes.collect())) == [(1, 0.5, 0, 0.5, 0, 0), (2, 0.5, 0.5, 0, 0, 0)]
+
+
+def test_the_weekly_rhythm_is_learned_from_all_whole_weeks(spark):
+    monday = date(2020, 1, 6)
+    ages = spark.sql("SELECT explode(array(6, 700)) AS days")
+    history = ages.selectExpr("1 AS airport_id", f"DATE '{monday}' - days AS flight_day", "28 AS flights")
+    expected = forecast.forecast_traffic(history, monday, 2).orderBy("flight_day")
+    assert values(expected, "forecast_flights") == [3.5, 3.5]
+
+
 def test_a_single_day_leaves_nothing_to_train_on(spark):
     training, test = schedule.split_by_day(cleaned_frame(spark, flight()))
     assert values(schedule.score_major_delay(schedule.train_major_delay(training), test), "probability") == [None]
