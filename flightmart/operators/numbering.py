@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import join_nulls_equal
 from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 BLOCK_BITS = 12
@@ -88,3 +89,19 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, a
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=after + 1)
     first_of_partition = f"array({', '.join(f'{first}L' for first in firsts)})[int(shiftright({name}, {_ROW_BITS}))]"
     return ranged.withColumn(name, F.expr(f"{first_of_partition} + ({name} & {2**_ROW_BITS - 1})"))
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Add the sums of ``amount`` over a row's ``group``: ``reached`` up to the row and its ties, and ``total``.
+
+    Rows are cut into slices of about equal size, however their values are spread, so a large group is summed by
+    many tasks. Spark samples the cuts anew on every run, which is why the slices are checkpointed.
+    """
+    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    in_group, own = Window.partitionBy(*group), F.sum(amount)
+    slices = sliced.groupBy(*group, "_slice").agg(
+        (F.sum(own).over(in_group.orderBy("_slice")) - own).alias("_before"), F.sum(own).over(in_group).alias("total")
+    )
+    reached = F.col("_before") + own.over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    joined = join_nulls_equal(sliced, slices, [*group, "_slice"])
+    return joined.withColumn("reached", reached).drop("_slice", "_before")

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.numbering import running_total
+
 
 def nearest_rank_percentiles(
     histogram: DataFrame,
@@ -16,18 +18,11 @@ def nearest_rank_percentiles(
 ) -> DataFrame:
     """Per group, the values at the positions ``ceil(percent * n / 100)``, beside the aggregates in ``also``.
 
-    ``histogram`` has one row per group and distinct ``value``, with its frequency in ``count``. A group's work
-    therefore depends on how many different values it has, not on how many rows it stands for.
+    ``histogram`` has one row per group and distinct ``value``, with its frequency in ``count``. No task holds a whole
+    group, even if all its values differ.
     """
-    whole = Window.partitionBy(*group).orderBy(value)
-    ranked = histogram.withColumns(
-        {
-            "_reached": F.sum(count).over(whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_total": F.sum(count).over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
     picks = [
-        F.expr(f"min(CASE WHEN _reached * 100 >= _total * {percent} THEN {value} END) AS {name}")
+        F.expr(f"min(CASE WHEN reached * 100 >= total * {percent} THEN {value} END) AS {name}")
         for name, percent in percents.items()
     ]
-    return ranked.groupBy(*group).agg(F.sum(count).alias(count), *picks, *also)
+    return running_total(histogram, group, [value], count).groupBy(*group).agg(F.sum(count).alias(count), *picks, *also)

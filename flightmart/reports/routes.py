@@ -27,10 +27,7 @@ def worst_routes_per_airline(flights: DataFrame, top: int = 10, min_flights: int
 
 
 def route_time_percentiles(flights: DataFrame) -> DataFrame:
-    """Exact percentiles of each route's actual time, beside its planned time and how often that is kept.
-
-    Times are recorded in whole minutes, so even the busiest route shrinks to a histogram of a few hundred rows.
-    """
+    """Exact percentiles of each route's actual time, beside its planned time and how often that is kept."""
     histogram = (
         timed(flights)
         .groupBy("Origin", "Dest", "ActualElapsedTime")
