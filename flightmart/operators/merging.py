@@ -1,4 +1,4 @@
-"""Repeatable changes to a versioned table. Each reads and rewrites only the days that the change touches."""
+"""Repeatable changes to a versioned table. Each reads only the days that it touches, and writes what it changes."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,27 +7,25 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.latest import latest_per_key
+from flightmart.sources.patched import PatchedTable
 from flightmart.sources.versioned import VersionedTable
 from flightmart.workspace import checkpoint
 
 
-def upsert_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+def upsert_latest(table: PatchedTable, rows: DataFrame, order: Sequence[str]) -> None:
     """Merge ``rows`` into a table that holds each key's greatest row by ``order``.
 
-    The key includes the day and has no nulls. Stored rows only meet the keys and stamps of the new ones, so they are
-    neither shuffled nor ranked as long as those are few enough to broadcast.
+    Keys have no nulls, and neither have the stamps of new rows. Only the keys and stamps of stored rows are read,
+    and they are not shuffled as long as those of the new rows are few enough to broadcast.
     """
-    latest = latest_per_key(rows, key, order)
-    if not table.exists():
-        table.overwrite(latest)
-        return
-    stamp = F.struct(*order)
-    offers = checkpoint(rows.groupBy(*key).agg(F.max(stamp).alias("_offered")))
-    if days := table.days_of(offers):
-        stored = table.read(days).join(broadcast_if_small(offers), list(key), "left")
-        is_up_to_date = stamp >= F.col("_offered")
-        kept = stored.where(F.isnull("_offered") | is_up_to_date).drop("_offered")
-        table.replace_days(kept.unionByName(latest.join(stored.where(is_up_to_date), list(key), "left_anti")), days)
+    latest = latest_per_key(rows, table.key, order)
+    if table.exists():
+        stamp = F.struct(*order)
+        offers = checkpoint(rows.groupBy(*table.key).agg(F.max(stamp).alias("_offered")))
+        stamped = table.read(table.days_of(offers)).where(F.isnotnull(order[0]))
+        up_to_date = stamped.join(broadcast_if_small(offers), table.key).where(stamp >= F.col("_offered"))
+        latest = latest.join(up_to_date, table.key, "left_anti")
+    table.merge(latest)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:
@@ -39,7 +37,7 @@ def append_unseen(table: VersionedTable, rows: DataFrame, key: Sequence[str]) ->
 
 
 def refresh_groups(
-    summary: VersionedTable,
+    summary: PatchedTable,
     detail: VersionedTable,
     changes: DataFrame,
     group: Mapping[str, str],
@@ -54,6 +52,4 @@ def refresh_groups(
     groups = checkpoint(changes.select(*group.values()).distinct())
     days, touched = detail.days_of(groups), broadcast_if_small(groups)
     rows = summarise(join_nulls_equal(detail.read(days), touched, list(group.values()), "left_semi"))
-    if summary.exists():
-        rows = join_nulls_equal(summary.read(days), touched.toDF(*group), list(group), "left_anti").unionByName(rows)
-    summary.replace_days(rows, days)
+    summary.merge(rows, stale=groups.toDF(*group))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightmart.functions.sql_text import sql_name
 from flightmart.sources import filesystem
 from flightmart.sources.tables import empty_table, require_same_columns
 
@@ -37,6 +38,7 @@ class _Folder:
     size: int
     days: list[str]
     replaced_days: list[str]
+    last_id: int = 0
 
     def without(self, days: set[str]) -> "_Folder":
         replaced = days.intersection(self.days)
@@ -54,12 +56,14 @@ class VersionedTable:
     """A table at ``path`` that can be read and replaced day by day, by the date in ``day_column``.
 
     Days are named as yyyy-MM-dd. Rows without a date, and all rows if there is no such column, are ``UNDATED``.
+    The greatest value of a rising ``id_column`` is recorded with every write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None, id_column: str | None = None):
         self.spark = spark
         self.path = path
         self.day_column = day_column
+        self.id_column = id_column
         self._known_versions = 0
 
     def version(self) -> int:
@@ -78,6 +82,14 @@ class VersionedTable:
         """Whether any version has been written."""
         return self.version() > 0
 
+    def last_id(self) -> int:
+        """The greatest id in the table, or 0. No row is read."""
+        return max((folder.last_id for folder in self._load().folders), default=0) if self.exists() else 0
+
+    def days_from(self, first_day: str) -> set[str]:
+        """The stored days that are not before ``first_day``. No row is read."""
+        return {day for folder in self._load().folders for day in folder.days if day >= first_day} - {UNDATED}
+
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days on which ``rows`` fall. The calendar bounds their number."""
         if self.day_column is None:
@@ -105,12 +117,13 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Overwriting a table with its own rows compacts it."""
-        self._commit(rows, replace(self._latest(rows), schema=_schema_of(rows), folders=[]))
+        self._commit(self._by_day(rows), replace(self._latest(rows), schema=_schema_of(rows), folders=[]))
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Put ``rows`` in place of everything stored for ``days``. They may be computed from this table."""
         stored = self._latest(rows)
-        self._commit(rows, replace(stored, folders=[folder.without(set(days)) for folder in stored.folders]))
+        folders = [folder.without(set(days)) for folder in stored.folders]
+        self._commit(self._by_day(rows), replace(stored, folders=folders))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A stream passes its rising ``batch_id``, so that a replayed batch is not added again."""
@@ -120,6 +133,20 @@ class VersionedTable:
         elif stored.last_batch_id is None or batch_id > stored.last_batch_id:
             self._commit(rows, replace(stored, last_batch_id=batch_id))
 
+    def add_columns(self, columns: StructType) -> None:
+        """Widen an existing table by those ``columns`` that it lacks. They are null in the stored rows, which stay."""
+        if self.exists():
+            stored = self.read().schema
+            if new := [column for column in columns if column.name not in stored.names]:
+                no_rows = empty_table(self.spark, StructType([*stored, *new]))
+                self._commit(no_rows, replace(self._load(), schema=_schema_of(no_rows)))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Give each file a narrow span of days, and a large day several files."""
+        # A sum of doubles can differ when a task is repeated, and must not send its row elsewhere.
+        exact = [sql_name(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
+        return rows.repartitionByRange(self.day_column, F.xxhash64(*exact)) if self.day_column else rows
+
     def _commit(self, rows: DataFrame, base: _Version) -> None:
         """Publish, as the next version, ``base`` together with a new folder of ``rows``."""
         require_same_columns(rows, StructType.fromJson(base.schema), self.path)
@@ -132,15 +159,16 @@ class VersionedTable:
         small = [folder for folder in folders if folder.size < SMALL_FOLDER_BYTES]
         if len(small) > MAX_SMALL_FOLDERS:
             large = [folder for folder in folders if folder.size >= SMALL_FOLDER_BYTES]
-            self._commit(self._read_folders(small, base.schema), replace(base, folders=large))
+            self._commit(self._by_day(self._read_folders(small, base.schema)), replace(base, folders=large))
 
     def _write_folder(self, rows: DataFrame) -> _Folder:
         name = f"w{uuid.uuid4().hex}"
         path = self._data_folder(name)
         # Sorted files let Parquet's statistics skip the days that a reader does not ask for.
         (rows.sortWithinPartitions(self.day_column) if self.day_column else rows).write.parquet(path)
-        days = self.days_of(self.spark.read.schema(rows.schema).parquet(path))
-        return _Folder(name, filesystem.size(self.spark, path), sorted(days), replaced_days=[])
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        last_id = self.id_column and written.agg(F.max(self.id_column)).first()[0]
+        return _Folder(name, filesystem.size(self.spark, path), sorted(self.days_of(written)), [], last_id or 0)
 
     def _read_folders(self, folders: Sequence[_Folder], schema: dict) -> DataFrame:
         if not folders:

@@ -1,10 +1,12 @@
 """What all streamed tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmart.sources.patched import PatchedTable
 from flightmart.sources.tables import empty_table
 from flightmart.sources.versioned import VersionedTable
 
@@ -18,10 +20,14 @@ class LiveTable(ABC):
     # The date column by which micro-batches find their part of the table, if it has one.
     day_column: str | None = None
 
+    # The columns that identify a row, the day among them, if rows change after they are written.
+    key: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", self.day_column)
+        place = (spark, f"{folder}/table", self.day_column)
+        self.table = PatchedTable(*place, self.key) if self.key else VersionedTable(*place)
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:

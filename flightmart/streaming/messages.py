@@ -32,9 +32,10 @@ class FlightStatus(LiveTable):
     """The latest reported status of every flight. An older message never overwrites a newer one."""
 
     day_column = "FlightDate"
+    key = FLIGHT_KEY
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         reports = keyed_records(batch).selectExpr(
             *FLIGHT_KEY, "message_id", "sent_at", "DestAirportID", "DepDelayMinutes", "ArrDelayMinutes", _STATUS
         )
-        upsert_latest(self.table, reports, FLIGHT_KEY, MESSAGE_ORDER)
+        upsert_latest(self.table, reports, MESSAGE_ORDER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.calendar import parse_day, utc_day, utc_hour
 from flightmart.functions.delays import is_severe_delay
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.latest import latest_per_key
 from flightmart.operators.merging import refresh_groups
 from flightmart.reports.standard import flight_counts, with_cancelled_share, with_traffic_share
@@ -17,9 +18,12 @@ from flightmart.streaming.live_table import SENT_DAY, LiveTable
 from flightmart.warehouse.cleaning import DEFAULT_RULES
 from flightmart.warehouse.corrections import airport_day_entries, current_airport_days, keyed_records
 from flightmart.warehouse.facts import AIRPORT_DAY
+from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 LATE_AFTER_DAYS = 2
 
+_LONGEST_LULL = "INTERVAL 1 HOUR"
+
 
 class LiveSummary(LiveTable):
     """Appends what it needs of each message to a log, and recomputes from there the groups that a batch touches.
@@ -31,6 +35,7 @@ class LiveSummary(LiveTable):
     group: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.key = tuple(self.group)
         super().__init__(spark, folder)
         self.log = VersionedTable(spark, f"{folder}/log", self.group[self.day_column])
 
@@ -48,24 +53,6 @@ class LiveSummary(LiveTable):
         refresh_groups(self.table, self.log, entries, self.group, self.summarise)
 
 
-class LiveReport(LiveTable):
-    """A result that spans all days. It is rebuilt after each batch from a summary, never from the messages."""
-
-    summary_kind: type[LiveSummary]
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.summary = self.summary_kind(spark, f"{folder}/summary")
-
-    @abstractmethod
-    def report(self, summary: DataFrame) -> DataFrame:
-        """The report on the whole summary."""
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.update(batch, batch_id)
-        self.table.overwrite(self.report(self.summary.read()))
-
-
 class AirportDays(LiveSummary):
     """The airport-day measures, over each flight's latest message if that is clean."""
 
@@ -92,17 +79,20 @@ class AirlineDays(LiveSummary):
         return latest_per_key(entries, FLIGHT_KEY, MESSAGE_ORDER).groupBy(*self.group).agg(*flight_counts())
 
 
-class AirlineReport(LiveReport):
-    """Every carrier's traffic share and cancellation percentage."""
+class AirlineReport(LiveTable):
+    """Every carrier's traffic share and cancellation percentage, rebuilt after each batch from its daily totals."""
 
-    summary_kind = AirlineDays
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.days = AirlineDays(spark, f"{folder}/summary")
 
-    def report(self, summary: DataFrame) -> DataFrame:
-        airlines = summary.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(
-            F.sum("total_vuelos").alias("total_vuelos"), F.sum("vuelos_cancelados").alias("vuelos_cancelados")
-        )
-        return with_cancelled_share(with_traffic_share(airlines)).select(
-            "aerolinea", "total_vuelos", "porcentaje", "vuelos_cancelados", "porcentaje_cancelado"
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.days.update(batch, batch_id)
+        by_airline = self.days.read().groupBy(F.col("Reporting_Airline").alias("aerolinea"))
+        airlines = by_airline.agg(*(F.sum(name).alias(name) for name in ("total_vuelos", "vuelos_cancelados")))
+        report = with_cancelled_share(with_traffic_share(airlines))
+        self.table.overwrite(
+            report.select("aerolinea", "total_vuelos", "porcentaje", "vuelos_cancelados", "porcentaje_cancelado")
         )
 
 
@@ -160,27 +150,54 @@ class SevereDelayHours(LiveSummary):
         )
 
 
-class SevereDelayBursts(LiveReport):
+class SevereDelayBursts(LiveTable):
     """Runs of severe delay reports at an airport, each sent at most an hour after the one before.
 
-    Messages of one clock hour always share a burst, so only hourly totals are chained. A busy airport's bursts
-    thus cost one row per hour, and a late message that bridges two of them merges them on the next refresh.
+    Messages of one clock hour always share a burst, so only hourly totals are chained. A batch chains them again
+    only for its own airports, from the first burst that it can reach. A late message that bridges two merges them.
     """
 
-    summary_kind = SevereDelayHours
+    day_column = SENT_DAY
+    key = (SENT_DAY, "airport_id", "first_sent_at")
 
-    def report(self, summary: DataFrame) -> DataFrame:
-        by_hour = Window.partitionBy("airport_id").orderBy("hour_start")
-        after_lull = F.col("first_sent_at") > F.lag("last_sent_at").over(by_hour) + F.expr("INTERVAL 1 HOUR")
-        return (
-            summary.withColumn("after_lull", after_lull)
-            .withColumn("burst", F.count_if("after_lull").over(by_hour))
-            .groupBy("airport_id", "burst")
-            .agg(
-                F.min("first_sent_at").alias("first_sent_at"),
-                F.max("last_sent_at").alias("last_sent_at"),
-                F.sum("messages").alias("messages"),
-                F.max("max_delay").alias("max_delay"),
-            )
-            .drop("burst")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.hours = SevereDelayHours(spark, f"{folder}/summary")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.hours.update(batch, batch_id)
+        if not self.table.exists():
+            self.table.overwrite(chain_bursts(self.hours.read()))
+            return
+        reports = self.hours.log_entries(batch).selectExpr("airport_id", "sent_at AS since")
+        stale = checkpoint(_ending_from(self.table, reports.withColumn("since", F.expr(f"since - {_LONGEST_LULL}"))))
+        hours = _ending_from(self.hours.table, reports.union(stale.select("airport_id", "first_sent_at")))
+        self.table.merge(chain_bursts(hours), stale)
+
+
+def _ending_from(table: VersionedTable, moments: DataFrame) -> DataFrame:
+    """The hours or bursts of the airports in ``moments`` that do not end before their airport's earliest ``since``."""
+    earliest, measured = checkpoint_and_measure(
+        moments.groupBy("airport_id").agg(F.min("since").alias("since")), day=F.min(utc_day("since")).cast("string")
+    )
+    recent = table.read(table.days_from(measured["day"]) if measured["day"] else ())
+    return recent.join(broadcast_if_small(earliest), "airport_id").where("last_sent_at >= since")
+
+
+def chain_bursts(hours: DataFrame) -> DataFrame:
+    """Join each airport's hourly totals into bursts, which are filed under the day on which they end."""
+    by_hour = Window.partitionBy("airport_id").orderBy("hour_start")
+    after_lull = F.col("first_sent_at") > F.lag("last_sent_at").over(by_hour) + F.expr(_LONGEST_LULL)
+    return (
+        hours.withColumn("after_lull", after_lull)
+        .withColumn("burst", F.count_if("after_lull").over(by_hour))
+        .groupBy("airport_id", "burst")
+        .agg(
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+            F.sum("messages").alias("messages"),
+            F.max("max_delay").alias("max_delay"),
         )
+        .drop("burst")
+        .withColumn(SENT_DAY, utc_day("last_sent_at"))
+    )

@@ -12,6 +12,7 @@ from flightmart.functions.fingerprints import FINGERPRINT, fingerprint
 from flightmart.operators.latest import latest_per_key
 from flightmart.operators.merging import append_unseen, refresh_groups, upsert_latest
 from flightmart.schema import CLEANED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_ORDER
+from flightmart.sources.patched import PatchedTable
 from flightmart.sources.versioned import VersionedTable
 from flightmart.warehouse.cleaning import DEFAULT_RULES, clean_flights, nan_to_null
 from flightmart.warehouse.facts import AIRPORT_DAY, AIRPORT_DAY_INPUTS, airport_day_measures
@@ -42,7 +43,7 @@ class CurrentFlights:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.latest = VersionedTable(spark, f"{folder}/current_flights", "FlightDate")
+        self.latest = PatchedTable(spark, f"{folder}/current_flights", "FlightDate", FLIGHT_KEY)
         self.unkeyed = VersionedTable(spark, f"{folder}/unkeyed_records")
 
     def exists(self) -> bool:
@@ -64,7 +65,7 @@ class CurrentFlights:
         unkeyed = feed.where(~has_flight_key()).selectExpr("*", _NOT_IN_THE_FILE)
         run_together(
             self.spark,
-            lambda: upsert_latest(self.latest, keyed_records(feed), FLIGHT_KEY, MESSAGE_ORDER),
+            lambda: upsert_latest(self.latest, keyed_records(feed), MESSAGE_ORDER),
             lambda: append_unseen(self.unkeyed, unkeyed, ["message_id"]),
         )
 
@@ -92,7 +93,7 @@ class CurrentAirportDays:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.log = VersionedTable(spark, f"{folder}/airport_day_log", "FlightDate")
-        self.fact = VersionedTable(spark, f"{folder}/current_airport_days", "ID_Tiempo")
+        self.fact = PatchedTable(spark, f"{folder}/current_airport_days", "ID_Tiempo", list(AIRPORT_DAY))
 
     def exists(self) -> bool:
         """Whether a first load has finished."""

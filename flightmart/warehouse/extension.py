@@ -17,10 +17,6 @@ _FLIGHT_NUMBER = "Flight_Number_Reporting_Airline AS Numero_Vuelo"
 _STORED_FLIGHT_KEY = ("FechaVuelo", "ID_Aerolinea", "Numero_Vuelo", "ID_Aeropuerto_Origen")
 
 
-def _last_key(table: VersionedTable, key: str) -> int:
-    return table.read().agg(F.max(key)).first()[0] or 0
-
-
 class FlightFact:
     """``fact_vuelos``, stored below ``folder``.
 
@@ -29,7 +25,7 @@ class FlightFact:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/growing_fact_vuelos", "FechaVuelo")
+        self.table = VersionedTable(spark, f"{folder}/growing_fact_vuelos", "FechaVuelo", "ID_Vuelo")
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
@@ -47,7 +43,7 @@ class FlightFact:
         days = self.table.days_of(keyed_records(feed).selectExpr("FlightDate AS FechaVuelo"))
         known = self.table.read(days).select(*_STORED_FLIGHT_KEY).toDF(*FLIGHT_KEY).distinct()
 
-        last_id = _last_key(self.table, "ID_Vuelo")
+        last_id = self.table.last_id()
         new = number_in_order(reported.join(known, list(FLIGHT_KEY), "left_anti"), MESSAGE_ORDER, "ID_Vuelo", last_id)
         self.table.append(as_flight_fact(new, _FLIGHT_NUMBER))
         return self.read().where(F.col("ID_Vuelo") > last_id)
@@ -61,7 +57,7 @@ class AirportDimension:
     """The members of ``dim_aeropuerto``, stored below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/growing_dim_aeropuerto")
+        self.table = VersionedTable(spark, f"{folder}/growing_dim_aeropuerto", id_column="ID_Aeropuerto")
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
@@ -80,7 +76,7 @@ class AirportDimension:
             .agg(F.min(F.struct(*MESSAGE_ORDER)).alias("first_seen"))
         )
         unseen = join_nulls_equal(mentioned, self.table.read(), list(AIRPORT_ATTRIBUTES), "left_anti")
-        new = number_in_order(unseen, ["first_seen"], "ID_Aeropuerto", _last_key(self.table, "ID_Aeropuerto"))
+        new = number_in_order(unseen, ["first_seen"], "ID_Aeropuerto", self.table.last_id())
         self.table.append(new.drop("first_seen").withColumn("is_new", F.lit(True)))
 
     def read(self) -> DataFrame:

@@ -10,11 +10,11 @@ from flightmart.definitions import definition
 from flightmart.sources import filesystem
 from flightmart.sources.deliveries import stream_lines
 from flightmart.sources.tables import flight_feed_stream
-from flightmart.streaming import jobs
+from flightmart.streaming import jobs, summaries
 from flightmart.streaming.landing import LandedFlights
 from flightmart.streaming.messages import CleanMessages, FlightStatus
-from flightmart.streaming.summaries import AirlineReport, AirportDays, FeedHealth, SevereDelayBursts
-from tests.builders import flight, message, values, write_csv, write_table
+from flightmart.streaming.summaries import AirlineReport, AirportDays, FeedHealth, SevereDelayBursts, chain_bursts
+from tests.builders import feed_frame, flight, message, values, write_csv, write_table
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stop_at
 
@@ -51,6 +51,24 @@ def test_a_late_message_merges_two_bursts(spark, tmp_path):
     assert bursts_after(60, 0) == [3, 1]
 
 
+def test_a_batch_chains_only_the_bursts_that_it_can_reach(spark, tmp_path, monkeypatch):
+    def reports(*pairs):
+        late = (message(minute, minute, OriginAirportID=airport, DepDelayMinutes=61) for airport, minute in pairs)
+        return feed_frame(spark, *late)
+
+    def watched(hours):
+        chained.extend(values(hours, "airport_id", "messages"))
+        return chain_bursts(hours)
+
+    bursts, chained = SevereDelayBursts(spark, str(tmp_path)), []
+    bursts.update(reports((1, 0), (1, 1400), (1, 1401), (1, 1450), (2, 1460)), 0)
+    monkeypatch.setattr(summaries, "chain_bursts", watched)
+    bursts.update(reports((1, 1510)), 1)
+
+    assert sorted(chained) == [(1, 1), (1, 1), (1, 2)]
+    assert sorted(values(bursts.read(), "airport_id", "messages")) == [(1, 1), (1, 4), (2, 1)]
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
