@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions. All are Spark's own, except for the three Arrow UDFs that read CSV fields."""

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds one schema to all files by position, repairs broken quoting and reads ``1.0`` in an
 integer column as null, all without a word. Deliveries need the opposite: every line is either read exactly or
-reported. These are the library's only UDFs. They run Arrow kernels over whole batches, never Python over rows,
+reported. These UDFs run Arrow kernels over whole batches, never Python over rows,
 and are over twice as fast as the same rules written with Spark's regular expressions and array functions.
 """
 
@@ -33,6 +33,10 @@ _FIELD = r'(?:(?:"[^"]*")+|[^",][^,]*|)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*\z"
 _INTEGER_TYPES = {"tinyint": pa.int8(), "smallint": pa.int16(), "int": pa.int32()}
 
+# A fraction only turns into a whole double if it is tiny, or has more significant digits than any of these integers.
+_NOT_ZERO = r"\A[^eE]*[1-9]"
+_TOO_MANY_DIGITS = rf"{_NOT_ZERO}[0-9.]{{12,}}[1-9]"
+
 
 def field_texts(line: Column | str) -> Column:
     """The unquoted fields of a line, as an array."""
@@ -107,9 +111,11 @@ def _values(texts: pa.Array) -> dict[str, pa.Array]:
         "string": pc.if_else(_is_missing(texts), None, texts),
         "double": pc.if_else(pc.is_finite(numbers), numbers, None),
     }
+    vanished = pc.and_(pc.equal(numbers, 0), pc.match_substring_regex(texts, _NOT_ZERO))
+    exact = pc.if_else(pc.or_(vanished, pc.match_substring_regex(texts, _TOO_MANY_DIGITS)), None, numbers)
     for kind, arrow_type in _INTEGER_TYPES.items():
-        truncated = numbers.cast(arrow_type, safe=False)
-        values[kind] = pc.if_else(pc.equal(truncated, numbers), truncated, None)
+        truncated = exact.cast(arrow_type, safe=False)
+        values[kind] = pc.if_else(pc.equal(truncated, exact), truncated, None)
     return values
 
 

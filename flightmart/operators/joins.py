@@ -17,7 +17,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     join is a sort-merge join, whose skewed partitions Spark splits.
     """
     ((size,),) = rows.agg(F.sum(_row_bytes(rows))).collect()
-    return rows.hint("broadcast" if (size or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    return broadcast_if_within(rows, size or 0)
+
+
+def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for rows that are already known to take ``size`` bytes at most."""
+    return rows.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -6,17 +6,49 @@ tasks as it has splits.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.csv_fields import field_texts, typed_record
 from flightmart.functions.sql_text import text_array
-from flightmart.operators.joins import broadcast_if_small
+from flightmart.operators.joins import broadcast_if_within
 from flightmart.schema import ALWAYS_FILLED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_TYPES, INDEX_HEADERS
-from flightmart.workspace import checkpoint
+from flightmart.workspace import checkpoint_and_measure
 
 ENCODING = "ISO-8859-1"
+MAX_EXTRA_COLUMNS = 1000
+
+# Upper bounds on the memory for a file's three numbers, and for one column of a layout.
+_FILE_BYTES = 32
+_COLUMN_BYTES = 48
+
+
+@dataclass(frozen=True)
+class Headers:
+    """The described headers of some ``files``, their number, that of different ones, and all their extra columns."""
+
+    files: DataFrame
+    n_files: int
+    n_layouts: int
+    extra_names: list[str]
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Headers":
+        """Describe the ``header_line`` of each file, which has a unique bigint ``file_key`` and a ``file_id``.
+
+        A first line that names no flight column is probably a record, so its values do not count as extra columns.
+        """
+        named = f"if(size(missing_columns) < {len(FLIGHT_COLUMNS)}, extra_columns, NULL)"
+        names = f"slice(sort_array(array_distinct(flatten(collect_set({named})))), 1, {MAX_EXTRA_COLUMNS + 1})"
+        described, measured = checkpoint_and_measure(
+            describe_headers(files.withColumn("layout", F.xxhash64("header_line"))),
+            n_files=F.count("*"),
+            n_layouts=F.size(F.collect_set("layout")),
+            extra_names=F.expr(names),
+        )
+        return cls(described, **measured)
 
 
 def describe_headers(files: DataFrame) -> DataFrame:
@@ -36,8 +68,8 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return files.withColumn("header_names", field_texts("header_line")).drop("header_line").withColumns(descriptions)
 
 
-def parse_records(lines: DataFrame, headers: DataFrame, file: str, extras: Mapping[str, str]) -> DataFrame:
-    """Parse the ``record_text`` of each line by the described header that has the same value in the column ``file``.
+def parse_records(lines: DataFrame, headers: Headers, extras: Mapping[str, str]) -> DataFrame:
+    """Parse the ``record_text`` of each line by the header of its ``file_key``, and add that file's ``file_id``.
 
     Adds the typed flight columns, and for a bad record its ``reason`` and leftmost ``bad_column``. ``extras`` maps
     further text columns to the header names that they are read from. A value that does not fit its type never passes
@@ -45,15 +77,21 @@ def parse_records(lines: DataFrame, headers: DataFrame, file: str, extras: Mappi
     """
     wanted = text_array([*FLIGHT_COLUMNS, *extras.values()])
     positions = F.transform(wanted, lambda name: F.array_position("header_names", name).cast("int") - 1)
-    layouts = broadcast_if_small(headers.withColumns({"positions": positions, "width": F.size("header_names")}))
-
+    layouts = headers.files.select(
+        "layout", positions.alias("positions"), F.size("header_names").alias("width"), "missing_columns"
+    )
+    # Millions of files share a few layouts, so both tables stay small enough to broadcast and no line is shuffled.
+    files = broadcast_if_within(headers.files.select("file_key", "file_id", "layout"), headers.n_files * _FILE_BYTES)
     types = FLIGHT_TYPES | dict.fromkeys(extras, "string")
+    layouts = broadcast_if_within(layouts.distinct(), headers.n_layouts * len(types) * _COLUMN_BYTES)
+
     record = typed_record("record_text", "width", "positions", types, ALWAYS_FILLED_COLUMNS)
-    return lines.join(layouts, file).withColumn("record", record).select("*", "record.*").drop("record")
+    laid_out = lines.join(files, "file_key").join(layouts, "layout")
+    return laid_out.withColumn("record", record).select("*", "record.*").drop("record")
 
 
 def parse_archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse archived ``line_bytes`` by the registered header of their file. Lines of unlisted files are skipped."""
-    headers = checkpoint(describe_headers(files.select("file_id", "header_line")))
+    headers = Headers.of(files.selectExpr("file_id AS file_key", "file_id", "header_line"))
     decoded = lines.withColumn("record_text", F.decode("line_bytes", ENCODING)).drop("line_bytes")
-    return parse_records(decoded, headers, "file_id", extras={})
+    return parse_records(decoded.withColumnRenamed("file_id", "file_key"), headers, extras={})

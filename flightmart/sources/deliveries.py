@@ -2,10 +2,12 @@
 
 A numbered delivery lies in a subfolder ``file_id=<number>`` and may come in several parts. Any other file is a
 delivery by itself and gets its ``file_id`` from a hash of its path. File order is by delivery number, with
-unnumbered files last, and then by path.
+unnumbered files last, and then by path. As everywhere in Spark, a name that starts with ``_`` or ``.`` hides a file,
+which lets a sender finish it before giving it its real name.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_in_order
 from flightmart.schema import FLIGHT_COLUMNS
-from flightmart.sources.csv_records import ENCODING, describe_headers, parse_records
+from flightmart.sources.csv_records import ENCODING, MAX_EXTRA_COLUMNS, Headers, parse_records
 from flightmart.sources.tables import ANY_FILE_AGE, store
 from flightmart.workspace import checkpoint
 
@@ -22,6 +24,8 @@ QUARANTINE_COLUMNS = ("file_id", "path", "line_number", "reason", "bad_column",
 
 _READ_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _DELIVERY_NUMBER = r"try_cast(regexp_extract(path, r'.*/file_id=(-?\d+)/', 1) AS bigint)"
+_WITH_A_NUMBER = r'(?:^|,)"?\d[\d.]*"?(?:,|$)'
+_LINE_COLUMNS = ("path", "split_start", "record_text")
 
 
 class BadRecordError(ValueError):
@@ -65,9 +69,10 @@ def file_id() -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``file_id`` of every file in a landing folder. No file is opened."""
+    """The ``location`` and ``file_id`` of every file in a landing folder. No file is opened."""
     listing = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(folder)
-    return listing.selectExpr("_metadata.file_path AS path").withColumn("file_id", file_id())
+    named = listing.selectExpr("path AS location", "_metadata.file_path AS path")
+    return named.select("location", file_id().alias("file_id"))
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
@@ -75,6 +80,12 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = ENCODING) -> Da
     return _located(spark.read.options(**_READ_OPTIONS).text(folder), encoding)
 
 
+def read_listed_files(spark: SparkSession, locations: Sequence[str], encoding: str = ENCODING) -> DataFrame:
+    """Every line in some files from ``list_files``, without listing their folder again."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
+    return _located(spark.read.options(**_READ_OPTIONS).text(literal), encoding)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int, encoding: str = ENCODING) -> DataFrame:
     """Like ``read_lines``, as a stream in which every file arrives whole and once."""
     reader = spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
@@ -95,26 +106,24 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None, keep_extr
     """Parse the lines of whole files, as they come from the scan, by each file's first line.
 
     Parsing is the costly step and its result has several readers, so it is staged as Parquet in ``staging_dir``.
-    Columns that are neither flight columns nor a saved index are only read with ``keep_extras``.
+    Columns that are neither flight columns nor a saved index are only read with ``keep_extras``. Any further columns
+    of ``lines`` are passed on to the records.
     """
-    first_lines = (
-        lines.where("split_start = 0")
-        .withColumn("scan_id", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("record_text", "scan_id").alias("header_line"))
-    )
-    headers = checkpoint(describe_headers(first_lines).withColumn("file_id", file_id()))
-    extra_names = headers.select(F.explode("extra_columns")).distinct().collect() if keep_extras else []
-    extras = {f"extra_{place}": name for place, (name,) in enumerate(sorted(extra_names))}
+    headers = Headers.of(first_lines(lines).withColumns({"file_key": F.xxhash64("path"), "file_id": file_id()}))
+    if keep_extras and len(headers.extra_names) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the headers name over {MAX_EXTRA_COLUMNS} extra columns, such as {headers.extra_names[:5]}")
+    extras = {f"extra_{place}": name for place, name in enumerate(headers.extra_names) if keep_extras}
 
-    scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
-    staged = parse_records(scanned, headers, "path", extras).selectExpr(
+    scanned = lines.withColumns({"scan_id": F.monotonically_increasing_id(), "file_key": F.xxhash64("path")})
+    staged = parse_records(scanned, headers, extras).selectExpr(
         "file_id",
         "path",
         "split_start",
+        "xxhash64(file_key, split_start) AS split_key",
         "scan_id",
         *FLIGHT_COLUMNS,
         *extras,
+        *(name for name in lines.columns if name not in _LINE_COLUMNS),
         "missing_columns",
         "reason",
         "bad_column",
@@ -125,20 +134,50 @@ def parse_deliveries(lines: DataFrame, staging_dir: str | None = None, keep_extr
     return Deliveries(placed.where("line_number > 1 AND NOT is_empty"), extras)
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``path`` and ``header_line`` of each file.
+
+    A line with a number in it is hardly ever a header, so the scan keeps nothing of such lines but the earliest
+    position. Only a file that turns out to start with one is searched again.
+    """
+    firsts = checkpoint(_earliest(header_candidates(lines)))
+    unknown = firsts.where("header_line IS NULL").select("path")
+    if unknown.isEmpty():
+        return firsts
+    again = _earliest(_first_splits(lines).join(broadcast_if_small(unknown), "path"))
+    return firsts.where("header_line IS NOT NULL").unionByName(again)
+
+
+def header_candidates(lines: DataFrame) -> DataFrame:
+    """The earliest ``scan_id`` of each line without a number, and of all others as null. No line is sorted."""
+    text = F.when(~F.col("record_text").rlike(_WITH_A_NUMBER), F.col("record_text")).alias("record_text")
+    return _first_splits(lines).groupBy("path", text).agg(F.min("scan_id").alias("scan_id"))
+
+
+def _first_splits(lines: DataFrame) -> DataFrame:
+    return lines.where("split_start = 0").withColumn("scan_id", F.monotonically_increasing_id())
+
+
+def _earliest(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("path").agg(F.min_by("record_text", "scan_id").alias("header_line"))
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add each line's number in its file, and its ``src_order`` across all files, without shuffling the lines.
 
-    Scan ids are consecutive within a split, so only the splits need putting in order.
+    Scan ids are consecutive within a split, so only the splits need putting in order, and three numbers for each
+    are all that is joined to the lines.
     """
     in_file = Window.partitionBy("path").orderBy("split_start")
     splits = (
-        lines.groupBy("path", "split_start")
+        lines.groupBy("path", "split_start", "split_key")
         .agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
         .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
     )
     ordered = number_in_order(splits, [F.expr(_DELIVERY_NUMBER).asc_nulls_last(), "path", "split_start"], "split_no")
-    return lines.join(broadcast_if_small(ordered), ["path", "split_start"]).selectExpr(
-        *lines.columns,
-        "lines_before + (scan_id - first_id) + 1 AS line_number",
-        "shiftleft(split_no, 33) + (scan_id - first_id) AS src_order",
+    shifts = ordered.selectExpr(
+        "split_key", "lines_before + 1 - first_id AS line_shift", "shiftleft(split_no, 33) - first_id AS order_shift"
+    )
+    return lines.join(broadcast_if_small(shifts), "split_key").selectExpr(
+        *lines.columns, "scan_id + line_shift AS line_number", "scan_id + order_shift AS src_order"
     )

@@ -30,7 +30,9 @@ SELECT file_id, line_id, line_number, CASE WHEN position = 1 THEN record_text EN
             WHEN value IS NULL THEN CASE WHEN must_be_filled THEN 3 END
             WHEN is_double AND isfinite(number) IS NOT TRUE THEN 2
             WHEN integer_limit IS NOT NULL
-                 AND (number = floor(number) AND number >= -integer_limit AND number < integer_limit) IS NOT TRUE
+                 AND (number = floor(number) AND number >= -integer_limit AND number < integer_limit
+                      AND trim(regexp_replace(value, '[eE].*|\D', '', 'g'), '0')
+                          = trim(try_cast(abs(number) AS BIGINT)::VARCHAR, '0')) IS NOT TRUE
                  THEN 2 END AS fault
 FROM lines JOIN typed_header USING (file_id)
 WHERE line_number > 1
