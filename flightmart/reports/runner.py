@@ -10,8 +10,22 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.reports import standard
 from flightmart.sources.csv_export import write_export
-from flightmart.sources.targets import Target
-from flightmart.workspace import checkpoint
+from flightmart.sources.tables import store
+from flightmart.sources.targets import DatabaseTable, Target
+from flightmart.workspace import checkpoint, scratch_folder
+
+_REPORT_INPUTS = (
+    "Reporting_Airline",
+    "OriginAirportID",
+    "Origin",
+    "Dest",
+    "DepTime",
+    "DepDelayMinutes",
+    "ArrDelayMinutes",
+    "Cancelled",
+    "CRSElapsedTime",
+    "ActualElapsedTime",
+)
 
 
 @dataclass(frozen=True)
@@ -48,18 +62,22 @@ STANDARD_REPORTS = (
 def run_reports(spark: SparkSession, table: Target, output_dir: str | None = None) -> dict[str, DataFrame]:
     """Compute the five reports and return them by title, in order, each with its own columns.
 
-    With ``output_dir``, each is also exported there as ``<report name>.csv``.
+    With ``output_dir``, each is also exported there as ``<report name>.csv``. A database is read only once, into
+    the shared folder; from stored files each report reads its own few columns.
     """
-    flights = table.read(spark)
 
-    def run(report: Report) -> DataFrame:
+    def run(report: Report, flights: DataFrame) -> DataFrame:
         # A report has at most 25 rows. In a single partition they keep their order.
         rows = checkpoint(report.build(flights).coalesce(1))
         if output_dir:
             write_export(rows, f"{output_dir}/{report.name}.csv")
         return rows
 
-    results = run_together(spark, *(partial(run, report) for report in STANDARD_REPORTS))
+    with scratch_folder(spark) as staging_dir:
+        flights = table.read(spark)
+        if isinstance(table, DatabaseTable):
+            flights = store(flights.select(*_REPORT_INPUTS), "report_inputs", staging_dir)
+        results = run_together(spark, *(partial(run, report, flights) for report in STANDARD_REPORTS))
     return {report.title: rows for report, rows in zip(STANDARD_REPORTS, results)}
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -81,8 +82,9 @@ class CatalogTable:
 class DatabaseTable:
     """A table behind a JDBC connection, written and read over up to ``connections`` connections at once.
 
-    ``properties`` carries the user, the password and any other JDBC option. Reads are split on
-    ``split_column``. The bounds only balance the split: rows outside them, and nulls, are read too.
+    ``properties`` carries the user, the password and any other JDBC option. Reads are split on ``split_column``, by
+    default the scheduled departure, which every usable delivery has. The bounds only balance the split: rows outside
+    them, and nulls, are read too. Without bounds the database is asked for them.
     """
 
     url: str = field(repr=False)
@@ -90,19 +92,18 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
     batch_size: int = 100_000
-    split_column: str = "DayofMonth"
-    split_bounds: tuple[int, int] = (0, 32)
+    split_column: str | None = "CRSDepTime"
+    split_bounds: tuple[int, int] | None = (500, 2300)
 
     def write(self, rows: DataFrame, mode: WriteMode | str) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         writer.jdbc(self.url, self.table, _save_mode(mode), dict(self.properties))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(
-            self.url,
-            self.table,
-            self.split_column,
-            *self.split_bounds,
-            numPartitions=self.connections,
-            properties=dict(self.properties),
-        )
+        read = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
+        if self.split_column is None:
+            return read(self.table)
+        column = f'"{self.split_column}"'
+        extremes = f"(SELECT min({column}) AS low, max({column}) AS high FROM {self.table}) extremes"
+        low, high = self.split_bounds or read(extremes).first()
+        return read(self.table, self.split_column, low or 0, high or 0, numPartitions=self.connections)

@@ -44,14 +44,20 @@ def members(flights: DataFrame, attributes: Mapping[str, str], key: str, *measur
     return number_in_order(grouped, ["first_seen"], key).drop("first_seen")
 
 
-def _members_with_statistics(flights: DataFrame, attributes: Mapping[str, str], key: str) -> DataFrame:
+def member_totals(flights: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
+    """Per combination of the attributes: where it is ``first_seen``, and sums and counts that can be added up."""
+    partial = [F.expr(f"{total}({name}) AS {total}_{name}") for name in _AVERAGED for total in ("sum", "count")]
+    grouped = flights.groupBy(*attribute_columns(attributes))
+    return grouped.agg(F.min("src_order").alias("first_seen"), F.count("*").alias("flights"), *partial)
+
+
+def _members_with_statistics(totals: DataFrame, attributes: Mapping[str, str], key: str) -> DataFrame:
     """Members with ``flights``, ``mean_delay`` and ``cancelled_share`` over all that share their first attribute.
 
     Sums and counts are taken per member and added up again, so the flights are scanned only once.
     """
     natural_key = next(iter(attributes))
-    partial = [F.expr(f"{total}({name}) AS {total}_{name}") for name in _AVERAGED for total in ("sum", "count")]
-    numbered = members(flights, attributes, key, F.count("*").alias("flights"), *partial)
+    numbered = number_in_order(totals, ["first_seen"], key)
 
     departure, arrival, cancelled = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name}))") for name in _AVERAGED)
     statistics = numbered.groupBy(natural_key).agg(
@@ -64,7 +70,12 @@ def _members_with_statistics(flights: DataFrame, attributes: Mapping[str, str],
 
 def dim_airline(flights: DataFrame) -> DataFrame:
     """``dim_aerolinea``: one row per carrier code and registry id. Rows that share a code share its measures."""
-    return _members_with_statistics(flights, AIRLINE_ATTRIBUTES, "ID_Aerolinea").selectExpr(
+    return airlines_from_totals(member_totals(flights, AIRLINE_ATTRIBUTES))
+
+
+def airlines_from_totals(totals: DataFrame) -> DataFrame:
+    """``dim_aerolinea`` from its ``member_totals``."""
+    return _members_with_statistics(totals, AIRLINE_ATTRIBUTES, "ID_Aerolinea").selectExpr(
         *AIRLINE_ATTRIBUTES,
         "ID_Aerolinea",
         "cancelled_share AS Promedio_Cancelaciones",
@@ -78,7 +89,12 @@ def dim_airport(flights: DataFrame) -> DataFrame:
     Airports seen only as destinations are absent. ``Nombre_Aeropuerto`` is the airport's code, and
     ``Cantidad_Vuelos_Diarios`` counts its flights over all days.
     """
-    return _members_with_statistics(flights, AIRPORT_ATTRIBUTES, "ID_Aeropuerto").selectExpr(
+    return airports_from_totals(member_totals(flights, AIRPORT_ATTRIBUTES))
+
+
+def airports_from_totals(totals: DataFrame) -> DataFrame:
+    """``dim_aeropuerto`` from its ``member_totals``."""
+    return _members_with_statistics(totals, AIRPORT_ATTRIBUTES, "ID_Aeropuerto").selectExpr(
         *AIRPORT_ATTRIBUTES,
         "ID_Aeropuerto",
         "flights AS Cantidad_Vuelos_Diarios",

@@ -5,9 +5,9 @@ Each writes below ``output_dir``, by default a new folder in the cluster's share
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.schema import CLEANED_COLUMNS
+from flightmart.schema import CLEANED_COLUMNS, FLIGHT_KEY
 from flightmart.sources.tables import flight_feed, raw_flights, store
-from flightmart.warehouse import corrections, dimensions, facts, history, star
+from flightmart.warehouse import corrections, cube, dimensions, facts, history, star, versions
 from flightmart.warehouse.cleaning import load_cleaned
 from flightmart.warehouse.corrections import CurrentAirportDays, CurrentFlights
 from flightmart.warehouse.extension import AirportDimension, FlightFact
@@ -121,3 +121,23 @@ def extend_dim_airport(spark: SparkSession, data_dir: str, output_dir: str | Non
 def restated_airline_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the feed restates each carrier's monthly figures."""
     return corrections.restated_airline_months(raw_flights(spark, data_dir), flight_feed(spark, data_dir))
+
+
+def flight_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of every flight, and list when each was current and what it changed."""
+    raw, feed = raw_flights(spark, data_dir), flight_feed(spark, data_dir)
+    store(versions.unkeyed_records(raw, feed), "records_without_history", output_dir)
+    stored = store(versions.flight_versions(raw, feed), "flight_versions", output_dir)
+    return stored.select(*FLIGHT_KEY, *versions.VERSION_COLUMNS)
+
+
+def warehouse_delay_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse: cube.Warehouse | None = None
+) -> DataFrame:
+    """Load the star schema into a warehouse, and answer the cube of delays from its tables.
+
+    ``warehouse`` says where the tables live. By default they are folders in ``output_dir``.
+    """
+    warehouse = warehouse or cube.in_folder(f"{output_dir or new_folder(spark)}/warehouse")
+    cube.load_warehouse(load_cleaned(spark, data_dir), warehouse)
+    return cube.delay_cube(spark, warehouse)

@@ -19,28 +19,43 @@ from flightmart.workspace import checkpoint
 class StarTable:
     """How a table is built from the cleaned flights.
 
-    The sum of ``control_column`` is reported with every load. ``source_rows`` gives the condition under which a
-    flight contributes, so finding one such flight shows that the table is not empty without building it.
+    ``number`` is the column that numbers its rows, if any. The sum of ``control_column`` is reported with every load.
+    ``source_rows`` gives the condition under which a flight contributes, so finding one such flight shows that the
+    table is not empty without building it.
     """
 
     build: Callable[[DataFrame], DataFrame]
+    number: str | None
     control_column: str
     source_rows: Callable[[], Column] = partial(F.lit, True)
 
 
 STAR_TABLES = {
-    "fact_vuelos": StarTable(facts.fact_flights, "ID_Retraso"),
+    "fact_vuelos": StarTable(facts.fact_flights, "ID_Vuelo", "ID_Retraso"),
     "fact_operaciones_aeropuertos": StarTable(
-        facts.fact_airport_daily, "Retrasos_Promedio_Total", partial(F.isnotnull, "FlightDate")
+        facts.fact_airport_daily, "ID_Operacion", "Retrasos_Promedio_Total", partial(F.isnotnull, "FlightDate")
     ),
-    "dim_aerolinea": StarTable(dimensions.dim_airline, "Tiempo_Promedio_Retraso"),
-    "dim_aeropuerto": StarTable(dimensions.dim_airport, "Cantidad_Vuelos_Diarios"),
-    "dim_tiempo": StarTable(dimensions.dim_date, "DíaDeLaSemana"),
-    "dim_cancelacion": StarTable(dimensions.dim_cancellation, "ID_Cancelacion", dimensions.has_cancellation_code),
-    "dim_desviaciones": StarTable(dimensions.dim_diversion, "Retraso_Desviacion", dimensions.has_diversion_details),
-    "dim_retraso": StarTable(dimensions.dim_delay, "Retraso_TotalMinutos", dimensions.has_delay_details),
+    "dim_aerolinea": StarTable(dimensions.dim_airline, "ID_Aerolinea", "Tiempo_Promedio_Retraso"),
+    "dim_aeropuerto": StarTable(dimensions.dim_airport, "ID_Aeropuerto", "Cantidad_Vuelos_Diarios"),
+    "dim_tiempo": StarTable(dimensions.dim_date, None, "DíaDeLaSemana"),
+    "dim_cancelacion": StarTable(
+        dimensions.dim_cancellation, "ID_Cancelacion", "ID_Cancelacion", dimensions.has_cancellation_code
+    ),
+    "dim_desviaciones": StarTable(
+        dimensions.dim_diversion, "ID_Desviacion", "Retraso_Desviacion", dimensions.has_diversion_details
+    ),
+    "dim_retraso": StarTable(dimensions.dim_delay, "ID_Retraso", "Retraso_TotalMinutos", dimensions.has_delay_details),
 }
 
+_CONFORMED_KEYS = (
+    "ID_Aerolinea",
+    "ID_Aeropuerto_Origen",
+    "ID_Aeropuerto_Destino",
+    "ID_Cancelacion",
+    "ID_Desviacion",
+    "ID_Retraso",
+)
+
 
 def build_star(flights: DataFrame, names: Sequence[str] = tuple(STAR_TABLES)) -> dict[str, DataFrame]:
     """The named tables, by default both facts and all six dimensions."""
@@ -55,6 +70,16 @@ def conformed_fact_flights(flights: DataFrame) -> DataFrame:
     in the same pass as ``ID_Vuelo``. A flight does not describe its destination, which therefore gets the
     airport's earliest key, or none if nothing departs from there.
     """
+    return _with_conformed_keys(flights).selectExpr("ID_Vuelo", "FlightDate AS ID_Tiempo", *_CONFORMED_KEYS)
+
+
+def joinable_fact_flights(flights: DataFrame) -> DataFrame:
+    """All columns of ``fact_vuelos``, with the keys of ``conformed_fact_flights`` in place of its own."""
+    fact = facts.as_flight_fact(_with_conformed_keys(flights), f"struct({', '.join(_CONFORMED_KEYS)}) AS conformed")
+    return fact.withColumns({key: F.col("conformed")[key] for key in _CONFORMED_KEYS}).drop("conformed")
+
+
+def _with_conformed_keys(flights: DataFrame) -> DataFrame:
     counters = {
         "ID_Vuelo": F.lit(True),
         "ID_Desviacion": dimensions.has_diversion_details(),
@@ -65,16 +90,7 @@ def conformed_fact_flights(flights: DataFrame) -> DataFrame:
     )
     for lookup in lookups:
         keyed = join_nulls_equal(keyed, broadcast_if_small(lookup), on=lookup.columns[:-1], how="left")
-    return keyed.selectExpr(
-        "ID_Vuelo",
-        "FlightDate AS ID_Tiempo",
-        "ID_Aerolinea",
-        "ID_Aeropuerto_Origen",
-        "ID_Aeropuerto_Destino",
-        "ID_Cancelacion",
-        "ID_Desviacion",
-        "ID_Retraso",
-    )
+    return keyed
 
 
 def _key_lookups(flights: DataFrame) -> list[DataFrame]:

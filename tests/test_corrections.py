@@ -1,17 +1,22 @@
 """Applying the feed to stored tables: in pieces, twice, and across stops."""
 
 import math
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.definitions import definition
 from flightmart.operators import joins
 from flightmart.sources import filesystem
+from flightmart.sources.patched import PatchedTable
 from flightmart.sources.tables import flight_feed, raw_flights
 from flightmart.warehouse import corrections, jobs
+from flightmart.warehouse.cleaning import clean_flights
 from flightmart.warehouse.corrections import CurrentAirportDays, CurrentFlights
 from flightmart.warehouse.extension import FlightFact
-from tests.builders import feed_frame, flight, message, raw_frame, values
+from flightmart.warehouse.versions import flight_versions, flights_known_at
+from tests.builders import FEED_START, feed_frame, flight, message, raw_frame, values
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Stop, stop_at
 
@@ -44,6 +49,59 @@ def test_a_correction_rewrites_only_its_own_day(spark, tmp_path):
     assert flights.read().count() == 9
 
 
+def test_scattered_corrections_write_no_more_rows_than_the_feed_has(spark, settings, sample_dir, tmp_path):
+    flights, feed = CurrentFlights(spark, str(tmp_path)), flight_feed(spark, sample_dir)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        flights.load(raw_flights(spark, sample_dir))
+    (loaded,) = flights.latest.folders_in_use()
+    by_file = spark.read.parquet(loaded).groupBy("_metadata.file_path")
+    spans = values(by_file.agg(F.expr("datediff(max(FlightDate), min(FlightDate)) AS days")), "days")
+    assert len(spans) == 8
+    assert max(spans) < sum(spans) / 4
+
+    flights.apply(feed)
+
+    (written,) = set(flights.latest.folders_in_use()) - {loaded}
+    assert spark.read.parquet(written).count() < feed.count() < spark.read.parquet(loaded).count() / 4
+
+
+def test_patches_are_folded_into_their_day_once_they_are_many(spark, tmp_path):
+    def rows(numbers, text):
+        return spark.sql(f"SELECT DATE '2020-01-06' AS day, explode(array({numbers})) AS number, '{text}' AS text")
+
+    table = PatchedTable(spark, str(tmp_path), "day", ["day", "number"])
+    table.overwrite(rows("NULL, 1, 2, 3, 4, 5, 6", "first"))
+    table.merge(rows("int(NULL)", "second"), stale=rows("NULL, 1", ""))
+    assert len(table.folders_in_use()) == 2
+    expected = dict.fromkeys(range(2, 7), "first") | {None: "second"}
+    assert sorted(values(table.read(), "number", "text"), key=str) == sorted(expected.items(), key=str)
+
+    table.merge(rows("1", "third"))
+    (folder,) = table.folders_in_use()
+    assert spark.read.parquet(folder).count() == 7
+    assert dict(values(table.read(), "number", "text")) == expected | {1: "third"}
+
+
+def test_the_last_id_is_known_without_reading_any_row(spark, tmp_path):
+    FlightFact(spark, str(tmp_path)).load(raw_frame(spark, flight(), flight()))
+    table = FlightFact(spark, str(tmp_path)).table
+    with stop_at(table, "read"):
+        assert table.last_id() == 2
+
+
+def test_flights_can_be_read_as_they_were_known_at_a_time(spark):
+    feed = feed_frame(spark, message(1, minute=10, TaxiIn=6), message(2, minute=20, OriginAirportID=9))
+    history = flight_versions(raw_frame(spark, flight()), feed)
+    known = [flights_known_at(history, F.lit(FEED_START + timedelta(minutes=minute))) for minute in (9, 10, 20)]
+    assert [sorted(values(clean_flights(flights), "TaxiIn")) for flights in known] == [[5], [6], [5, 6]]
+
+
+def test_a_flight_may_have_more_versions_than_fit_in_a_block(spark):
+    feed = feed_frame(spark, *(message(number, TaxiIn=number // 2) for number in range(10_000)))
+    history = values(flight_versions(raw_frame(spark), feed), "version_no", "message_id", "changed_columns")
+    assert sorted(history) == [(1, 0, None), *((number + 1, 2 * number, "TaxiIn") for number in range(1, 5000))]
+
+
 def test_an_airport_day_that_loses_its_last_flight_disappears(spark, tmp_path):
     days = CurrentAirportDays(spark, str(tmp_path))
     days.load(raw_frame(spark, flight(), flight(OriginAirportID=5)))

@@ -7,10 +7,13 @@ import pytest
 from flightmart.definitions import definition
 from flightmart.plans.jobs import append_flights_table
 from flightmart.plans.loading import load_flights, table_contents
+from flightmart.reports import runner
 from flightmart.reports.jobs import run_all_reports
 from flightmart.reports.runner import report_digest, run_reports
-from flightmart.sources.tables import raw_flights
+from flightmart.sources.tables import raw_flights, store
 from flightmart.sources.targets import CatalogTable, DatabaseTable, ParquetTable, WriteMode
+from flightmart.warehouse.cube import in_database
+from flightmart.warehouse.jobs import warehouse_delay_cube
 from tests.builders import flight, raw_frame, values
 from tests.compare import assert_same_rows, run_sql
 
@@ -53,6 +56,26 @@ def test_reports_are_the_same_from_a_database(spark, awkward_dir, database, parq
     assert_same_rows(report_digest(run_reports(spark, database)), report_digest(run_reports(spark, parquet)))
 
 
+def test_the_reports_scan_a_database_once_and_in_parallel_without_calendar_columns(spark, database, monkeypatch):
+    records = [flight(DayofMonth=None, CRSDepTime=hour * 100) for hour in range(6, 22)]
+    load_flights(raw_frame(spark, *records), database, WriteMode.REPLACE)
+    assert database.read(spark).selectExpr("spark_partition_id()").distinct().count() > 8
+
+    def store_and_empty_the_database(rows, *place):
+        stored = store(rows, *place)
+        load_flights(raw_frame(spark), database, WriteMode.REPLACE)
+        return stored
+
+    monkeypatch.setattr(runner, "store", store_and_empty_the_database)
+    digest = report_digest(run_reports(spark, database))
+    assert sorted(values(digest, "flights"), key=str) == [16, 16, 16, None, None]
+
+
+def test_the_cube_is_the_same_from_a_database(spark, awkward_dir, database):
+    cube = warehouse_delay_cube(spark, awkward_dir, warehouse=in_database(database.url, database.properties))
+    assert_same_rows(cube, run_sql(definition("warehouse_delay_cube"), awkward_dir))
+
+
 def test_the_jobs_load_and_report_on_the_table_that_the_caller_names(spark, awkward_dir, database):
     loaded = append_flights_table(spark, awkward_dir, table=database)
     assert_same_rows(loaded, run_sql(definition("append_flights_table"), awkward_dir))
