@@ -1,5 +1,7 @@
 """Telling the versions of a flight apart without shuffling their 33 values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,14 +10,14 @@ from flightmart.schema import FLIGHT_TYPES, FLIGHT_VALUES
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
-def fingerprint() -> dict[str, Column]:
-    """The two ``FINGERPRINT`` columns: a 128-bit hash of all flight columns outside the key. NaN counts as null.
+def fingerprint(columns: Sequence[str] = FLIGHT_VALUES) -> dict[str, Column]:
+    """The two ``FINGERPRINT`` columns: a 128-bit hash of flight columns, by default all outside the key.
 
-    Even among a trillion different records, the chance that any two share one is about 1e-15.
+    NaN counts as null. Even among a trillion different records, the chance that any two share one is about 1e-15.
     """
     # Spark's hashes skip nulls, so without a stand-in (1, null) would equal (null, 1). The numbers are hashed as an
     # array because that compiles to a loop; inlined, they take the JVM much longer.
-    texts = [name for name in FLIGHT_VALUES if FLIGHT_TYPES[name] == "string"]
-    numbers = [f"coalesce(double({name}), double('NaN'))" for name in FLIGHT_VALUES if name not in texts]
+    texts = [name for name in columns if FLIGHT_TYPES[name] == "string"]
+    numbers = [f"coalesce(double({name}), double('NaN'))" for name in columns if name not in texts]
     values = ", ".join([f"array({', '.join(numbers)})", *(f"isnull({name}), {name}" for name in texts)])
     return {half: F.expr(f"xxhash64({seed}, {values})") for seed, half in enumerate(FINGERPRINT)}

@@ -12,19 +12,18 @@ def reporting_gaps(raw: DataFrame, min_expected: int = 5) -> DataFrame:
 
     A lost delivery leaves no bad row behind, only such a silence. Usual traffic is the airport's mean over all days
     from its first record to its last. Raw records count, so a day on which everything was cancelled is no gap.
+    A silence that has not ended is reported up to the latest day on which any airport has a record.
     """
+    days = airport_days(raw.withColumn("FlightDate", parse_day("FlightDate")))
+    after_the_data = days.agg(F.date_add(F.max("flight_day"), 1)).scalar()
     by_day = Window.partitionBy("airport_id").orderBy("flight_day")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     span = F.datediff(F.max("flight_day").over(all_days), F.min("flight_day").over(all_days)) + 1
-    silent_days = F.datediff(F.lead("flight_day").over(by_day), "flight_day") - 1
-    return (
-        airport_days(raw.withColumn("FlightDate", parse_day("FlightDate")))
-        .select(
-            "airport_id",
-            F.date_add("flight_day", 1).alias("first_day"),
-            F.date_add("flight_day", silent_days).alias("last_day"),
-            silent_days.alias("silent_days"),
-            (silent_days * F.sum("flights").over(all_days) / span).alias("expected_flights"),
-        )
-        .where(f"silent_days > 0 AND expected_flights >= {min_expected}")
-    )
+    silent_days = F.datediff(F.coalesce(F.lead("flight_day").over(by_day), after_the_data), "flight_day") - 1
+    return days.select(
+        "airport_id",
+        F.date_add("flight_day", 1).alias("first_day"),
+        F.date_add("flight_day", silent_days).alias("last_day"),
+        silent_days.alias("silent_days"),
+        (silent_days * F.sum("flights").over(all_days) / span).alias("expected_flights"),
+    ).where(f"silent_days > 0 AND expected_flights >= {min_expected}")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import csv_fields
+from flightmart.functions.fingerprints import FINGERPRINT, fingerprint
 from flightmart.functions.sql_text import text_array
-from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import number_by_position
-from flightmart.schema import OPTIONAL_COLUMNS
+from flightmart.schema import FLIGHT_COLUMNS, OPTIONAL_COLUMNS
 from flightmart.sources.csv_records import describe_headers, parse_archived_lines
 
 
@@ -15,6 +15,11 @@ def _records(files: DataFrame, lines: DataFrame) -> DataFrame:
     return parse_archived_lines(files, lines.where("length(line_bytes) > 0"))
 
 
+def good_records(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``file_id`` and the typed flight columns of every record that can be read."""
+    return _records(files, lines).where("reason IS NULL").select("file_id", *FLIGHT_COLUMNS)
+
+
 def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file, how its header departs from the flight columns and how many of its records are bad.
 
@@ -94,16 +99,17 @@ def infer_csv_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def resent_records(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """How many of each file's records repeat, byte for byte, those that an earlier file brought first.
+    """How many of each file's good records repeat, in all 37 typed values, those that an earlier file brought first.
 
-    Loads keep such repeats, so these flights count twice in every report. Only digests of the lines are shuffled.
+    Loads keep such repeats, so these flights count twice in every report. A new saved index, another order of columns
+    or another spelling of a number does not hide one. Only fingerprints of the records are shuffled.
     """
     return (
-        lines.where("length(line_bytes) > 0")
-        .groupBy(F.unhex(F.sha2("line_bytes", 256)).alias("digest"), "file_id")
+        good_records(files, lines)
+        .withColumns(fingerprint(FLIGHT_COLUMNS))
+        .groupBy(*FINGERPRINT, "file_id")
         .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
-        .withColumn("first_file_id", F.min("file_id").over(Window.partitionBy("digest")))
+        .withColumn("first_file_id", F.min("file_id").over(Window.partitionBy(*FINGERPRINT)))
         .groupBy("file_id", "first_file_id")
         .agg(F.sum("copies").alias("resent_records"))
         .withColumn("share", F.col("resent_records") / F.sum("resent_records").over(Window.partitionBy("file_id")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.quality import coverage, files, keys, records
+from flightmart.quality import coverage, drift, files, keys, records, repairs
 from flightmart.quality.profile import profile_columns
 from flightmart.sources.tables import flight_files, flight_lines, raw_flights, store
 from flightmart.warehouse.cleaning import load_cleaned
@@ -30,6 +30,17 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.resent_records(flight_files(spark, data_dir), flight_lines(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each delivery's measures and missing values with those of all earlier deliveries."""
+    return drift.delivery_drift(files.good_records(flight_files(spark, data_dir), flight_lines(spark, data_dir)))
+
+
+def repair_flight_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the raw flights with standard codes and restored codes and dates, and list what that changed."""
+    repaired = store(repairs.repair_records(raw_flights(spark, data_dir)), "repaired_flights", output_dir)
+    return repaired.select("src_order", *repairs.REPAIRED_COLUMNS, "repairs", "was_clean", "is_clean")
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days on which an airport is silent although flights were to be expected."""
     return coverage.reporting_gaps(raw_flights(spark, data_dir))
