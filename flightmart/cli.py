@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from flightmart.catalog import JOBS, run_job
 from flightmart.plans.etl import run_etl
+from flightmart.plans.growing_star import GrowingStar
 from flightmart.plans.resumable import ResumableLoad
 from flightmart.reports.runner import run_reports, run_sql
 from flightmart.session import build_session
@@ -17,6 +18,7 @@ from flightmart.sources.deliveries import BadRecordError, stream_lines
 from flightmart.sources.targets import CatalogTable, DatabaseTable, ParquetTable, Target, WriteMode
 from flightmart.streaming.landing import LandedFlights
 from flightmart.warehouse.cleaning import CleaningRules
+from flightmart.warehouse.day_formats import INFER
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,7 +40,7 @@ def _etl(options: argparse.Namespace) -> None:
         options.output,
         _target(options, options.partition_by),
         options.mode,
-        CleaningRules(day_format=options.day_format),
+        _rules(options),
         strict=options.strict,
         load_extra_columns=options.load_extra_columns,
     )
@@ -59,7 +61,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load the unfinished deliveries of a landing folder. After a stop, run it again."""
-    load = ResumableLoad(build_session(), options.input, options.output)
+    load = ResumableLoad(build_session(), options.input, options.output, _rules(options), options.load_extra_columns)
     load.run(options.files_per_step)
     _show(load.ledger().orderBy("file_id"), options)
 
@@ -68,7 +70,15 @@ def _watch(options: argparse.Namespace) -> None:
     """Stream the files of a landing folder into the cleaned flights table."""
     spark = build_session()
     lines = stream_lines(spark, options.input, options.files_per_step)
-    LandedFlights(spark, options.output).follow(lines, options.every).awaitTermination()
+    table = LandedFlights(spark, options.output, _rules(options), options.load_extra_columns)
+    table.follow(lines, options.every).awaitTermination()
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Add the new deliveries of a landing folder to the stored flights and star tables, keeping all keys."""
+    star = GrowingStar(build_session(), options.output, _rules(options))
+    star.refresh(options.input)
+    _show(star.figures(), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,6 +96,10 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _rules(options: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(day_format=options.day_format)
+
+
 def _target(options: argparse.Namespace, partition_by: Sequence[str] = ()) -> Target:
     if options.table_path:
         return ParquetTable(options.table_path, partition_by)
@@ -102,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--input", required=True, help="the landing folder of CSV files")
     folders.add_argument("--output", required=True, help="the folder to write to")
+    folders.add_argument("--day-format", help=f"the Spark pattern of FlightDate if it is not yyyy-MM-dd, or {INFER}")
+
+    extras = argparse.ArgumentParser(add_help=False)
+    extras.add_argument("--load-extra-columns", action="store_true", help="also load the senders' extra columns")
 
     steps = argparse.ArgumentParser(add_help=False)
     steps.add_argument("--files-per-step", type=int, default=1000, help="how many files to load at a time")
@@ -123,18 +141,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    etl = command("etl", _etl, folders, table)
+    etl = command("etl", _etl, folders, extras, table)
     etl.add_argument("--mode", required=True, choices=list(WriteMode), help="what happens to the table's earlier rows")
     etl.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="split the table by these columns")
     etl.add_argument("--strict", action="store_true", help="fail on any bad record")
-    etl.add_argument("--day-format", help="the Spark pattern of FlightDate, if it is not yyyy-MM-dd")
-    etl.add_argument("--load-extra-columns", action="store_true", help="also load the senders' extra columns")
 
     command("reports", _reports, table).add_argument("--output", help="also export the reports to this folder")
     command("sql", _sql, table).add_argument("statement")
-    command("load", _load, folders, steps)
+    command("load", _load, folders, extras, steps)
+    command("refresh", _refresh, folders)
 
-    watch = command("watch", _watch, folders, steps)
+    watch = command("watch", _watch, folders, extras, steps)
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes", after catching up')
 
     run = command("run", _run)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.plans.exports import export_cleaned, export_star
-from flightmart.plans.ingest import as_delivered, quarantine, with_numeric_extras
+from flightmart.plans.ingest import as_delivered, clean_deliveries, format_columns, quarantine, with_numeric_extras
 from flightmart.schema import CLEANED_COLUMNS
 from flightmart.sources.deliveries import parse_deliveries, read_lines
 from flightmart.sources.tables import store
 from flightmart.sources.targets import Target, WriteMode
-from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
+from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules
 from flightmart.warehouse.star import STAR_TABLES
 from flightmart.workspace import scratch_folder
 
@@ -44,9 +44,9 @@ def run_etl(
     with scratch_folder(spark) as staging_dir:
         _log.info("reading and cleaning the files in %s", input_dir)
         deliveries = parse_deliveries(read_lines(spark, input_dir), staging_dir, keep_extras=True)
-        cleaned = clean_flights(deliveries.good_records(), rules)
+        cleaned = clean_deliveries(deliveries, rules)
         loaded_extras = deliveries.extras if load_extra_columns else {}
-        loaded_columns = ["file_id", *CLEANED_COLUMNS, *loaded_extras, "src_order"]
+        loaded_columns = ["file_id", *CLEANED_COLUMNS, *loaded_extras, *format_columns(rules), "src_order"]
         _, flights = run_together(
             spark,
             lambda: quarantine(deliveries, output_dir, strict),
@@ -61,7 +61,8 @@ def run_etl(
         )
 
         _log.info("loading %s in mode %s", table, mode)
-        table.write(as_delivered(with_numeric_extras(flights, loaded_extras), loaded_extras), mode)
+        typed = with_numeric_extras(flights, loaded_extras)
+        table.write(as_delivered(typed, loaded_extras, *format_columns(rules)), mode)
 
     totals = [_control_total("vuelos", table.read(spark), "DuracionVuelo")]
     totals += [_control_total(export.name, export.rows, STAR_TABLES[export.name].control_column) for export in star]

@@ -1,17 +1,22 @@
 """From a landing folder of CSV files to typed and to cleaned flights."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
 from flightmart.functions.csv_fields import NUMBER_PATTERN
+from flightmart.operators.numbering import number_by_position
 from flightmart.plans.exports import export_cleaned
+from flightmart.plans.extras import column_names
 from flightmart.schema import CLEANED_COLUMNS, DERIVED_COLUMNS, FLIGHT_COLUMNS
 from flightmart.sources.deliveries import Deliveries, parse_deliveries, read_lines
+from flightmart.sources.multiline import whole_records
 from flightmart.sources.tables import store
 from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
+from flightmart.warehouse.day_formats import INFER, with_inferred_days
 
 QUARANTINE = "quarantine"
 
@@ -23,13 +28,40 @@ def quarantine(deliveries: Deliveries, output_dir: str, strict: bool = False) ->
         deliveries.require_all_good()
 
 
+def clean_deliveries(deliveries: Deliveries, rules: CleaningRules) -> DataFrame:
+    """The cleaned flights among the good records. If the rules' day format is ``INFER``, each has its own."""
+    records = deliveries.good_records()
+    if rules.day_format != INFER:
+        return clean_flights(records, rules)
+    flights = clean_flights(records.withColumn("day_text", F.col("FlightDate")), replace(rules, day_format=None))
+    return with_inferred_days(flights, "day_text")
+
+
+def format_columns(rules: CleaningRules) -> list[str]:
+    """The columns that a load keeps on account of its day format."""
+    return ["date_format"] if rules.day_format == INFER else []
+
+
 def read_flight_csv(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """The good records of all files in ``input_dir``, typed by header name. Bad ones go to the quarantine."""
-    deliveries = parse_deliveries(read_lines(spark, input_dir), output_dir)
+    deliveries = parse_deliveries(read_lines(spark, input_dir))
     quarantine(deliveries, output_dir, strict)
     return deliveries.good_records().selectExpr("file_id", *FLIGHT_COLUMNS)
 
 
+def read_multiline_records(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
+    """Like ``read_flight_csv``, for files whose quoted fields may hold line breaks.
+
+    Each good record also has its ``record_no`` among those of its delivery, and its number of ``line_breaks``. In the
+    quarantine, ``line_number`` counts records. Unlike in other loads, a quote that is not closed affects later lines.
+    """
+    deliveries = parse_deliveries(whole_records(read_lines(spark, input_dir)))
+    quarantine(deliveries, output_dir, strict)
+    records = deliveries.records.where("reason IS NULL").select("file_id", "line_breaks", *FLIGHT_COLUMNS, "src_order")
+    numbered = number_by_position(records, "src_order", "record_no", within=["file_id"])
+    return numbered.select("file_id", "record_no", "line_breaks", *FLIGHT_COLUMNS)
+
+
 def clean_flight_files(
     spark: SparkSession, input_dir: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -37,8 +69,8 @@ def clean_flight_files(
 
     A rule is skipped for a file that lacks its column.
     """
-    deliveries = parse_deliveries(read_lines(spark, input_dir), output_dir, keep_extras=True)
-    flights = clean_flights(deliveries.good_records(), rules)
+    deliveries = parse_deliveries(read_lines(spark, input_dir), keep_extras=True)
+    flights = clean_deliveries(deliveries, rules)
     run_together(
         spark,
         lambda: quarantine(deliveries, output_dir),
@@ -55,16 +87,8 @@ def with_numeric_extras(flights: DataFrame, extras: Collection[str]) -> DataFram
     return flights.withColumns({name: F.col(name).cast("double") for name in extras if texts[name] == 0})
 
 
-def as_delivered(flights: DataFrame, extras: Mapping[str, str]) -> DataFrame:
-    """Cleaned deliveries as a flat table, with the ``extras`` under the names that their senders gave them.
-
-    Spark does not tell names apart by case, so a name that is taken gets underscores appended.
-    """
-    taken = {name.lower() for name in ("file_id", *CLEANED_COLUMNS)}
-    renamed = []
-    for column, name in extras.items():
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        renamed.append(F.col(column).alias(name))
-    return flights.select("file_id", *FLIGHT_COLUMNS, *renamed, *DERIVED_COLUMNS)
+def as_delivered(flights: DataFrame, extras: Mapping[str, str], *also: str) -> DataFrame:
+    """Cleaned deliveries as a flat table, with the ``extras`` under their senders' names, followed by ``also``."""
+    names = column_names(extras.values())
+    renamed = [F.col(column).alias(names[header_name]) for column, header_name in extras.items()]
+    return flights.select("file_id", *FLIGHT_COLUMNS, *renamed, *DERIVED_COLUMNS, *also)

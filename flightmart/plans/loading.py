@@ -24,3 +24,8 @@ def table_contents(flights: DataFrame) -> DataFrame:
         F.count_if(is_major_delay()).alias("major_delays"),
         F.sum("DuracionVuelo").alias("total_duration"),
     )
+
+
+def loaded_day_formats(flights: DataFrame) -> DataFrame:
+    """How many flights of each delivery and day were read in each format, for checking a load that inferred them."""
+    return flights.groupBy("file_id", "date_format", "FlightDate").agg(F.count("*").alias("flights"))

@@ -1,21 +1,25 @@
 """Loading a landing folder in steps, so that a restart after a stop neither loses nor doubles rows."""
 
 import logging
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightmart.concurrency import run_together
+from flightmart.plans.extras import ExtraColumns
+from flightmart.plans.ingest import clean_deliveries, format_columns
 from flightmart.schema import CLEANED_COLUMNS, CLEANED_TYPES, ddl
 from flightmart.sources import filesystem
-from flightmart.sources.deliveries import Deliveries, file_id, list_files, parse_deliveries, read_lines
+from flightmart.sources.deliveries import Deliveries, list_files, parse_deliveries, read_listed_files
 from flightmart.sources.tables import empty_table
-from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
+from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules
 from flightmart.workspace import checkpoint, scratch_folder
 
 _COUNTS = ("records", "bad_records", "dropped_rows")
 _LEDGER_SCHEMA = ddl(dict.fromkeys(("file_id", *_COUNTS), "bigint"))
-_TABLE_SCHEMA = ddl({**CLEANED_TYPES, "file_id": "bigint"})
 
 _log = logging.getLogger(__name__)
 
@@ -26,39 +30,58 @@ class ResumableLoad:
     The table and the quarantine are partitioned by delivery, and loading a delivery replaces its partitions. It
     enters the ledger of finished files only afterwards. Wherever a stop falls, the restart therefore skips what is
     in the ledger and overwrites whatever the rest left behind. Deliveries must be complete before they land.
+
+    With ``keep_extras``, the table gains each of the senders' extra columns when it first arrives.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        keep_extras: bool = False,
+    ):
         self.spark = spark
         self.input_dir = input_dir
         self.rules = rules
+        self.keep_extras = keep_extras
         self.table_path = f"{output_dir}/vuelos_by_file"
         self.quarantine_path = f"{output_dir}/quarantine_by_file"
         self.ledger_path = f"{output_dir}/finished_files"
+        self.extra_columns = ExtraColumns(spark, f"{output_dir}/extra_columns")
 
     def run(self, files_per_step: int = 1000) -> None:
-        """Load every unfinished delivery. A stop costs at most the work of one step."""
-        while file_ids := self.pending(files_per_step):
-            self.mark_finished(self.load(file_ids))
-            _log.info("finished %d more deliveries in %s", len(file_ids), self.input_dir)
+        """Load every delivery that has landed and is unfinished. A stop costs at most the work of one step."""
+        for step in self.steps(files_per_step):
+            self.mark_finished(self.load(step))
+            _log.info("finished %d more deliveries in %s", len(step), self.input_dir)
+
+    def steps(self, size: int) -> Iterator[dict[int, list[str]]]:
+        """The files of the deliveries that are not in the ledger, by id, ``size`` deliveries at a time.
+
+        The landing folder is listed once.
+        """
+        unfinished = list_files(self.spark, self.input_dir).join(self.ledger(), "file_id", "left_anti")
+        deliveries = checkpoint(unfinished.groupBy("file_id").agg(F.collect_list("location")).orderBy("file_id"))
+        yield from map(dict, batched(deliveries.toLocalIterator(), size))
 
     def pending(self, limit: int) -> list[int]:
         """The ids of the next deliveries that are not in the ledger."""
-        landed = list_files(self.spark, self.input_dir).select("file_id").distinct()
-        unfinished = landed.join(self.ledger(), "file_id", "left_anti")
-        return [row.file_id for row in unfinished.orderBy("file_id").take(limit)]
+        return list(next(self.steps(limit), ()))
 
-    def load(self, file_ids: list[int]) -> DataFrame:
+    def load(self, step: Mapping[int, Sequence[str]]) -> DataFrame:
         """Write the cleaned and the bad records of some deliveries, and return their entries for the ledger."""
-        chosen = file_id().isin(file_ids)
+        lines = read_listed_files(self.spark, [location for parts in step.values() for location in parts])
         with scratch_folder(self.spark) as staging_dir:
-            deliveries = parse_deliveries(read_lines(self.spark, self.input_dir).where(chosen), staging_dir)
-            flights = clean_flights(deliveries.good_records(), self.rules).selectExpr(*CLEANED_COLUMNS, "file_id")
+            deliveries = parse_deliveries(lines, staging_dir, self.keep_extras)
+            added = [*format_columns(self.rules), *self.extra_columns.admit(deliveries.extras)]
+            flights = clean_deliveries(deliveries, self.rules).select(*CLEANED_COLUMNS, *added, "file_id")
             *_, entries = run_together(
                 self.spark,
                 lambda: _replace_partitions(flights, self.table_path),
                 lambda: _replace_partitions(deliveries.bad_records(), self.quarantine_path),
-                lambda: checkpoint(self._count_records(deliveries, file_ids)),
+                lambda: checkpoint(self._count_records(deliveries, list(step))),
             )
         return entries
 
@@ -72,7 +95,8 @@ class ResumableLoad:
 
     def table(self) -> DataFrame:
         """The cleaned flights loaded so far."""
-        return self._read(self.table_path, _TABLE_SCHEMA)
+        own = ddl({**CLEANED_TYPES, **dict.fromkeys(format_columns(self.rules), "string"), "file_id": "bigint"})
+        return self._read(self.table_path, StructType([*StructType.fromDDL(own), *self.extra_columns.schema()]))
 
     def reconcile(self, files: DataFrame) -> DataFrame:
         """Account for every record of each file in the register ``files``, counting loaded rows in the table itself."""
@@ -95,7 +119,7 @@ class ResumableLoad:
         every = self.spark.sql(f"SELECT explode(array({', '.join(f'{number}L' for number in file_ids)})) AS file_id")
         return every.join(counts, "file_id", "left").fillna(0)
 
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def _read(self, path: str, schema: StructType | str) -> DataFrame:
         if filesystem.exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return empty_table(self.spark, schema)

@@ -6,26 +6,38 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.functions.delays import is_major_delay
 from flightmart.functions.numbers import sum_or_zero
+from flightmart.plans.extras import ExtraColumns
+from flightmart.plans.ingest import clean_deliveries, format_columns
 from flightmart.schema import CLEANED_COLUMNS
 from flightmart.sources.deliveries import parse_deliveries, stream_lines
 from flightmart.sources.versioned import VersionedTable
 from flightmart.streaming.live_table import LiveTable
-from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules, clean_flights
+from flightmart.warehouse.cleaning import DEFAULT_RULES, CleaningRules
 from flightmart.workspace import scratch_folder
 
 
 class LandedFlights(LiveTable):
-    """The cleaned flights of every file in a ``stream_lines`` stream. Bad records go to ``quarantine``."""
+    """The cleaned flights of every file in a ``stream_lines`` stream. Bad records go to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+    With ``keep_extras``, the table gains each of the senders' extra columns when it first arrives. Day formats are
+    inferred from those parts of a delivery that arrive in the same batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES, keep_extras: bool = False
+    ):
         super().__init__(spark, folder)
         self.rules = rules
+        self.keep_extras = keep_extras
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.extra_columns = ExtraColumns(spark, f"{folder}/extra_columns")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(self.spark) as staging_dir:
-            deliveries = parse_deliveries(batch, staging_dir)
-            flights = clean_flights(deliveries.good_records(), self.rules).selectExpr("file_id", *CLEANED_COLUMNS)
+            deliveries = parse_deliveries(batch, staging_dir, self.keep_extras)
+            added = [*format_columns(self.rules), *self.extra_columns.admit(deliveries.extras)]
+            flights = clean_deliveries(deliveries, self.rules).select("file_id", *CLEANED_COLUMNS, *added)
+            self.table.add_columns(flights.schema)
             run_together(
                 self.spark,
                 lambda: self.table.append(flights, batch_id),

@@ -2,6 +2,7 @@ import pytest
 
 from flightmart.catalog import JOBS
 from flightmart.cli import main
+from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.streaming.landing import LandedFlights
 from tests.builders import flight, write_csv
 
@@ -31,6 +32,22 @@ def test_a_landing_folder_can_be_loaded_or_watched(spark, tmp_path):
     assert LandedFlights(spark, f"{tmp_path}/watched").read().count() == 1
 
 
+@pytest.mark.parametrize("day_format", ["dd.MM.yyyy", "infer"])
+@pytest.mark.parametrize("command", ["etl", "load", "watch"])
+def test_every_load_takes_extra_columns_and_other_dates(spark, tmp_path, command, day_format):
+    record = flight(FlightDate="06.01.2020", AirTime=75)
+    write_csv(tmp_path / "in" / "flights.csv", record, header=(*FLIGHT_COLUMNS, "AirTime"))
+    options = ["--input", f"{tmp_path}/in", "--output", str(tmp_path), "--load-extra-columns"]
+    if command == "etl":
+        options += ["--mode", "replace", "--table-path", f"{tmp_path}/vuelos_by_file"]
+
+    main([command, *options, "--day-format", day_format])
+
+    watched = LandedFlights(spark, str(tmp_path))
+    table = watched.read() if command == "watch" else spark.read.parquet(f"{tmp_path}/vuelos_by_file")
+    assert table.selectExpr("string(FlightDate)", "double(AirTime)").collect() == [("2020-01-06", 75)]
+
+
 @pytest.mark.parametrize(("job", "table"), [("top_airlines", "top_airlines"), ("dim_date", "dim_tiempo")])
 def test_a_job_writes_to_the_output_folder(spark, awkward_dir, tmp_path, job, table):
     main(["run", job, "--data", awkward_dir, "--output", str(tmp_path)])

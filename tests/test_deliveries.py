@@ -1,10 +1,11 @@
 """Reading CSV deliveries. The broken lines in here are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 
-from flightmart.plans.ingest import clean_flight_files, read_flight_csv
+from flightmart.plans.ingest import clean_flight_files, read_flight_csv, read_multiline_records
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.sources.csv_export import read_export
 from flightmart.sources.deliveries import BadRecordError, parse_deliveries, read_lines
@@ -100,3 +101,26 @@ def test_cleaning_skips_rules_per_file_and_exports_extra_columns(spark, tmp_path
     export = read_export(spark, f"{tmp_path}/out/airline_cleaned.csv.gz").orderBy("file_id")
     assert export.columns == ["file_id", *FLIGHT_COLUMNS, "Remarks", "year_", "DuracionVuelo", "RetrasoImportante"]
     assert values(export, "Remarks", "year_") == [(None, None), (" gate 1, then 2 ", "leap")]
+
+
+def test_files_without_a_header_add_no_columns_and_nothing_is_staged_in_the_output(spark, tmp_path):
+    write_csv(tmp_path / "in" / "headed.csv", "AAA,late", header=("Origin", "2020"))
+    write_csv(tmp_path / "in" / "headless.csv", "2020,CCC", header=("2019", "BBB"))
+    assert clean_flight_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 2
+    assert read_export(spark, f"{tmp_path}/out/airline_cleaned.csv.gz").columns[38:-2] == ["2020"]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["airline_cleaned.csv.gz", "quarantine"]
+
+
+def test_records_with_line_breaks_stay_whole_across_splits(spark, settings, tmp_path):
+    rng = random.Random(1)
+    cities = ["x" + "".join(rng.choices('ab,"\n\n', k=rng.choice((0, 3, 8, 300)))) for _ in range(150)]
+    quoted = ('"' + city.replace('"', '""') + '"' for city in cities)
+    records = [f'5" wide,{city},{number}' for number, city in enumerate(quoted)]
+    write_csv(tmp_path / "in" / "a.csv", *records, 'x,"never closed', header=("Remarks", "OriginCityName", "Year"))
+
+    with settings({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}):
+        read = read_multiline_records(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    expected = [(number + 1, number, city, city.count("\n")) for number, city in enumerate(cities)]
+    assert sorted(values(read, "record_no", "Year", "OriginCityName", "line_breaks")) == expected
+    assert values(spark.read.parquet(f"{tmp_path}/out/quarantine"), "record_text") == ['x,"never closed']

@@ -1,14 +1,22 @@
 """The whole run and the resumable load, including stops. The broken lines in here are made up for the tests."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flightmart.plans import etl, resumable
 from flightmart.plans.etl import run_etl
+from flightmart.plans.extras import extra_values
+from flightmart.plans.growing_star import GrowingStar
 from flightmart.plans.resumable import ResumableLoad
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.sources.csv_export import read_export
+from flightmart.sources.deliveries import Deliveries, stream_lines
 from flightmart.sources.targets import ParquetTable
-from tests.builders import NO_CAUSES, flight, values, write_csv
+from flightmart.streaming.landing import LandedFlights
+from flightmart.warehouse.day_formats import with_inferred_days
+from flightmart.warehouse.star import build_star
+from tests.builders import NO_CAUSES, cleaned_frame, flight, values, write_csv
+from tests.compare import assert_same_rows
 from tests.faults import Stop, stop_at
 
 
@@ -74,9 +82,83 @@ def test_finished_files_are_not_opened_again(spark, landing, tmp_path):
     load.run()
     # Reading this file would fail.
     (landing / "file_id=2" / "damaged.csv.gz").write_bytes(b"not gzip")
-    write_csv(landing / "a loose file, 100% é.csv", flight())
+    write_csv(landing / "a loose [file], 100% é {*}.csv", flight())
 
     load.run()
 
     assert load.table().count() == 4
     assert load.pending(10) == []
+
+
+def test_the_landing_folder_is_listed_once_for_all_steps(spark, landing, tmp_path):
+    load = ResumableLoad(spark, str(landing), f"{tmp_path}/out")
+    with stop_at(resumable, "list_files", 2):
+        load.run(files_per_step=2)
+    assert load.ledger().count() == 3
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["restartable", "streamed"])
+def test_a_later_file_widens_the_table_even_across_a_stop(spark, tmp_path, streamed):
+    def load():
+        if streamed:
+            landed = LandedFlights(spark, f"{tmp_path}/out", keep_extras=True)
+            return landed.catch_up(stream_lines(spark, f"{tmp_path}/in", 10)), landed.extra_columns
+        stepwise = ResumableLoad(spark, f"{tmp_path}/in", f"{tmp_path}/out", keep_extras=True)
+        stepwise.run()
+        return stepwise.table(), stepwise.extra_columns
+
+    write_csv(tmp_path / "in" / "file_id=1" / "a.csv", "AAA,075", "AAA,NA", header=("Origin", "AirTime"))
+    load()
+    write_csv(tmp_path / "in" / "file_id=2" / "b.csv", "AAA, 7,1e999", header=("Origin", "airtime", "a.b `c`"))
+    with stop_at(Deliveries, "bad_records"), pytest.raises((Stop, StreamingQueryException)):
+        load()
+    table, extras = load()
+
+    assert table.columns[-3:] == ["AirTime", "a.b `c`", "airtime_"]
+    cells = values(extra_values(table, extras.names()), "file_id", "column_name", "number_value", "text_value")
+    assert sorted(cells, key=str) == [
+        (1, "AirTime", 75, None),
+        (1, None, None, None),
+        (2, "a.b `c`", None, "1e999"),
+        (2, "airtime", None, " 7"),
+    ]
+
+
+def test_each_delivery_decides_how_its_ambiguous_dates_are_read(spark):
+    expected = [
+        (1, "03/04/2020", "MM/dd/yyyy", "2020-03-04"),
+        (1, "20200229", "yyyyMMdd", "2020-02-29"),
+        (1, "06.01.2020", "dd.MM.yyyy", "2020-01-06"),
+        (1, "1582/10/10", "yyyy/MM/dd", "1582-10-10"),
+        (2, "03/04/2020", "dd/MM/yyyy", "2020-04-03"),
+        *[(2, "25/04/2020", "dd/MM/yyyy", "2020-04-25")] * 2,
+        (2, "04/25/2020", "MM/dd/yyyy", "2020-04-25"),
+        *((3, text, None, None) for text in (None, "20210229", "06x01x2020", "0000-01-01", "2020-01-06\n", "3/4/2020")),
+    ]
+    texts = spark.createDataFrame([row[:2] for row in expected], "file_id long, sent string")
+    texts = texts.coalesce(1).selectExpr("*", "sent AS day")
+    read = with_inferred_days(texts, "day").selectExpr("file_id", "sent", "date_format", "string(FlightDate)")
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_star_refreshed_across_a_stop_equals_one_built_at_once(spark, tmp_path):
+    late = flight(OriginAirportID=5, DepDelayMinutes=20, CancellationCode="B", Diverted=1, Div1AirportID=3, **NO_CAUSES)
+    first, second = [late, flight(FlightDate="soon")], [flight(CancellationCode="A"), late, flight(FlightDate="never")]
+    star = GrowingStar(spark, f"{tmp_path}/star")
+    write_csv(tmp_path / "in" / "file_id=1" / "a.csv", *first)
+    star.refresh(f"{tmp_path}/in")
+    # Reading this file would fail.
+    (tmp_path / "in" / "file_id=1" / "damaged.csv.gz").write_bytes(b"not gzip")
+    write_csv(tmp_path / "in" / "file_id=2" / "b.csv", *second, "cut,off")
+
+    with stop_at(GrowingStar, "_update_members"), pytest.raises(Stop):
+        star.refresh(f"{tmp_path}/in")
+    star.refresh(f"{tmp_path}/in")
+    with stop_at(GrowingStar, "_apply"):
+        star.refresh(f"{tmp_path}/in")
+
+    for name, rows in build_star(cleaned_frame(spark, *first, *second)).items():
+        assert_same_rows(star.tables[name].read().drop("ID_Operacion"), rows.drop("ID_Operacion"))
+    airport_days = star.tables["fact_operaciones_aeropuertos"].read()
+    assert sorted(values(airport_days, "ID_Operacion", "ID_Aeropuerto")) == [(1, 5), (2, 1)]
+    assert star.quarantine.read().count() == 1

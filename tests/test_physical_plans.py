@@ -1,18 +1,26 @@
 """Properties of the plans that decide whether a job scales."""
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.catalog import JOBS
+from flightmart.operators import joins, numbering
 from flightmart.operators.latest import latest_per_key
 from flightmart.quality.records import cleaning_rejects, repeated_flights
-from flightmart.schema import FLIGHT_KEY, MESSAGE_ORDER
+from flightmart.reports.routes import route_time_percentiles
+from flightmart.schema import FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_ORDER
+from flightmart.sources import deliveries
 from flightmart.sources.csv_records import parse_archived_lines
-from flightmart.sources.tables import flight_feed, flight_files, flight_lines, raw_flights
+from flightmart.sources.deliveries import header_candidates, parse_deliveries, read_lines
+from flightmart.sources.tables import flight_feed, flight_files, flight_lines, raw_flights, store
 from flightmart.warehouse.cleaning import clean_flights, load_cleaned
 from flightmart.warehouse.corrections import keyed_records
 from flightmart.warehouse.facts import fact_flights
+from flightmart.workspace import checkpoint
+from tests.builders import flight, values, write_csv
 from tests.compare import plan_of
 
 
@@ -45,7 +53,6 @@ def test_the_flight_fact_shuffles_flights_once_and_by_block(spark, sample_dir):
         "airport_rolling_delays",
         "airport_disruption_spells",
         "unusual_airport_days",
-        "route_time_percentiles",
         "repeated_flights",
         "taxi_out_by_congestion",
         "aircraft_turnarounds",
@@ -61,6 +68,56 @@ def test_flights_are_scanned_once_and_combined_before_they_are_shuffled(spark, s
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_a_hot_route_with_all_different_times_is_ranked_by_several_tasks(spark, settings, sample_dir, monkeypatch):
+    hot = "pmod(xxhash64(src_order), 3) = 0"
+    changes = {"Origin": f"if({hot}, 'HOT', Origin)", "Dest": f"if({hot}, 'HOT', Dest)"}
+    changes["ActualElapsedTime"] = "90 + abs(xxhash64(src_order, 1)) / 1e19"
+    flights = load_cleaned(spark, sample_dir).withColumns({name: F.expr(value) for name, value in changes.items()})
+    slices = []
+
+    def watched(rows):
+        slices.append((plan_of(rows), checkpoint(rows)))
+        return slices[-1][1]
+
+    monkeypatch.setattr(numbering, "checkpoint", watched)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        route = route_time_percentiles(flights).where("Origin = 'HOT'").first()
+
+    times = sorted(values(flights.where("Origin = 'HOT'"), "ActualElapsedTime"))
+    assert route[2:6] == (len(times), *(times[math.ceil(len(times) * percent / 100) - 1] for percent in (50, 80, 95)))
+    ((plan, sliced),) = slices
+    assert max(values(sliced.where("Origin = 'HOT'").groupBy("_slice").count(), "count")) < len(times) / 2
+    assert scans(plan) == 1
+    assert "partial_" in plan.rpartition("Exchange")[2]
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
+
+
+def test_headers_are_found_without_sorting_lines(spark, tmp_path):
+    write_csv(tmp_path / "flights.csv", *(flight(Distance=miles) for miles in range(100)))
+    candidates = header_candidates(read_lines(spark, str(tmp_path)))
+    assert "Sort" not in plan_of(candidates)
+    assert candidates.count() == 2
+
+
+def test_lines_of_many_files_with_few_layouts_are_never_shuffled(spark, settings, tmp_path, monkeypatch):
+    for number in range(120):
+        write_csv(tmp_path / f"{number}.csv", flight(), header=FLIGHT_COLUMNS[number % 2 :])
+    plans = []
+
+    def watched(rows, *place):
+        plans.append(plan_of(rows, "formatted"))
+        return store(rows, *place)
+
+    # A whole layout for each file would be twenty times this.
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 4000)
+    monkeypatch.setattr(deliveries, "store", watched)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        records = parse_deliveries(read_lines(spark, str(tmp_path))).records
+        plans.append(plan_of(records, "formatted"))
+    assert records.count() == 120
+    assert not any(re.search(r"\) Exchange\nInput .*record_text", plan) for plan in plans)
+
+
 def test_versions_of_a_flight_are_reduced_before_the_shuffle(spark, sample_dir):
     plan = plan_of(latest_per_key(flight_feed(spark, sample_dir), FLIGHT_KEY, MESSAGE_ORDER))
     assert re.search("WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
