@@ -47,16 +47,22 @@ def settings(spark: SparkSession):
     return changed
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 22,000 flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """About 220,000 flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
