@@ -15,7 +15,7 @@ from flightmart.functions.csv_fields import field_texts, typed_record
 from flightmart.functions.sql_text import text_array
 from flightmart.operators.joins import broadcast_if_within
 from flightmart.schema import ALWAYS_FILLED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_TYPES, INDEX_HEADERS
-from flightmart.workspace import checkpoint_and_measure
+from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 ENCODING = "ISO-8859-1"
 MAX_EXTRA_COLUMNS = 1000
@@ -83,7 +83,7 @@ def parse_records(lines: DataFrame, headers: Headers, extras: Mapping[str, str])
     # Millions of files share a few layouts, so both tables stay small enough to broadcast and no line is shuffled.
     files = broadcast_if_within(headers.files.select("file_key", "file_id", "layout"), headers.n_files * _FILE_BYTES)
     types = FLIGHT_TYPES | dict.fromkeys(extras, "string")
-    layouts = broadcast_if_within(layouts.distinct(), headers.n_layouts * len(types) * _COLUMN_BYTES)
+    layouts = broadcast_if_within(checkpoint(layouts.distinct()), headers.n_layouts * len(types) * _COLUMN_BYTES)
 
     record = typed_record("record_text", "width", "positions", types, ALWAYS_FILLED_COLUMNS)
     laid_out = lines.join(files, "file_key").join(layouts, "layout")

@@ -114,7 +114,7 @@ def test_a_later_file_widens_the_table_even_across_a_stop(spark, tmp_path, strea
         load()
     table, extras = load()
 
-    assert table.columns[-3:] == ["AirTime", "a.b `c`", "airtime_"]
+    assert table.drop("file_id").columns[-3:] == ["AirTime", "a.b `c`", "airtime_"]
     cells = values(extra_values(table, extras.names()), "file_id", "column_name", "number_value", "text_value")
     assert sorted(cells, key=str) == [
         (1, "AirTime", 75, None),
