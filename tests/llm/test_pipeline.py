@@ -21,7 +21,7 @@ def write_folder(spark, folder, rows, labels):
 
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     clean = [(number, f"{prose(number)}\n{FOOTER}", None if number >= 4 else "rare") for number in range(30)]
-    junk = [(number, prose(number).replace(" ", "$$$ "), "rare") for number in range(30, 40)]
+    junk = [(number, f"{prose(number).replace(' ', '$$$ ')}\n{FOOTER}", "rare") for number in range(30, 40)]
     others = [(40, prose(5), None), (41, edited(prose(6), 50), "rare"), (42, None, None), (43, "too short", None)]
     labels = [(number, int(number < 30)) for number in range(20, 36)]
     data_dir, output_dir = write_folder(spark, tmp_path, [*clean, *junk, *others], labels), f"{tmp_path}/out"
