@@ -1,10 +1,11 @@
 """Encoding texts into the ids of a SentencePiece model by streaming Viterbi, and decoding them again."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -23,7 +24,6 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 2**18
 _DECODED_TOGETHER = 512
 
 
@@ -89,19 +89,25 @@ class PieceModel:
         self._pieces = {self._spellings[piece]: piece for piece in ids if not any(test(piece) for test in special)}
         self._surfaces = pa.array(map(self._surface, ids), pa.binary())
         self._leading_space = b" " if model.normalize("a").startswith(SPACE_MARK) else b""
-        self._pieces_span_words = any(SPACE_MARK in spelling.lstrip(SPACE_MARK) for spelling in self._pieces)
+        self._is_seam = _seams(self._pieces)
 
-        gain = lru_cache(_REMEMBERED_PAIRS)(self._merge_gain) if kind == _BPE else self._unigram_gain
+        gain = self._merge_gain if kind == _BPE else self._unigram_gain
         self.segmenter = Segmenter(self._pieces, gain, self._fallback, min(self._scores) - _UNKNOWN_PENALTY)
-        self._words = WordEncoder(lambda words: pa.array(map(self._word_ids, words), pa.list_(pa.int32())))
+        self._words = WordEncoder(self._segment_all)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Where no piece reaches across the start of a word, all paths meet there, and words can be remembered."""
-        marked = [self._model.normalize(text) for text in texts.to_pylist()]
-        if not self._pieces_span_words:
-            marked = [text.replace(SPACE_MARK, f" {SPACE_MARK}") for text in marked]
-            marked = [text.replace(f"{SPACE_MARK} ", SPACE_MARK) for text in marked]
-        return self._words.encode(Words.from_lists(pc.split_pattern(pa.array(marked, pa.string()), " ")))
+        """The ids of each text. All paths meet at a seam, so the words between seams can be remembered."""
+        normalised = [self._model.normalize(text).encode() for text in texts.to_pylist()]
+        content = np.frombuffer(b"".join(normalised), np.uint8)
+        text_bounds = np.cumsum([0, *map(len, normalised)])
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = self._is_seam[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        ids = self._words.encode(Words.from_lists(pa.ListArray.from_arrays(cuts.searchsorted(text_bounds), words)))
+        return ids if self._byte_ids else self._with_unknown_runs_merged(ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -111,12 +117,17 @@ class PieceModel:
         texts = [text.removeprefix(self._leading_space).decode("utf-8", "replace") for text in joined]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
-    def _word_ids(self, word: str) -> list[int]:
-        ids = self.segmenter.segment(word)
-        if not self._byte_ids:
-            unknown = self._model.unk_id()
-            ids = (each for piece, run in groupby(ids) for each in ([piece] if piece == unknown else run))
-        return list(ids)
+    def _segment_all(self, words: list[str]) -> pa.ListArray:
+        ids, bounds = [], [0]
+        for word in words:
+            ids += self.segmenter.segment(word)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(bounds), np.array(ids, np.int32))
+
+    def _with_unknown_runs_merged(self, ids: pa.ListArray) -> pa.ListArray:
+        is_unknown, bounds = ids.values.to_numpy() == self._model.unk_id(), ids.offsets.to_numpy()
+        repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, bounds)
+        return pa.ListArray.from_arrays(bounds - repeats.searchsorted(bounds), np.delete(ids.values, repeats))
 
     def _fallback(self, character: str) -> list[int]:
         return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._model.unk_id()]
@@ -150,6 +161,15 @@ def load_model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
+def _seams(spellings: Iterable[str]) -> np.ndarray:
+    """For each two bytes as a 16-bit number, whether they belong to two characters and stand together in no piece."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, 0x80:0xC0] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling.encode())}:
+        is_seam[pair] = False
+    return is_seam.ravel()
+
+
 def _field(message: bytes, number: int, default: bytes | int) -> bytes | int:
     """The last value of a field in a protocol buffer. SentencePiece has no call that tells a model's type."""
     found, position = default, 0

@@ -3,28 +3,23 @@
 import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 NO_PIECE = -1
 
-
-@dataclass(slots=True, eq=False)
-class _Boundary:
-    """The best path up to a position: its score, its last piece and a pointer to where that piece starts."""
-
-    position: int
-    score: float
-    piece: int
-    ids: Sequence[int]
-    previous: "_Boundary | None"
+# The last piece of a best path: its length, which points back to where it starts, its number, its ids, and its gain
+# after each other piece. The inner loop unpacks these, which is fastest for plain tuples.
+_Step = tuple[int, int, Sequence[int], Mapping[int, float]]
 
 
 class Segmenter:
     """Finds the pieces with the greatest total ``gain(previous piece, piece)``, in one pass from left to right.
 
-    A character that is no piece becomes the ids ``fallback(character)``, at a cost of ``fallback_gain``.
+    No gain is positive. A character that is no piece becomes the ids ``fallback(character)``, with ``fallback_gain``.
     """
 
+    REMEMBERED_GAINS = 1_000_000
+
     def __init__(
         self,
         pieces: Mapping[str, int],
@@ -32,62 +27,91 @@ class Segmenter:
         fallback: Callable[[str], Sequence[int]],
         fallback_gain: float,
     ):
-        self._pieces, self._gain, self._fallback, self._fallback_gain = pieces, gain, fallback, fallback_gain
+        self._gain, self._fallback, self._fallback_gain = gain, fallback, fallback_gain
         self._longest = max(map(len, pieces))
-        entries = {spelling: (len(spelling), piece, (piece,)) for spelling, piece in pieces.items()}
+        self._gains_computed = 0
+        steps = self._steps = {
+            spelling: (len(spelling), piece, (piece,), _Memo(partial(self._compute_gain, piece)))
+            for spelling, piece in pieces.items()
+        }
         prefixes = {spelling[:end] for spelling in pieces for end in range(len(spelling) + 1)}
         self._ending_in = {
-            prefix: tuple(entries[prefix[start:]] for start in range(len(prefix)) if prefix[start:] in entries)
+            prefix: tuple(steps[prefix[start:]] for start in range(len(prefix)) if prefix[start:] in steps)
             for prefix in prefixes
         }
 
     def segment(self, characters: Iterable[str]) -> Iterator[int]:
         """Yield ids as soon as no later character can change them.
 
-        A later piece can only start inside ``open_prefix``, the longest end of the input that begins some piece.
-        So the paths to those boundaries are the only ones that survive, and whatever they share is final.
+        ``window`` holds the score and last piece of the best path to each boundary that a piece can still reach.
+        A later piece can only start inside ``open_prefix``, the longest end of the input that begins some piece. So
+        the paths to those boundaries are the only ones that survive, and whatever they share is final.
         """
-        ending_in, gain = self._ending_in, self._gain
-        window = deque([_Boundary(0, 0.0, NO_PIECE, (), None)], maxlen=self._longest + 1)
-        open_prefix = ""
-        next_commit = self._longest
-        for position, character in enumerate(characters, 1):
+        ending_in, steps, forbidden = self._ending_in, self._steps, -math.inf
+        window = deque([(0.0, NO_PIECE)], maxlen=self._longest)
+        pending: list[_Step] = []
+        open_prefix, next_commit = "", self._longest
+        for character in characters:
             open_prefix += character
-            while open_prefix not in ending_in:
+            while (options := ending_in.get(open_prefix)) is None:
                 open_prefix = open_prefix[1:]
 
-            best, best_score = None, -math.inf
-            for length, piece, ids in ending_in[open_prefix]:
-                start = window[-length]
-                score = start.score + gain(start.piece, piece)
+            best, best_score = None, forbidden
+            for step in options:
+                length, _, _, gains = step
+                score, previous = window[-length]
+                score += gains[previous]
                 if score > best_score:
-                    best, best_score = _Boundary(position, score, piece, ids, start), score
-            if character not in self._pieces and (score := window[-1].score + self._fallback_gain) > best_score:
-                best = _Boundary(position, score, NO_PIECE, self._fallback(character), window[-1])
-            window.append(best)
-
-            if position == next_commit:
-                meeting = _meeting_point(list(window)[-len(open_prefix) - 1 :])
-                yield from _commit(meeting)
+                    best, best_score = step, score
+                    if not score:
+                        break
+            if character not in steps and (score := window[-1][0] + self._fallback_gain) > best_score:
+                best, best_score = (1, NO_PIECE, self._fallback(character), {}), score
+            window.append((best_score, best[1]))
+            pending.append(best)
+
+            if len(pending) == next_commit:
+                meeting = _meeting_point(pending, len(open_prefix))
+                yield from _path_to(meeting, pending)
+                del pending[:meeting]
                 # Waiting as long as the paths have been apart keeps the cost of looking back linear.
-                next_commit += max(self._longest, position - meeting.position)
-        yield from _commit(window[-1])
+                next_commit = len(pending) + max(self._longest, len(pending))
+        yield from _path_to(len(pending), pending)
+
+    def _compute_gain(self, piece: int, previous: int) -> float:
+        self._gains_computed += 1
+        if self._gains_computed % self.REMEMBERED_GAINS == 0:
+            for *_, gains in self._steps.values():
+                gains.clear()
+        return self._gain(previous, piece)
+
 
+class _Memo(dict):
+    """The values of a function, each computed when it is first looked up."""
 
-def _meeting_point(survivors: list[_Boundary]) -> _Boundary:
-    """The last boundary through which all the paths pass."""
-    heads = {boundary.position: boundary for boundary in survivors}
+    __slots__ = ("_function",)
+
+    def __init__(self, function: Callable[[int], float]):
+        self._function = function
+
+    def __missing__(self, key: int) -> float:
+        value = self[key] = self._function(key)
+        return value
+
+
+def _meeting_point(pending: list[_Step], reach: int) -> int:
+    """The last boundary on all the paths to the latest boundary and to the ``reach`` ones before it."""
+    heads = set(range(len(pending) - reach, len(pending) + 1))
     while len(heads) > 1:
-        earlier = heads.pop(max(heads)).previous
-        heads[earlier.position] = earlier
-    return heads.popitem()[1]
-
-
-def _commit(boundary: _Boundary) -> Iterator[int]:
-    """The ids on the path to ``boundary``, which becomes the start of all paths."""
-    backwards, step = [], boundary
-    while step.previous is not None:
-        backwards += step.ids[::-1]
-        step = step.previous
-    boundary.previous = None
+        heads.remove(latest := max(heads))
+        heads.add(latest - pending[latest - 1][0])
+    return heads.pop()
+
+
+def _path_to(boundary: int, pending: list[_Step]) -> Iterator[int]:
+    backwards = []
+    while boundary:
+        length, _, ids, _ = pending[boundary - 1]
+        backwards += ids[::-1]
+        boundary -= length
     return reversed(backwards)

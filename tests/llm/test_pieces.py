@@ -1,6 +1,7 @@
 """SentencePiece ids against the library's own, against all segmentations, and on a round trip."""
 
 import itertools
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,23 @@ def test_a_unigram_model_scores_as_well_as_in_the_library(content):
     ]
 
 
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id():
+    def piece(spelling, kind):
+        message = b"\x0a%c%b\x15%b\x18%c" % (len(spelling), spelling, struct.pack("<f", -len(spelling) ** 0.5), kind)
+        return b"\x0a%c%b" % (len(message), message)
+
+    # A made-up unigram model, written as its file: the unknown piece, then five ordinary ones.
+    content = piece(b"<unk>", 2) + b"".join(piece(spelling.encode(), 1) for spelling in ("▁", "a", "b", "ab", "b▁a"))
+    texts = ["ab xy é", "xab aab", "", "a x"]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_forgetting_gains_changes_nothing(content, library, monkeypatch):
+    monkeypatch.setattr(Segmenter, "REMEMBERED_GAINS", 100)
+    assert PieceModel(content).encode(pa.array([prose(5)])).to_pylist() == [library.encode(prose(5))]
+
+
 def test_other_model_types_are_refused(content):
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel(content + AS_CHARACTERS)
