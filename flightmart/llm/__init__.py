@@ -1 +1,6 @@
-"""Preparing text for training language models: filtering, deduplication, mixing, tokenising and file formats."""
+"""Preparing text for training language models: filtering, deduplication, mixing, tokenising and file formats.
+
+Every operator works on whole texts of any length and turns an empty table into an empty result. It reads only the
+columns that it names, so no other column can clash with one of its own; those that return input rows return them
+with all their columns unchanged. What each does with nulls, ties and repeated rows is in its own docstring.
+"""

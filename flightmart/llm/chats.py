@@ -40,6 +40,7 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping], part_messa
     ``missing_result``, ``repeated_result`` and ``orphan_result``. An id belongs to the first call that has it, and
     a result without a call stays at its turn. Repeated rows count once. Messages of one turn are ordered by a hash
     of their content, and those without a turn come last. A null text is empty, and a null ``conv_id`` is an id.
+    Texts are kept whole. Other columns are ignored, and no rows give no rows.
     """
     for schema in schemas.values():
         require_supported(schema)

@@ -43,9 +43,10 @@ class TemplateTree:
 def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Each input row as the struct ``row``, its ``text`` without recurring templates, ``n_lines`` and ``n_dropped``.
 
-    With ``keep_first``, a template stays in the document with the smallest ``doc_id`` that holds it, so that no
-    wording is lost altogether. Lines end at line feeds, and those that stay are not changed. Blank lines always
-    stay. A null text stays null and has no lines; a text that loses all lines becomes empty. Repeated rows fare alike.
+    With ``keep_first``, a template stays in the document with the smallest ``doc_id`` that holds it, and in its
+    exact copies, so that no wording is lost altogether. Lines end at line feeds, and those that stay are not changed.
+    Blank lines always stay. A null text stays null and has no lines; a text that loses all lines becomes empty.
+    Equal texts fare alike, whatever their length or id. No rows give no rows.
     """
     with staging(docs.sparkSession) as stage:
         lines = stage(_parsed_lines(docs, tree).drop("line", "n_tokens"))
@@ -53,12 +54,12 @@ def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
         templated = lines.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
         recurring = (
             templated.groupBy("template")
-            .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_id"))
+            .agg(F.count_distinct("text_key").alias("documents"), F.min_by("text_key", "doc_id").alias("first_text"))
             .where(F.col("documents") >= tree.min_documents)
         )
         boilerplate = templated.join(lookup(recurring), "template")
         if keep_first:
-            boilerplate = boilerplate.where("NOT doc_id <=> first_id")
+            boilerplate = boilerplate.where("NOT text_key <=> first_text")
         by_document = boilerplate.withColumn("id_key", F.xxhash64("doc_id")).groupBy(*_DOCUMENT)
         dropped = lookup(by_document.agg(F.collect_set("number").alias("dropped")))
     return _without_lines(docs, dropped)

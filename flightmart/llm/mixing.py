@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, ``taken``, ``copies``, ``source``.
 
     The draw depends only on the seed and ``doc_id``, so reruns agree and repeated rows are drawn together. A null
-    source is a source of its own. A document without words gets no copy.
+    source is a source of its own. A document without words gets no copy, and a long one is taken whole or not at
+    all. Other columns are ignored, and no rows give no rows.
     """
     with staging(docs.sparkSession) as stage:
         sized = stage(_sized(docs, mix).drop("row"))

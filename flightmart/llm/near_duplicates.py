@@ -58,7 +58,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     """Per row: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and whether it is ``kept``.
 
     A document without words links with nothing, and neither does one without an id; both are kept. Rows that
-    repeat a document each get its result. Shingles are compared by 64-bit hashes.
+    repeat a document each get its result. The shingles of the whole text are compared, by 64-bit hashes, and a pair
+    exactly at the limit is linked. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(docs)
     with staging(docs.sparkSession) as stage:

@@ -32,7 +32,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, verify: bool =
 
     The ids are those that SentencePiece itself gives, without start or end marks. ``verify`` adds ``round_trip``:
     whether they decode to the text again. They do not if the model normalises it, or if it holds U+2581, the
-    model's own sign for a space. A null or empty text has no ids, and repeated rows are each encoded.
+    model's own sign for a space. A null or empty text has no ids, and repeated rows are each encoded. Other
+    columns are ignored, and no rows give no rows.
     """
     content = broadcast_vocabulary(docs.sparkSession, model_path, PIECE_MODEL)
 

@@ -38,6 +38,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[str]) -> DataFrame:
     """The ``text_statistics`` of each row with ``base_failed``, ``kept`` and the first ``rule`` that rejects it.
 
     Every row is judged by its own text alone, without a shuffle. A null or empty text fails the first base rule.
+    A value exactly at a base rule's limit passes. Repeated rows fare alike, and no rows give no rows.
     """
     rule = first_match([*BASE_RULES, *rules])
     return text_statistics(docs).withColumns(

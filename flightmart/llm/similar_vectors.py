@@ -34,6 +34,7 @@ _DIGEST = ["digest_high", "digest_low"]
 _FOUND_SCHEMA = "node bigint, root bigint, linked_nodes bigint, linked_rows bigint"
 _SAMPLE_PER_CENTROID = 256
 _ROWS_TOGETHER = 256
+_MOST_TASKS = 100_000
 
 # The search goes on through nodes that are just out of range, as a match may lie behind them.
 _RANGE_SLACK = 0.03
@@ -65,7 +66,8 @@ def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSea
     ``n_links`` counts the other rows that were found at ``min_cosine`` or more; none below it is ever linked.
     ``recall`` is the audited share of links found, the same in every row. A row links with nothing, and is kept, if
     it has no id or its ``embedding`` is null, zero, or has a null or non-finite component. Vectors of different
-    lengths are never linked. Repeated rows are copies of each other.
+    lengths are never linked. Repeated rows are copies of each other. Other columns are ignored, and no rows give
+    no rows.
     """
     is_usable = (
         "vec_id IS NOT NULL AND exists(embedding, value -> value != 0)"
@@ -132,7 +134,8 @@ def _shards(nodes: DataFrame, cells: Cells, search: GraphSearch, stage: Stage) -
 def _search_shards(members: DataFrame, search: GraphSearch) -> DataFrame:
     """A shard takes far more time than its bytes suggest, so there is a partition for each, whatever their size."""
     cells = members.select("cell", "blocks").distinct()
-    shards, tile_count = cells.selectExpr("sum(blocks)", "sum(bigint(blocks) * (blocks + 1) DIV 2)").first()
+    counts = cells.selectExpr("sum(blocks)", "sum(bigint(blocks) * (blocks + 1) DIV 2)").first()
+    shards, tile_count = (min(count, _MOST_TASKS) for count in counts)
     by_shard = members.select("cell", "block", "node", "embedding").repartition(shards, "cell", "block")
     lists = map_groups(by_shard, ["cell", "block"], partial(_build, search), "node bigint, neighbours array<bigint>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))

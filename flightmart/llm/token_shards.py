@@ -37,8 +37,9 @@ def write_token_shards(
 ) -> "TokenShards":
     """Encode every whole text, append ``end_id`` to it, and write the ids to a new folder in ``doc_id`` order.
 
-    A shard ends with the document that brings it to ``shard_tokens``. A null or empty text is just the end id.
-    Rows without an id come first, and rows of one id are all written, in the order of their texts.
+    A shard ends with the document that brings it to ``shard_tokens``, so a long one is never split. A null or empty
+    text is just the end id. Rows without an id come first, and rows of one id are all written, in the order of their
+    texts. Other columns are ignored, and no rows give a folder without shards.
     """
     spark = docs.sparkSession
     uri = unused_folder(spark, folder)

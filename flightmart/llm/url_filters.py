@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
 
     ``rule`` is the longest listed rule that fits, and gives the verdict; of two equally long ones a block wins.
     Without one the URL is blocked if any ``mined`` rule matches. ``mined_rule`` is the most confident that does.
-    A ``url`` that is null or lacks ``://`` has an empty host and path, and is allowed. Repeated rows fare alike.
+    A ``url`` that is null or lacks ``://`` has an empty host and path, and is allowed. All tokens of a URL count,
+    however long it is. Repeated rows fare alike, and no rows give no rows.
     """
     matches = _matches(pages.select("url", url_tokens("url").alias("tokens")), broadcast_if_small(mined))
     best = F.max(F.struct("confidence", "support", F.array_join("items", " & ").alias("text")))["text"]

@@ -31,7 +31,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     payload, whether they match the stated SHA-1 digests, and the page's title and links. A ``conversion`` record
     holds the whole visible text, which may be empty. A response that is no readable text has no conversion, and its
     metadata says why. Both refer to the response and to each other. Their ids are derived from the response's
-    header, so reruns agree and a repeated response gives repeated records. A null block counts as empty.
+    header, so reruns agree and a repeated response gives repeated records. A null block counts as empty, and a
+    null header as no response. Other columns are ignored, and no rows give no rows.
     """
     responses = _read_responses(records)
     has_text = F.col("page.text").isNotNull()

@@ -67,7 +67,8 @@ def test_copies_and_repeats_within_a_document_do_not_make_boilerplate(spark):
 
 def test_odd_rows_keep_their_columns_and_the_first_holder_its_line(spark, settings, monkeypatch):
     long_text = "\n".join(f"Subscribe now\n{prose(number, 3)}" for number in range(5000))
-    rows = [*enumerate(ODD_TEXTS), (20, "Subscribe now\nfirst"), (None, "Subscribe now\nno id"), (22, long_text)]
+    rows = [*enumerate(ODD_TEXTS), (20, "Subscribe now\nfirst"), (99, "Subscribe now\nfirst")]
+    rows += [(None, "Subscribe now\nno id"), (22, long_text)]
     docs = with_clashing_columns(documents(spark, *rows, *[(21, " Subscribe\tnow ")] * 2))
     expected = [*rows[:-2], (None, "no id"), (22, long_text.replace("Subscribe now\n", "")), (21, ""), (21, "")]
 
