@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import MINUTES_PER_DAY, moment_of, nearest_moment, to_local_timestamp
 from flightmart.operators.ranges import count_pairs_below, sum_in_range
+from flightmart.workspace import checkpoint
 
 _HUB = ("airport_id", "airline")
 
@@ -106,7 +107,7 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
     number grows with the square of a hub's traffic, so they are counted with running sums and never listed.
     """
     overnight = F.expr(f"if(CRSArrTime < CRSDepTime, {MINUTES_PER_DAY}, 0)")
-    movements = (
+    movements = checkpoint(
         flights.withColumns(
             {
                 "leaves": moment_of("FlightDate", "CRSDepTime"),

@@ -49,19 +49,21 @@ def field_kinds(line: Column | str) -> Column:
 
 
 def typed_record(
-    line: str, width: str, positions: str, types: Mapping[str, str], always_filled: Collection[str]
+    line: str, width: str, positions: str, types: Mapping[str, str], always_filled: Collection[str], values: bool = True
 ) -> Column:
     """A line as a struct of the columns in ``types``, followed by ``reason`` and ``bad_column``.
 
     The line must have ``width`` fields. The array ``positions`` says where each column stands, from 0, or -1 if it is
     absent. ``reason`` is null for a good record and otherwise the first of ``FAULTS`` that applies; ``bad_column`` is
-    the leftmost column with that fault.
+    the leftmost column with that fault. Without ``values``, only those two are returned.
     """
+    returned = {**(types if values else {}), "reason": "string", "bad_column": "string"}
 
-    @F.arrow_udf(ddl({**types, "reason": "string", "bad_column": "string"}))
+    @F.arrow_udf(ddl(returned))
     def read_records(lines: pa.Array, widths: pa.Array, places: pa.Array) -> pa.Array:
         by_column = _numpy(places.flatten()).reshape(len(lines), len(types)).T.copy()
-        return _typed_records(lines, _numpy(widths), by_column, types, always_filled)
+        columns = _typed_records(lines, _numpy(widths), by_column, types, always_filled)
+        return pa.StructArray.from_arrays([columns[name] for name in returned], list(returned))
 
     # Spark would otherwise parse every line once more for each filter on the result.
     return read_records.asNondeterministic()(line, width, positions)
@@ -135,7 +137,7 @@ def _field_kinds(lines: pa.Array) -> pa.Array:
 
 def _typed_records(
     lines: pa.Array, widths: np.ndarray, positions: np.ndarray, types: Mapping[str, str], always_filled: Collection[str]
-) -> pa.Array:
+) -> dict[str, pa.Array]:
     """``positions``, like every matrix in here, has a row for each column and a column for each line."""
     starts, codes, texts = _split(lines)
     well_formed = _numpy(pc.match_substring_regex(lines, _WELL_QUOTED)) & (np.diff(starts) == widths)
@@ -155,7 +157,7 @@ def _typed_records(
 
     columns["reason"] = _take(pa.array(FAULTS), faults.argmax(axis=0), faults.any(axis=0))
     columns["bad_column"] = _take(pa.array(list(types)), leftmost, at_fault.any(axis=0))
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return columns
 
 
 def _take(values: pa.Array, indices: np.ndarray, where: np.ndarray) -> pa.Array:

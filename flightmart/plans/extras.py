@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flightmart.functions.csv_fields import NUMBER_PATTERN
 from flightmart.functions.sql_text import sql_name, text_array
 from flightmart.schema import CLEANED_COLUMNS, FLIGHT_KEY
+from flightmart.sources.csv_records import MAX_EXTRA_COLUMNS
 from flightmart.sources.versioned import VersionedTable
 
 _OWN_COLUMNS = ("file_id", *CLEANED_COLUMNS, "date_format", "write_id")
@@ -48,6 +49,8 @@ class ExtraColumns:
         """
         names = self.names()
         if new := column_names((name for name in extras.values() if name not in names), names.values()):
+            if len(names) + len(new) > MAX_EXTRA_COLUMNS:
+                raise ValueError(f"the table would have over {MAX_EXTRA_COLUMNS} extra columns with {list(new)[:5]}")
             pairs = F.arrays_zip(text_array(new).alias("header_name"), text_array(new.values()).alias("column_name"))
             self._register.append(self._register.spark.range(1).select(F.inline(pairs)))
         parsed = {header_name: F.col(column) for column, header_name in extras.items()}

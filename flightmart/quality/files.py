@@ -11,13 +11,13 @@ from flightmart.schema import FLIGHT_COLUMNS, OPTIONAL_COLUMNS
 from flightmart.sources.csv_records import describe_headers, parse_archived_lines
 
 
-def _records(files: DataFrame, lines: DataFrame) -> DataFrame:
-    return parse_archived_lines(files, lines.where("length(line_bytes) > 0"))
+def _records(files: DataFrame, lines: DataFrame, values: bool = False) -> DataFrame:
+    return parse_archived_lines(files, lines.where("length(line_bytes) > 0"), values)
 
 
 def good_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``file_id`` and the typed flight columns of every record that can be read."""
-    return _records(files, lines).where("reason IS NULL").select("file_id", *FLIGHT_COLUMNS)
+    return _records(files, lines, values=True).where("reason IS NULL").select("file_id", *FLIGHT_COLUMNS)
 
 
 def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def check_flight_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def bad_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every record that cannot be read, with its reason, its text and its line number (the header is line 1)."""
     # All lines are numbered, but only the bad ones carry their text through the shuffle.
-    judged = parse_archived_lines(files, lines).selectExpr(
+    judged = parse_archived_lines(files, lines, values=False).selectExpr(
         "line_id", "file_id", "reason", "bad_column", "if(reason IS NULL, '', record_text) AS record_text"
     )
     return (

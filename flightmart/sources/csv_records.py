@@ -68,12 +68,13 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return files.withColumn("header_names", field_texts("header_line")).drop("header_line").withColumns(descriptions)
 
 
-def parse_records(lines: DataFrame, headers: Headers, extras: Mapping[str, str]) -> DataFrame:
+def parse_records(lines: DataFrame, headers: Headers, extras: Mapping[str, str], values: bool = True) -> DataFrame:
     """Parse the ``record_text`` of each line by the header of its ``file_key``, and add that file's ``file_id``.
 
     Adds the typed flight columns, and for a bad record its ``reason`` and leftmost ``bad_column``. ``extras`` maps
     further text columns to the header names that they are read from. A value that does not fit its type never passes
     as null: it makes the record bad. An empty line is no record, and is left for the caller to skip or to count.
+    Checks that only ask which records are bad can do without the ``values``.
     """
     wanted = text_array([*FLIGHT_COLUMNS, *extras.values()])
     positions = F.transform(wanted, lambda name: F.array_position("header_names", name).cast("int") - 1)
@@ -85,13 +86,13 @@ def parse_records(lines: DataFrame, headers: Headers, extras: Mapping[str, str])
     types = FLIGHT_TYPES | dict.fromkeys(extras, "string")
     layouts = broadcast_if_within(checkpoint(layouts.distinct()), headers.n_layouts * len(types) * _COLUMN_BYTES)
 
-    record = typed_record("record_text", "width", "positions", types, ALWAYS_FILLED_COLUMNS)
+    record = typed_record("record_text", "width", "positions", types, ALWAYS_FILLED_COLUMNS, values)
     laid_out = lines.join(files, "file_key").join(layouts, "layout")
     return laid_out.withColumn("record", record).select("*", "record.*").drop("record")
 
 
-def parse_archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_archived_lines(files: DataFrame, lines: DataFrame, values: bool = True) -> DataFrame:
     """Parse archived ``line_bytes`` by the registered header of their file. Lines of unlisted files are skipped."""
     headers = Headers.of(files.selectExpr("file_id AS file_key", "file_id", "header_line"))
     decoded = lines.withColumn("record_text", F.decode("line_bytes", ENCODING)).drop("line_bytes")
-    return parse_records(decoded.withColumnRenamed("file_id", "file_key"), headers, extras={})
+    return parse_records(decoded.withColumnRenamed("file_id", "file_key"), headers, {}, values)
