@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from flightmart.llm.staging import lookup, staging
+from flightmart.llm.staging import lookup
 from flightmart.llm.tasks import readable_text, ship_package
 from flightmart.llm.tool_arguments import CHECKED_CALL, check_calls, require_supported
 from flightmart.operators.joins import join_nulls_equal
@@ -44,29 +44,33 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping], part_messa
     """
     for schema in schemas.values():
         require_supported(schema)
-    with staging(messages.sparkSession) as stage:
-        checked = stage(_checked_messages(messages, schemas))
-        calls = checked.selectExpr("conv_id", "place", "posexplode(calls) AS (step, call)")
-        links = checkpoint(_links(calls, checked.where("role = 'tool'")))
-        numbered = number_in_order(_placed(checked, links), ["conv_id", "anchor", "step", "place"], "number")
-        firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-        summaries = lookup(join_nulls_equal(firsts, _problems(checked, calls, links), ["conv_id"], "left"))
-
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "json")))["json"], ",")
-    return (
-        join_nulls_equal(numbered, summaries, ["conv_id"])
-        .groupBy("conv_id", F.expr(f"(number - first) DIV {part_messages} AS part"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sum("n_calls").alias("n_calls"),
-            F.expr("coalesce(first(problems), array()) AS problems"),
-            F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
-        )
+    # Links, parts and problems are worked out on an outline, so that texts only move to where they are put together.
+    checked = _checked_messages(messages, schemas)
+    without_arguments = F.transform("calls", lambda call: call.dropFields("arguments"))
+    outline = checkpoint(checked.drop("text").withColumn("calls", without_arguments).distinct())
+    calls = outline.selectExpr("conv_id", "place", "posexplode(calls) AS (step, call)")
+    links = checkpoint(_links(calls, outline.where("role = 'tool'")))
+    later_parts = lookup(_later_parts(outline, links, part_messages))
+
+    n_calls = F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls")
+    message = F.struct("anchor", "step", "place", n_calls, _message_json().alias("json"))
+    chats = (
+        join_nulls_equal(_placed(checked, links), later_parts, ["conv_id", "place"], "left")
+        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    )
+    return join_nulls_equal(chats, lookup(_problems(outline, calls, links)), ["conv_id"], "left").select(
+        "conv_id",
+        "part",
+        F.expr("bigint(size(messages)) AS n_messages"),
+        F.expr("aggregate(messages.n_calls, 0L, (total, own) -> total + own) AS n_calls"),
+        F.expr("coalesce(problems, array()) AS problems"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
     )
 
 
 def _checked_messages(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """The distinct messages with their checked ``calls``, and a ``place`` that orders them."""
+    """The messages with their checked ``calls``, and a ``place`` that orders them and is equal only for repeats."""
     ship_package(messages.sparkSession)
     checked_type = to_arrow_type(DataType.fromDDL(f"array<{CHECKED_CALL}>"))
 
@@ -79,14 +83,13 @@ def _checked_messages(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
         "tool_call_id": F.lit(None).cast("string"),
     }
     fields = ", ".join(f"make_valid_utf8(call.{name}) AS {name}" for name in CALL_FIELDS)
-    distinct = (
+    needed = (
         messages.withColumns({name: value for name, value in absent.items() if name not in messages.columns})
         .withColumn("calls", F.expr(f"transform(array_compact(tool_calls), call -> struct({fields}))"))
         .select("conv_id", "turn", "role", readable_text(), "calls", F.col("tool_call_id").alias("call_id"))
-        .distinct()
     )
     place = "struct(turn IS NULL AS is_last, turn, xxhash64(role, text, calls, call_id) AS content)"
-    return distinct.withColumns({"place": F.expr(place), "calls": check("calls")})
+    return needed.withColumns({"place": F.expr(place), "calls": check("calls")})
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -108,17 +111,21 @@ def _with_their_calls(rows: DataFrame, links: DataFrame) -> DataFrame:
     return join_nulls_equal(rows, links.hint("shuffle_hash"), _CALL, "left")
 
 
-def _placed(checked: DataFrame, links: DataFrame) -> DataFrame:
-    """Each message as ``json``. A result has its call's message as ``anchor``, and any other message itself."""
-    results = _with_their_calls(checked.where("role = 'tool'"), links)
-    return results.unionByName(checked.where("NOT role <=> 'tool'"), allowMissingColumns=True).select(
-        "conv_id",
-        F.coalesce("anchor", "place").alias("anchor"),
-        F.coalesce("step", F.lit(-1)).alias("step"),
-        "place",
-        F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
-        _message_json().alias("json"),
-    )
+def _placed(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``anchor`` and ``step`` that lead the order: those of its call for a result, else a message's own."""
+    results = _with_their_calls(messages.where("role = 'tool'"), links)
+    together = results.unionByName(messages.where("NOT role <=> 'tool'"), allowMissingColumns=True)
+    return together.withColumns({"anchor": F.coalesce("anchor", "place"), "step": F.coalesce("step", F.lit(-1))})
+
+
+def _later_parts(outline: DataFrame, links: DataFrame, part_messages: int) -> DataFrame:
+    """The ``part`` of each message that does not fit in the first part of its conversation."""
+    long = outline.groupBy("conv_id").count().where(F.col("count") > part_messages)
+    placed = _placed(join_nulls_equal(outline.drop("calls"), lookup(long), ["conv_id"], "left_semi"), links)
+    numbered = number_in_order(placed, ["conv_id", "anchor", "step", "place"], "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    parts = join_nulls_equal(numbered, lookup(firsts), ["conv_id"])
+    return parts.selectExpr("conv_id", "place", f"(number - first) DIV {part_messages} AS part").where("part > 0")
 
 
 def _message_json() -> Column:
