@@ -130,7 +130,8 @@ def _links(spokes: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stage)
         )
     )
     members = _plausible(_around_strays(verified, rule).select(*verified.columns), sets, rule)
-    among_members = _compare_strays(_around_strays(members, rule), sets, rule)
+    # Passed straight on to the next Python step, these would double the worker processes that each executor keeps.
+    among_members = checkpoint(_compare_strays(_around_strays(members, rule), sets, rule))
     return verified.where("matches_hub").select("doc_id", "hub").union(among_members)
 
 

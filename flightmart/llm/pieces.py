@@ -24,6 +24,7 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
+_REMEMBERED_WORDS = 2**19
 _DECODED_TOGETHER = 512
 
 
@@ -94,7 +95,7 @@ class PieceModel:
 
         gain = self._merge_gain if kind == _BPE else self._unigram_gain
         self.segmenter = Segmenter(self._pieces, gain, self._fallback, min(self._scores) - _UNKNOWN_PENALTY)
-        self._words = WordEncoder(self._segment_all)
+        self._words = WordEncoder(self._segment_all, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. All paths meet at a seam, so the words between seams can be remembered."""

@@ -68,6 +68,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def slice_bounds(values: pa.Array) -> Iterator[slice]:
     """Runs of strings or binaries that hold ``SLICE_BYTES`` at most, apart from their last value."""
+    # Workers live on from job to job, and would otherwise hold on to the most memory that any batch has needed.
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))

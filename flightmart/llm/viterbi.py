@@ -18,7 +18,7 @@ class Segmenter:
     No gain is positive. A character that is no piece becomes the ids ``fallback(character)``, with ``fallback_gain``.
     """
 
-    REMEMBERED_GAINS = 1_000_000
+    REMEMBERED_GAINS = 500_000
 
     def __init__(
         self,
