@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from flightmart.llm.staging import lookup
-from flightmart.llm.tasks import readable_text, ship_package
+from flightmart.llm.tasks import prepare_workers, readable_text
 from flightmart.llm.tool_arguments import CHECKED_CALL, check_calls, require_supported
 from flightmart.operators.joins import join_nulls_equal
 from flightmart.operators.numbering import number_in_order
@@ -71,7 +71,7 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping], part_messa
 
 def _checked_messages(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """The messages with their checked ``calls``, and a ``place`` that orders them and is equal only for repeats."""
-    ship_package(messages.sparkSession)
+    prepare_workers(messages.sparkSession)
     checked_type = to_arrow_type(DataType.fromDDL(f"array<{CHECKED_CALL}>"))
 
     @F.arrow_udf(f"array<{CHECKED_CALL}>")

@@ -19,12 +19,23 @@ from flightmart.workspace import new_folder
 # Working on a text takes some twenty times its size, so a batch is cut down before anything is derived from it.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and small batches unless the session asks for a size of its own.
+
+    Spark's default batch of long texts takes hundreds of megabytes outside the heap, which executors never give back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it came to the application as an archive already."""
     context = spark.sparkContext
     with _shipping:
@@ -44,7 +55,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Pass the batches of each partition through ``function``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -52,7 +63,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Pass each group through ``function`` as a whole, so ``keys`` must bound the size of a group."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 

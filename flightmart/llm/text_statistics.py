@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.tasks import readable_text, ship_package, slice_bounds
+from flightmart.llm.tasks import prepare_workers, readable_text, slice_bounds
 from flightmart.llm.words import Words, window_hashes
 
 SYMBOL_PATTERN = "[#*$%&|<>]"
@@ -45,7 +45,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     three-word window that occurs twice or more, its first occurrence included. A null text counts as empty,
     and a ratio of nothing is 0.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Spark would otherwise count once more for each filter on the result.
     count = F.arrow_udf(_count, ", ".join(f"{name} bigint" for name in COUNTS)).asNondeterministic()
     counted = docs.select(F.struct("*").alias("row"), count(readable_text()).alias("counts")).select("row", "counts.*")

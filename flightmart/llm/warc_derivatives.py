@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from flightmart.llm.tasks import ship_package, slice_bounds
+from flightmart.llm.tasks import prepare_workers, slice_bounds
 from flightmart.llm.warc import field, labelled_digest, read_warc, with_header, write_warc
 from flightmart.llm.web_pages import PAGE_SCHEMA, read_response
 
@@ -60,7 +60,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def _read_responses(records: DataFrame) -> DataFrame:
-    ship_package(records.sparkSession)
+    prepare_workers(records.sparkSession)
     page_type = to_arrow_type(DataType.fromDDL(PAGE_SCHEMA))
 
     @F.arrow_udf(PAGE_SCHEMA)
