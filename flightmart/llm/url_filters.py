@@ -3,9 +3,11 @@
 See Liu, Hsu and Ma, "Integrating Classification and Association Rule Mining" (1998). Everything runs in the JVM.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -13,11 +15,9 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.staging import lookup
 from flightmart.operators.joins import broadcast_if_small
-from flightmart.sources.tables import empty_table
 from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 ALLOW, BLOCK = "allow", "block"
-RULE_SCHEMA = "items array<string>, key string, support bigint, confidence double"
 
 # Host, path and query of the part after the first `://`.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -42,15 +42,15 @@ class Mining:
 
     A rule has up to ``max_items`` tokens. It must match ``min_support`` of the unwanted URLs and no fewer than
     ``min_count``, and ``min_confidence`` of the labelled URLs that it matches must be unwanted. FP-growth lists every
-    frequent subset of a URL's tokens, so it is given each URL's ``mined_tokens`` most telling ones. Support,
-    confidence and matching always use all tokens.
+    frequent subset of a URL's tokens, whatever its size, so URLs with over ``tree_tokens`` frequent tokens have their
+    combinations counted size by size instead. That limit does not affect the result.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.9
     max_items: int = 3
-    mined_tokens: int = 12
+    tree_tokens: int = 12
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         votes.agg(F.expr("2 * count_if(unwanted) > count(*) AS unwanted")).withColumn("tokens", url_tokens("url")),
         unwanted=F.count_if("unwanted"),
     )
-    min_count = max(mining.min_count, mining.min_support * measured["unwanted"])
+    min_count = max(mining.min_count, math.ceil(mining.min_support * measured["unwanted"]), 1)
     rules = checkpoint(
-        _matches(urls, lookup(_frequent_combinations(urls, min_count, mining)))
+        _matches(urls, lookup(_candidates(urls, min_count, mining)))
         .groupBy("items", "key")
         .agg(F.count_if("unwanted").alias("support"), F.expr("avg(int(unwanted)) AS confidence"))
         .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
@@ -125,24 +125,25 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return fit
 
 
-def _frequent_combinations(urls: DataFrame, min_count: float, mining: Mining) -> DataFrame:
-    """The ``items`` and ``key`` of the token combinations that are frequent among the unwanted URLs."""
+def _candidates(urls: DataFrame, min_count: int, mining: Mining) -> DataFrame:
+    """The ``items`` and ``key`` of token combinations, among which are all that can become a rule.
+
+    A token that is a rule by itself is combined with no other, as that could only narrow it.
+    """
     entries = urls.select("url", "unwanted", F.explode("tokens").alias("token"))
     counts = entries.groupBy("token").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("holders"))
     frequent = lookup(counts.where(F.col("support") >= min_count))
-    by_confidence = "sort_array(collect_list(struct(support / holders, token)), false).token"
-    baskets = checkpoint(
+    is_rule = F.col("support") / F.col("holders") >= mining.min_confidence
+    baskets = (
         entries.where("unwanted")
-        .join(frequent, "token")
+        .join(frequent.where(~is_rule), "token")
         .groupBy("url")
-        .agg(F.expr(f"slice({by_confidence}, 1, {mining.mined_tokens}) AS items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select("tokens")
     )
-    if not (n_baskets := baskets.count()):
-        return empty_table(urls.sparkSession, RULE_SCHEMA).select("items", "key")
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets).fit(baskets)
+    single = frequent.where(is_rule).selectExpr("array(token) AS items")
     return (
-        model.freqItemsets.where(F.size("items") <= mining.max_items)
+        reduce(DataFrame.union, _frequent_combinations(baskets, min_count, mining), single)
         .select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
         .join(frequent, "token")
         .groupBy("items")
@@ -150,6 +151,35 @@ def _frequent_combinations(urls: DataFrame, min_count: float, mining: Mining) ->
     )
 
 
+def _frequent_combinations(baskets: DataFrame, min_count: int, mining: Mining) -> Iterator[DataFrame]:
+    """Tables of ``items`` that include every combination found in ``min_count`` baskets.
+
+    Such a combination is in more than ``allowance`` long baskets, or else in so many short ones as make up the count.
+    """
+    is_long = F.size("tokens") > mining.tree_tokens
+    baskets, counted = checkpoint_and_measure(baskets, short=F.count_if(~is_long), long=F.count_if(is_long))
+    allowance = min(counted["long"], min_count // 2)
+    if counted["short"] >= min_count - allowance:
+        growth = FPGrowth(itemsCol="tokens", minSupport=(min_count - allowance - 0.5) / counted["short"])
+        itemsets = growth.fit(baskets.where(~is_long)).freqItemsets
+        yield itemsets.where(F.size("items") <= mining.max_items).select("items")
+    if counted["long"] > allowance:
+        yield from _counted_by_size(baskets.where(is_long), allowance + 1, mining.max_items)
+
+
+def _counted_by_size(baskets: DataFrame, min_count: int, max_items: int) -> Iterator[DataFrame]:
+    """The frequent ``items`` of each size. Only those are extended, by the tokens that follow them in a basket."""
+    grown = baskets.groupBy("tokens").count().withColumn("items", F.array().cast("array<string>"))
+    for _ in range(max_items):
+        extended = grown.select("*", F.posexplode("tokens").alias("place", "token")).selectExpr(
+            "slice(tokens, place + 2, size(tokens)) AS tokens", "count", "array_append(items, token) AS items"
+        )
+        supports = extended.groupBy("items").agg(F.sum("count").alias("support"))
+        frequent = checkpoint(supports.where(F.col("support") >= min_count).select("items"))
+        yield frequent
+        grown = extended.join(broadcast_if_small(frequent), "items")
+
+
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Pair rows with the rules whose ``items`` are all among their ``tokens``, trying only those filed under one."""
     entries = rows.withColumn("key", F.explode_outer("tokens"))

@@ -40,15 +40,33 @@ def mined(training):
     return mine_url_rules(training)
 
 
-def test_the_rules_are_the_most_general_that_brute_force_finds(training, mined):
+def rules_by_brute_force(urls):
     labels = {}
-    for tokens, unwanted in training.dropna().select(url_tokens("url"), "unwanted").collect():
+    for tokens, unwanted in urls.dropna().select(url_tokens("url"), "unwanted").collect():
         for items in (items for size in (1, 2, 3) for items in itertools.combinations(sorted(tokens), size)):
             labels.setdefault(items, []).append(unwanted)
     good = {items: sum(seen) for items, seen in labels.items() if sum(seen) >= max(5, 0.9 * len(seen))}
-    general = {items: count for items, count in good.items() if not any(set(other) < set(items) for other in good)}
-    assert {tuple(row["items"]): row.support for row in mined.collect()} == general
-    assert set(general) == {("host:casino",), ("host:free", "path:pills")}
+    return {items: count for items, count in good.items() if not any(set(other) < set(items) for other in good)}
+
+
+def supports(rules):
+    return {tuple(row["items"]): row.support for row in rules.collect()}
+
+
+def test_the_rules_are_the_most_general_that_brute_force_finds(training, mined):
+    assert supports(mined) == rules_by_brute_force(training)
+    assert set(supports(mined)) == {("host:casino",), ("host:free", "path:pills")}
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 7, 12])
+def test_no_rule_is_lost_however_many_tokens_a_url_has(spark, tree_tokens):
+    rng = random.Random(3)
+    paths = [rng.sample("abcdefghijklmxyz", rng.randint(2, 14)) for _ in range(300)]
+    rows = [(f"http://h/{'/'.join(path)}", set("xyz") <= set(path) or rng.random() < 0.5) for path in paths]
+    urls = labelled(spark, dict(rows).items())
+    found = supports(mine_url_rules(urls, Mining(tree_tokens=tree_tokens)))
+    assert found == rules_by_brute_force(urls)
+    assert any(set(items) <= {"path:x", "path:y", "path:z"} for items in found)
 
 
 def test_held_out_urls_are_judged_rightly(spark, mined):
@@ -78,7 +96,9 @@ def test_the_longest_listed_rule_wins_over_all_others(spark, mined):
 def test_a_repeated_url_counts_once_and_many_shared_tokens_do_not_explode(spark):
     shared = "/".join(f"{first}{second}" for first in "abcdefgh" for second in "abcdefgh")
     rows = [(f"http://x/{shared}?{number}", True) for number in range(6)] + [("http://once/", True)] * 50
-    assert sorted(values(mine_url_rules(labelled(spark, rows), Mining(mined_tokens=4)), "support")) == [6] * 4
+    assert values(mine_url_rules(labelled(spark, rows)), "support") == [6] * 65
+    harmless = [(f"http://x/{shared}?{number}", False) for number in range(6, 12)]
+    assert mine_url_rules(labelled(spark, rows + harmless)).isEmpty()
 
 
 def test_without_labels_nothing_is_blocked(spark):
