@@ -1,6 +1,7 @@
 """Encoding texts into the ids of a SentencePiece model by streaming Viterbi, and decoding them again."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -20,6 +21,7 @@ from flightmart.llm.words import WordEncoder, Words
 SPACE_MARK = "▁"
 
 # Field numbers and values in SentencePiece's model file, and its penalty for a character outside the vocabulary.
+_PIECES, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
@@ -75,7 +77,8 @@ class PieceModel:
 
     In a unigram model a piece gains its log-probability. A BPE model has no probabilities, but its encoding is the
     one path on which every two neighbours, merged on their own, come out as those two again. Such steps gain
-    nothing and all others are forbidden, so the same search reproduces the merges exactly.
+    nothing and all others are forbidden, so the same search reproduces the merges exactly. A user-defined symbol
+    is one piece wherever it stands, so the search runs between such symbols.
     """
 
     def __init__(self, content: bytes):
@@ -92,6 +95,8 @@ class PieceModel:
         self._surfaces = pa.array(map(self._surface, ids), pa.binary())
         self._leading_space = b" " if model.normalize("a").startswith(SPACE_MARK) else b""
         self._is_seam = _seams(self._pieces)
+        kinds = (_field(piece, _PIECE_TYPE, 0) for piece in _values(content, _PIECES))
+        self._symbols = _longest_of(spelling for spelling, own in zip(self._spellings, kinds) if own == _USER_DEFINED)
 
         gain = self._merge_gain if kind == _BPE else self._unigram_gain
         self.segmenter = Segmenter(self._pieces, gain, self._fallback, min(self._scores) - _UNKNOWN_PENALTY)
@@ -122,7 +127,8 @@ class PieceModel:
     def _segment_all(self, words: list[str]) -> pa.ListArray:
         ids, bounds = [], [0]
         for word in words:
-            ids += self.segmenter.segment(word)
+            for place, part in enumerate(self._symbols.split(word)):
+                ids += [self._pieces[part]] if place % 2 else self.segmenter.segment(part)
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(np.array(bounds), np.array(ids, np.int32))
 
@@ -172,9 +178,19 @@ def _seams(spellings: Iterable[str]) -> np.ndarray:
     return is_seam.ravel()
 
 
+def _longest_of(spellings: Iterable[str]) -> re.Pattern:
+    """A pattern with one group, which takes the longest of the spellings that start at a place."""
+    options = "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+    return re.compile(f"({options or '(?!)'})")
+
+
 def _field(message: bytes, number: int, default: bytes | int) -> bytes | int:
-    """The last value of a field in a protocol buffer. SentencePiece has no call that tells a model's type."""
-    found, position = default, 0
+    return [default, *_values(message, number)][-1]
+
+
+def _values(message: bytes, number: int) -> Iterator[bytes | int]:
+    """The values of a field in a protocol buffer. SentencePiece has no call that tells a model's or a piece's type."""
+    position = 0
     while position < len(message):
         tag, position = _varint(message, position)
         if tag & 7 == 0:
@@ -183,8 +199,7 @@ def _field(message: bytes, number: int, default: bytes | int) -> bytes | int:
             size, position = _varint(message, position) if tag & 7 == 2 else ({1: 8, 5: 4}[tag & 7], position)
             value, position = message[position : position + size], position + size
         if tag >> 3 == number:
-            found = value
-    return found
+            yield value
 
 
 def _varint(message: bytes, position: int) -> tuple[int, int]:

@@ -39,6 +39,12 @@ def library(content):
     return sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
+def piece(spelling, kind):
+    """One entry of a model file's vocabulary."""
+    message = b"\x0a%c%b\x15%b\x18%c" % (len(spelling), spelling, struct.pack("<f", -len(spelling) ** 0.5), kind)
+    return b"\x0a%c%b" % (len(message), message)
+
+
 def toy_segmenter(scores):
     gains = list(scores.values())
     return Segmenter({piece: number for number, piece in enumerate(scores)}, lambda _, piece: gains[piece], list, -99)
@@ -68,10 +74,6 @@ def test_a_unigram_model_scores_as_well_as_in_the_library(content):
 
 
 def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id():
-    def piece(spelling, kind):
-        message = b"\x0a%c%b\x15%b\x18%c" % (len(spelling), spelling, struct.pack("<f", -len(spelling) ** 0.5), kind)
-        return b"\x0a%c%b" % (len(message), message)
-
     # A made-up unigram model, written as its file: the unknown piece, then five ordinary ones.
     content = piece(b"<unk>", 2) + b"".join(piece(spelling.encode(), 1) for spelling in ("▁", "a", "b", "ab", "b▁a"))
     texts = ["ab xy é", "xab aab", "", "a x"]
@@ -79,6 +81,15 @@ def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id():
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_user_defined_symbols_stay_whole_as_in_the_library(content):
+    symbols = ("<|tool|>", "<|tool|>call", "ngthe", "▁¶¶")
+    extended = content + b"".join(piece(symbol.encode(), 4) for symbol in symbols)
+    parts = (*symbols, "<|to", "le", "ning", " ", "¶")
+    texts = ["".join(chosen) for chosen in itertools.product(parts, repeat=3)]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=extended).encode(texts)
+    assert PieceModel(extended).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_forgetting_gains_changes_nothing(content, library, monkeypatch):
     monkeypatch.setattr(Segmenter, "REMEMBERED_GAINS", 100)
     assert PieceModel(content).encode(pa.array([prose(5)])).to_pylist() == [library.encode(prose(5))]
