@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, data_dir)``. All but the last return the column
 empty texts go in the first stage; the operators' docstrings say what each does with other unusual rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from flightmart.llm.mixing import mix_documents
 from flightmart.llm.near_duplicates import drop_near_duplicates
 from flightmart.llm.pieces import encode_pieces
 from flightmart.llm.quality import drop_poor_documents, learn_quality_rules
+from flightmart.session import build_session
 from flightmart.sources import filesystem
 from flightmart.sources.tables import store
 from flightmart.workspace import new_folder
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         else:
             docs = store(stage(spark, docs, sf_dir), name, folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output).selectExpr("count(*) AS rows", "sum(n_tokens) AS tokens").show()
