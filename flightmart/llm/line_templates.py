@@ -5,17 +5,22 @@ leaves are filled by counting rather than line by line, so the result does not d
 
 1. Tokens with a digit become the wildcard ``<*>``, unless they are most of their line, as in a table of figures.
 2. A line goes to the *leaf* of its token count and leading tokens.
-3. In a leaf, a token is *constant* at its position if enough of the leaf's lines have it there. The other positions
-   of a line are its variable fields. With enough constants, they are its template; otherwise it is its own.
-4. A template *recurs* if enough documents hold it, and its lines are dropped.
+3. In a leaf, a token is *constant* at its position if enough documents have it there, however full the leaf is. Each
+   line proposes its commonest constants as a template, and its rarest. The other positions are variable fields.
+4. A template that enough documents propose takes all lines that fit it. The other lines are counted and propose
+   again, until no new template appears. Every wording is also a template of its own.
+5. A template *recurs* if enough documents hold it, and its lines are dropped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.staging import lookup, staging
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.workspace import checkpoint
 
 WILDCARD = "<*>"
@@ -23,6 +28,7 @@ WILDCARD = "<*>"
 _IRREGULAR_SPACE = r"\s\s+|[\t-\r]"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _DOCUMENT = ["id_key", "text_key"]
+_WORDING = ["wording", "n_tokens", "documents"]
 
 
 @dataclass(frozen=True)
@@ -30,13 +36,12 @@ class TemplateTree:
     """The shape of the tree and the limits for generalising.
 
     A template recurs from ``min_documents`` documents on. Exact copies count as one document, because a much copied
-    article is not boilerplate. A constant needs as many documents, and ``min_constant_share`` of its leaf.
+    article is not boilerplate. A constant needs as many documents.
     ``min_similarity`` is the share of the tokens after the ``leading_tokens`` that must be constant.
     """
 
     leading_tokens: int = 2
     min_documents: int = 10
-    min_constant_share: float = 0.1
     min_similarity: float = 0.5
 
 
@@ -50,8 +55,8 @@ def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     """
     with staging(docs.sparkSession) as stage:
         lines = stage(_parsed_lines(docs, tree).drop("line", "n_tokens"))
-        templates = _generalise(_varied_lines(docs, lines, tree), tree)
-        templated = lines.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
+        templates = lookup(reduce(DataFrame.union, _generalise(_varied_lines(docs, lines, tree), tree)))
+        templated = lines.withColumn("template", F.col("wording")).unionByName(lines.join(templates, "wording"))
         recurring = (
             templated.groupBy("template")
             .agg(F.count_distinct("text_key").alias("documents"), F.min_by("text_key", "doc_id").alias("first_text"))
@@ -112,28 +117,63 @@ def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> Data
     return checkpoint(wanted.groupBy("leaf", "n_tokens", "line").agg(F.count_distinct("text_key").alias("documents")))
 
 
-def _generalise(varied: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A hash of the ``template`` for each ``wording`` that has enough constants."""
-    leaf_sizes = lookup(varied.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")))
+def _n_constants(tree: TemplateTree) -> Column:
+    return F.greatest(F.ceil(tree.min_similarity * (F.col("n_tokens") - tree.leading_tokens)), F.lit(1)).cast("int")
+
+
+def _generalise(varied: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
+    """Tables that pair each ``wording`` with a hash of every ``template`` with variable fields that it fits."""
     later_tokens = F.slice(F.split("line", " "), tree.leading_tokens + 1, F.col("n_tokens"))
     fields = (
         varied.withColumn("wording", F.xxhash64("line"))
-        .select("leaf", "wording", "n_tokens", "documents", F.posexplode(later_tokens).alias("position", "token"))
-        .withColumn("field", F.xxhash64("leaf", "position", "token"))
+        .select("leaf", *_WORDING, F.posexplode(later_tokens).alias("position", "token"))
+        .select(*_WORDING, "position", F.xxhash64("leaf", "position", "token").alias("field"))
     )
+    while True:
+        ranked = checkpoint(_ranked_constants(fields, tree))
+        fitting = checkpoint(
+            ranked.selectExpr("wording", "constants.field AS own", "explode(constants.field) AS key")
+            .join(lookup(_agreed_templates(ranked, tree)), "key")
+            .where("size(array_except(fields, own)) = 0")
+            .select("wording", F.xxhash64("fields").alias("template"))
+        )
+        yield fitting
+        if fitting.isEmpty():
+            return
+        others = ranked.join(broadcast_if_small(fitting), "wording", "left_anti")
+        fields = others.select(*_WORDING, F.inline("constants")).drop("rarity")
+
+
+def _ranked_constants(fields: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The wordings that have enough ``constants`` for a template, with the commonest first."""
     constants = (
-        fields.groupBy("leaf", "field")
+        fields.groupBy("field", "n_tokens")
         .agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") >= tree.min_documents)
-        .join(leaf_sizes, "leaf")
-        .where(F.col("documents") >= tree.min_constant_share * F.col("in_leaf"))
+        .selectExpr("field", "-documents AS rarity")
+    )
+    return (
+        fields.join(lookup(constants), "field")
+        .groupBy(*_WORDING)
+        .agg(F.sort_array(F.collect_list(F.struct("rarity", "position", "field"))).alias("constants"))
+        .where(F.size("constants") >= _n_constants(tree))
     )
-    return lookup(
-        fields.join(lookup(constants.select("field")), "field")
-        .groupBy("wording", "n_tokens")
-        .agg(F.count("*").alias("n_constants"), F.bit_xor("field").alias("template"))
-        .where(F.col("n_constants") >= tree.min_similarity * (F.col("n_tokens") - tree.leading_tokens))
-        .select("wording", "template")
+
+
+def _agreed_templates(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The constant ``fields`` that enough documents propose together, with the rarest of them as their ``key``.
+
+    The values of a variable field can repeat often enough to be constants. They are then rarer than the template's
+    own, or commoner if other templates share them, so both ends of the ranking are tried.
+    """
+    size = _n_constants(tree)
+    ends = F.array_distinct(F.array(F.slice("constants", 1, size)["field"], F.slice("constants", -size, size)["field"]))
+    return (
+        ranked.select("n_tokens", "documents", F.explode(ends).alias("fields"))
+        .groupBy("fields", "n_tokens")
+        .agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= tree.min_documents)
+        .select("fields", F.element_at("fields", -1).alias("key"))
     )
 
 

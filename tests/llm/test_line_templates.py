@@ -1,5 +1,6 @@
 """Template lines by hand, and against a plain version of the tree."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -22,29 +23,60 @@ def plainly_stripped(texts, tree):
 
     def fields_of(tokens):
         leaf = (len(tokens), tokens[: tree.leading_tokens])
-        return leaf, [(leaf, place, token) for place, token in enumerate(tokens[tree.leading_tokens :])]
+        return {(leaf, place, token) for place, token in enumerate(tokens[tree.leading_tokens :])}
 
-    holders, counts = defaultdict(set), Counter()
+    holders = defaultdict(set)
     for text in texts:
         for tokens in filter(None, map(tokens_of, text.split("\n"))):
             holders[tokens].add(text)
-    for tokens, own in holders.items():
-        leaf, fields = fields_of(tokens)
-        counts.update(dict.fromkeys([leaf, *fields], len(own)))
-
-    def template_of(tokens):
-        leaf, fields = fields_of(tokens)
-        needed = max(tree.min_documents, tree.min_constant_share * counts[leaf])
-        constants = tuple(field for field in fields if counts[field] >= needed)
-        return constants if constants and len(constants) >= tree.min_similarity * len(fields) else tokens
-
-    spread = defaultdict(set)
-    for tokens, own in holders.items():
-        spread[template_of(tokens)] |= own
-    return [
-        "\n".join(line for line in text.split("\n") if len(spread[template_of(tokens_of(line))]) < tree.min_documents)
-        for text in texts
-    ]
+
+    def templates_among(wordings):
+        counts, proposals = Counter(), Counter()
+        for tokens, fields in wordings.items():
+            counts.update(dict.fromkeys(fields, len(holders[tokens])))
+        for tokens, fields in wordings.items():
+            size = max(math.ceil(tree.min_similarity * len(fields)), 1)
+            needed = tree.min_documents
+            ranked = sorted((-counts[field], field) for field in fields if counts[field] >= needed)
+            if len(ranked) >= size:
+                ends = {(frozenset(field for _, field in end), needed) for end in (ranked[:size], ranked[-size:])}
+                proposals.update(dict.fromkeys(ends, len(holders[tokens])))
+        agreed = [constants for (constants, needed), count in proposals.items() if count >= needed]
+        return [{tokens for tokens, fields in wordings.items() if constants <= fields} for constants in agreed]
+
+    general, others = [], set(holders)
+    while found := templates_among({tokens: fields_of(tokens) for tokens in others}):
+        general += found
+        others = others.difference(*found)
+
+    dropped = set()
+    for wordings in [*general, *({tokens} for tokens in holders)]:
+        if len({text for tokens in wordings for text in holders[tokens]}) >= tree.min_documents:
+            dropped |= wordings
+    return ["\n".join(line for line in text.split("\n") if tokens_of(line) not in dropped) for text in texts]
+
+
+def surviving(spark, lines):
+    """Those ``lines`` that stay when each ends a document of otherwise unrelated text."""
+    docs = documents(spark, *((number, f"{prose(number, 30)}\n{line}") for number, line in enumerate(lines)))
+    return [line for text in values(drop_template_lines(docs), "text") for line in text.split("\n")[1:]]
+
+
+def test_a_hot_line_does_not_hide_a_template_in_its_leaf(spark):
+    names = ["admin", *prose("names", 19).split()]
+    signed = [f"Posted by {name} in {prose(name, 1)} with love" for name in names]
+    unlike = "Posted by mistake and taken down again"
+    assert surviving(spark, [*signed, *["Posted by admin on the main site"] * 300, unlike]) == [unlike]
+
+
+def test_a_leaf_holds_any_number_of_templates(spark):
+    lines = [f"2024-05-01 12:00 {prose(kind, 3)} {prose((kind, copy), 2)}" for kind in range(11) for copy in range(10)]
+    assert surviving(spark, lines) == []
+
+
+def test_repeated_field_values_do_not_split_a_template(spark):
+    names, places = prose("names", 12).split(), prose("places", 12).split()
+    assert surviving(spark, [f"Posted by {name} in {place} with love" for name in names for place in places]) == []
 
 
 def test_lines_that_differ_only_in_their_fields_are_dropped(spark):
