@@ -29,8 +29,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and bring ``n_chars`` up to date. Every document stays.
 
-    The first document with a template keeps it. Otherwise an article with many near copies would be erased from
-    all of them, before the next stage could choose one.
+    The first document with a template keeps it, so that no passage is erased from the corpus. Near copies count as one
+    document, and keep the lines that only they share, so that the next stage can choose one of them.
     """
     stripped = drop_template_lines(docs, keep_first=True)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -9,7 +9,7 @@ leaves are filled by counting rather than line by line, so the result does not d
    line proposes its commonest constants as a template, and its rarest. The other positions are variable fields.
 4. A template that enough documents propose takes all lines that fit it. The other lines are counted and propose
    again, until no new template appears. Every wording is also a template of its own.
-5. A template *recurs* if enough documents hold it, and its lines are dropped.
+5. A template *recurs* if enough unrelated documents hold it, and its lines are dropped. A longer one needs fewer.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.llm.line_holders import with_holders
+from flightmart.llm.near_duplicates import Resemblance
 from flightmart.llm.staging import lookup, staging
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.workspace import checkpoint
@@ -35,36 +37,45 @@ _WORDING = ["wording", "n_tokens", "documents"]
 class TemplateTree:
     """The shape of the tree and the limits for generalising.
 
-    A template recurs from ``min_documents`` documents on. Exact copies count as one document, because a much copied
-    article is not boilerplate. A constant needs as many documents.
+    A template of ``sentence_words`` constant words recurs from two documents on, and one of ``phrase_words`` from
+    three. Shorter ones coincide by chance, and need ``min_documents``. Exact copies and ``near_copies`` count as one
+    document, because a much copied article is not boilerplate. A constant needs as many documents as its template.
     ``min_similarity`` is the share of the tokens after the ``leading_tokens`` that must be constant.
     """
 
     leading_tokens: int = 2
     min_documents: int = 10
     min_similarity: float = 0.5
+    phrase_words: int = 4
+    sentence_words: int = 8
+    near_copies: Resemblance = Resemblance()
+
+    def documents_needed(self, n_words: Column) -> Column:
+        """The number of documents from which a template of ``n_words`` constant words recurs."""
+        by_length = F.when(n_words >= self.sentence_words, 2).when(n_words >= self.phrase_words, 3)
+        return F.least(by_length, F.lit(self.min_documents))
 
 
 def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Each input row as the struct ``row``, its ``text`` without recurring templates, ``n_lines`` and ``n_dropped``.
 
     With ``keep_first``, a template stays in the document with the smallest ``doc_id`` that holds it, and in its
-    exact copies, so that no wording is lost altogether. Lines end at line feeds, and those that stay are not changed.
-    Blank lines always stay. A null text stays null and has no lines; a text that loses all lines becomes empty.
+    exact and near copies, so that it is not lost altogether. Lines end at line feeds, and those that stay are not
+    changed. Blank lines always stay. A null text stays null and has no lines; one that loses all lines becomes empty.
     Equal texts fare alike, whatever their length or id. No rows give no rows.
     """
     with staging(docs.sparkSession) as stage:
-        lines = stage(_parsed_lines(docs, tree).drop("line", "n_tokens"))
+        lines = stage(_parsed_lines(docs, tree).drop("line"))
         templates = lookup(reduce(DataFrame.union, _generalise(_varied_lines(docs, lines, tree), tree)))
-        templated = lines.withColumn("template", F.col("wording")).unionByName(lines.join(templates, "wording"))
+        shared = with_holders(stage(_shared_lines(lines, templates, tree)), docs, tree.near_copies, stage)
         recurring = (
-            templated.groupBy("template")
-            .agg(F.count_distinct("text_key").alias("documents"), F.min_by("text_key", "doc_id").alias("first_text"))
-            .where(F.col("documents") >= tree.min_documents)
+            shared.groupBy("template", "n_words")
+            .agg(F.count_distinct("holder").alias("documents"), F.min_by("holder", "doc_id").alias("first_holder"))
+            .where(F.col("documents") >= tree.documents_needed(F.col("n_words")))
         )
-        boilerplate = templated.join(lookup(recurring), "template")
+        boilerplate = shared.join(lookup(recurring.select("template", "first_holder")), "template")
         if keep_first:
-            boilerplate = boilerplate.where("NOT text_key <=> first_text")
+            boilerplate = boilerplate.where("NOT holder <=> first_holder")
         by_document = boilerplate.withColumn("id_key", F.xxhash64("doc_id")).groupBy(*_DOCUMENT)
         dropped = lookup(by_document.agg(F.collect_set("number").alias("dropped")))
     return _without_lines(docs, dropped)
@@ -79,8 +90,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each non-blank ``line`` with single spaces and wildcards, and hashes of its ``wording`` and its ``leaf``."""
     lines = (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+        docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_key", "octet_length(text) AS text_size")
+        .select("doc_id", "text_key", "text_size", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .where(F.col("raw").rlike(r"\S"))
         .withColumn("spaced", F.trim(F.regexp_replace("raw", _IRREGULAR_SPACE, " ")))
         .withColumns(
@@ -92,8 +103,11 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     mostly_words = 2 * _occurrences("masked", WILDCARD) <= F.col("n_tokens")
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", tree.leading_tokens))
-    return lines.withColumn("line", F.when(mostly_words, F.col("masked")).otherwise(F.col("spaced"))).select(
-        "doc_id", "text_key", "number", "line", "n_tokens", leaf.alias("leaf"), F.xxhash64("line").alias("wording")
+    n_words = F.col("n_tokens") - F.when(mostly_words, _occurrences("masked", WILDCARD)).otherwise(0)
+    return (
+        lines.withColumn("line", F.when(mostly_words, F.col("masked")).otherwise(F.col("spaced")))
+        .withColumns({"n_words": n_words, "leaf": leaf, "wording": F.xxhash64("line")})
+        .drop("raw", "spaced", "masked")
     )
 
 
@@ -107,12 +121,8 @@ def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> Data
 
     Most lines of prose are nearly alone in their leaf, so they are never split into tokens or shuffled.
     """
-    leaves = (
-        lines.groupBy("leaf")
-        .agg(F.expr(f"count(*) >= {tree.min_documents} AND min(wording) != max(wording) AS is_varied"))
-        .where("is_varied")
-        .select("leaf")
-    )
+    is_varied = (F.count("*") >= F.min(_needed_in_leaf(tree))) & (F.min("wording") != F.max("wording"))
+    leaves = lines.groupBy("leaf").agg(is_varied.alias("is_varied")).where("is_varied").select("leaf")
     wanted = _parsed_lines(docs, tree).join(lookup(leaves), "leaf")
     return checkpoint(wanted.groupBy("leaf", "n_tokens", "line").agg(F.count_distinct("text_key").alias("documents")))
 
@@ -121,6 +131,10 @@ def _n_constants(tree: TemplateTree) -> Column:
     return F.greatest(F.ceil(tree.min_similarity * (F.col("n_tokens") - tree.leading_tokens)), F.lit(1)).cast("int")
 
 
+def _needed_in_leaf(tree: TemplateTree) -> Column:
+    return tree.documents_needed(tree.leading_tokens + _n_constants(tree))
+
+
 def _generalise(varied: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
     """Tables that pair each ``wording`` with a hash of every ``template`` with variable fields that it fits."""
     later_tokens = F.slice(F.split("line", " "), tree.leading_tokens + 1, F.col("n_tokens"))
@@ -149,7 +163,7 @@ def _ranked_constants(fields: DataFrame, tree: TemplateTree) -> DataFrame:
     constants = (
         fields.groupBy("field", "n_tokens")
         .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= _needed_in_leaf(tree))
         .selectExpr("field", "-documents AS rarity")
     )
     return (
@@ -172,11 +186,21 @@ def _agreed_templates(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
         ranked.select("n_tokens", "documents", F.explode(ends).alias("fields"))
         .groupBy("fields", "n_tokens")
         .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= _needed_in_leaf(tree))
         .select("fields", F.element_at("fields", -1).alias("key"))
     )
 
 
+def _shared_lines(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line with every ``template`` of it that has enough lines to recur, and that template's ``n_words``."""
+    n_variable = F.col("n_tokens") - tree.leading_tokens - _n_constants(tree)
+    general = lines.join(templates, "wording").withColumn("n_words", F.col("n_words") - n_variable)
+    templated = lines.withColumn("template", F.col("wording")).unionByName(general)
+    counts = templated.groupBy("template").agg(F.count("*").alias("n_lines"), F.max("n_words").alias("n_words"))
+    frequent = lookup(counts.where(F.col("n_lines") >= tree.documents_needed(F.col("n_words"))).drop("n_lines"))
+    return templated.select("doc_id", "text_key", "text_size", "number", "template").join(frequent, "template")
+
+
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     keyed = docs.selectExpr("struct(*) AS row", "xxhash64(doc_id) AS id_key", "xxhash64(text) AS text_key")
     remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])")

@@ -1,5 +1,6 @@
 """Template lines by hand, and against a plain version of the tree."""
 
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -11,12 +12,29 @@ from flightmart.llm.line_templates import WILDCARD, TemplateTree, drop_template_
 from flightmart.operators import joins
 from tests.builders import values
 from tests.compare import plan_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing_columns, words_of
 
 SMALL_TREE = TemplateTree(min_documents=3)
 
 
+def originals_of(texts):
+    """The same number for all texts that near copies link, from comparing all pairs."""
+    distinct = sorted(set(texts))
+    words = [words_of(text.lower()) for text in distinct]
+    sets = [{hash(tuple(own[start : start + 5])) for start in range(max(len(own) - 4, 1))} for own in words]
+    pairs = itertools.combinations(enumerate(sets), 2)
+    links = [(one, other) for (one, a), (other, b) in pairs if (common := a & b) and 5 * len(common) >= 4 * len(a | b)]
+    return {distinct[number]: root for number, root in smallest_reachable(range(len(distinct)), links).items()}
+
+
 def plainly_stripped(texts, tree):
+    def needed_for(n_words):
+        return 2 if n_words >= tree.sentence_words else 3 if n_words >= tree.phrase_words else tree.min_documents
+
+    def constant_words(tokens):
+        n_variable = math.floor((1 - tree.min_similarity) * (len(tokens) - tree.leading_tokens))
+        return len(tokens) - tokens.count(WILDCARD) - n_variable
+
     def tokens_of(line):
         masked = [WILDCARD if re.search("[0-9]", token) else token for token in words_of(line)]
         return tuple(masked if 2 * masked.count(WILDCARD) <= len(masked) else words_of(line))
@@ -36,7 +54,7 @@ def plainly_stripped(texts, tree):
             counts.update(dict.fromkeys(fields, len(holders[tokens])))
         for tokens, fields in wordings.items():
             size = max(math.ceil(tree.min_similarity * len(fields)), 1)
-            needed = tree.min_documents
+            needed = needed_for(tree.leading_tokens + size)
             ranked = sorted((-counts[field], field) for field in fields if counts[field] >= needed)
             if len(ranked) >= size:
                 ends = {(frozenset(field for _, field in end), needed) for end in (ranked[:size], ranked[-size:])}
@@ -49,9 +67,11 @@ def plainly_stripped(texts, tree):
         general += found
         others = others.difference(*found)
 
-    dropped = set()
-    for wordings in [*general, *({tokens} for tokens in holders)]:
-        if len({text for tokens in wordings for text in holders[tokens]}) >= tree.min_documents:
+    templates = [(wordings, max(map(constant_words, wordings))) for wordings in general]
+    templates += [({tokens}, len(tokens) - tokens.count(WILDCARD)) for tokens in holders]
+    originals, dropped = originals_of(texts), set()
+    for wordings, n_words in templates:
+        if len({originals[text] for tokens in wordings for text in holders[tokens]}) >= needed_for(n_words):
             dropped |= wordings
     return ["\n".join(line for line in text.split("\n") if tokens_of(line) not in dropped) for text in texts]
 
@@ -79,6 +99,20 @@ def test_repeated_field_values_do_not_split_a_template(spark):
     assert surviving(spark, [f"Posted by {name} in {place} with love" for name in names for place in places]) == []
 
 
+def test_a_longer_line_recurs_from_fewer_documents(spark):
+    notice = prose("notice", 16)
+    recurring = [prose("paragraph", 55)] * 2 + ["Licensed under the GPL"] * 3 + [f"{notice} Ann", f"{notice} Bob"]
+    by_chance = ["So it goes on"] * 2 + ["Thank you"] * 9
+    assert sorted(surviving(spark, recurring + by_chance)) == by_chance
+
+
+def test_near_copies_are_one_holder_and_stay_whole(spark):
+    article, quote = "\n".join(prose(number, 20) for number in range(12)), prose("quote", 12)
+    copies = [(number, f"{edited(article, 19 * number + 5, mark=number)}\n{quote}") for number in range(12)]
+    docs = documents(spark, *copies, (20, f"{prose(20)}\n{quote}"))
+    assert sorted(values(drop_template_lines(docs, keep_first=True), "doc_id", "text")) == [*copies, (20, prose(20))]
+
+
 def test_lines_that_differ_only_in_their_fields_are_dropped(spark):
     def page(number):
         name, place = prose(number, 2).split()
