@@ -4,8 +4,8 @@
 2. A task builds the graph of each shard, and the lists that a node gets in its shards are united.
 3. Every node is searched for in each shard of its cells: greedily from the medoid along the united lists, and then
    outwards for as long as the nodes reached are in range. Each find is verified in double precision.
-4. A sample of nodes is compared with all nodes. If too few of their links were found, the search starts again
-   with twice the overlap and twice the beam.
+4. A share of the nodes is compared with all nodes. If too few of their links were found, be it only among those with
+   few links, the search starts again with twice the overlap and twice the beam.
 
 A pair counts in the first cell that holds both its nodes. So tasks return counts and spanning trees, never pairs.
 """
@@ -32,8 +32,10 @@ from flightmart.workspace import checkpoint
 
 _DIGEST = ["digest_high", "digest_low"]
 _FOUND_SCHEMA = "node bigint, root bigint, linked_nodes bigint, linked_rows bigint"
+_AUDIT_SCHEMA = "node bigint, true_links bigint"
 _SAMPLE_PER_CENTROID = 256
 _ROWS_TOGETHER = 256
+_QUERIES_TOGETHER = 4096
 _MOST_TASKS = 100_000
 
 # The search goes on through nodes that are just out of range, as a match may lie behind them.
@@ -46,7 +48,8 @@ class GraphSearch:
 
     Each node joins ``overlap`` cells. A shard has about ``shard_rows`` nodes at most. A node keeps ``degree`` edges
     per shard, pruned with the factor ``alpha``, and a search keeps ``beam`` candidates. The cells are fitted to
-    ``max_sample`` nodes at most, and recall is measured on ``audit_queries`` nodes; all nodes are indexed.
+    ``max_sample`` nodes at most; all nodes are indexed. Recall is measured on ``audit_share`` of the nodes, or on
+    about ``audit_queries`` if that is more.
     """
 
     min_cosine: float = 0.9
@@ -58,13 +61,15 @@ class GraphSearch:
     alpha: float = 1.2
     max_sample: int = 100_000
     audit_queries: int = 4096
+    audit_share: float = 0.05
 
 
 def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, the smallest id it reaches as ``component_id``, ``kept`` and ``recall``.
 
     ``n_links`` counts the other rows that were found at ``min_cosine`` or more; none below it is ever linked.
-    ``recall`` is the audited share of links found, the same in every row. A row links with nothing, and is kept, if
+    ``recall`` is the audited share of links found, the same in every row. It is null, for unmeasured, if no audited
+    vector has a link, or none of some length that was audited only in part. A row links with nothing, and is kept, if
     it has no id or its ``embedding`` is null, zero, or has a null or non-finite component. Vectors of different
     lengths are never linked. Repeated rows are copies of each other. Other columns are ignored, and no rows give
     no rows.
@@ -82,6 +87,12 @@ def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSea
         lengths = nodes.groupBy(F.size("embedding")).count().where("count > 1").collect()
         results = [_link(nodes.where(F.size("embedding") == length), count, search, stage) for length, count in lengths]
         found = reduce(DataFrame.union, (found for found, _ in results), empty_table(spark, _FOUND_SCHEMA))
+        # A length whose nodes were all audited without a link has none to miss.
+        recalls = [
+            recall
+            for (_, count), (_, recall) in zip(lengths, results)
+            if recall is not None or _audit_size(count, search) < count
+        ]
 
         totals = found.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
         roots = component_roots(found.select("node", "root"))
@@ -95,20 +106,20 @@ def similar_vector_classes(embeddings: DataFrame, search: GraphSearch = GraphSea
         return checkpoint(
             classes.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
             .withColumn("kept", F.expr("vec_id <=> component_id"))
-            .withColumn("recall", F.lit(min((recall for _, recall in results), default=1.0)))
+            .withColumn("recall", F.lit(None if None in recalls else min(recalls, default=None)).cast("double"))
         )
 
 
-def _link(nodes: DataFrame, count: int, search: GraphSearch, stage: Stage) -> tuple[DataFrame, float]:
-    """The finds among ``count`` nodes of one length, and their recall."""
+def _link(nodes: DataFrame, count: int, search: GraphSearch, stage: Stage) -> tuple[DataFrame, float | None]:
+    """The finds among ``count`` nodes of one length, and their recall if it could be measured."""
     centroids = math.ceil(math.sqrt(2 * count * search.overlap / search.shard_rows))
     sample = bounded_sample(nodes, "node", min(search.max_sample, _SAMPLE_PER_CENTROID * centroids))
     cells = Cells.fit(unit_vectors(exact_vectors(sample.select("embedding").toArrow()["embedding"])), centroids)
-    audited = checkpoint(_true_link_counts(nodes, search))
+    audited = checkpoint(_audit(nodes, count, search, stage))
     while True:
         found = _search_shards(_shards(nodes, cells, search, stage), search)
         recall = _recall(found, audited)
-        if recall >= search.min_recall:
+        if recall is None or recall >= search.min_recall:
             return found, recall
         if search.overlap >= centroids**2 and search.beam >= min(count, search.shard_rows):
             raise RuntimeError(f"even the widest search has a recall of {recall:.3f}; raise the degree of the graph")
@@ -201,9 +212,23 @@ def _link_counts(nodes: pa.Table, linked: np.ndarray, others: pa.Table) -> pa.Ta
     return pa.table({"node": nodes["node"].take(busy), "linked_nodes": linked[busy].sum(axis=1), "linked_rows": rows})
 
 
-def _true_link_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """The ``true_links`` of those audited nodes that have any, by comparing them with all nodes in blocks."""
-    sample = bounded_sample(nodes, "node", search.audit_queries, seed=1).select("node", "embedding").toArrow()
+def _audit_size(count: int, search: GraphSearch) -> int:
+    return min(count, max(search.audit_queries, math.ceil(search.audit_share * count)))
+
+
+def _audit(nodes: DataFrame, count: int, search: GraphSearch, stage: Stage) -> DataFrame:
+    """The ``true_links`` of those audited nodes that have any. Only one block of them is in memory at a time."""
+    size = _audit_size(count, search)
+    blocks = math.ceil(size / _QUERIES_TOGETHER)
+    drawn = nodes.select("node", "embedding", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(count)).alias("draw"))
+    queries = stage(drawn.where(F.col("draw") < size))
+    samples = (queries.where(F.col("draw") % blocks == block).toArrow() for block in range(blocks))
+    counts = (checkpoint(_true_link_counts(nodes, sample, search)) for sample in samples if len(sample))
+    return reduce(DataFrame.union, counts, empty_table(nodes.sparkSession, _AUDIT_SCHEMA))
+
+
+def _true_link_counts(nodes: DataFrame, sample: pa.Table, search: GraphSearch) -> DataFrame:
+    """The ``true_links`` of those nodes of ``sample`` that have any, by comparing them with all nodes in blocks."""
     ids, queries = sample["node"].to_numpy(), exact_vectors(sample["embedding"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,13 +240,17 @@ def _true_link_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
                 counts += (close & (ids[:, None] != block["node"].to_numpy())).sum(axis=1)
         yield pa.record_batch({"node": ids[counts > 0], "true_links": counts[counts > 0]})
 
-    per_partition = map_batches(nodes.select("node", "embedding"), compare, "node bigint, true_links bigint")
+    per_partition = map_batches(nodes.select("node", "embedding"), compare, _AUDIT_SCHEMA)
     return per_partition.groupBy("node").agg(F.sum("true_links").alias("true_links"))
 
 
-def _recall(found: DataFrame, audited: DataFrame) -> float:
-    """The lower of the recall over all links and the mean over nodes, so that one large group cannot hide misses."""
+def _recall(found: DataFrame, audited: DataFrame) -> float | None:
+    """The lowest recall among the audited nodes with 1 link, 2 to 4, 5 to 16 and so on, or None if none has a link.
+
+    Each band counts both by links and by nodes, so that large groups cannot hide the misses among small ones.
+    """
     finds = found.join(broadcast_if_small(audited), "node").select("node", "true_links", "linked_nodes")
     per_node = finds.union(audited.selectExpr("*", "0")).groupBy("node", "true_links").sum("linked_nodes")
-    recall = "coalesce(least(sum(found) / sum(true_links), avg(found / true_links)), 1D)"
-    return per_node.toDF("node", "true_links", "found").selectExpr(recall).first()[0]
+    bands = per_node.toDF("node", "true_links", "found").groupBy(F.ceil(F.log2("true_links") / 2))
+    recalls = bands.agg(F.expr("least(sum(found) / sum(true_links), avg(found / true_links)) AS recall"))
+    return recalls.agg(F.min("recall")).first()[0]

@@ -81,6 +81,33 @@ def test_a_failed_audit_widens_the_search(spark, vectors, monkeypatch):
     assert overlaps[:2] == [1, 2]
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    group, pairs = [(node, 499) for node in range(500)], [(node, 1) for node in range(500, 510)]
+    audited = spark.createDataFrame([*group, *pairs], "node bigint, true_links bigint")
+    found = spark.createDataFrame([*group, *pairs[:4]], "node bigint, linked_nodes bigint")
+    assert similar_vectors._recall(found, audited) == pytest.approx(0.4)
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    sizes, recall = [], similar_vectors._recall
+
+    def watched(found, audited):
+        sizes.append(audited.where("true_links = 1").count())
+        return recall(found, audited)
+
+    monkeypatch.setattr(similar_vectors, "_recall", watched)
+    monkeypatch.setattr(similar_vectors, "_QUERIES_TOGETHER", 40, raising=False)
+    originals = np.random.default_rng(2).normal(size=(1000, 32))
+    pairs = frame(spark, range(2000), np.vstack([originals, originals + 0.01]).tolist())
+    assert similar_vector_classes(pairs, GraphSearch(audit_queries=8)).first().recall >= 0.95
+    assert 70 <= sizes[0] <= 130
+
+
+def test_an_audit_without_links_measures_no_recall(spark):
+    classes = similar_vector_classes(frame(spark, range(8), np.eye(8).tolist()))
+    assert values(classes, "n_links", "recall") == [(0, None)] * 8
+
+
 def test_odd_vectors_have_a_defined_class(spark):
     rows = [
         (-5, [3, 1, 0], 3, -5),
