@@ -40,7 +40,7 @@ class ListedRule:
 class Mining:
     """Which combinations of tokens become rules.
 
-    A rule has up to ``max_items`` tokens. It must match ``min_support`` of the unwanted URLs and no fewer than
+    A rule has any number of tokens. It must match ``min_support`` of the unwanted URLs and no fewer than
     ``min_count``, and ``min_confidence`` of the labelled URLs that it matches must be unwanted. FP-growth lists every
     frequent subset of a URL's tokens, whatever its size, so URLs with over ``tree_tokens`` frequent tokens have their
     combinations counted size by size instead. That limit does not affect the result.
@@ -49,7 +49,6 @@ class Mining:
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.9
-    max_items: int = 3
     tree_tokens: int = 12
 
 
@@ -135,11 +134,10 @@ def _candidates(urls: DataFrame, min_count: int, mining: Mining) -> DataFrame:
     frequent = lookup(counts.where(F.col("support") >= min_count))
     is_rule = F.col("support") / F.col("holders") >= mining.min_confidence
     baskets = (
-        entries.where("unwanted")
-        .join(frequent.where(~is_rule), "token")
-        .groupBy("url")
+        entries.join(frequent.where(~is_rule), "token")
+        .groupBy("url", "unwanted")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .select("tokens")
+        .select("tokens", "unwanted")
     )
     single = frequent.where(is_rule).selectExpr("array(token) AS items")
     return (
@@ -152,32 +150,56 @@ def _candidates(urls: DataFrame, min_count: int, mining: Mining) -> DataFrame:
 
 
 def _frequent_combinations(baskets: DataFrame, min_count: int, mining: Mining) -> Iterator[DataFrame]:
-    """Tables of ``items`` that include every combination found in ``min_count`` baskets.
+    """Tables of ``items`` that include every combination in ``min_count`` unwanted baskets that can become a rule.
 
     Such a combination is in more than ``allowance`` long baskets, or else in so many short ones as make up the count.
     """
-    is_long = F.size("tokens") > mining.tree_tokens
-    baskets, counted = checkpoint_and_measure(baskets, short=F.count_if(~is_long), long=F.count_if(is_long))
+    is_long = F.col("unwanted") & (F.size("tokens") > mining.tree_tokens)
+    is_short = F.col("unwanted") & ~is_long
+    baskets, counted = checkpoint_and_measure(baskets, short=F.count_if(is_short), long=F.count_if(is_long))
     allowance = min(counted["long"], min_count // 2)
     if counted["short"] >= min_count - allowance:
         growth = FPGrowth(itemsCol="tokens", minSupport=(min_count - allowance - 0.5) / counted["short"])
-        itemsets = growth.fit(baskets.where(~is_long)).freqItemsets
-        yield itemsets.where(F.size("items") <= mining.max_items).select("items")
+        yield growth.fit(baskets.where(is_short)).freqItemsets.select("items")
     if counted["long"] > allowance:
-        yield from _counted_by_size(baskets.where(is_long), allowance + 1, mining.max_items)
+        yield from _counted_by_size(baskets.withColumn("is_long", is_long), allowance, min_count, mining)
 
 
-def _counted_by_size(baskets: DataFrame, min_count: int, max_items: int) -> Iterator[DataFrame]:
-    """The frequent ``items`` of each size. Only those are extended, by the tokens that follow them in a basket."""
-    grown = baskets.groupBy("tokens").count().withColumn("items", F.array().cast("array<string>"))
-    for _ in range(max_items):
-        extended = grown.select("*", F.posexplode("tokens").alias("place", "token")).selectExpr(
-            "slice(tokens, place + 2, size(tokens)) AS tokens", "count", "array_append(items, token) AS items"
+def _counted_by_size(baskets: DataFrame, allowance: int, min_count: int, mining: Mining) -> Iterator[DataFrame]:
+    """The ``items`` of the rules of each size that are in more than ``allowance`` long baskets.
+
+    Frequent combinations that are not yet rules are extended by the tokens that follow them in a basket, until none
+    is left. Each token must shut out a harmless URL that the others let in. Otherwise any rule that the combination
+    led to would also be one without that token, and tokens that always come together would give all their subsets.
+    """
+    no_items = F.array().cast("array<string>")
+    grown = baskets.groupBy("tokens", "unwanted", "is_long").count().withColumn("items", no_items)
+    harmless = F.expr("sum(if(unwanted, 0, count)) AS harmless")
+    is_rule = F.expr("support / (support + harmless)") >= mining.min_confidence
+    undecided = None
+    while undecided is None or not undecided.isEmpty():
+        extended = (
+            grown.select("*", F.posexplode("tokens").alias("place", "token"))
+            .withColumn("tokens", F.expr("slice(tokens, place + 2, size(tokens))"))
+            .withColumn("items", F.expr("array_append(items, token)"))
+            .drop("place", "token")
+        )
+        counts = extended.groupBy("items").agg(
+            F.expr("sum(if(unwanted, count, 0)) AS support"), F.expr("sum(if(is_long, count, 0)) AS in_long"), harmless
         )
-        supports = extended.groupBy("items").agg(F.sum("count").alias("support"))
-        frequent = checkpoint(supports.where(F.col("support") >= min_count).select("items"))
-        yield frequent
-        grown = extended.join(broadcast_if_small(frequent), "items")
+        frequent = counts.where(f"support >= {min_count} AND in_long > {allowance}")
+        useful = checkpoint(frequent if undecided is None else _narrowing(frequent, undecided))
+        yield useful.where(is_rule).select("items")
+        undecided = useful.where(~is_rule)
+        grown = checkpoint(extended.join(broadcast_if_small(undecided.select("items")), "items"))
+
+
+def _narrowing(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, without any one token, are among the ``shorter`` and match more harmless URLs."""
+    parts = combinations.withColumn("part", F.expr("explode(transform(items, token -> array_remove(items, token)))"))
+    wider = broadcast_if_small(shorter.selectExpr("items AS part", "harmless AS harmless_of_part"))
+    narrowed = parts.join(wider, "part").where("harmless < harmless_of_part")
+    return narrowed.groupBy(*combinations.columns).count().where("count = size(items)").drop("count")
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -43,10 +43,15 @@ def mined(training):
 def rules_by_brute_force(urls):
     labels = {}
     for tokens, unwanted in urls.dropna().select(url_tokens("url"), "unwanted").collect():
-        for items in (items for size in (1, 2, 3) for items in itertools.combinations(sorted(tokens), size)):
+        sizes = range(1, len(tokens) + 1)
+        for items in (items for size in sizes for items in itertools.combinations(sorted(tokens), size)):
             labels.setdefault(items, []).append(unwanted)
     good = {items: sum(seen) for items, seen in labels.items() if sum(seen) >= max(5, 0.9 * len(seen))}
-    return {items: count for items, count in good.items() if not any(set(other) < set(items) for other in good)}
+    general = []
+    for items in map(frozenset, sorted(good, key=len)):
+        if not any(other < items for other in general):
+            general.append(items)
+    return {items: good[items] for items in map(tuple, map(sorted, general))}
 
 
 def supports(rules):
@@ -69,6 +74,14 @@ def test_no_rule_is_lost_however_many_tokens_a_url_has(spark, tree_tokens):
     assert any(set(items) <= {"path:x", "path:y", "path:z"} for items in found)
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 12])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, tree_tokens):
+    rows = [(f"http://h/a/b/c/d/e?{number}", True) for number in range(6)]
+    rows += [(f"http://h/{'/'.join(path)}", False) for path in itertools.combinations("abcde", 4)]
+    rules = mine_url_rules(labelled(spark, rows), Mining(tree_tokens=tree_tokens))
+    assert supports(rules) == {tuple(f"path:{token}" for token in "abcde"): 6}
+
+
 def test_held_out_urls_are_judged_rightly(spark, mined):
     judged = judge_urls(labelled(spark, crawl(2, 400)), LISTED, mined)
     assert set(values(judged, "row.unwanted", "verdict")) == {(True, BLOCK), (False, ALLOW)}
