@@ -6,74 +6,102 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.near_duplicates import Resemblance
-from flightmart.llm.staging import Stage, lookup
+from flightmart.llm.staging import Stage, possibly_among
 from flightmart.operators.graphs import connected_components
-from flightmart.workspace import checkpoint
 
 
-def with_holders(shared: DataFrame, docs: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
+def with_holders(shared: DataFrame, fits: DataFrame, docs: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """Give the ``shared`` lines a ``holder``, which is the same for all texts that a chain of near copies links.
 
     Two texts are near copies if they resemble each other by ``rule`` and neither is over twice as long as the other.
+    ``fits`` pairs the wordings with their templates.
     """
-    pairs = _plausible(_candidate_pairs(shared), docs, rule)
+    pairs = _plausible(_candidate_pairs(shared, fits, stage), docs, rule, stage)
     shingles = F.array_distinct(F.transform(_starts(rule), lambda start: _shingle(start, rule)))
-    sets = stage(_words(_paired_texts(pairs, docs).distinct()).select("text_key", shingles.alias("shingles")))
+    paired = stage(_paired_keys(pairs).distinct())
+    texts = _texts_among(docs, paired).dropDuplicates(["text_key"]).join(paired.hint("merge"), "text_key")
+    sets = stage(_with_words(texts).select("text_key", shingles.alias("shingles")))
 
     # Sizes in the plan do not allow for long arrays, so the hints keep Spark from broadcasting these rows.
     both_sets = pairs.join(sets.hint("merge"), "text_key").join(sets.toDF("hub", "of_hub").hint("merge"), "hub")
     common, total = F.size(F.array_intersect("shingles", "of_hub")), F.size("shingles") + F.size("of_hub")
     links = both_sets.where((100 + rule.min_percent) * common.cast("long") >= rule.min_percent * total.cast("long"))
     classes = connected_components(links.selectExpr("text_key AS src", "hub AS dst"), [])
-    holders = lookup(classes.selectExpr("node AS text_key", "component AS holder"))
+    holders = stage(classes.selectExpr("node AS text_key", "component AS holder")).hint("merge")
     return shared.join(holders, "text_key", "left").withColumn("holder", F.coalesce("holder", "text_key"))
 
 
-def _candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Each text with every ``hub`` of its templates: the first text that holds one, and the text that shares most.
+def _candidate_pairs(shared: DataFrame, fits: DataFrame, stage: Stage) -> DataFrame:
+    """Each text with every ``hub`` of its templates.
 
-    The latter is usually the original, which its copies resemble more than they do each other.
+    The wordings that a text has in one leaf are a ``bundle``. Templates are looked up once for each bundle, however
+    many texts have it, and since a template lies within a leaf, a text meets none of them twice.
     """
-    holdings = checkpoint(
-        shared.groupBy("template", "n_words", "text_key", "text_size")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .withColumn("shared_words", F.sum("n_words").over(Window.partitionBy("text_key")))
+    holdings = stage(
+        shared.groupBy("text_key", "text_size", "leaf")
+        .agg(F.min("doc_id").alias("doc_id"), F.sort_array(F.collect_set("wording")).alias("wordings"))
+        .select("text_key", "text_size", "doc_id", "wordings", F.xxhash64("wordings").alias("bundle"))
     )
-    first, central = F.min_by("text_key", "doc_id"), F.max(F.struct("shared_words", "text_key"))["text_key"]
-    hubs = holdings.groupBy("template").agg(F.array_distinct(F.array(first, central)).alias("hubs"))
-    sizes = holdings.selectExpr("text_key AS hub", "text_size AS hub_size").distinct()
-    return checkpoint(
-        holdings.join(lookup(hubs.select("template", F.explode("hubs").alias("hub")).join(sizes, "hub")), "template")
+    wordings = holdings.select("bundle", F.explode("wordings").alias("wording")).distinct()
+    templates = stage(wordings.join(fits.hint("merge"), "wording").drop("wording").distinct())
+    return stage(
+        holdings.join(_hubs(holdings, templates, stage).hint("merge"), "bundle")
         .where("text_key != hub AND text_size / hub_size BETWEEN 0.5 AND 2")
         .select("text_key", "hub")
         .distinct()
     )
 
 
-def _plausible(pairs: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
+def _hubs(holdings: DataFrame, templates: DataFrame, stage: Stage) -> DataFrame:
+    """Each bundle with every ``hub`` of its templates: the first text that holds one, and the text that shares most.
+
+    The latter is usually the original, which its copies resemble more than they do each other.
+    """
+    text = F.expr("struct(text_key AS hub, text_size AS hub_size) AS text")
+    first, central = F.when(F.isnotnull("doc_id"), F.struct("doc_id", text)), F.struct("shared_words", text)
+    weights = stage(templates.groupBy("bundle").agg(F.sum("n_words").alias("n_words")))
+    of_bundles = stage(
+        holdings.join(weights.hint("merge"), "bundle")
+        .withColumn("shared_words", F.sum("n_words").over(Window.partitionBy("text_key")))
+        .groupBy("bundle")
+        .agg(F.min(first).alias("first"), F.max(central).alias("central"))
+    )
+    of_templates = stage(
+        templates.join(of_bundles.hint("merge"), "bundle")
+        .groupBy("template")
+        .agg(F.array_distinct(F.array(F.min("first")["text"], F.max("central")["text"])).alias("hubs"))
+    )
+    return stage(templates.join(of_templates.hint("merge"), "template").select("bundle", F.inline("hubs")).distinct())
+
+
+def _plausible(pairs: DataFrame, docs: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """The pairs that agree in some MinHash value, so that texts which merely share a footer are not shuffled.
 
     There are enough values to miss a pair right at the limit with a probability of ``miss_rate`` at most.
     """
     seeds = range(1 if rule.min_percent == 100 else math.ceil(math.log(rule.miss_rate, 1 - rule.min_percent / 100)))
-    sketches = lookup(
-        _words(_paired_texts(pairs, docs))
+    sketches = stage(
+        _with_words(_texts_among(docs, _paired_keys(pairs)))
         .withColumn("start", F.explode_outer(_starts(rule)))
         .select("text_key", _shingle(F.col("start"), rule).alias("shingle"))
         .groupBy("text_key")
         .agg(F.array(*(F.min(F.xxhash64("shingle", F.lit(seed))) for seed in seeds)).alias("sketch"))
-    )
+    ).hint("merge")
     both_sketches = pairs.join(sketches, "text_key").join(sketches.toDF("hub", "of_hub"), "hub")
-    return checkpoint(both_sketches.where(F.arrays_overlap("sketch", "of_hub")).select("text_key", "hub"))
+    return stage(both_sketches.where(F.arrays_overlap("sketch", "of_hub")).select("text_key", "hub"))
+
+
+def _paired_keys(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(text_key, hub)) AS text_key")
 
 
-def _paired_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = lookup(pairs.selectExpr("explode(array(text_key, hub)) AS text_key").distinct())
-    return docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
+def _texts_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``text_key`` is ``wanted``, and possibly some others."""
+    return possibly_among(docs.select(F.xxhash64("text").alias("text_key"), "text"), wanted, "text_key")
 
 
-def _words(texts: DataFrame) -> DataFrame:
-    return texts.select("text_key", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0).alias("words"))
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)).drop("text")
 
 
 def _starts(rule: Resemblance) -> Column:

@@ -10,19 +10,21 @@ leaves are filled by counting rather than line by line, so the result does not d
 4. A template that enough documents propose takes all lines that fit it. The other lines are counted and propose
    again, until no new template appears. Every wording is also a template of its own.
 5. A template *recurs* if enough unrelated documents hold it, and its lines are dropped. A longer one needs fewer.
+
+The tables in between grow with the corpus. They are staged and then merged, which lets Spark split a hot key.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.line_holders import with_holders
 from flightmart.llm.near_duplicates import Resemblance
-from flightmart.llm.staging import lookup, staging
-from flightmart.operators.joins import broadcast_if_small
+from flightmart.llm.staging import Stage, possibly_among, staging
+from flightmart.operators.joins import broadcast_if_few
 from flightmart.workspace import checkpoint
 
 WILDCARD = "<*>"
@@ -65,19 +67,17 @@ def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     Equal texts fare alike, whatever their length or id. No rows give no rows.
     """
     with staging(docs.sparkSession) as stage:
-        lines = stage(_parsed_lines(docs, tree).drop("line"))
-        templates = lookup(reduce(DataFrame.union, _generalise(_varied_lines(docs, lines, tree), tree)))
-        shared = with_holders(stage(_shared_lines(lines, templates, tree)), docs, tree.near_copies, stage)
-        recurring = (
-            shared.groupBy("template", "n_words")
-            .agg(F.count_distinct("holder").alias("documents"), F.min_by("holder", "doc_id").alias("first_holder"))
-            .where(F.col("documents") >= tree.documents_needed(F.col("n_words")))
-        )
-        boilerplate = shared.join(lookup(recurring.select("template", "first_holder")), "template")
+        lines = stage(_parsed_lines(_raw_lines(docs), tree).drop("line"))
+        varied = _varied_wordings(lines, tree, stage)
+        general = reduce(DataFrame.union, _generalise(stage(_spelled_out(varied, docs, tree)), tree, stage))
+        fits = _frequent_templates(lines, varied, general, tree, stage)
+        shared = stage(possibly_among(lines, fits, "wording").drop("n_tokens", "n_words"))
+        held = stage(with_holders(shared, fits, docs, tree.near_copies, stage).drop("leaf", "text_size"))
+        boilerplate = held.join(_recurring_wordings(held, fits, tree, stage).hint("merge"), "wording")
         if keep_first:
-            boilerplate = boilerplate.where("NOT holder <=> first_holder")
+            boilerplate = boilerplate.where("NOT holder <=> keeper")
         by_document = boilerplate.withColumn("id_key", F.xxhash64("doc_id")).groupBy(*_DOCUMENT)
-        dropped = lookup(by_document.agg(F.collect_set("number").alias("dropped")))
+        dropped = broadcast_if_few(checkpoint(by_document.agg(F.collect_set("number").alias("dropped"))))
     return _without_lines(docs, dropped)
 
 
@@ -87,19 +87,22 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each non-blank ``line`` with single spaces and wildcards, and hashes of its ``wording`` and its ``leaf``."""
-    lines = (
+def _raw_lines(docs: DataFrame) -> DataFrame:
+    """Each non-blank line, ``raw``, with its ``number`` in its text."""
+    return (
         docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_key", "octet_length(text) AS text_size")
         .select("doc_id", "text_key", "text_size", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .where(F.col("raw").rlike(r"\S"))
-        .withColumn("spaced", F.trim(F.regexp_replace("raw", _IRREGULAR_SPACE, " ")))
-        .withColumns(
-            {
-                "n_tokens": _occurrences("spaced", " ") + 1,
-                "masked": F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("spaced", _TOKEN_WITH_DIGIT, WILDCARD)),
-            }
-        )
+    )
+
+
+def _parsed_lines(raw_lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``line`` with single spaces and wildcards, and hashes of its ``wording`` and its ``leaf``."""
+    lines = raw_lines.withColumn("spaced", F.trim(F.regexp_replace("raw", _IRREGULAR_SPACE, " "))).withColumns(
+        {
+            "n_tokens": _occurrences("spaced", " ") + 1,
+            "masked": F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("spaced", _TOKEN_WITH_DIGIT, WILDCARD)),
+        }
     )
     mostly_words = 2 * _occurrences("masked", WILDCARD) <= F.col("n_tokens")
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", tree.leading_tokens))
@@ -116,15 +119,34 @@ def _occurrences(column: str, part: str) -> Column:
     return (removed / len(part)).cast("int")
 
 
-def _varied_lines(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The distinct lines of the leaves that are full and varied enough to generalise, with their ``documents``.
+def _varied_wordings(lines: DataFrame, tree: TemplateTree, stage: Stage) -> DataFrame:
+    """The wordings of the leaves that are full and varied enough to generalise, each counted and with one ``place``."""
+    is_varied = (F.count("*") >= F.min(_needed_in_leaf(tree))) & (F.min("wording") != F.max("wording"))
+    leaves = stage(lines.groupBy("leaf").agg(is_varied.alias("is_varied")).where("is_varied").select("leaf"))
+    return stage(
+        possibly_among(lines, leaves, "leaf")
+        .join(leaves.hint("merge"), "leaf")
+        .groupBy("wording", "n_tokens")
+        .agg(F.count_distinct("text_key").alias("documents"), *_line_counts(), F.min(_place()).alias("place"))
+    )
+
 
-    Most lines of prose are nearly alone in their leaf, so they are never split into tokens or shuffled.
+def _spelled_out(varied: DataFrame, docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``line`` and ``leaf`` of each of the ``varied`` wordings, read from its place.
+
+    Most lines of prose are nearly alone in their leaf, so they are never parsed again, split into tokens or shuffled.
     """
-    is_varied = (F.count("*") >= F.min(_needed_in_leaf(tree))) & (F.min("wording") != F.max("wording"))
-    leaves = lines.groupBy("leaf").agg(is_varied.alias("is_varied")).where("is_varied").select("leaf")
-    wanted = _parsed_lines(docs, tree).join(lookup(leaves), "leaf")
-    return checkpoint(wanted.groupBy("leaf", "n_tokens", "line").agg(F.count_distinct("text_key").alias("documents")))
+    lines = _parsed_lines(possibly_among(_raw_lines(docs).withColumn("place", _place()), varied, "place"), tree)
+    distinct = lines.select("wording", "leaf", "line").dropDuplicates(["wording"])
+    return distinct.join(varied.hint("merge"), "wording").select("leaf", "line", *_WORDING)
+
+
+def _place() -> Column:
+    return F.xxhash64("text_key", "number")
+
+
+def _line_counts() -> tuple[Column, Column]:
+    return F.count("*").alias("n_lines"), F.max("n_words").alias("n_words")
 
 
 def _n_constants(tree: TemplateTree) -> Column:
@@ -135,39 +157,36 @@ def _needed_in_leaf(tree: TemplateTree) -> Column:
     return tree.documents_needed(tree.leading_tokens + _n_constants(tree))
 
 
-def _generalise(varied: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
+def _generalise(varied: DataFrame, tree: TemplateTree, stage: Stage) -> Iterator[DataFrame]:
     """Tables that pair each ``wording`` with a hash of every ``template`` with variable fields that it fits."""
     later_tokens = F.slice(F.split("line", " "), tree.leading_tokens + 1, F.col("n_tokens"))
-    fields = (
-        varied.withColumn("wording", F.xxhash64("line"))
-        .select("leaf", *_WORDING, F.posexplode(later_tokens).alias("position", "token"))
-        .select(*_WORDING, "position", F.xxhash64("leaf", "position", "token").alias("field"))
-    )
+    tokens = varied.select("leaf", *_WORDING, F.posexplode(later_tokens).alias("position", "token"))
+    fields = tokens.select(*_WORDING, "position", F.xxhash64("leaf", "position", "token").alias("field"))
     while True:
-        ranked = checkpoint(_ranked_constants(fields, tree))
-        fitting = checkpoint(
+        ranked = _ranked_constants(fields, tree, stage)
+        fitting = stage(
             ranked.selectExpr("wording", "constants.field AS own", "explode(constants.field) AS key")
-            .join(lookup(_agreed_templates(ranked, tree)), "key")
+            .join(broadcast_if_few(stage(_agreed_templates(ranked, tree))), "key")
             .where("size(array_except(fields, own)) = 0")
             .select("wording", F.xxhash64("fields").alias("template"))
         )
         yield fitting
         if fitting.isEmpty():
             return
-        others = ranked.join(broadcast_if_small(fitting), "wording", "left_anti")
+        others = ranked.join(broadcast_if_few(fitting), "wording", "left_anti")
         fields = others.select(*_WORDING, F.inline("constants")).drop("rarity")
 
 
-def _ranked_constants(fields: DataFrame, tree: TemplateTree) -> DataFrame:
+def _ranked_constants(fields: DataFrame, tree: TemplateTree, stage: Stage) -> DataFrame:
     """The wordings that have enough ``constants`` for a template, with the commonest first."""
-    constants = (
+    constants = stage(
         fields.groupBy("field", "n_tokens")
         .agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") >= _needed_in_leaf(tree))
         .selectExpr("field", "-documents AS rarity")
     )
-    return (
-        fields.join(lookup(constants), "field")
+    return stage(
+        fields.join(broadcast_if_few(constants), "field")
         .groupBy(*_WORDING)
         .agg(F.sort_array(F.collect_list(F.struct("rarity", "position", "field"))).alias("constants"))
         .where(F.size("constants") >= _n_constants(tree))
@@ -191,14 +210,44 @@ def _agreed_templates(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _shared_lines(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with every ``template`` of it that has enough lines to recur, and that template's ``n_words``."""
+def _frequent_templates(
+    lines: DataFrame, varied: DataFrame, general: DataFrame, tree: TemplateTree, stage: Stage
+) -> DataFrame:
+    """Each ``wording`` with every ``template`` of it that has enough lines to recur, and the template's ``n_words``."""
+    is_frequent = F.col("n_lines") >= tree.documents_needed(F.col("n_words"))
     n_variable = F.col("n_tokens") - tree.leading_tokens - _n_constants(tree)
-    general = lines.join(templates, "wording").withColumn("n_words", F.col("n_words") - n_variable)
-    templated = lines.withColumn("template", F.col("wording")).unionByName(general)
-    counts = templated.groupBy("template").agg(F.count("*").alias("n_lines"), F.max("n_words").alias("n_words"))
-    frequent = lookup(counts.where(F.col("n_lines") >= tree.documents_needed(F.col("n_words"))).drop("n_lines"))
-    return templated.select("doc_id", "text_key", "text_size", "number", "template").join(frequent, "template")
+    frequent = stage(
+        general.join(varied.hint("merge"), "wording")
+        .groupBy("template")
+        .agg(F.sum("n_lines").alias("n_lines"), F.max(F.col("n_words") - n_variable).alias("n_words"))
+        .where(is_frequent)
+    )
+    literal = lines.groupBy("wording").agg(*_line_counts()).where(is_frequent).withColumn("template", F.col("wording"))
+    return stage(literal.unionByName(general.join(frequent.hint("merge"), "template")).drop("n_lines"))
+
+
+def _recurring_wordings(held: DataFrame, fits: DataFrame, tree: TemplateTree, stage: Stage) -> DataFrame:
+    """The wordings of recurring templates. Their ``keeper`` is the holder that is first in all of those, if any.
+
+    A much used wording can fit many templates, so only its first ``min_documents`` holders are passed on to them.
+    That is exact: no template needs more, and a template's first holder is also the first of one of its wordings.
+    """
+    earliest_first = Window.partitionBy("wording").orderBy(F.asc_nulls_last("doc_id"), "holder")
+    earliest = stage(
+        held.groupBy("wording", "holder")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("rank", F.row_number().over(earliest_first))
+        .where(F.col("rank") <= max(tree.min_documents, 1))
+    )
+    recurring = stage(
+        earliest.join(fits.hint("merge"), "wording")
+        .groupBy("template", "n_words")
+        .agg(F.count_distinct("holder").alias("documents"), F.min_by("holder", "doc_id").alias("holder"))
+        .where(F.col("documents") >= tree.documents_needed(F.col("n_words")))
+        .select("template", "holder")
+    )
+    keeper = F.expr("if(count(holder) = count(*) AND min(holder) = max(holder), min(holder), NULL) AS keeper")
+    return stage(fits.join(recurring.hint("merge"), "template").groupBy("wording").agg(keeper))
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:

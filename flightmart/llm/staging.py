@@ -13,6 +13,8 @@ from flightmart.workspace import checkpoint, scratch_folder
 
 TILE = ("low_block", "high_block")
 
+_FILTER_SLOTS = 2**18
+
 # Writes rows as a table in the cluster's shared folder, where it outlives any executor, and returns that table.
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +36,18 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose 64-bit hash ``key`` is in ``wanted``, and some others, without shuffling the rows.
+
+    Only a Bloom filter of bounded size is broadcast. With millions of keys it lets more of the others through.
+    """
+    slot = F.col(key).bitwiseAND(_FILTER_SLOTS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (32, 40, 48)))
+    slots = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_slot", "_bits")
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> DataFrame:
     """The ``limit`` rows whose ``key`` hashes lowest: a uniform sample that is the same on every run."""
     draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**53)) / 2**53

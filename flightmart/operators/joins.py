@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.sql_text import sql_name
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+FEW_ROWS = 2**18
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,17 @@ def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, for a job with many broadcasts, which can only afford those that ``are_few``."""
+    return rows.hint("broadcast" if are_few(rows) else "merge")
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small in number as well as in bytes. As a hash table, narrow rows grow several times."""
+    ((count, size),) = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).collect()
+    return count <= FEW_ROWS and (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """The size of a row in memory: a word for each column and for the null flags, plus any variable content."""
     sizes = [f"{8 * (len(rows.columns) + 1)}L"]

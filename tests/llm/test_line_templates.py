@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
-from flightmart.llm import jobs
+from flightmart.llm import jobs, staging
 from flightmart.llm.line_templates import WILDCARD, TemplateTree, drop_template_lines, strip_templates
 from flightmart.operators import joins
+from flightmart.sources.tables import store
 from tests.builders import values
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing_columns, words_of
@@ -145,6 +147,36 @@ def test_odd_rows_keep_their_columns_and_the_first_holder_its_line(spark, settin
     assert stripped.columns == docs.columns
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The plan and the number of rows of every table that is staged."""
+    tables = []
+
+    def watched(rows, *place):
+        stored = store(rows, *place)
+        tables.append((plan_of(rows), stored.count()))
+        return stored
+
+    monkeypatch.setattr(staging, "store", watched)
+    return tables
+
+
+def test_nothing_that_grows_with_the_corpus_is_broadcast_beyond_a_number_of_rows(spark, staged, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_ROWS", -1, raising=False)
+    rows = [(number, f"{prose(number)}\n{prose('notice', 16)} {prose(number, 1)}") for number in range(3)]
+    stripped = drop_template_lines(documents(spark, *rows), keep_first=True)
+    plans = "".join([plan_of(stripped), *(plan for plan, _ in staged)])
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plans)) == {"_slot"}
+    assert sorted(values(stripped, "doc_id", "text")) == [rows[0], (1, prose(1)), (2, prose(2))]
+
+
+def test_a_much_used_line_is_not_repeated_for_each_template_that_it_fits(spark, staged):
+    notice = prose("notice", 40)
+    lines = [notice] * 400 + [edited(notice, place) for place in range(2, 40)] * 2
+    assert surviving(spark, lines) == []
+    assert max(count for _, count in staged) < 4 * len(lines)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert strip_templates(documents(spark)).isEmpty()
 
