@@ -18,12 +18,17 @@ def with_holders(shared: DataFrame, fits: DataFrame, docs: DataFrame, rule: Rese
     """
     pairs = _plausible(_candidate_pairs(shared, fits, stage), docs, rule, stage)
     shingles = F.array_distinct(F.transform(_starts(rule), lambda start: _shingle(start, rule)))
-    paired = stage(_paired_keys(pairs).distinct())
-    texts = _texts_among(docs, paired).dropDuplicates(["text_key"]).join(paired.hint("merge"), "text_key")
-    sets = stage(_with_words(texts).select("text_key", shingles.alias("shingles")))
+    roles = stage(
+        pairs.selectExpr("stack(2, text_key, hub, hub, NULL) AS (text_key, hub)")
+        .groupBy("text_key")
+        .agg(F.collect_list("hub").alias("hubs"), F.bool_or(F.isnull("hub")).alias("is_hub"))
+    )
+    texts = _texts_among(docs, roles).dropDuplicates(["text_key"]).join(roles.hint("merge"), "text_key")
+    sets = stage(_with_words(texts).select(*roles.columns, shingles.alias("shingles")))
 
-    # Sizes in the plan do not allow for long arrays, so the hints keep Spark from broadcasting these rows.
-    both_sets = pairs.join(sets.hint("merge"), "text_key").join(sets.toDF("hub", "of_hub").hint("merge"), "hub")
+    # Sizes in the plan do not allow for long arrays, so the hint keeps Spark from broadcasting these rows.
+    hubs = sets.where("is_hub").selectExpr("text_key AS hub", "shingles AS of_hub").hint("merge")
+    both_sets = sets.select("text_key", "shingles", F.explode("hubs").alias("hub")).join(hubs, "hub")
     common, total = F.size(F.array_intersect("shingles", "of_hub")), F.size("shingles") + F.size("of_hub")
     links = both_sets.where((100 + rule.min_percent) * common.cast("long") >= rule.min_percent * total.cast("long"))
     classes = connected_components(links.selectExpr("text_key AS src", "hub AS dst"), [])
@@ -81,7 +86,7 @@ def _plausible(pairs: DataFrame, docs: DataFrame, rule: Resemblance, stage: Stag
     """
     seeds = range(1 if rule.min_percent == 100 else math.ceil(math.log(rule.miss_rate, 1 - rule.min_percent / 100)))
     sketches = stage(
-        _with_words(_texts_among(docs, _paired_keys(pairs)))
+        _with_words(_texts_among(docs, pairs.selectExpr("explode(array(text_key, hub)) AS text_key")))
         .withColumn("start", F.explode_outer(_starts(rule)))
         .select("text_key", _shingle(F.col("start"), rule).alias("shingle"))
         .groupBy("text_key")
@@ -91,10 +96,6 @@ def _plausible(pairs: DataFrame, docs: DataFrame, rule: Resemblance, stage: Stag
     return stage(both_sketches.where(F.arrays_overlap("sketch", "of_hub")).select("text_key", "hub"))
 
 
-def _paired_keys(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(text_key, hub)) AS text_key")
-
-
 def _texts_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts whose ``text_key`` is ``wanted``, and possibly some others."""
     return possibly_among(docs.select(F.xxhash64("text").alias("text_key"), "text"), wanted, "text_key")

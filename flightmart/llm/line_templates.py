@@ -17,6 +17,7 @@ The tables in between grow with the corpus. They are staged and then merged, whi
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from flightmart.llm.line_holders import with_holders
 from flightmart.llm.near_duplicates import Resemblance
 from flightmart.llm.staging import Stage, possibly_among, staging
-from flightmart.operators.joins import broadcast_if_few
-from flightmart.workspace import checkpoint
+from flightmart.operators.joins import are_few, broadcast_if_few
+from flightmart.workspace import checkpoint, short_lived_shuffles
 
 WILDCARD = "<*>"
 
@@ -33,6 +34,7 @@ _IRREGULAR_SPACE = r"\s\s+|[\t-\r]"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _DOCUMENT = ["id_key", "text_key"]
 _WORDING = ["wording", "n_tokens", "documents"]
+_ONE_TASK_FIELDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def strip_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     changed. Blank lines always stay. A null text stays null and has no lines; one that loses all lines becomes empty.
     Equal texts fare alike, whatever their length or id. No rows give no rows.
     """
-    with staging(docs.sparkSession) as stage:
+    with staging(docs.sparkSession) as stage, short_lived_shuffles(docs.sparkSession):
         lines = stage(_parsed_lines(_raw_lines(docs), tree).drop("line"))
         varied = _varied_wordings(lines, tree, stage)
         general = reduce(DataFrame.union, _generalise(stage(_spelled_out(varied, docs, tree)), tree, stage))
@@ -98,7 +100,9 @@ def _raw_lines(docs: DataFrame) -> DataFrame:
 
 def _parsed_lines(raw_lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``line`` with single spaces and wildcards, and hashes of its ``wording`` and its ``leaf``."""
-    lines = raw_lines.withColumn("spaced", F.trim(F.regexp_replace("raw", _IRREGULAR_SPACE, " "))).withColumns(
+    is_irregular = reduce(or_, map(F.col("raw").contains, ("  ", *"\t\v\f\r")))
+    spaced = F.when(is_irregular, F.regexp_replace("raw", _IRREGULAR_SPACE, " ")).otherwise(F.col("raw"))
+    lines = raw_lines.withColumn("spaced", F.trim(spaced)).withColumns(
         {
             "n_tokens": _occurrences("spaced", " ") + 1,
             "masked": F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("spaced", _TOKEN_WITH_DIGIT, WILDCARD)),
@@ -164,17 +168,15 @@ def _generalise(varied: DataFrame, tree: TemplateTree, stage: Stage) -> Iterator
     fields = tokens.select(*_WORDING, "position", F.xxhash64("leaf", "position", "token").alias("field"))
     while True:
         ranked = _ranked_constants(fields, tree, stage)
-        fitting = stage(
-            ranked.selectExpr("wording", "constants.field AS own", "explode(constants.field) AS key")
-            .join(broadcast_if_few(stage(_agreed_templates(ranked, tree))), "key")
-            .where("size(array_except(fields, own)) = 0")
-            .select("wording", F.xxhash64("fields").alias("template"))
-        )
+        fitting = stage(_fitting_templates(ranked, stage(_agreed_templates(ranked, tree))))
         yield fitting
         if fitting.isEmpty():
             return
         others = ranked.join(broadcast_if_few(fitting), "wording", "left_anti")
         fields = others.select(*_WORDING, F.inline("constants")).drop("rarity")
+        # A small remainder can take many passes, and needs no shuffles for them.
+        if fields.count() <= _ONE_TASK_FIELDS:
+            fields = fields.coalesce(1)
 
 
 def _ranked_constants(fields: DataFrame, tree: TemplateTree, stage: Stage) -> DataFrame:
@@ -187,8 +189,12 @@ def _ranked_constants(fields: DataFrame, tree: TemplateTree, stage: Stage) -> Da
     )
     return stage(
         fields.join(broadcast_if_few(constants), "field")
-        .groupBy(*_WORDING)
-        .agg(F.sort_array(F.collect_list(F.struct("rarity", "position", "field"))).alias("constants"))
+        .groupBy("wording")
+        .agg(
+            F.max("n_tokens").alias("n_tokens"),
+            F.max("documents").alias("documents"),
+            F.sort_array(F.collect_list(F.struct("rarity", "position", "field"))).alias("constants"),
+        )
         .where(F.size("constants") >= _n_constants(tree))
     )
 
@@ -210,6 +216,19 @@ def _agreed_templates(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _fitting_templates(ranked: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Each ``wording`` with a hash of every agreed ``template`` whose fields are all among its own."""
+    wordings = ranked.selectExpr("wording", "constants.field AS own")
+    keyed = wordings.withColumn("key", F.explode("own"))
+    if are_few(agreed):
+        candidates = keyed.join(F.broadcast(agreed), "key")
+    else:
+        # Shuffling all of a line's constants with each of them would cost the square of its length.
+        hits = keyed.drop("own").join(agreed.select("key").hint("merge"), "key", "left_semi")
+        candidates = hits.join(wordings.hint("merge"), "wording").join(agreed.hint("merge"), "key")
+    return candidates.where("size(array_except(fields, own)) = 0").selectExpr("wording", "xxhash64(fields) AS template")
+
+
 def _frequent_templates(
     lines: DataFrame, varied: DataFrame, general: DataFrame, tree: TemplateTree, stage: Stage
 ) -> DataFrame:

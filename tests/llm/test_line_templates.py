@@ -3,12 +3,14 @@
 import itertools
 import math
 import re
+import time
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
 
-from flightmart.llm import jobs, staging
+from flightmart.llm import jobs, line_templates, staging
 from flightmart.llm.line_templates import WILDCARD, TemplateTree, drop_template_lines, strip_templates
 from flightmart.operators import joins
 from flightmart.sources.tables import store
@@ -177,6 +179,30 @@ def test_a_much_used_line_is_not_repeated_for_each_template_that_it_fits(spark,
     assert max(count for _, count in staged) < 4 * len(lines)
 
 
+def shuffle_files(spark):
+    """The shuffle files that the session holds."""
+    files = spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+    return {name for name in files if name.endswith(".data")}
+
+
+def test_long_lines_are_not_shuffled_once_for_each_of_their_words(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(line_templates, "short_lived_shuffles", nullcontext, raising=False)
+    passage, earlier = prose("passage", 1500), shuffle_files(spark)
+    assert surviving(spark, [f"{passage} Ann", f"{passage} Bob"]) == []
+    assert sum(spark._jvm.java.io.File(name).length() for name in shuffle_files(spark) - earlier) < 2**20
+
+
+def test_shuffle_files_do_not_outlast_their_step(spark):
+    earlier = shuffle_files(spark)
+    stripped = strip_templates(documents(spark, *((number, f"{prose(number)}\n{prose('end')}") for number in range(3))))
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert values(stripped, "n_dropped") == [1, 1, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert strip_templates(documents(spark)).isEmpty()
 
