@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import join_nulls_equal
+from flightmart.operators.partitions import in_bounded_tasks
 from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 BLOCK_BITS = 12
@@ -51,11 +52,13 @@ def _running_totals(rows: DataFrame, position: str, amounts: list[str], within:
     """
     block = f"_block{depth}"
     blocked = rows.withColumn(block, F.shiftright(position, BLOCK_BITS))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts]
     sizes, measured = checkpoint_and_measure(
-        blocked.groupBy(*within, block).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts)),
+        blocked.groupBy(*within, block).agg(F.count("*").alias("_rows"), *sums),
         blocks=F.count("*"),
+        n_rows=F.expr("coalesce(sum(_rows), 0)"),
     )
-    sizes = sizes.withColumns({f"_own_{name}": F.col(name) for name in amounts})
+    sizes = sizes.drop("_rows").withColumns({f"_own_{name}": F.col(name) for name in amounts})
     is_small = measured["blocks"] <= ONE_TASK_BLOCKS
     # Once all 64 bits are shifted out, no group has more than two blocks left, however many groups there are.
     if is_small or BLOCK_BITS * (depth + 1) >= 64:
@@ -69,7 +72,8 @@ def _running_totals(rows: DataFrame, position: str, amounts: list[str], within:
     totals = {
         name: F.when(F.isnotnull(name), F.col(f"_before_{name}") + F.sum(name).over(in_block)) for name in amounts
     }
-    joined = blocked.join(offsets.hint("broadcast" if is_small else "shuffle_hash"), [*within, block])
+    spread = in_bounded_tasks(blocked, measured["n_rows"], *within, block)
+    joined = spread.join(offsets.hint("broadcast" if is_small else "shuffle_hash"), [*within, block])
     return joined.withColumns(totals).to(rows.schema.toNullable())
 
 

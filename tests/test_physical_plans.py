@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.catalog import JOBS
-from flightmart.operators import joins, numbering
+from flightmart.operators import joins, numbering, partitions
 from flightmart.operators.latest import latest_per_key
 from flightmart.quality.records import cleaning_rejects, repeated_flights
 from flightmart.reports.routes import route_time_percentiles
@@ -92,6 +92,14 @@ def test_a_hot_route_with_all_different_times_is_ranked_by_several_tasks(spark,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_numbering_takes_more_tasks_for_more_rows(spark, settings):
+    with settings({"spark.sql.shuffle.partitions": 2}):
+        numbered = numbering.number_by_position(spark.range(6 * partitions.TASK_ROWS), "id", "number")
+        tasks = values(numbered.where("number = id + 1").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 6 * partitions.TASK_ROWS
+    assert max(tasks) < 2 * partitions.TASK_ROWS
+
+
 def test_headers_are_found_without_sorting_lines(spark, tmp_path):
     write_csv(tmp_path / "flights.csv", *(flight(Distance=miles) for miles in range(100)))
     candidates = header_candidates(read_lines(spark, str(tmp_path)))
