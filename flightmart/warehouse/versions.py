@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.latest import latest_per_key
 from flightmart.operators.numbering import BLOCK_BITS, number_in_order
+from flightmart.operators.partitions import in_bounded_tasks
 from flightmart.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_VALUES, MESSAGE_ORDER
 from flightmart.warehouse.corrections import has_flight_key, keyed_records
 from flightmart.workspace import checkpoint
@@ -19,16 +21,56 @@ def flight_versions(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
     A flight's records are its last raw one and then its messages in order. Each starts a version unless it equals
     the one before. A version is known from its message's stamp until the next version's; a raw one always was.
-    Records meet their neighbours in blocks of one global order, so a flight may have any number of them.
+    The records are shuffled once, by flight. Only flights with more records than fit in a block take a longer way,
+    so that a flight may have any number of them.
     """
-    stored = latest_per_key(keyed_records(raw), FLIGHT_KEY, ["src_order"]).drop("src_order")
-    records = keyed_records(feed).distinct().unionByName(stored, allowMissingColumns=True)
-    records = number_in_order(records, [*FLIGHT_KEY, *MESSAGE_ORDER], "place")
+    n_records = raw.count() + feed.count()
+    sources = [keyed_records(records).withColumn("flight", F.xxhash64(*FLIGHT_KEY)) for records in (raw, feed)]
+    sizes = DataFrame.union(*(records.select("flight") for records in sources)).groupBy("flight").count()
+    crowded = checkpoint(sizes.where(F.col("count") > 2**BLOCK_BITS).select("flight"))
+    keys = broadcast_if_small(crowded)
+    short, long = ([rows.join(keys, "flight", how).drop("flight") for rows in sources] for how in ("anti", "semi"))
+    versions = _versions_by_flight(*short, n_records)
+    return versions if crowded.isEmpty() else versions.union(_versions_by_block(*long))
 
-    differences = ", ".join(f"if({name} <=> neighbour.{name}, NULL, '{name}')" for name in sorted(FLIGHT_VALUES))
-    changed = F.when(_same_flight(), F.expr(f"concat_ws(',', {differences})"))
-    starts = _with_neighbour(records, FLIGHT_COLUMNS, -1).withColumn("changed_columns", changed)
-    starts = starts.where("NOT changed_columns <=> ''").drop("neighbour").withColumnRenamed("place", "record")
+
+def unkeyed_records(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw records and distinct messages that belong to no flight's history, as they lack a carrier or a date."""
+    return raw.unionByName(feed, allowMissingColumns=True).where(~has_flight_key()).distinct()
+
+
+def flights_known_at(versions: DataFrame, moment: Column) -> DataFrame:
+    """The version of each flight that was current at a timestamp, as the raw records that cleaning takes."""
+    begun = F.isnull("known_from") | (F.col("known_from") <= moment)
+    current = versions.where(begun & (F.isnull("known_to") | (F.col("known_to") > moment)))
+    return current.select(*FLIGHT_COLUMNS).withColumn("FlightDate", F.col("FlightDate").cast("string"))
+
+
+def _versions_by_flight(raw: DataFrame, feed: DataFrame, n_records: int) -> DataFrame:
+    """Versions from one sort of each flight's keyed records. A redelivery follows its copy, and so starts none."""
+    messages = feed.withColumn("is_raw", F.lit(False))
+    records = messages.unionByName(raw.withColumn("is_raw", F.lit(True)), allowMissingColumns=True)
+    in_flight = Window.partitionBy(*FLIGHT_KEY).orderBy(F.desc("is_raw"), "src_order", *MESSAGE_ORDER, *FLIGHT_VALUES)
+    paired = (
+        in_bounded_tasks(records, n_records, *FLIGHT_KEY)
+        .withColumn("is_superseded", F.lead("is_raw", default=False).over(in_flight))
+        .where("NOT is_superseded")
+        .withColumn("neighbour", F.lag(F.struct(*FLIGHT_COLUMNS)).over(in_flight))
+    )
+    return (
+        _version_starts(paired)
+        .withColumns({"version_no": F.row_number().over(in_flight), "known_to": F.lead("sent_at").over(in_flight)})
+        .withColumnRenamed("sent_at", "known_from")
+        .select(*FLIGHT_COLUMNS, *VERSION_COLUMNS)
+    )
+
+
+def _versions_by_block(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Versions from keyed records that meet their neighbours in blocks of one global order."""
+    stored = latest_per_key(raw, FLIGHT_KEY, ["src_order"]).drop("src_order")
+    records = feed.distinct().unionByName(stored, allowMissingColumns=True)
+    records = number_in_order(records, [*FLIGHT_KEY, *MESSAGE_ORDER], "place")
+    starts = _version_starts(_with_neighbour(records, FLIGHT_COLUMNS, -1)).withColumnRenamed("place", "record")
 
     versions = number_in_order(starts, ["record"], "place")
     firsts = checkpoint(versions.where("changed_columns IS NULL").selectExpr(*FLIGHT_KEY, "place AS first_place"))
@@ -41,16 +83,11 @@ def flight_versions(raw: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def unkeyed_records(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """The raw records and distinct messages that belong to no flight's history, as they lack a carrier or a date."""
-    return raw.unionByName(feed, allowMissingColumns=True).where(~has_flight_key()).distinct()
-
-
-def flights_known_at(versions: DataFrame, moment: Column) -> DataFrame:
-    """The version of each flight that was current at a timestamp, as the raw records that cleaning takes."""
-    begun = F.isnull("known_from") | (F.col("known_from") <= moment)
-    current = versions.where(begun & (F.isnull("known_to") | (F.col("known_to") > moment)))
-    return current.select(*FLIGHT_COLUMNS).withColumn("FlightDate", F.col("FlightDate").cast("string"))
+def _version_starts(records: DataFrame) -> DataFrame:
+    """The records that differ from the ``neighbour`` before them, with their ``changed_columns``."""
+    differences = ", ".join(f"if({name} <=> neighbour.{name}, NULL, '{name}')" for name in sorted(FLIGHT_VALUES))
+    changed = F.when(_same_flight(), F.expr(f"concat_ws(',', {differences})"))
+    return records.withColumn("changed_columns", changed).where("NOT changed_columns <=> ''").drop("neighbour")
 
 
 def _with_neighbour(rows: DataFrame, columns: Sequence[str], step: int) -> DataFrame:

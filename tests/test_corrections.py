@@ -17,7 +17,7 @@ from flightmart.warehouse.corrections import CurrentAirportDays, CurrentFlights
 from flightmart.warehouse.extension import FlightFact
 from flightmart.warehouse.versions import flight_versions, flights_known_at
 from tests.builders import FEED_START, feed_frame, flight, message, raw_frame, values
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.faults import Stop, stop_at
 
 
@@ -102,6 +102,19 @@ def test_a_flight_may_have_more_versions_than_fit_in_a_block(spark):
     assert sorted(history) == [(1, 0, None), *((number + 1, 2 * number, "TaxiIn") for number in range(1, 5000))]
 
 
+def test_short_histories_take_one_shuffle_straight_from_the_tables(spark, awkward_dir):
+    plan = plan_of(flight_versions(raw_flights(spark, awkward_dir), flight_feed(spark, awkward_dir)))
+    assert (plan.count("FileScan parquet"), plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (2, 1, 1)
+
+
+def test_long_and_short_histories_are_told_alike(spark):
+    raw = raw_frame(spark, *(flight(OriginAirportID=airport, TaxiIn=taxi) for airport in (1, 2) for taxi in (7, 8)))
+    messages = [message(number, OriginAirportID=1, TaxiIn=8 + number // 4999) for number in range(5000)]
+    messages += [message(5000 + taxi, OriginAirportID=2, TaxiIn=taxi) for taxi in (9, 8, 9)]
+    history = values(flight_versions(raw, feed_frame(spark, *messages)), "OriginAirportID", "version_no", "message_id")
+    assert sorted(history) == [(1, 1, None), (1, 2, 4999), (2, 1, None), (2, 2, 5009)]
+
+
 def test_an_airport_day_that_loses_its_last_flight_disappears(spark, tmp_path):
     days = CurrentAirportDays(spark, str(tmp_path))
     days.load(raw_frame(spark, flight(), flight(OriginAirportID=5)))
