@@ -1,14 +1,15 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks.
 
 Whether a line ends inside quotes depends on whether it began inside them, which a task in the middle of a file
-cannot know. So each split is worked through under both assumptions, the splits of a file are chained, and every line
-then takes the answer that applies. A file of any size is thus read by as many tasks as it has splits.
+cannot know. So each split is cut into pieces that are worked through under both assumptions, the pieces of a file are
+chained, and every line then takes the answer that applies. No task thus holds a whole file, or even a whole split.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small
+from flightmart.operators.partitions import in_bounded_tasks
 from flightmart.sources.deliveries import BadRecordError
 from flightmart.sources.tables import store
 from flightmart.workspace import checkpoint, scratch_folder
@@ -16,7 +17,8 @@ from flightmart.workspace import checkpoint, scratch_folder
 # A quote that is never closed would make one record of the rest of its file. A record this long is an error.
 MAX_RECORD_BYTES = 2**28
 
-_SPLIT = ["path", "split_start"]
+_PIECE = ["path", "split_start", "piece"]
+_PIECE_BITS = 12
 _BLOCK_BITS = 16
 
 # A quote opens a field only at its start, and two quotes inside a quoted field are one quote of its text.
@@ -33,20 +35,22 @@ def whole_records(lines: DataFrame) -> DataFrame:
 
     A break inside quotes becomes a line feed in the field, and ``line_breaks`` counts those of a record.
     """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("scan_id")
+    n_lines = lines.count()
+    in_piece = Window.partitionBy(*_PIECE).orderBy("scan_id")
     scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
-    alone = scanned.withColumns({name: F.col("record_text").rlike(pattern) for name, pattern in _ENDS_OPEN.items()})
-    ended = {f"ended_{name}": F.count_if(~F.col(name)).over(in_split) for name in _ENDS_OPEN}
+    pieces = in_bounded_tasks(scanned.withColumn("piece", F.shiftright("scan_id", _PIECE_BITS)), n_lines, *_PIECE)
+    alone = pieces.withColumns({name: F.col("record_text").rlike(pattern) for name, pattern in _ENDS_OPEN.items()})
+    ended = {f"ended_{name}": F.count_if(~F.col(name)).over(in_piece) for name in _ENDS_OPEN}
     with scratch_folder(lines.sparkSession) as staging_dir:
-        worked = store(_chained(alone, in_split).withColumns(ended), "lines", staging_dir)
+        worked = store(_chained(alone, in_piece).withColumns(ended), "lines", staging_dir)
         number = F.col("records_before") + _as_it_began("ended_") - (~_as_it_began()).cast("int")
-        numbered = worked.join(broadcast_if_small(_split_beginnings(worked)), _SPLIT).withColumn("record", number)
+        numbered = worked.join(broadcast_if_small(_piece_beginnings(worked)), _PIECE).withColumn("record", number)
         _require_bounded_records(numbered)
 
+        block = F.shiftright("record", _BLOCK_BITS)
         in_order = "sort_array(collect_list(struct(split_start, scan_id, record_text))).record_text"
         return checkpoint(
-            numbered.withColumn("block", F.shiftright("record", _BLOCK_BITS))
-            .repartition("path", "block")
+            in_bounded_tasks(numbered.withColumn("block", block), n_lines, "path", "block")
             .groupBy("path", "block", "record")
             .agg(F.array_join(F.expr(in_order), "\n").alias("record_text"), F.expr("int(count(*) - 1) AS line_breaks"))
             .sortWithinPartitions("path", "block", "record")
@@ -67,15 +71,15 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return flipped.withColumns(dict(zip(_ENDS_OPEN, states))).drop("flipped")
 
 
-def _split_beginnings(worked: DataFrame) -> DataFrame:
-    """Whether each split ``began_inside`` quotes, and how many records of its file had ended before it."""
+def _piece_beginnings(worked: DataFrame) -> DataFrame:
+    """Whether each piece ``began_inside`` quotes, and how many records of its file had ended before it."""
     last_line = [F.max_by(name, "scan_id").alias(name) for state in _ENDS_OPEN for name in (state, f"ended_{state}")]
-    in_file = Window.partitionBy("path").orderBy("split_start")
+    in_file = Window.partitionBy("path").orderBy("split_start", "piece")
     return checkpoint(
-        _chained(worked.groupBy(*_SPLIT).agg(*last_line), in_file)
+        _chained(worked.groupBy(*_PIECE).agg(*last_line), in_file)
         .withColumn("began_inside", F.lag("open_from_outside", default=False).over(in_file))
         .withColumn("records_before", F.sum(_as_it_began("ended_")).over(in_file) - _as_it_began("ended_"))
-        .select(*_SPLIT, "began_inside", "records_before")
+        .select(*_PIECE, "began_inside", "records_before")
     )
 
 

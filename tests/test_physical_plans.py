@@ -12,7 +12,7 @@ from flightmart.operators.latest import latest_per_key
 from flightmart.quality.records import cleaning_rejects, repeated_flights
 from flightmart.reports.routes import route_time_percentiles
 from flightmart.schema import FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_ORDER
-from flightmart.sources import deliveries
+from flightmart.sources import deliveries, multiline
 from flightmart.sources.csv_records import parse_archived_lines
 from flightmart.sources.deliveries import header_candidates, parse_deliveries, read_lines
 from flightmart.sources.tables import flight_feed, flight_files, flight_lines, raw_flights, store
@@ -100,6 +100,23 @@ def test_numbering_takes_more_tasks_for_more_rows(spark, settings):
     assert max(tasks) < 2 * partitions.TASK_ROWS
 
 
+def test_the_lines_of_one_split_are_joined_into_records_by_several_tasks(spark, tmp_path, monkeypatch):
+    records = [f'"a\nb\nc",{number}' for number in range(15_000)]
+    write_csv(tmp_path / "flights.csv", *records, header=["Origin", "Year"])
+    tasks = []
+
+    def watched(rows, *place):
+        stored = store(rows, *place)
+        tasks.extend(values(stored.groupBy(F.input_file_name()).count(), "count"))
+        return stored
+
+    monkeypatch.setattr(partitions, "TASK_ROWS", 2000)
+    monkeypatch.setattr(multiline, "store", watched)
+    joined = multiline.whole_records(read_lines(spark, str(tmp_path)))
+    assert values(joined, "record_text") == ["Origin,Year", *records]
+    assert max(tasks) < 0.7 * sum(tasks)
+
+
 def test_headers_are_found_without_sorting_lines(spark, tmp_path):
     write_csv(tmp_path / "flights.csv", *(flight(Distance=miles) for miles in range(100)))
     candidates = header_candidates(read_lines(spark, str(tmp_path)))
