@@ -76,13 +76,16 @@ def knock_on_delay_chains(records: DataFrame) -> DataFrame:
     """Each flight that started a chain of late-aircraft delays, with the legs and minutes that it cost.
 
     A leg can only inherit from the one before it, so a chain is an unbroken run of legs. Counting the legs that
-    do not inherit names the runs, whatever their length, without any iteration.
+    do not inherit names the runs, whatever their length, without any iteration. Most legs are in no chain, and are
+    left out before the runs are grouped.
     """
     inherits = F.expr("(LateAircraftDelay > 0 AND inbound_delay > 0 AND inbound_airport_id = OriginAirportID) IS TRUE")
     return (
         _legs(records)
         .withColumn("inherits", inherits)
         .withColumn("chain", F.count_if(~F.col("inherits")).over(_rotation()))
+        .withColumn("passes_on", F.lead("inherits", default=False).over(_rotation()))
+        .where("inherits OR passes_on")
         .groupBy(*_AIRCRAFT_DAY, "chain")
         .agg(
             F.min_by("src_order", "CRSDepTime").alias("root_src_order"),

@@ -117,6 +117,11 @@ def test_the_lines_of_one_split_are_joined_into_records_by_several_tasks(spark,
     assert max(tasks) < 0.7 * sum(tasks)
 
 
+def test_only_legs_in_a_chain_are_grouped_into_chains(spark, awkward_dir):
+    plan = plan_of(JOBS["knock_on_delay_chains"](spark, awkward_dir))
+    assert re.search(r"(?s)partial_min_by.*Filter \(inherits\S* OR ", plan.partition("Window")[0])
+
+
 def test_headers_are_found_without_sorting_lines(spark, tmp_path):
     write_csv(tmp_path / "flights.csv", *(flight(Distance=miles) for miles in range(100)))
     candidates = header_candidates(read_lines(spark, str(tmp_path)))
