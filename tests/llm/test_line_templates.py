@@ -189,7 +189,8 @@ def test_long_lines_are_not_shuffled_once_for_each_of_their_words(spark, monkeyp
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(line_templates, "short_lived_shuffles", nullcontext, raising=False)
     passage, earlier = prose("passage", 1500), shuffle_files(spark)
-    assert surviving(spark, [f"{passage} Ann", f"{passage} Bob"]) == []
+    docs = documents(spark, *((number, f"{prose(number, 900)}\n{passage} {prose(number, 1)}") for number in (1, 2)))
+    assert values(drop_template_lines(docs), "text") == [prose(1, 900), prose(2, 900)]
     assert sum(spark._jvm.java.io.File(name).length() for name in shuffle_files(spark) - earlier) < 2**20
 
 
