Shuffle movements once per count in missed_connections

Symptom: missed_connections shuffled over seven times the size of its input.
Evidence: On 2.2 million flights (0.06 GB) it wrote and read 438 MB of shuffle. Movements were copied to 8.5 million cell rows before any shuffle, and both counts first grouped rows that hardly ever coincide (8.45 million in, 8.36 million out) and then shuffled them again for the window.
Fix: Shuffle movements by hub and stretch of time, into a number of tasks that follows the row count, and copy them to cells afterwards. Equal rows are still combined first if one week of some hub could fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 636 s, shuffle 4.56 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 4626 -> 3071 s, shuffle 24.05 -> 12.29 GB, spill 0.79 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1018 -> 640 s, shuffle 4.53 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import MINUTES_PER_DAY, moment_of, nearest_moment, to_local_timestamp
-from flightmart.operators.ranges import count_pairs_below, sum_in_range
+from flightmart.functions.numbers import sum_or_zero
+from flightmart.operators.partitions import TASK_ROWS
+from flightmart.operators.ranges import BLOCK_LENGTH, count_pairs_below, sum_in_range
 from flightmart.workspace import checkpoint
 
 _HUB = ("airport_id", "airline")
@@ -122,31 +124,65 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
         )
         .where("time IS NOT NULL")
     )
+    traffic = _measure_traffic(movements, layover, minutes_needed)
     return (
-        _scheduled_connections(movements, layover)
-        .join(_broken_connections(movements, layover, minutes_needed), list(_HUB))
+        _scheduled_connections(movements, layover, traffic.crowded)
+        .join(_broken_connections(movements, layover, minutes_needed, traffic), list(_HUB))
         .where("connections > 0")
     )
 
 
-def _scheduled_connections(movements: DataFrame, layover: tuple[int, int]) -> DataFrame:
-    minutes = movements.groupBy(*_HUB, "time").agg(
-        F.count_if("departs").alias("departures"), F.expr("count_if(NOT departs) AS arrivals")
+def _cell_length(layover: tuple[int, int]) -> int:
+    return isqrt(layover[1] - layover[0]) + 1
+
+
+def _arrives_late(layover: tuple[int, int], minutes_needed: int) -> Column:
+    """Whether a movement is an arrival whose passengers are not ready after the shortest layover."""
+    return F.expr(f"NOT departs AND delay + {minutes_needed} > {layover[0]}")
+
+
+def _measure_traffic(movements: DataFrame, layover: tuple[int, int], minutes_needed: int) -> Row:
+    """The numbers of ``departures`` and ``late_arrivals``, and whether any hub is ``crowded``.
+
+    A carrier seldom has two movements at an airport in one minute, so combining them costs a shuffle and saves next
+    to nothing. It pays only for a crowded hub, of which a single block of time could fill a task.
+    """
+    blocks = movements.groupBy(*_HUB, F.floor(F.col("time") / BLOCK_LENGTH)).agg(
+        F.count("*").alias("movements"),
+        F.count_if("departs").alias("departures"),
+        F.count_if(_arrives_late(layover, minutes_needed)).alias("late_arrivals"),
     )
-    onward = sum_in_range(minutes, _HUB, "time", "departures", layover, "onward")
-    return onward.groupBy(*_HUB).agg(F.expr("sum(arrivals * onward) AS connections"))
+    return blocks.agg(
+        sum_or_zero("departures").alias("departures"),
+        sum_or_zero("late_arrivals").alias("late_arrivals"),
+        (F.count_if(F.col("movements") * _cell_length(layover) > TASK_ROWS) > 0).alias("crowded"),
+    ).first()
+
+
+def _scheduled_connections(movements: DataFrame, layover: tuple[int, int], crowded: bool) -> DataFrame:
+    if crowded:
+        counts = movements.groupBy(*_HUB, "time").agg(
+            F.count_if("departs").alias("departures"), F.expr("count_if(NOT departs) AS arrivals")
+        )
+        arrivals = F.col("arrivals")
+    else:
+        counts = movements.selectExpr(*_HUB, "time", "int(departs) AS departures")
+        arrivals = 1 - F.col("departures")
+    onward = sum_in_range(counts, _HUB, "time", "departures", layover, "onward")
+    return onward.groupBy(*_HUB).agg(F.sum(arrivals * F.col("onward")).alias("connections"))
 
 
-def _broken_connections(movements: DataFrame, layover: tuple[int, int], minutes_needed: int) -> DataFrame:
+def _broken_connections(movements: DataFrame, layover: tuple[int, int], minutes_needed: int, traffic: Row) -> DataFrame:
     """Count the departures that are scheduled within an arrival's layover and leave before its passengers are ready."""
     shortest, longest = layover
     departures = movements.where("departs").selectExpr(*_HUB, "time", "time + delay AS level")
     # No flight leaves early, so only those scheduled before the passengers are ready can be missed.
-    arrivals = movements.where(f"NOT departs AND delay + {minutes_needed} > {shortest}").selectExpr(
+    arrivals = movements.where(_arrives_late(layover, minutes_needed)).selectExpr(
         *_HUB,
         f"time + {shortest} AS first",
         f"time + floor(least({longest}, delay + {minutes_needed})) AS last",
         f"time + delay + {minutes_needed} AS level",
     )
-    pairs = count_pairs_below(departures, arrivals, _HUB, cell_length=isqrt(longest - shortest) + 1)
+    sizes = (traffic.departures, traffic.late_arrivals)
+    pairs = count_pairs_below(departures, arrivals, _HUB, _cell_length(layover), sizes, traffic.crowded)
     return pairs.withColumnRenamed("pairs", "missed")

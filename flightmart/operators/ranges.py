@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.partitions import in_bounded_tasks
+
+BLOCK_LENGTH = 10_080
+
 
 def sum_in_range(
     rows: DataFrame,
@@ -13,13 +17,13 @@ def sum_in_range(
     amount: str,
     reach: tuple[int, int],
     name: str,
-    block_length: int = 10_080,
+    block_length: int = BLOCK_LENGTH,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows from ``time + reach[0]`` to ``time + reach[1]``.
 
-    ``rows`` has one row per group and time; times and amounts are whole numbers. The time line is cut into blocks,
-    and a row near an edge also visits the neighbouring block. A window so holds at most ``block_length`` rows plus
-    the reach, however busy its group is.
+    Times and amounts are whole numbers. The time line is cut into blocks, and a row near an edge also visits the
+    neighbouring block. With one row per group and time, a window so holds at most ``block_length`` rows plus the
+    reach, however busy its group is.
     """
     low, high = reach
     in_block = Window.partitionBy(*group, "_block").orderBy(time)
@@ -39,50 +43,54 @@ def sum_in_range(
     )
 
 
-def count_pairs_below(points: DataFrame, probes: DataFrame, group: Sequence[str], cell_length: int) -> DataFrame:
+def count_pairs_below(
+    points: DataFrame,
+    probes: DataFrame,
+    group: Sequence[str],
+    cell_length: int,
+    sizes: tuple[int, int] | None = None,
+    crowded: bool = True,
+) -> DataFrame:
     """Per group, count the ``pairs`` of a probe and a point inside its time range and below its level.
 
     ``points`` has a whole-numbered ``time`` and a ``level``. ``probes`` has a ``level`` and a non-empty range of
-    times from ``first`` to ``last``, inclusive.
+    times from ``first`` to ``last``, inclusive. ``sizes`` are their numbers of rows, if those are already known.
 
     Time is covered twice, by cells of length 1 and of ``cell_length``, which is best near the square root of
     a range's length. A point lies in one cell of each kind and a range is tiled by a few cells. Within a cell
     time no longer matters, so a running sum in order of level counts all pairs at once.
+
+    Rows are shuffled by stretches of ``cell_length`` long cells, and only then copied to their cells. If a stretch
+    may be too ``crowded`` for one task, equal rows are combined first, which takes a second shuffle.
     """
-    placed_points = points.selectExpr(
-        *group,
-        f"stack(2, false, time, true, floor(time / {cell_length})) AS (is_long, cell)",
-        "level",
-        "1L AS points",
-        "0L AS probes",
+    n_points, n_probes = sizes or (points.count(), probes.count())
+    spans = points.selectExpr(*group, "time AS first", "time AS last", "level", "true AS is_point").unionByName(
+        probes.selectExpr(*group, "first", "last", "level", "false AS is_point")
     )
-    cell_start = f"long_cell * {cell_length}"
-    long_cells = F.sequence(F.floor(F.col("first") / cell_length), F.floor(F.col("last") / cell_length))
-    placed_probes = (
-        probes.withColumn("long_cell", F.explode(long_cells))
-        .withColumns(
-            {
-                "first": F.expr(f"greatest(first, {cell_start})"),
-                "last": F.expr(f"least(last, {cell_start} + {cell_length - 1})"),
-            }
-        )
-        .withColumn("is_long", F.expr(f"last - first + 1 = {cell_length}"))
-        .selectExpr(
-            *group,
-            "is_long",
-            "explode(if(is_long, array(long_cell), sequence(first, last))) AS cell",
-            "level",
-            "0L AS points",
-            "1L AS probes",
-        )
-    )
-    cell = [*group, "is_long", "cell"]
-    lower_levels = Window.partitionBy(*cell).orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.groupBy(spans.columns).count() if crowded else spans.withColumn("count", F.lit(1))
+    n_placed = 2 * n_points + cell_length * n_probes
+    stretches = in_bounded_tasks(_cut(spans, cell_length**2, "stretch"), n_placed, *group, "stretch")
+
+    # Null stands for the long cell as a whole.
+    short_cells = f"""CASE WHEN is_point THEN array(first, NULL)
+                           WHEN last - first + 1 = {cell_length} THEN array(NULL)
+                           ELSE sequence(first, last) END"""
+    # Probes sort before the points of their own level, which are not below them.
+    in_cell = Window.partitionBy("long_cell", "short_cell", *group, "stretch").orderBy("level", "is_point")
+    points_below = F.expr("sum(if(is_point, count, 0))").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        placed_points.unionByName(placed_probes)
-        .groupBy(*cell, "level")
-        .agg(F.sum("points").alias("points"), F.sum("probes").alias("probes"))
-        .withColumn("points_below", F.sum("points").over(lower_levels))
+        _cut(stretches, cell_length, "long_cell")
+        .withColumn("short_cell", F.explode(F.expr(short_cells)))
+        .withColumn("points_below", points_below)
         .groupBy(*group)
-        .agg(F.expr("coalesce(sum(probes * points_below), 0) AS pairs"))
+        .agg(F.expr("coalesce(sum(count * points_below) FILTER (WHERE NOT is_point), 0) AS pairs"))
+    )
+
+
+def _cut(spans: DataFrame, length: int, piece: str) -> DataFrame:
+    """Cut each span from ``first`` to ``last`` at the multiples of ``length``, which also number the ``piece``."""
+    pieces = F.sequence(F.floor(F.col("first") / length), F.floor(F.col("last") / length))
+    start = F.col(piece) * length
+    return spans.withColumn(piece, F.explode(pieces)).withColumns(
+        {"first": F.greatest("first", start), "last": F.least("last", start + (length - 1))}
     )

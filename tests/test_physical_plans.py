@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from flightmart.analytics.timetable import missed_connections
 from flightmart.catalog import JOBS
 from flightmart.operators import joins, numbering, partitions
 from flightmart.operators.latest import latest_per_key
@@ -20,7 +21,7 @@ from flightmart.warehouse.cleaning import clean_flights, load_cleaned
 from flightmart.warehouse.corrections import keyed_records
 from flightmart.warehouse.facts import fact_flights
 from flightmart.workspace import checkpoint
-from tests.builders import flight, values, write_csv
+from tests.builders import cleaned_frame, flight, values, write_csv
 from tests.compare import plan_of
 
 
@@ -68,6 +69,19 @@ def test_flights_are_scanned_once_and_combined_before_they_are_shuffled(spark, s
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_movements_are_shuffled_once_for_each_count_and_before_they_are_copied_to_cells(spark, sample_dir):
+    plan = plan_of(JOBS["missed_connections"](spark, sample_dir))
+    last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\w+, \d+\)", plan)
+    assert sorted(last_keys) == ["_block", "airline", "airline", "stretch"]
+
+
+def test_the_movements_of_a_crowded_hub_are_combined_before_they_are_shuffled(spark):
+    crowd = cleaned_frame(spark, flight(ArrDelayMinutes=90)).withColumn("copy", F.expr("explode(sequence(1, 100000))"))
+    above_scans = plan_of(missed_connections(crowd)).split("Scan ExistingRDD")
+    first_stages = [steps.rpartition("Exchange")[2] for steps in above_scans if "Exchange" in steps]
+    assert ["partial_" in stage for stage in first_stages] == [True, True]
+
+
 def test_a_hot_route_with_all_different_times_is_ranked_by_several_tasks(spark, settings, sample_dir, monkeypatch):
     hot = "pmod(xxhash64(src_order), 3) = 0"
     changes = {"Origin": f"if({hot}, 'HOT', Origin)", "Dest": f"if({hot}, 'HOT', Dest)"}

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightmart.analytics import rotations, timetable
-from flightmart.warehouse.cleaning import clean_records
+from flightmart.definitions import definition
+from flightmart.warehouse.cleaning import clean_records, load_cleaned
 from tests.builders import cleaned_frame, flight, raw_frame, values
+from tests.compare import assert_same_rows, run_sql
 
 
 def test_local_times_cross_midnight_and_time_zones(spark):
@@ -44,6 +47,29 @@ def test_billions_of_connections_are_counted_without_listing_them(spark):
     assert values(timetable.missed_connections(crowd), "connections", "missed") == [(10**10, 10**10)]
 
 
+@pytest.fixture(params=["quiet", "crowded"])
+def any_traffic(request, monkeypatch):
+    """Count connections as they come, and again as if every hub were crowded."""
+    if request.param == "crowded":
+        monkeypatch.setattr(timetable, "TASK_ROWS", 0)
+
+
+def test_connections_equal_the_listed_pairs(spark, data_dir, any_traffic):
+    connections = timetable.missed_connections(load_cleaned(spark, data_dir))
+    assert_same_rows(connections, run_sql(definition("missed_connections"), data_dir))
+
+
+def test_repeats_connect_but_flights_without_an_airport_or_a_time_do_not(spark, any_traffic):
+    inbound = flight(ArrDelayMinutes=30.5)
+    outbound = flight(OriginAirportID=2, DestAirportID=3, CRSDepTime=1200)
+    arrivals = [inbound, inbound, inbound | {"ArrDelayMinutes": float("inf")}]
+    departures = [outbound, outbound | {"DepDelayMinutes": 0.5}]
+    nowhere = [inbound | {"DestAirportID": None}, outbound | {"OriginAirportID": None}]
+    never = [inbound | {"CRSArrTime": None}, outbound | {"CRSArrTime": 975}, outbound | {"FlightDate": "soon"}]
+    connections = timetable.missed_connections(cleaned_frame(spark, *arrivals, *departures, *nowhere, *never))
+    assert values(connections, "airport_id", "connections", "missed") == [(2, 6, 4)]
+
+
 def test_a_chain_of_knock_on_delays_ends_at_a_punctual_arrival(spark):
     delays = [(40, 0), (30, 30), (0, 20), (25, 5), (10, 10)]
     legs = [
