Share one summary scan in warehouse_delay_cube

Symptom: warehouse_delay_cube scanned and cleaned the raw flights twelve times to load the star schema.
Evidence: On 2.2 million flights it read 29.1 million rows in 115 stages. Eight of the scans only gathered small totals: four dimensions, the key lookups, and three counts of rows per block for gapless ids.
Fix: Gather those totals in one scan with grouping sets and hand them to the existing table builders. Each of the four large tables then reads the flights once. All eight tables are still loaded, and the cube is still answered from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 680 s, shuffle 2.53 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.27 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 320 -> 320 MB; at 6 GB of input CPU 2354 -> 2184 s, shuffle 14.84 -> 14.85 GB, spill 0.00 -> 0.00 GB, read 27.84 -> 13.61 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 755 -> 662 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 320 -> 320 MB.

@@ -5,6 +5,7 @@ the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,27 +16,47 @@ from flightmart.operators.partitions import in_bounded_tasks
 from flightmart.workspace import checkpoint, checkpoint_and_measure
 
 BLOCK_BITS = 12
+BLOCK_COLUMN = "_block"
 ONE_TASK_BLOCKS = 100_000
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits and names the partition above.
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
+class BlockSizes:
+    """A checkpointed table of ``sizes``, with ``n_blocks`` rows that describe ``n_rows`` rows to be numbered.
+
+    It has any ``within`` columns, the ``BLOCK_COLUMN``, and under each counter's name its number of rows in that block.
+    """
+
+    sizes: DataFrame
+    n_blocks: int
+    n_rows: int
+
+
+def block_of(position: str) -> Column:
+    """The block in which a position lies."""
+    return F.shiftright(position, BLOCK_BITS)
+
+
 def number_by_position(
     rows: DataFrame,
     position: str,
     counters: str | Mapping[str, Column],
     within: Sequence[str] = (),
+    blocks: BlockSizes | None = None,
 ) -> DataFrame:
     """Number rows from 1 by a unique bigint ``position``, separately in each ``within`` group.
 
     ``counters`` names the new column, or maps several names to conditions. A conditional counter numbers only
     the rows that meet its condition and is null on the others; all counters share one shuffle. ``within``
     columns must not be null. The input is read twice, the first time for the positions and conditions only.
+    A caller that has already counted its ``blocks`` saves that first time.
     """
     conditions = {counters: F.lit(True)} if isinstance(counters, str) else counters
     ticks = {name: F.when(condition, 1).cast("bigint") for name, condition in conditions.items()}
-    return _running_totals(rows.withColumns(ticks), position, list(ticks), list(within), depth=0)
+    return _running_totals(rows.withColumns(ticks), position, list(ticks), list(within), depth=0, blocks=blocks)
 
 
 def total_before(rows: DataFrame, position: str, amount: str, name: str) -> DataFrame:
@@ -44,22 +65,20 @@ def total_before(rows: DataFrame, position: str, amount: str, name: str) -> Data
     return through.withColumn(name, F.col(name) - F.col(amount))
 
 
-def _running_totals(rows: DataFrame, position: str, amounts: list[str], within: list[str], depth: int) -> DataFrame:
+def _running_totals(
+    rows: DataFrame, position: str, amounts: list[str], within: list[str], depth: int, blocks: BlockSizes | None = None
+) -> DataFrame:
     """Replace each non-null amount by the sum of its column up to that position.
 
     Positions are unique, so a block of 2^BLOCK_BITS positions has at most that many rows. The blocks' own
     totals are the same problem on a smaller table, which recurs until that is counted to be small.
     """
     block = f"_block{depth}"
-    blocked = rows.withColumn(block, F.shiftright(position, BLOCK_BITS))
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts]
-    sizes, measured = checkpoint_and_measure(
-        blocked.groupBy(*within, block).agg(F.count("*").alias("_rows"), *sums),
-        blocks=F.count("*"),
-        n_rows=F.expr("coalesce(sum(_rows), 0)"),
-    )
-    sizes = sizes.drop("_rows").withColumns({f"_own_{name}": F.col(name) for name in amounts})
-    is_small = measured["blocks"] <= ONE_TASK_BLOCKS
+    blocked = rows.withColumn(block, block_of(position))
+    blocks = blocks or _measure_blocks(rows, position, amounts, within)
+    sizes = blocks.sizes.withColumnRenamed(BLOCK_COLUMN, block)
+    sizes = sizes.withColumns({f"_own_{name}": F.col(name) for name in amounts})
+    is_small = blocks.n_blocks <= ONE_TASK_BLOCKS
     # Once all 64 bits are shifted out, no group has more than two blocks left, however many groups there are.
     if is_small or BLOCK_BITS * (depth + 1) >= 64:
         through = sizes.withColumns({name: F.sum(name).over(_up_to_row(within, block)) for name in amounts})
@@ -72,11 +91,21 @@ def _running_totals(rows: DataFrame, position: str, amounts: list[str], within:
     totals = {
         name: F.when(F.isnotnull(name), F.col(f"_before_{name}") + F.sum(name).over(in_block)) for name in amounts
     }
-    spread = in_bounded_tasks(blocked, measured["n_rows"], *within, block)
+    spread = in_bounded_tasks(blocked, blocks.n_rows, *within, block)
     joined = spread.join(offsets.hint("broadcast" if is_small else "shuffle_hash"), [*within, block])
     return joined.withColumns(totals).to(rows.schema.toNullable())
 
 
+def _measure_blocks(rows: DataFrame, position: str, amounts: list[str], within: list[str]) -> BlockSizes:
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts]
+    sizes, measured = checkpoint_and_measure(
+        rows.groupBy(*within, block_of(position).alias(BLOCK_COLUMN)).agg(F.count("*").alias("_rows"), *sums),
+        n_blocks=F.count("*"),
+        n_rows=F.expr("coalesce(sum(_rows), 0)"),
+    )
+    return BlockSizes(sizes.drop("_rows"), **measured)
+
+
 def _up_to_row(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

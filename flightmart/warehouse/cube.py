@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.targets import DatabaseTable, ParquetTable, Target, WriteMode
-from flightmart.warehouse.star import STAR_TABLES, joinable_fact_flights
+from flightmart.warehouse.star import STAR_TABLES, build_star_table, joinable_fact_flights, summarise_flights
 
 # Gives the place of each table by its name: a folder, a table in the catalog or one in a database.
 Warehouse = Callable[[str], Target]
@@ -26,10 +26,12 @@ _SMALL_DIMENSIONS = {
 
 def load_warehouse(flights: DataFrame, warehouse: Warehouse) -> None:
     """Replace both facts and all six dimensions. The flight fact gets the keys that join to the dimensions."""
-    builders = {name: table.build for name, table in STAR_TABLES.items()} | {"fact_vuelos": joinable_fact_flights}
+    summary = summarise_flights(flights)
+    builders = {name: partial(build_star_table, name=name) for name in STAR_TABLES}
+    builders["fact_vuelos"] = joinable_fact_flights
 
     def load(name: str) -> None:
-        warehouse(name).write(builders[name](flights), WriteMode.REPLACE)
+        warehouse(name).write(builders[name](flights, summary), WriteMode.REPLACE)
 
     run_together(flights.sparkSession, *(partial(load, name) for name in builders))
 

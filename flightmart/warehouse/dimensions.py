@@ -9,7 +9,7 @@ from flightmart.functions import delays
 from flightmart.functions.calendar import iso_weekday, season
 from flightmart.functions.numbers import mean_of_two
 from flightmart.operators.joins import join_nulls_equal
-from flightmart.operators.numbering import number_by_position, number_in_order
+from flightmart.operators.numbering import BlockSizes, number_by_position, number_in_order
 
 # The attributes of each dimension, with the flight column that each one copies.
 AIRLINE_ATTRIBUTES = {"Codigo_IATA": "Reporting_Airline", "DOT_ID": "DOT_ID_Reporting_Airline"}
@@ -44,11 +44,22 @@ def members(flights: DataFrame, attributes: Mapping[str, str], key: str, *measur
     return number_in_order(grouped, ["first_seen"], key).drop("first_seen")
 
 
+def additive_measures() -> dict[str, Column]:
+    """Aggregates by name: the sums and counts of flights from which the members' statistics are made."""
+    partial = {f"{total}_{name}": F.expr(f"{total}({name})") for name in _AVERAGED for total in ("sum", "count")}
+    return {"flights": F.count("*"), **partial}
+
+
 def member_totals(flights: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
-    """Per combination of the attributes: where it is ``first_seen``, and sums and counts that can be added up."""
-    partial = [F.expr(f"{total}({name}) AS {total}_{name}") for name in _AVERAGED for total in ("sum", "count")]
-    grouped = flights.groupBy(*attribute_columns(attributes))
-    return grouped.agg(F.min("src_order").alias("first_seen"), F.count("*").alias("flights"), *partial)
+    """Per combination of the attributes: where it is ``first_seen``, and sums and counts that can be added up.
+
+    A row of ``flights`` may also stand for a group of them, with its first ``src_order`` and ``additive_measures``.
+    """
+    measures = additive_measures()
+    if set(measures) <= set(flights.columns):
+        measures = {name: F.sum(name) for name in measures}
+    totals = [measure.alias(name) for name, measure in measures.items()]
+    return flights.groupBy(*attribute_columns(attributes)).agg(F.min("src_order").alias("first_seen"), *totals)
 
 
 def _members_with_statistics(totals: DataFrame, attributes: Mapping[str, str], key: str) -> DataFrame:
@@ -134,12 +145,13 @@ def has_diversion_details() -> Column:
     return delays.is_diverted() & F.expr("Div1AirportID IS NOT NULL AND ArrTime IS NOT NULL AND CRSArrTime IS NOT NULL")
 
 
-def dim_diversion(flights: DataFrame) -> DataFrame:
+def dim_diversion(flights: DataFrame, blocks: BlockSizes | None = None) -> DataFrame:
     """``dim_desviaciones``: one row per diverted flight with a known diversion airport.
 
     ``Retraso_Desviacion`` subtracts the clocks as plain numbers; ``diversion_airports`` reports true minutes.
     """
-    return number_by_position(flights.where(has_diversion_details()), "src_order", "ID_Desviacion").selectExpr(
+    diverted = flights.where(has_diversion_details())
+    return number_by_position(diverted, "src_order", "ID_Desviacion", blocks=blocks).selectExpr(
         "Div1AirportID AS ID_Aeropuerto_Desviado",
         "ArrTime AS Hora_Nueva_Llegada",
         "CRSArrTime",
@@ -153,10 +165,10 @@ def has_delay_details() -> Column:
     return F.expr(" AND ".join(f"{source} IS NOT NULL" for source in _DELAY_ATTRIBUTES.values()))
 
 
-def dim_delay(flights: DataFrame) -> DataFrame:
+def dim_delay(flights: DataFrame, blocks: BlockSizes | None = None) -> DataFrame:
     """``dim_retraso``: one row per flight that reports every delay cause, so it grows with the flight fact."""
     total = delays.total_delay()
-    return number_by_position(flights.where(has_delay_details()), "src_order", "ID_Retraso").select(
+    return number_by_position(flights.where(has_delay_details()), "src_order", "ID_Retraso", blocks=blocks).select(
         *attribute_columns(_DELAY_ATTRIBUTES),
         "ID_Retraso",
         total.alias("Retraso_TotalMinutos"),

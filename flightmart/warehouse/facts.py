@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.delays import MAJOR_DELAY_MINUTES, is_severe_delay
 from flightmart.functions.numbers import mean_of_two, sum_or_zero
-from flightmart.operators.numbering import number_by_position, number_in_order
+from flightmart.operators.numbering import BlockSizes, number_by_position, number_in_order
 from flightmart.schema import FLIGHT_COLUMNS
 from flightmart.warehouse.cleaning import dated
 
@@ -56,13 +56,13 @@ def as_flight_fact(numbered: DataFrame, *also: str) -> DataFrame:
     return numbered.selectExpr(*(f"{source} AS {name}" for name, source in _FLIGHT_FACT.items()), *also)
 
 
-def fact_flights(flights: DataFrame) -> DataFrame:
+def fact_flights(flights: DataFrame, blocks: BlockSizes | None = None) -> DataFrame:
     """``fact_vuelos``: one row per cleaned flight, with ``ID_Vuelo`` counting from 1 in file order.
 
     ``ID_Retraso``, ``ID_Cancelacion`` and ``ID_Desviacion`` only repeat that id for delayed, cancelled and diverted
     flights. They are not the keys of the dimensions of those names; ``conformed_fact_flights`` has those.
     """
-    return as_flight_fact(number_by_position(flights, "src_order", "ID_Vuelo"))
+    return as_flight_fact(number_by_position(flights, "src_order", "ID_Vuelo", blocks=blocks))
 
 
 def first_fact_flights(flights: DataFrame, rows: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from flightmart.operators.joins import broadcast_if_small, join_nulls_equal
 from flightmart.operators.numbering import number_by_position
 from flightmart.warehouse import dimensions, facts
 from flightmart.warehouse.dimensions import AIRLINE_ATTRIBUTES, AIRPORT_ATTRIBUTES
+from flightmart.warehouse.summary import MEMBER_COLUMNS, FlightSummary
 from flightmart.workspace import checkpoint
 
 
@@ -24,7 +25,7 @@ class StarTable:
     table is not empty without building it.
     """
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     number: str | None
     control_column: str
     source_rows: Callable[[], Column] = partial(F.lit, True)
@@ -47,6 +48,9 @@ STAR_TABLES = {
     "dim_retraso": StarTable(dimensions.dim_delay, "ID_Retraso", "Retraso_TotalMinutos", dimensions.has_delay_details),
 }
 
+# The keys that count flights in file order, each with the table whose rows it numbers.
+_COUNTED_KEYS = {"ID_Vuelo": "fact_vuelos", "ID_Desviacion": "dim_desviaciones", "ID_Retraso": "dim_retraso"}
+
 _CONFORMED_KEYS = (
     "ID_Aerolinea",
     "ID_Aeropuerto_Origen",
@@ -63,6 +67,23 @@ def build_star(flights: DataFrame, names: Sequence[str] = tuple(STAR_TABLES)) ->
     return dict(zip(names, tables))
 
 
+def summarise_flights(flights: DataFrame) -> FlightSummary:
+    """What the tables of the star have in common, for building all of them from the same ``flights``."""
+    return FlightSummary.of(flights, {name: STAR_TABLES[name].source_rows() for name in _COUNTED_KEYS.values()})
+
+
+def build_star_table(flights: DataFrame, summary: FlightSummary, name: str) -> DataFrame:
+    """The named table. The four small dimensions need only the ``summary``, and the others one scan of ``flights``."""
+    table = STAR_TABLES[name]
+    if name in ("dim_aerolinea", "dim_aeropuerto", "dim_cancelacion"):
+        return table.build(summary.members())
+    if name == "dim_tiempo":
+        return table.build(summary.days())
+    if name in _COUNTED_KEYS.values():
+        return table.build(flights, summary.blocks({table.number: name}))
+    return table.build(flights)
+
+
 def conformed_fact_flights(flights: DataFrame) -> DataFrame:
     """Each flight's surrogate keys into the six dimensions. Every non-null key matches exactly one row.
 
@@ -73,36 +94,38 @@ def conformed_fact_flights(flights: DataFrame) -> DataFrame:
     return _with_conformed_keys(flights).selectExpr("ID_Vuelo", "FlightDate AS ID_Tiempo", *_CONFORMED_KEYS)
 
 
-def joinable_fact_flights(flights: DataFrame) -> DataFrame:
+def joinable_fact_flights(flights: DataFrame, summary: FlightSummary | None = None) -> DataFrame:
     """All columns of ``fact_vuelos``, with the keys of ``conformed_fact_flights`` in place of its own."""
-    fact = facts.as_flight_fact(_with_conformed_keys(flights), f"struct({', '.join(_CONFORMED_KEYS)}) AS conformed")
+    keyed = _with_conformed_keys(flights, summary)
+    fact = facts.as_flight_fact(keyed, f"struct({', '.join(_CONFORMED_KEYS)}) AS conformed")
     return fact.withColumns({key: F.col("conformed")[key] for key in _CONFORMED_KEYS}).drop("conformed")
 
 
-def _with_conformed_keys(flights: DataFrame) -> DataFrame:
-    counters = {
-        "ID_Vuelo": F.lit(True),
-        "ID_Desviacion": dimensions.has_diversion_details(),
-        "ID_Retraso": dimensions.has_delay_details(),
-    }
+def _with_conformed_keys(flights: DataFrame, summary: FlightSummary | None = None) -> DataFrame:
+    counters = {key: STAR_TABLES[name].source_rows() for key, name in _COUNTED_KEYS.items()}
+    blocks = summary.blocks(_COUNTED_KEYS) if summary else None
     keyed, lookups = run_together(
-        flights.sparkSession, lambda: number_by_position(flights, "src_order", counters), lambda: _key_lookups(flights)
+        flights.sparkSession,
+        lambda: number_by_position(flights, "src_order", counters, blocks=blocks),
+        lambda: _key_lookups(summary.members() if summary else _first_appearances(flights)),
     )
     for lookup in lookups:
         keyed = join_nulls_equal(keyed, broadcast_if_small(lookup), on=lookup.columns[:-1], how="left")
     return keyed
 
 
-def _key_lookups(flights: DataFrame) -> list[DataFrame]:
+def _first_appearances(flights: DataFrame) -> DataFrame:
+    return checkpoint(flights.groupBy(*MEMBER_COLUMNS).agg(F.min("src_order").alias("src_order")))
+
+
+def _key_lookups(firsts: DataFrame) -> list[DataFrame]:
     """Tables that each end in a surrogate key, after the flight columns that determine it.
 
-    Keys only depend on first appearances, so one scan for the first of each combination serves all of them.
+    Keys only depend on first appearances, so the ``firsts`` of each combination of members serve all of them.
     """
     airline, airport = AIRLINE_ATTRIBUTES.values(), AIRPORT_ATTRIBUTES.values()
-    combinations = flights.groupBy(*airline, *airport, "CancellationCode")
-    firsts = checkpoint(combinations.agg(F.min("src_order").alias("src_order")))
     airlines, origins, cancellations = run_together(
-        flights.sparkSession,
+        firsts.sparkSession,
         lambda: dimensions.members(firsts, {name: name for name in airline}, "ID_Aerolinea"),
         lambda: dimensions.members(firsts, {name: name for name in airport}, "ID_Aeropuerto_Origen"),
         lambda: dimensions.dim_cancellation(firsts).select("CancellationCode", "ID_Cancelacion"),

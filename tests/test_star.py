@@ -2,12 +2,15 @@
 
 from datetime import date
 
-from flightmart.warehouse import dimensions, facts
+import pytest
+
+from flightmart.operators import numbering
+from flightmart.warehouse import cube, dimensions, facts
 from flightmart.warehouse.cleaning import load_cleaned
 from flightmart.warehouse.history import airport_attribute_history, with_airport_versions
-from flightmart.warehouse.star import conformed_fact_flights
+from flightmart.warehouse.star import build_star, conformed_fact_flights, joinable_fact_flights
 from tests.builders import NO_CAUSES, cleaned_frame, flight, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, counting_reads
 
 EDGE_DELAYS = (0, 1, 15, 16, 60, 61)
 
@@ -89,6 +92,35 @@ def test_conformed_keys_lead_back_to_each_flights_own_values(spark, awkward_dir)
     assert_same_rows(joined, facts.fact_flights(flights).select(joined.columns))
 
 
+def test_loading_the_warehouse_scans_the_flights_once_and_again_only_for_the_four_large_tables(spark, tmp_path):
+    diverted = flight(Diverted=1, Div1AirportID=7, CancellationCode="A", **NO_CAUSES)
+    reads = spark.sparkContext.accumulator(0)
+    cube.load_warehouse(counting_reads(cleaned_frame(spark, diverted), reads), cube.in_folder(str(tmp_path)))
+    assert reads.value == 5
+
+
+def assert_loads_the_tables_as_each_is_built_alone(flights, folder):
+    warehouse = cube.in_folder(str(folder))
+    cube.load_warehouse(flights, warehouse)
+    for name, alone in (build_star(flights) | {"fact_vuelos": joinable_fact_flights(flights)}).items():
+        assert_same_rows(warehouse(name).read(flights.sparkSession), alone)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_sharing_a_scan_changes_no_table(spark, request, tmp_path, folder):
+    assert_loads_the_tables_as_each_is_built_alone(load_cleaned(spark, request.getfixturevalue(folder)), tmp_path)
+
+
+def test_sharing_a_scan_keeps_null_members_repeats_and_the_order_of_many_blocks(spark, tmp_path, monkeypatch):
+    attributes = (*dimensions.AIRLINE_ATTRIBUTES.values(), *dimensions.AIRPORT_ATTRIBUTES.values())
+    unknown = dict.fromkeys(attributes) | {"Reporting_Airline": "", "Origin": "", "FlightDate": "soon"}
+    diverted = flight(Diverted=1, Div1AirportID=7, CancellationCode="A")
+    kinds = [flight(**unknown), diverted, flight(DepDelayMinutes=20.5, **NO_CAUSES), diverted | NO_CAUSES]
+    records = [record | {"src_order": 3000 * (4 - place)} for place, record in enumerate(kinds * 2)]
+    monkeypatch.setattr(numbering, "ONE_TASK_BLOCKS", 2)
+    assert_loads_the_tables_as_each_is_built_alone(cleaned_frame(spark, *records, *records[:4]), tmp_path)
+
+
 def test_airport_history_ignores_a_stray_name_and_reopens_a_returning_one(spark):
     names_by_day = {1: ["Old", "Old", "Typo"], 3: ["Old"], 5: ["Old", "New"], 9: ["Old"]}
     records = [
