@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.sources import filesystem
 from flightmart.sources.csv_export import export_header, read_export, verify_export, write_export
-from flightmart.warehouse.star import STAR_TABLES
+from flightmart.warehouse.star import STAR_TABLES, build_star_table, summarise_flights
+from flightmart.warehouse.summary import FlightSummary
 
 CLEANED_EXPORT = "airline_cleaned.csv.gz"
 
@@ -35,12 +36,11 @@ class TableExport:
     rows: DataFrame
 
 
-def export_star_table(flights: DataFrame, name: str, output_dir: str) -> TableExport:
+def export_star_table(flights: DataFrame, summary: FlightSummary, name: str, output_dir: str) -> TableExport:
     """Build one table of the star and export it as ``<name>.csv``, unless it is empty."""
     spark, path = flights.sparkSession, f"{output_dir}/{name}.csv"
-    table = STAR_TABLES[name]
-    rows = table.build(flights)
-    if flights.where(table.source_rows()).isEmpty():
+    rows = build_star_table(flights, summary, name)
+    if summary.counts[name] == 0:
         _log.warning("%s is empty and is not exported", name)
         if filesystem.exists(spark, path):
             # An earlier run's rows must not pass for this run's.
@@ -53,8 +53,9 @@ def export_star_table(flights: DataFrame, name: str, output_dir: str) -> TableEx
 
 def export_star(flights: DataFrame, output_dir: str) -> list[TableExport]:
     """Export both facts and all six dimensions, side by side."""
+    summary = summarise_flights(flights)
     return run_together(
-        flights.sparkSession, *(partial(export_star_table, flights, name, output_dir) for name in STAR_TABLES)
+        flights.sparkSession, *(partial(export_star_table, flights, summary, name, output_dir) for name in STAR_TABLES)
     )
 
 

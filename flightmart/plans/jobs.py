@@ -20,7 +20,7 @@ def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both facts and all six dimensions as CSV, and describe each export."""
     cleaned = load_cleaned(spark, data_dir).drop(*OPTIONAL_COLUMNS, *DERIVED_COLUMNS)
-    # The tables take eleven scans between them. From a stored table each reads only its own few columns, and not
+    # The tables take five scans between them. From a stored table each reads only its own few columns, and not
     # also the twelve that cleaning tests.
     with scratch_folder(spark) as staging_dir:
         return describe_exports(export_star(store(cleaned, "cleaned", staging_dir), output_dir or new_folder(spark)))

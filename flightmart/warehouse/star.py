@@ -21,8 +21,8 @@ class StarTable:
     """How a table is built from the cleaned flights.
 
     ``number`` is the column that numbers its rows, if any. The sum of ``control_column`` is reported with every load.
-    ``source_rows`` gives the condition under which a flight contributes, so finding one such flight shows that the
-    table is not empty without building it.
+    ``source_rows`` gives the condition under which a flight contributes, so counting such flights shows whether the
+    table is empty without building it.
     """
 
     build: Callable[..., DataFrame]
@@ -68,8 +68,8 @@ def build_star(flights: DataFrame, names: Sequence[str] = tuple(STAR_TABLES)) ->
 
 
 def summarise_flights(flights: DataFrame) -> FlightSummary:
-    """What the tables of the star have in common, for building all of them from the same ``flights``."""
-    return FlightSummary.of(flights, {name: STAR_TABLES[name].source_rows() for name in _COUNTED_KEYS.values()})
+    """What the tables of the star have in common, and under each one's name how many flights contribute to it."""
+    return FlightSummary.of(flights, {name: table.source_rows() for name, table in STAR_TABLES.items()})
 
 
 def build_star_table(flights: DataFrame, summary: FlightSummary, name: str) -> DataFrame:

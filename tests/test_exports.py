@@ -6,7 +6,8 @@ from py4j.protocol import Py4JJavaError
 
 from flightmart.plans.exports import CLEANED_EXPORT, describe_exports, export_cleaned, export_star
 from flightmart.sources.csv_export import read_export, verify_export
-from tests.builders import cleaned_frame, flight, values
+from flightmart.warehouse.star import build_star
+from tests.builders import NO_CAUSES, cleaned_frame, flight, values
 from tests.compare import assert_same_rows
 
 AWKWARD_TEXTS = ["a,b", '"', 'say "hi"', "back\\", '\\"', " padded ", "two\nlines", "two\r\nlines", "\r", "#1", "東京 🛫"]
@@ -62,3 +63,15 @@ def test_empty_tables_are_skipped_and_keep_no_rows_of_an_earlier_run(spark, tmp_
     assert values(described.where("exported"), "row_count") == [1] * 5
     assert not (tmp_path / "dim_retraso.csv").exists()
     assert read_export(spark, f"{tmp_path}/dim_cancelacion.csv").isEmpty()
+
+
+def test_undated_and_repeated_flights_are_exported_as_each_table_is_built_alone(spark, tmp_path):
+    undated = flight(src_order=1, FlightDate="soon", DOT_ID_Reporting_Airline=None, OriginState=None, **NO_CAUSES)
+    diverted = undated | {"src_order": 9000, "Diverted": 1, "Div1AirportID": 7, "CancellationCode": "A"}
+    flights = cleaned_frame(spark, undated, undated, diverted)
+
+    exports, alone = export_star(flights, str(tmp_path)), build_star(flights)
+
+    assert [export.name for export in exports if export.path is None] == ["fact_operaciones_aeropuertos"]
+    for export in exports:
+        assert_same_rows(export.rows, alone[export.name])

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from flightmart.plans import etl, resumable
 from flightmart.plans.etl import run_etl
+from flightmart.plans.exports import export_star
 from flightmart.plans.extras import extra_values
 from flightmart.plans.growing_star import GrowingStar
 from flightmart.plans.resumable import ResumableLoad
@@ -16,7 +17,7 @@ from flightmart.streaming.landing import LandedFlights
 from flightmart.warehouse.day_formats import with_inferred_days
 from flightmart.warehouse.star import build_star
 from tests.builders import NO_CAUSES, cleaned_frame, flight, values, write_csv
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, counting_reads
 from tests.faults import Stop, stop_at
 
 
@@ -49,6 +50,15 @@ def test_a_run_writes_every_table_and_a_rerun_changes_nothing(spark, landing, tm
     assert read_export(spark, f"{tmp_path}/out/airline_cleaned.csv.gz").count() == 3
 
 
+def test_a_run_scans_the_flights_once_and_again_only_for_each_large_table(spark, landing, tmp_path, monkeypatch):
+    write_csv(landing / "diverted.csv", flight(Diverted=1, Div1AirportID=7))
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(etl, "export_star", lambda flights, folder: export_star(counting_reads(flights, reads), folder))
+    table = ParquetTable(f"{tmp_path}/vuelos")
+    run_etl(spark, str(landing), f"{tmp_path}/out", table, "replace")
+    assert reads.value == 5 * table.read(spark).count() == 20
+
+
 def test_a_failed_stage_ends_the_run_before_the_table_is_touched(spark, landing, tmp_path):
     table = ParquetTable(f"{tmp_path}/vuelos")
     with stop_at(etl, "export_cleaned"), pytest.raises(Stop):
