Size the range sums of missed_connections by row count

Symptom: In missed_connections, the tasks that count scheduled connections needed more memory once movements were no longer grouped first, and they grew with the input.
Evidence: On 2.2 million flights, the session's 12 shuffle partitions sorted 4.2 million rows, with up to 67 MB in a task against 59 MB with grouped movements.
Fix: sum_in_range takes an optional row count and lets its number of tasks follow it. missed_connections passes the count that it already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 636 s, shuffle 4.56 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 4626 -> 3071 s, shuffle 24.05 -> 12.29 GB, spill 0.79 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1018 -> 640 s, shuffle 4.53 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -126,7 +126,7 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
     )
     traffic = _measure_traffic(movements, layover, minutes_needed)
     return (
-        _scheduled_connections(movements, layover, traffic.crowded)
+        _scheduled_connections(movements, layover, traffic)
         .join(_broken_connections(movements, layover, minutes_needed, traffic), list(_HUB))
         .where("connections > 0")
     )
@@ -142,7 +142,7 @@ def _arrives_late(layover: tuple[int, int], minutes_needed: int) -> Column:
 
 
 def _measure_traffic(movements: DataFrame, layover: tuple[int, int], minutes_needed: int) -> Row:
-    """The numbers of ``departures`` and ``late_arrivals``, and whether any hub is ``crowded``.
+    """The numbers of ``movements``, ``departures`` and ``late_arrivals``, and whether any hub is ``crowded``.
 
     A carrier seldom has two movements at an airport in one minute, so combining them costs a shuffle and saves next
     to nothing. It pays only for a crowded hub, of which a single block of time could fill a task.
@@ -153,14 +153,13 @@ def _measure_traffic(movements: DataFrame, layover: tuple[int, int], minutes_nee
         F.count_if(_arrives_late(layover, minutes_needed)).alias("late_arrivals"),
     )
     return blocks.agg(
-        sum_or_zero("departures").alias("departures"),
-        sum_or_zero("late_arrivals").alias("late_arrivals"),
+        *(sum_or_zero(name).alias(name) for name in ("movements", "departures", "late_arrivals")),
         (F.count_if(F.col("movements") * _cell_length(layover) > TASK_ROWS) > 0).alias("crowded"),
     ).first()
 
 
-def _scheduled_connections(movements: DataFrame, layover: tuple[int, int], crowded: bool) -> DataFrame:
-    if crowded:
+def _scheduled_connections(movements: DataFrame, layover: tuple[int, int], traffic: Row) -> DataFrame:
+    if traffic.crowded:
         counts = movements.groupBy(*_HUB, "time").agg(
             F.count_if("departs").alias("departures"), F.expr("count_if(NOT departs) AS arrivals")
         )
@@ -168,7 +167,7 @@ def _scheduled_connections(movements: DataFrame, layover: tuple[int, int], crowd
     else:
         counts = movements.selectExpr(*_HUB, "time", "int(departs) AS departures")
         arrivals = 1 - F.col("departures")
-    onward = sum_in_range(counts, _HUB, "time", "departures", layover, "onward")
+    onward = sum_in_range(counts, _HUB, "time", "departures", layover, "onward", n_rows=traffic.movements)
     return onward.groupBy(*_HUB).agg(F.sum(arrivals * F.col("onward")).alias("connections"))
 
 

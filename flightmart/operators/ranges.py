@@ -18,12 +18,13 @@ def sum_in_range(
     reach: tuple[int, int],
     name: str,
     block_length: int = BLOCK_LENGTH,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows from ``time + reach[0]`` to ``time + reach[1]``.
 
     Times and amounts are whole numbers. The time line is cut into blocks, and a row near an edge also visits the
     neighbouring block. With one row per group and time, a window so holds at most ``block_length`` rows plus the
-    reach, however busy its group is.
+    reach, however busy its group is. If ``n_rows`` is known, the number of tasks follows it.
     """
     low, high = reach
     in_block = Window.partitionBy(*group, "_block").orderBy(time)
@@ -35,9 +36,11 @@ def sum_in_range(
     def total_through(offset: int) -> Column:
         return F.coalesce(F.sum(amount).over(in_block.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
+    visits = rows.withColumn("_block", F.explode(F.sequence(block(max(high, 0)), block(min(low, 0)))))
+    if n_rows is not None:
+        visits = in_bounded_tasks(visits, n_rows, *group, "_block")
     return (
-        rows.withColumn("_block", F.explode(F.sequence(block(max(high, 0)), block(min(low, 0)))))
-        .withColumn(name, total_through(high) - total_through(low - 1))
+        visits.withColumn(name, total_through(high) - total_through(low - 1))
         .where(F.col("_block") == block(0))
         .drop("_block")
     )

@@ -75,6 +75,12 @@ def test_movements_are_shuffled_once_for_each_count_and_before_they_are_copied_t
     assert sorted(last_keys) == ["_block", "airline", "airline", "stretch"]
 
 
+def test_both_counts_of_connections_take_more_tasks_for_more_movements(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 2)
+    plan = plan_of(missed_connections(cleaned_frame(spark, *[flight()] * 50)))
+    assert re.findall(r"(?:_block|stretch)#\w+, (\d+)\), REPARTITION", plan) == ["50", "50"]
+
+
 def test_the_movements_of_a_crowded_hub_are_combined_before_they_are_shuffled(spark):
     crowd = cleaned_frame(spark, flight(ArrDelayMinutes=90)).withColumn("copy", F.expr("explode(sequence(1, 100000))"))
     above_scans = plan_of(missed_connections(crowd)).split("Scan ExistingRDD")
